@@ -17,6 +17,7 @@ PARTITION = "event_date"
 _JOURNAL = "_journal"
 _WRITTEN = "_WRITTEN"
 _APPLIED = "_APPLIED"
+_STREAM_LOG = "_spark_metadata"
 
 
 def dates_in(rows: DataFrame) -> list[date]:
@@ -77,7 +78,9 @@ class DatedTable:
             self._apply(rows.sparkSession, entry)
 
     def recover(self, spark: SparkSession) -> None:
-        """Finish a rewrite that was interrupted after its journal was complete."""
+        """Get ready to write, by finishing any rewrite that was interrupted after its journal was complete."""
+        if Folder(spark, self.path).is_marked(_STREAM_LOG):
+            raise ValueError(f"A stream writes to {self.path}, and readers see only its files. Work on a copy.")
         journal = self._journal(spark)
         for entry in (journal / name for name in journal.names()):
             if entry.is_marked(_WRITTEN) and not entry.is_marked(_APPLIED):

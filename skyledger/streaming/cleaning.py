@@ -36,15 +36,13 @@ def start_cleaning(
     """
     if start not in ("earliest", "latest"):
         raise ValueError(f"Unknown start position: {start}")
-    cleaned = encode_observations(clean_messages(source.stream(spark, start), clock))
     checkpoint = Folder(spark, run.checkpoint)
-    if not source.can_seek and not checkpoint.is_marked(_STARTED):
-        if start == "latest":
-            # A run that keeps no row opens no file, yet records every waiting one as done.
-            replace(run, until_drained=True).start(sink.writer(cleaned.where(F.lit(False)))).awaitTermination()
+    if not checkpoint.is_marked(_STARTED):
+        if start == "latest" and (backlog := source.fast_forward(spark)) is not None:
+            replace(run, until_drained=True).start(sink.writer(backlog)).awaitTermination()
         # Spark records nothing if the source is empty, so its checkpoint cannot tell a first start from a later one.
         checkpoint.mark(_STARTED)
-    return run.start(sink.writer(cleaned))
+    return run.start(sink.writer(encode_observations(clean_messages(source.stream(spark, start), clock))))
 
 
 def collect_and_clean(

@@ -3,8 +3,9 @@ import os
 import pytest
 
 from skyledger.session import build_session
+from tests.support.awkward import write_awkward_tables, write_empty_tables
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +29,17 @@ def data_dir():
 @pytest.fixture(scope="session")
 def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    write_empty_tables(folder)
+    return folder
