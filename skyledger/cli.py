@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     sweep.add_argument("--sink", **_TOPIC)
     sweep.add_argument("--mode", type=PublishMode, choices=list(PublishMode), default=PublishMode.STRICT)
     sweep.add_argument("--seconds-per-call", type=float, default=Pace.seconds_per_call)
-    sweep.add_argument("--callers", type=int, default=Pace.callers)
+    sweep.add_argument("--callers", type=int, help="parallel callers that share the rate")
     sweep.add_argument("--timeout", type=float, default=Pace.timeout_s)
 
     clean = command("clean", _clean, streams=True)

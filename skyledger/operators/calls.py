@@ -1,5 +1,6 @@
 """Calling the provider for every catalog entry, in parallel and within its rate limit."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -21,17 +22,22 @@ class Pace:
     """The call budget of a whole sweep, and how it is shared out.
 
     Tasks share no state, so each of the ``callers`` gets an equal part of the budget, and their first calls
-    are staggered. More callers hide the provider's latency; they never raise the rate.
+    are staggered. More callers hide the provider's latency; they never raise the rate. By default there are
+    just enough to keep the rate even if every call runs into its timeout.
     """
 
     seconds_per_call: float = 3.0
-    callers: int = 1
+    callers: int | None = None
     timeout_s: float = 10.0
     clock: Callable[[], Clock] = WallClock
 
     def __post_init__(self) -> None:
-        if self.callers < 1 or self.seconds_per_call < 0 or self.timeout_s <= 0:
-            raise ValueError("A sweep needs a caller, a pause that is not negative and a positive timeout.")
+        if self.seconds_per_call <= 0 or self.timeout_s <= 0 or self.caller_count < 1:
+            raise ValueError("A sweep needs a positive pause, a positive timeout and at least one caller.")
+
+    @property
+    def caller_count(self) -> int:
+        return math.ceil(self.timeout_s / self.seconds_per_call) if self.callers is None else self.callers
 
 
 def with_request_url(catalog: DataFrame, endpoint: str) -> DataFrame:
@@ -57,11 +63,11 @@ def call_provider(requests: DataFrame, transport: Transport, pace: Pace) -> Data
             calls = batch.to_pylist()
             for call in calls:
                 start_s = clock.wait_until(due_s)
-                due_s = start_s + pace.callers * pace.seconds_per_call
+                due_s = start_s + pace.caller_count * pace.seconds_per_call
                 call.update(_attempt(send, call, pace.timeout_s)._asdict(), caller=caller, start_s=start_s)
             yield pa.RecordBatch.from_pylist(calls, schema)
 
-    return prepared.repartition(pace.callers).mapInArrow(call_in_turn, CALL)
+    return prepared.repartition(pace.caller_count).mapInArrow(call_in_turn, CALL)
 
 
 def _attempt(send: Send, request: Mapping[str, Any], timeout_s: float) -> Reply:

@@ -1,15 +1,15 @@
-"""Joining many rows to a table that has one row per key."""
+"""Joining many rows to a summary or catalog that has one row per key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from skyledger.workspace import cut_lineage
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-SALTS = 16
+SALTS = 8
 
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
@@ -32,6 +32,16 @@ def join_lookup(
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def shared_partitions(rows: DataFrame, *keys: str, **computed_keys: Column) -> DataFrame:
+    """Shuffle once for a summary by these keys, the join back to the rows, and any window over the same keys.
+
+    Computed keys are whole numbers that are never null. Spark is told so, because the join would otherwise add a
+    null check to only one of its branches, and a common input is computed once only if it is the same in both.
+    """
+    keyed = rows.withColumns({name: F.coalesce(number, F.lit(0)) for name, number in computed_keys.items()})
+    return keyed.repartition(*keys, *computed_keys)
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """What a table of scalars and arrays of numbers takes up in memory."""
     size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns))

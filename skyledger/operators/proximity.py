@@ -104,13 +104,13 @@ def surroundings(places: DataFrame, radius_km: float, points_per_cell: int = POI
 
 
 def site_pairs(sites: DataFrame, radius_km: float) -> DataFrame:
-    """``name_a, name_b, distance_km`` for every two sites within the radius, with the smaller name first."""
+    """``name, neighbour, distance_km`` for every two sites within the radius, with the smaller name first."""
     near = surroundings(sites, radius_km)
     placed = sites.join(near.points, ["lat", "lon"])
-    first = placed.selectExpr("point", "name AS name_a", "lat AS lat_a", "lon AS lon_a")
-    second = placed.selectExpr("explode(patches) AS patch", "name AS name_b", "lat AS lat_b", "lon AS lon_b")
-    pairs = first.join(near.cover, "point").join(second, "patch").where("name_a < name_b")
-    return pairs.select("name_a", "name_b", distance_km("lat_a", "lon_a", "lat_b", "lon_b").alias("distance_km"))
+    first = placed.selectExpr("point", "name", "lat AS lat_a", "lon AS lon_a")
+    second = placed.selectExpr("explode(patches) AS patch", "name AS neighbour", "lat AS lat_b", "lon AS lon_b")
+    pairs = first.join(near.cover, "point").join(second, "patch").where("name < neighbour")
+    return pairs.select("name", "neighbour", distance_km("lat_a", "lon_a", "lat_b", "lon_b").alias("distance_km"))
 
 
 def join_nearby(left: DataFrame, right: DataFrame, radius_km: float, keys: list[str]) -> DataFrame:

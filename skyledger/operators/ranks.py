@@ -1,12 +1,20 @@
-"""Running sums and exact order statistics for groups that are too large to sort in one task."""
+"""Running sums and exact order statistics for groups that are too large to sort in one task.
+
+Both cut a group into ordered parts. Only the parts' totals meet in a window over the whole group, and each part
+is then sorted by itself.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Values are ranked in slices about 0.1% wide. All finite doubles together fill fewer than 1.5 million.
-_SLICES_PER_E_FOLD = 1024
+from skyledger.operators.joins import join_lookup, shared_partitions
+
+
+def value_slice(value: str, relative_width: float = 0.001) -> Column:
+    """Parts for finite numbers of any size, in rising order, each narrow in proportion to its values."""
+    return F.expr(f"floor(signum({value}) * log1p(abs({value})) / {relative_width}D)")
 
 
 def with_running_sums(
@@ -14,30 +22,30 @@ def with_running_sums(
 ) -> DataFrame:
     """Add ``<column>_so_far``, summed up to and including the row, and ``<column>_total`` for its whole group.
 
-    ``order`` must be distinct within a group of ``keys``, and ``part`` must never fall as it rises. Each part is
-    summed by itself, and only the parts' totals meet in a window over the group.
+    ``order`` must be distinct within a group of ``keys``, and ``part`` must never fall as it rises.
     """
-    parts = _in_parts(rows, keys, part)
-    return _sum_within_parts(parts, _part_offsets(parts, keys, columns), keys, order, columns)
-
-
-def value_slice(value: str) -> Column:
-    """Cuts finite numbers of any size into narrow slices, in rising order."""
-    return F.expr(f"floor(signum({value}) * log1p(abs({value})) * {_SLICES_PER_E_FOLD})")
+    parts = shared_partitions(rows, *keys, part=part)
+    totals = parts.groupBy(*keys, "part").agg(*[F.sum(column).alias(f"{column}_in_part") for column in columns])
+    placed = parts.join(_with_offsets(totals, keys, columns), [*keys, "part"])
+    return _sum_within_parts(placed, keys, order, columns)
 
 
-def values_at(rows: DataFrame, keys: Sequence[str], value: str, **positions: str) -> DataFrame:
+def values_at(rows: DataFrame, keys: Sequence[str], value: str, part: Column, **positions: str) -> DataFrame:
     """For each group, the number ``n`` of its values and the exact value at each position in rising order.
 
-    A position is a SQL expression of ``n`` and counts from 1. Values must be finite. Equal values are counted
-    before the shuffle, and only the slices that hold a wanted position are ever sorted.
+    A position is a SQL expression of ``n`` and counts from 1. ``part`` must never fall as the value rises. The
+    rows are read twice: to count the parts, and to pick out the few parts that hold a wanted position.
     """
-    counts = _in_parts(rows.groupBy(*keys, value).count(), keys, value_slice(value))
-    offsets = _part_offsets(counts, keys, ["count"]).withColumnRenamed("count_total", "n")
-    wanted = " OR ".join(f"({at}) - count_before BETWEEN 1 AND count_in_part" for at in positions.values())
-    ranked = _sum_within_parts(counts, offsets.where(wanted), keys, value, ["count"])
+    parts = rows.withColumn("part", part)
+    totals = parts.groupBy(*keys, "part").agg(F.count("*").alias("count_in_part"))
+    wanted = (
+        _with_offsets(totals, keys, ["count"])
+        .withColumnRenamed("count_total", "n")
+        .where(" OR ".join(f"({at}) - count_before BETWEEN 1 AND count_in_part" for at in positions.values()))
+    )
+    counts = join_lookup(parts, wanted, [*keys, "part"], spread_by=[value]).groupBy(*wanted.columns, value).count()
     picks = [F.expr(f"min(if(count_so_far >= ({at}), {value}, NULL)) AS {name}") for name, at in positions.items()]
-    return ranked.groupBy(*keys).agg(F.max("n").alias("n"), *picks)
+    return _sum_within_parts(counts, keys, value, ["count"]).groupBy(*keys, "n").agg(*picks)
 
 
 def percentile_position(percent: int) -> str:
@@ -45,20 +53,13 @@ def percentile_position(percent: int) -> str:
     return f"({percent} * n + 99) div 100"
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], value: str, part: Column) -> DataFrame:
     """Each group's ``n`` and exact ``median``, which is the mean of the middle two for an even count."""
-    middles = values_at(rows, keys, value, lower="(n + 1) div 2", upper="n div 2 + 1")
+    middles = values_at(rows, keys, value, part, lower="(n + 1) div 2", upper="n div 2 + 1")
     return middles.selectExpr(*keys, "n", "(lower + upper) / 2 AS median")
 
 
-def _in_parts(rows: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
-    # One shuffle serves the totals, the join and the window. A key that cannot be null keeps the join from
-    # adding a filter to only one of them, which would make Spark compute the input twice.
-    return rows.withColumn("part", F.coalesce(part, F.lit(0))).repartition(*keys, "part")
-
-
-def _part_offsets(parts: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    totals = parts.groupBy(*keys, "part").agg(*[F.sum(column).alias(f"{column}_in_part") for column in columns])
+def _with_offsets(totals: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("part")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {}
@@ -69,10 +70,8 @@ def _part_offsets(parts: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return totals.withColumns(sums)
 
 
-def _sum_within_parts(
-    parts: DataFrame, offsets: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
-) -> DataFrame:
+def _sum_within_parts(placed: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     in_part = Window.partitionBy(*keys, "part").orderBy(order)
     sums = {f"{column}_so_far": F.sum(column).over(in_part) + F.col(f"{column}_before") for column in columns}
     helpers = [f"{column}_{suffix}" for column in columns for suffix in ("before", "in_part")]
-    return parts.join(offsets, [*keys, "part"]).withColumns(sums).drop("part", *helpers)
+    return placed.withColumns(sums).drop("part", *helpers)

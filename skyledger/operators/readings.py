@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import is_plausible, steady_mean
-from skyledger.functions.utc import HOUR_S, period_number, utc_date
+from skyledger.functions.measures import is_plausible
+from skyledger.functions.utc import utc_date
 from skyledger.schemas import OBSERVATION_COLUMNS, READING_VALUES
 
 # Picking a whole row sorts by the grouping key, and times compare faster than names.
@@ -42,12 +42,6 @@ def plausible_temperatures(history: DataFrame, *columns: str) -> DataFrame:
     return distinct_readings(history, "temperature_c", *columns).where(is_plausible("temperature_c"))
 
 
-def hourly_temperatures(history: DataFrame) -> DataFrame:
-    """Each city's ``mean_c`` per UTC clock ``hour``, counted from 1970."""
-    hours = plausible_temperatures(history).groupBy("city", period_number("event_time", HOUR_S).alias("hour"))
-    return hours.agg(steady_mean("temperature_c").alias("mean_c"))
-
-
 def daily_temperatures(history: DataFrame) -> DataFrame:
     """Each city's ``min_c``, ``max_c`` and ``mean_c`` per UTC ``event_date``."""
     return plausible_temperatures(history).groupBy("city", event_date()).agg(*low_high_mean("temperature_c"))

@@ -13,9 +13,9 @@ from skyledger.sources.tables import HISTORY, RAW_MESSAGES
 
 DECLARED_PATHS = (*ENVELOPE.names, *[f"{part.name}.{leaf}" for part in ENVELOPE for leaf in part.dataType.names])
 
-_STRING_REST = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?=(?<point>[.eE]?))(?:\.\d++)?(?:[eE][+-]?\d++)?(?=[\s,\]}])"
-_UP_TO_VALUE = rf'(?:[\s,{{}}\[\]]++|"{_STRING_REST}\s*+:|-?[A-Za-z]++)*+'
+_STRING_REST = r'(?>[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*)(?=(?<point>[.eE]?))(?:\.\d+)?(?:[eE][+-]?\d+)?(?=[\s,\]}])"
+_UP_TO_VALUE = rf'(?>"{_STRING_REST}\s*:|[\s,{{}}\[\]]+|-?[A-Za-z]+)*+'
 
 # Steps from one string or number value to the next, and stops where the text ceases to be JSON. The stand-ins
 # are 11 for an integer, 1.1 or 1e1 for a decimal and " 11" for a string, so keys, types and faults all remain.

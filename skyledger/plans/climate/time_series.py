@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible
 from skyledger.functions.utc import DAY_S, HOUR_S, MINUTE_S, part_of_day, period_number
-from skyledger.operators.readings import distinct_readings, plausible_temperatures
+from skyledger.operators.joins import shared_partitions
+from skyledger.operators.readings import distinct_readings, low_high_mean, plausible_temperatures
 from skyledger.operators.series import in_overlapping_blocks, interpolate_hourly
 from skyledger.sources.tables import HISTORY
 
 # In this time a city has at most a million readings in any three hours of the day.
-_BASELINE_BLOCK_S = 92 * DAY_S
+_SEASON_S = 92 * DAY_S
 
 
 def resample_hourly(history: DataFrame, max_span_s: int = 6 * HOUR_S) -> DataFrame:
@@ -90,25 +91,29 @@ def score_anomalies(history: DataFrame, min_baseline: int = 5) -> DataFrame:
     """Each reading's ``z_score`` against all its city's readings in the same three hours of the UTC day.
 
     The score is null if that baseline has fewer than ``min_baseline`` readings or they are all equal. Baselines
-    are joined back by season as well as by city, which spreads a busy city over many tasks.
+    are summed up and joined back season by season, which spreads a busy city over many tasks.
     """
-    readings = plausible_temperatures(history).withColumns(
-        {"slot": part_of_day("event_time", hours=3), "block": period_number("event_time", _BASELINE_BLOCK_S)}
+    slot, season = part_of_day("event_time", hours=3), period_number("event_time", _SEASON_S)
+    readings = shared_partitions(plausible_temperatures(history), "city", slot=slot, season=season)
+    seasons = readings.groupBy("city", "slot", "season").agg(
+        F.count("*").alias("n"), *low_high_mean("temperature_c"), F.var_pop("temperature_c").alias("variance")
     )
-    is_usable = f"count(*) >= {min_baseline} AND min(temperature_c) < max(temperature_c)"
-    baselines = readings.groupBy("city", "slot").agg(
-        F.count("*").alias("baseline_readings"),
-        F.avg("temperature_c").alias("normal_c"),
-        F.expr(f"if({is_usable}, stddev_samp(temperature_c), NULL) AS spread_c"),
-        F.explode(F.collect_set("block")).alias("block"),
-    )
-    return readings.join(baselines, ["city", "slot", "block"]).selectExpr(
+    baseline = Window.partitionBy("city", "slot")
+    baselines = seasons.withColumns(
+        {
+            "baseline_readings": F.sum("n").over(baseline),
+            "normal_c": F.expr("sum(n * mean_c)").over(baseline) / F.sum("n").over(baseline),
+            "varies": F.min("min_c").over(baseline) < F.max("max_c").over(baseline),
+        }
+    ).withColumn("squares", F.expr("sum(n * (variance + pow(mean_c - normal_c, 2)))").over(baseline))
+    spread = f"if(varies AND baseline_readings >= {min_baseline}, sqrt(squares / (baseline_readings - 1)), NULL)"
+    return readings.join(baselines, ["city", "slot", "season"]).selectExpr(
         "city",
         "event_time",
         "temperature_c",
         "baseline_readings",
         "normal_c",
-        "try_divide(temperature_c - normal_c, spread_c) AS z_score",
+        f"try_divide(temperature_c - normal_c, {spread}) AS z_score",
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.utc import from_unix_seconds, seconds_between, utc_date
-from skyledger.operators.ranks import medians
+from skyledger.operators.ranks import medians, value_slice
 from skyledger.operators.replies import BODY_OUTLINE, judge_replies, recent_rain, with_parsed_body
 from skyledger.schemas import LONG, REPLY_BODY, extended, record
 from skyledger.sources.tables import REPLIES
@@ -62,7 +62,8 @@ def measure_wasted_polls(replies: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("polls"), seconds_between("observed_at", F.min("fetched_at")).alias("age_s"))
     )
     polls = observations.groupBy("name").agg(F.sum("polls").alias("polls"))
-    return polls.join(medians(observations, ["name"], "age_s"), "name").selectExpr(
+    ages = medians(observations, ["name"], "age_s", value_slice("age_s", relative_width=0.1))
+    return polls.join(ages, "name").selectExpr(
         "name", "polls", "n AS observations", "(polls - n) / polls AS wasted_share", "median AS median_age_s"
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_finite
 from skyledger.functions.utc import period_number
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.ranks import with_running_sums
 from skyledger.operators.readings import distinct_readings
 from skyledger.operators.series import BLOCK_S, find_runs
@@ -32,8 +33,13 @@ def coordinate_periods(history: DataFrame) -> DataFrame:
 
 
 def conflicting_readings(history: DataFrame) -> DataFrame:
-    """The readings that were stored with different values, and the ``changed_columns`` in which they differ."""
-    versions = history.groupBy(*READING_KEY, *READING_VALUES).agg(
+    """The readings that were stored with different values, and the ``changed_columns`` in which they differ.
+
+    Few readings are repeated at all. Those are found from their keys alone, and only their values are compared.
+    """
+    repeated = history.groupBy(*READING_KEY).count().where("count > 1").drop("count")
+    copies = join_lookup(history, repeated, READING_KEY, "semi", spread_by=["ingestion_time", *READING_VALUES])
+    versions = copies.groupBy(*READING_KEY, *READING_VALUES).agg(
         F.count("*").alias("copies"), F.min("ingestion_time").alias("first"), F.max("ingestion_time").alias("last")
     )
     name_if_changed = [

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.utc import DAY_S, HOUR_S, period_number, seconds_between
 from skyledger.operators.joins import join_lookup
-from skyledger.operators.ranks import percentile_position, values_at
+from skyledger.operators.ranks import percentile_position, value_slice, values_at
 from skyledger.operators.readings import ingestion_date
 from skyledger.operators.series import steps_between
 from skyledger.sources.tables import HISTORY
@@ -28,9 +28,8 @@ def measure_delays(history: DataFrame) -> DataFrame:
         F.expr(f"count_if(delay_s > {DAY_S}) AS over_day"),
     )
     overtaken = _overtaken_arrivals(arrived).groupBy(ingestion_date()).agg(F.sum("count").alias("out_of_order"))
-    percentiles = values_at(
-        arrived, ["ingestion_date"], "delay_s", p50_s=percentile_position(50), p99_s=percentile_position(99)
-    )
+    positions = {"p50_s": percentile_position(50), "p99_s": percentile_position(99)}
+    percentiles = values_at(arrived, ["ingestion_date"], "delay_s", value_slice("delay_s"), **positions)
     return (
         counts.join(overtaken, "ingestion_date", "left")
         .join(percentiles.drop("n"), "ingestion_date", "left")
@@ -73,20 +72,20 @@ def _overtaken_arrivals(rows: DataFrame) -> DataFrame:
 
     The newest event time so far is tracked within each hour of ingestion, and from hour to hour on one row each.
     """
-    arrivals = (
-        rows.groupBy("city", "ingestion_time", "event_time")
-        .count()
-        .withColumns({"hour": period_number("ingestion_time", HOUR_S), "micros": F.unix_micros("ingestion_time")})
-    )
+    hour = period_number("ingestion_time", HOUR_S).alias("hour")
     earlier_hours = Window.partitionBy("city").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before_hour = (
-        rows.groupBy("city", period_number("ingestion_time", HOUR_S).alias("hour"))
-        .agg(F.max("event_time").alias("newest"))
-        .select("city", "hour", F.max("newest").over(earlier_hours).alias("newest_before_hour"))
+    overtaken_hours = (
+        rows.groupBy("city", hour)
+        .agg(F.min("event_time").alias("oldest"), F.max("event_time").alias("newest"))
+        .withColumn("newest_before_hour", F.max("newest").over(earlier_hours))
+        .where("newest_before_hour > oldest")
     )
-    earlier_in_hour = Window.partitionBy("city", "hour").orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
+    in_hour = Window.partitionBy("city", "hour").orderBy(F.unix_micros("ingestion_time"))
+    newest_in_hour = F.max("event_time").over(in_hour.rangeBetween(Window.unboundedPreceding, -1))
     return (
-        arrivals.join(before_hour, ["city", "hour"])
-        .withColumn("newest_before", F.greatest("newest_before_hour", F.max("event_time").over(earlier_in_hour)))
+        rows.groupBy("city", hour, "ingestion_time", "event_time")
+        .count()
+        .join(overtaken_hours, ["city", "hour"], "left")
+        .withColumn("newest_before", F.greatest("newest_before_hour", newest_in_hour))
         .where("newest_before > event_time")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.proximity import catalog_sites, nearest_sites
-from skyledger.operators.readings import hourly_temperatures
+from skyledger.plans.spatial.paired_series import hours_of, shared_hours, weekly_series
 from skyledger.sources.tables import HISTORY, LOCATIONS
 from skyledger.workspace import cut_lineage
 
@@ -32,22 +32,21 @@ class ShiftRules:
     min_score: float = 6.0
 
 
-def daily_departures(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
+def daily_departures(series: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Per city and day, how much warmer than usual it was compared with its neighbours, as ``departure_c``.
 
     Two cities are compared only in the hours that both have, so different polling times do not matter. Each
     pair's usual difference is taken off, so neighbours may come and go. The median over the neighbours ignores a
     shift in one of them; a single neighbour could not tell which side moved, so a day needs two.
     """
-    theirs = hourly.selectExpr("city AS neighbour", "hour", "mean_c AS neighbour_c")
     usual = F.median("difference_c").over(Window.partitionBy("city", "neighbour"))
     # Of two middle values the one nearer to zero counts, so that half of the neighbours are no majority.
     lower, upper = "sorted[(size(sorted) - 1) div 2]", "sorted[size(sorted) div 2]"
     return (
-        hourly.join(neighbours, "city")
-        .join(theirs, ["neighbour", "hour"])
+        shared_hours(series, neighbours)
         .groupBy("city", "neighbour", "day")
         .agg(F.expr("avg(mean_c - neighbour_c) AS difference_c"))
+        .repartition("city")
         .withColumn("unusual_c", F.col("difference_c") - usual)
         .groupBy("city", "day")
         .agg(F.sort_array(F.collect_list("unusual_c")).alias("sorted"))
@@ -101,12 +100,13 @@ def homogenize(catalog: DataFrame, history: DataFrame, rules: ShiftRules = Shift
     The daily mean is that of the hourly means. ``adjustment_c`` is the sum of all the later shifts. A city with
     too few ``neighbours`` cannot be checked and is left as it is.
     """
-    hourly = cut_lineage(hourly_temperatures(history).selectExpr("*", "int(floor(hour / 24)) AS day"))
+    series = cut_lineage(weekly_series(history))
     nearest = nearest_sites(catalog_sites(catalog), rules.neighbours).where(F.col("distance_km") <= rules.radius_km)
-    shifts = detect_shifts(daily_departures(hourly, nearest.selectExpr("name AS city", "neighbour")), rules)
+    shifts = detect_shifts(daily_departures(series, nearest.selectExpr("name AS city", "neighbour")), rules)
     later_days = Window.partitionBy("city").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        hourly.groupBy("city", "day")
+        hours_of(series)
+        .groupBy("city", "day")
         .agg(F.avg("mean_c").alias("mean_c"))
         .join(shifts, ["city", "day"], "left")
         .withColumn("adjustment_c", F.sum("shift_c").over(later_days))

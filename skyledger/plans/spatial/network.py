@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.components import with_component
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.proximity import POINTS_PER_CELL, catalog_sites, nearest_sites, site_pairs, surroundings
-from skyledger.operators.readings import hourly_temperatures
+from skyledger.plans.spatial.paired_series import shared_hours, weekly_series
 from skyledger.sources.tables import HISTORY, LOCATIONS
 from skyledger.workspace import cut_lineage
 
@@ -46,14 +46,11 @@ def correlate_neighbours(
 
     ``correlation`` is Pearson's, and null if either series is constant over those hours.
     """
-    hourly = hourly_temperatures(history)
-    first = hourly.selectExpr("city AS name_a", "hour", "mean_c AS a")
-    second = hourly.selectExpr("city AS name_b", "hour", "mean_c AS b")
+    pairs = cut_lineage(site_pairs(catalog_sites(catalog), radius_km)).withColumnRenamed("name", "city")
     correlation = "least(greatest(try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), -1), 1)"
     return (
-        cut_lineage(site_pairs(catalog_sites(catalog), radius_km))
-        .join(first, "name_a")
-        .join(second, ["name_b", "hour"])
+        shared_hours(weekly_series(history), pairs)
+        .withColumnsRenamed({"city": "name_a", "neighbour": "name_b", "mean_c": "a", "neighbour_c": "b"})
         .groupBy("name_a", "name_b", "distance_km")
         .agg(
             F.count("*").alias("shared_hours"),

@@ -5,7 +5,11 @@ from pyspark.sql import SparkSession
 
 def build_session(name: str, local_cores: int | None = None, **settings: str) -> SparkSession:
     """A session on ``local_cores`` of this machine, or else wherever ``spark-submit`` points."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.ui.enabled": "false",
+    }
     if local_cores:
         defaults |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName(name).config(map=defaults | settings).getOrCreate()

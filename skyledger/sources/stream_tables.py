@@ -6,6 +6,7 @@ failure finds its folder written and changes nothing. Old folders are never remo
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +18,19 @@ from skyledger.sources.tables import no_rows
 
 _PREFIX = "batch_id="
 _COMPLETE = "_COMPLETE"
+_QUERY_ID = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table. Readers see a batch entirely or not at all."""
+    """An append-only table that belongs to one streaming query. Readers see a batch entirely or not at all."""
 
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        self._claim(rows.sparkSession)
         folder = Folder(rows.sparkSession, self._batch_path(batch_id))
         if folder.is_marked(_COMPLETE):
             # A replayed batch must still be computed, because that is what commits the stream's state.
@@ -40,7 +43,7 @@ class BatchLog:
         """The complete batches, oldest first. Batches run in turn, so only the last can be incomplete."""
         names = Folder(spark, self.path).names()
         ids = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        return ids if ids and Folder(spark, self._batch_path(ids[-1])).is_marked(_COMPLETE) else ids[:-1]
+        return ids if ids and self._is_complete(spark, ids[-1]) else ids[:-1]
 
     def read_batches(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch_id``."""
@@ -52,6 +55,22 @@ class BatchLog:
     def read(self, spark: SparkSession) -> DataFrame:
         return self.read_batches(spark, self.batch_ids(spark)).drop("batch_id")
 
+    def read_last_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of the last batch written before this one, found without listing all of them."""
+        written = (earlier for earlier in reversed(range(batch_id)) if self._is_complete(spark, earlier))
+        return self.read_batches(spark, list(islice(written, 1)))
+
+    def _claim(self, spark: SparkSession) -> None:
+        # A query with a new checkpoint counts its batches from 0 again, and they would all pass for replays.
+        root, owner = Folder(spark, self.path), f"_QUERY-{spark.sparkContext.getLocalProperty(_QUERY_ID)}"
+        if not root.is_marked(owner):
+            if root.names():
+                raise ValueError(f"{self.path} was not written from this checkpoint. Give the stream a new table.")
+            root.mark(owner)
+
+    def _is_complete(self, spark: SparkSession, batch_id: int) -> bool:
+        return Folder(spark, self._batch_path(batch_id)).is_marked(_COMPLETE)
+
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{_PREFIX}{batch_id}"
 

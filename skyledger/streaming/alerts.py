@@ -58,7 +58,8 @@ def start_silence_alerts(observations: DataFrame, table: EpisodeTable, run: Stre
 def temperature_limits(history: DataFrame, min_rows: int = 24) -> DataFrame:
     """The exact 5th and 95th percentiles, ``low`` and ``high``, of each city's plausible stored temperatures."""
     rows = history.where(is_plausible("temperature_c"))
-    limits = values_at(rows, ["city"], "temperature_c", low=percentile_position(5), high=percentile_position(95))
+    positions = {"low": percentile_position(5), "high": percentile_position(95)}
+    limits = values_at(rows, ["city"], "temperature_c", F.floor("temperature_c"), **positions)
     return limits.where(F.col("n") >= min_rows).drop("n")
 
 

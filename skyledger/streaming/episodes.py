@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from skyledger.schemas import STRING, extended
+from skyledger.schemas import STRING, TIMESTAMP, extended
 from skyledger.sources.stream_tables import BatchLog
 from skyledger.streaming.run import StreamRun
 
@@ -48,16 +48,14 @@ class EpisodeTable:
         """Keep the table up to date from a stream in ``ingestion_time`` order. The latest such time is the clock."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
-            clock_micros = batch.agg(F.unix_micros(F.max("ingestion_time"))).first()[0]
-            if clock_micros is None:
-                return
-            previous = [earlier for earlier in self._log.batch_ids(spark) if earlier < batch_id][-1:]
-            unsettled = self._log.read_batches(spark, previous).where(F.col("status") != SETTLED)
-            self._log.write(advance(batch, unsettled, F.timestamp_micros(F.lit(clock_micros))), batch_id)
+            unsettled = self._log.read_last_before(batch.sparkSession, batch_id).where(F.col("status") != SETTLED)
+            times = batch.select("ingestion_time").union(unsettled.select("clock"))
+            clock = F.timestamp_micros(F.lit(times.agg(F.unix_micros(F.max("ingestion_time"))).first()[0]))
+            self._log.write(advance(batch, unsettled, clock).withColumn("clock", clock), batch_id)
 
         return run.start(rows.writeStream.foreachBatch(handle))
 
     @property
     def _log(self) -> BatchLog:
-        return BatchLog(self.path, extended(StructType([*self.schema, *self.notes]), status=STRING), ["status"])
+        schema = extended(StructType([*self.schema, *self.notes]), clock=TIMESTAMP, status=STRING)
+        return BatchLog(self.path, schema, partition_by=["status"])

@@ -44,11 +44,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder, which lies inside the one that the cluster names."""
+    """The folder that the cluster names. Only a session on a single machine may do without one."""
     context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir() or _single_machine_folder(spark)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _single_machine_folder(spark))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def _single_machine_folder(spark: SparkSession) -> str:

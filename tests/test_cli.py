@@ -49,7 +49,7 @@ def test_a_withheld_sweep_fails_the_command(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(HttpTransport, "prepare", lambda self, requests: recorded.prepare(requests))
     (tmp_path / "catalog.csv").write_text("name,lat,lon\nA,1,2\nB,3,4\n")
     sweep = f"""sweep --catalog {tmp_path}/catalog.csv --catalog-format csv --endpoint https://weather.example/current
-        --sink jsonl:{tmp_path}/raw --seconds-per-call 0.01 --staging {tmp_path}"""
+        --sink jsonl:{tmp_path}/raw --seconds-per-call 0.01 --callers 2 --staging {tmp_path}"""
 
     assert run(f"{sweep}/first") == 1
     assert run(f"{sweep}/second --mode lenient") == 0

@@ -83,10 +83,10 @@ def groups():
 def test_order_statistics_are_exact(spark, groups):
     values = table(spark, [(key, value) for key in groups for value in groups[key]], key=STRING, value=DOUBLE)
     expected = [(key, len(v), min(v), sorted(v)[-(-95 * len(v) // 100) - 1], max(v)) for key, v in groups.items()]
-    found = values_at(values, ["key"], "value", least="1", p95=percentile_position(95), greatest="n")
+    found = values_at(values, ["key"], "value", value_slice("value"), least="1", p95=percentile_position(95), greatest="n")
     assert sorted(rows_of(found)) == sorted(expected)
     middles = [(key, len(v), statistics.median(v)) for key, v in groups.items()]
-    assert sorted(rows_of(medians(values, ["key"], "value"))) == sorted(middles)
+    assert sorted(rows_of(medians(values, ["key"], "value", value_slice("value")))) == sorted(middles)
 
 
 def test_running_sums_carry_over_from_part_to_part(spark, groups):

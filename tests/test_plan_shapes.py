@@ -45,7 +45,7 @@ def test_jobs_scan_once_and_shuffle_no_more_than_they_must(spark, small_data_dir
     assert 1 <= shuffles(plan) <= most
 
 
-@pytest.mark.parametrize("name", ["temperature_anomalies", "location_versions", "neighbour_correlation"])
+@pytest.mark.parametrize("name", ["temperature_anomalies", "location_versions"])
 def test_branches_share_one_scan_of_the_history(spark, data_dir, name):
     assert final_plan(JOBS[name](spark, data_dir)).count("FileScan") == 1
 

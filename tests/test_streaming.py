@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from skyledger.operators.messages import decode_envelopes, decode_observations
 from skyledger.plans.history.export import republish
@@ -153,6 +154,8 @@ def test_a_silence_is_reported_before_the_city_returns(feed, tmp_path):
 
     assert_rows(feed(*stream, heard("A", 0), heard("B", 24)), [])
     assert_rows(feed(*stream, heard("B", 25)), [(at(0), None, 90_000.0)])
+    assert_rows(feed(*stream, heard("C", 24.5)), [(at(0), None, 90_000.0)])
+    assert_rows(feed(*stream), [(at(0), None, 90_000.0)])
     assert_rows(feed(*stream, heard("A", 30)), [(at(0), at(30), 108_000.0)])
 
 
@@ -239,3 +242,11 @@ def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path):
     log.write(spark.range(1, 2), 1)
     log.write(spark.range(7, 9), 1)
     assert sorted(rows_of(log.read(spark))) == [(0,), (1,)]
+
+
+def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
+    add_file(RAW_MESSAGES.path(tmp_path), MESSAGE, [message(envelope())])
+    messages, table = RAW_MESSAGES.stream(spark, tmp_path), current.conditions_table(f"{tmp_path}/table")
+    current.start_tracking_conditions(messages, table, drain_in(f"{tmp_path}/first")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="not written from this checkpoint"):
+        current.start_tracking_conditions(messages, table, drain_in(f"{tmp_path}/second")).awaitTermination()
