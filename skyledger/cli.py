@@ -52,7 +52,9 @@ def _sweep(options: argparse.Namespace) -> int:
     catalog = read_catalog(_session(options), options.catalog, options.catalog_format)
     pace = Pace(options.seconds_per_call, options.callers, options.timeout)
     transport = HttpTransport(options.key_variable)
-    report = run_collector(catalog, options.endpoint, transport, options.staging, options.sink, options.mode, pace)
+    report = run_collector(
+        catalog, options.endpoint, transport, options.staging, options.sink, options.mode, pace, options.replies
+    )
     if report.failed_count:
         report.failed_calls.groupBy("failure", "status", "error").count().show(truncate=False)
     return 0 if report.published else 1
@@ -122,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     sweep.add_argument("--endpoint", required=True, help="URL of the provider's current conditions")
     sweep.add_argument("--key-variable", default=HttpTransport.key_variable, help="variable that holds the access key")
     sweep.add_argument("--staging", required=True, help="new folder for the replies")
+    sweep.add_argument("--replies", help="table of stored replies to which the calls are appended")
     sweep.add_argument("--sink", **_TOPIC)
     sweep.add_argument("--mode", type=PublishMode, choices=list(PublishMode), default=PublishMode.STRICT)
     sweep.add_argument("--seconds-per-call", type=float, default=Pace.seconds_per_call)

@@ -27,7 +27,7 @@ def clean_messages(messages: DataFrame, clock: datetime | None = None, keep: Seq
     return drop_incomplete(observations).select(*OBSERVATION_COLUMNS, *keep)
 
 
-def judge_messages(messages: DataFrame, clock: datetime | None = None) -> DataFrame:
+def classify_messages(messages: DataFrame, clock: datetime | None = None) -> DataFrame:
     """Every message with its observation's columns and ``reason``: why cleaning drops it, or null."""
     reason = (
         F.when(F.col("value").isNull() | (F.octet_length("value") == 0), "empty")

@@ -51,7 +51,7 @@ def fit_each_city(
     if large.isEmpty():
         fits = _fit_within_tasks(readings.groupBy("city").agg(values), estimator)
     else:
-        sized = join_lookup(readings, large, ["city"], "left", spread_by=["event_time"])
+        sized = join_lookup(readings, large, ["city"], "left")
         shard = F.pmod(F.xxhash64("event_time"), F.col("shards")).alias("shard")
         shards = cut_lineage(sized.groupBy("city", shard).agg(values))
         fits = _fit_within_tasks(shards.where("shard IS NULL"), estimator)
@@ -84,7 +84,7 @@ def _fit_across_tasks(shards: DataFrame, estimator: Estimator) -> DataFrame:
     states = cut_lineage(shards.select("city").distinct().withColumn("state", start))
     while not (unfinished := states.where("state[0] = 0")).isEmpty():
         advanced = (
-            join_lookup(shards, unfinished, ["city"], spread_by=["shard"])
+            join_lookup(shards, unfinished, ["city"])
             .select("city", "state", measure("values", "state").alias("sums"))
             .groupBy("city")
             .agg(F.first("state").alias("state"), F.sort_array(F.collect_list("sums")).alias("sums"))

@@ -1,4 +1,4 @@
-"""Joining many rows to a summary or catalog that has one row per key."""
+"""Joining many rows to a summary or catalog, without sending all the rows of a frequent key to one task."""
 
 from collections.abc import Sequence
 
@@ -9,26 +9,27 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 from skyledger.workspace import cut_lineage
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-SALTS = 8
+ROWS_PER_SALT = 2_000_000
 
+_SAMPLED_ROWS_PER_SALT = 200
+_SALTS_WITHOUT_COUNTS = 32
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
-) -> DataFrame:
-    """Join ``rows``, a batch or a stream, to ``lookup`` without sending a frequent key to a single task.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, a batch or a stream, to a ``lookup`` that has one row per key, or just a few.
 
-    The lookup is computed once and measured. A small one is broadcast. A large one is joined by shuffle with
-    a salt drawn from the ``spread_by`` columns of ``rows``; adaptive execution splits further what is still
-    too big. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    The lookup is computed once and measured. A small one is broadcast. A large one is joined by shuffle, with
+    each frequent key split over as many salts as its rows need. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     lookup = cut_lineage(lookup)
-    if _size_in_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), SALTS))
-    copies = lookup.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+    rows, lookup = _with_salt_counts(rows, lookup, list(keys))
+    # Salting by input partition spreads even identical rows, and a retried task salts its rows as before.
+    salted = rows.selectExpr("* EXCEPT (salts)", "spark_partition_id() % salts AS salt")
+    copies = lookup.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
@@ -42,12 +43,27 @@ def shared_partitions(rows: DataFrame, *keys: str, **computed_keys: Column) -> D
     return keyed.repartition(*keys, *computed_keys)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """What a table of scalars and arrays of numbers takes up in memory."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns))
+def _with_salt_counts(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> list[DataFrame]:
+    """Both sides with each key's number of ``salts``. It is estimated, since any number gives the same join."""
+    if not rows.isStreaming:
+        counts = rows.select(*keys).sample(min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT), 0).groupBy(*keys).count()
+        salts = f"int(ceil(count / {min(_SAMPLED_ROWS_PER_SALT, ROWS_PER_SALT)})) AS salts"
+        frequent = cut_lineage(counts.selectExpr(*keys, salts).where("salts > 1"))
+        if _fits_broadcast(frequent):
+            # A null key matches nothing, so its rows may go anywhere.
+            has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+            known = F.expr(f"coalesce(salts, if({has_null}, {_SALTS_WITHOUT_COUNTS}, 1))")
+            sides = [side.join(F.broadcast(frequent), keys, "left") for side in (rows, lookup)]
+            return [side.withColumn("salts", known) for side in sides]
+    return [side.withColumn("salts", F.lit(_SALTS_WITHOUT_COUNTS)) for side in (rows, lookup)]
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of scalars and arrays of numbers is within the limit, by a count of its bytes."""
+    sizes = [str(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns))]
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            sizes.append(f"coalesce(octet_length({field.name}), 0)")
         elif isinstance(field.dataType, ArrayType):
-            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _FIELD_BYTES
-    return table.agg(F.sum(size)).first()[0] or 0
+            sizes.append(f"coalesce(array_size({field.name}), 0) * {_FIELD_BYTES}")
+    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES

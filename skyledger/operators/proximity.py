@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km, is_on_earth
+from skyledger.operators.joins import join_lookup
 from skyledger.workspace import cut_lineage
 
 POINTS_PER_CELL = 128
@@ -80,7 +81,7 @@ def surroundings(places: DataFrame, radius_km: float, points_per_cell: int = POI
     """Find what lies within ``radius_km`` of each distinct ``lat, lon`` of ``places``, exactly.
 
     In a crowd, listing pairs would take quadratic time. So where any cell has more than ``points_per_cell``
-    points, cells are judged as a whole by their bounding box: taken if it lies inside the ball, skipped if
+    points, cells are tested as a whole by their bounding box: taken if it lies inside the ball, skipped if
     outside, and opened into finer cells only if the ball's edge cuts it.
     """
     grid = _Grid(radius_km)
@@ -164,7 +165,7 @@ def nearest_sites(sites: DataFrame, count: int) -> DataFrame:
     # Distances that are equal but for floating-point noise must tie.
     closeness = F.expr("rint(distance_km * 1e9)"), "neighbour"
     shortlists = _first(found, count + 1, at_point.orderBy(*closeness))
-    for_sites = sites.join(shortlists, ["lat", "lon"]).where("neighbour != name")
+    for_sites = join_lookup(sites, shortlists.drop("rank"), ["lat", "lon"]).where("neighbour != name")
     ranked = _first(for_sites, count, Window.partitionBy("name").orderBy(*closeness))
     return ranked.select("name", "rank", "neighbour", "distance_km")
 

@@ -43,7 +43,7 @@ def values_at(rows: DataFrame, keys: Sequence[str], value: str, part: Column, **
         .withColumnRenamed("count_total", "n")
         .where(" OR ".join(f"({at}) - count_before BETWEEN 1 AND count_in_part" for at in positions.values()))
     )
-    counts = join_lookup(parts, wanted, [*keys, "part"], spread_by=[value]).groupBy(*wanted.columns, value).count()
+    counts = join_lookup(parts, wanted, [*keys, "part"]).groupBy(*wanted.columns, value).count()
     picks = [F.expr(f"min(if(count_so_far >= ({at}), {value}, NULL)) AS {name}") for name, at in positions.items()]
     return _sum_within_parts(counts, keys, value, ["count"]).groupBy(*keys, "n").agg(*picks)
 

@@ -36,7 +36,7 @@ def with_parsed_body(replies: DataFrame, schema: StructType = REPLY_BODY) -> Dat
     return replies.withColumn("reply", evaluated_once(parse_object("body", schema)))
 
 
-def judge_replies(replies: DataFrame, schema: StructType = REPLY_BODY) -> DataFrame:
+def classify_replies(replies: DataFrame, schema: StructType = REPLY_BODY) -> DataFrame:
     """Add the parsed ``reply`` and ``failure``: why the call gave nothing to publish, or null."""
     failure = (
         F.when(F.isnull("status"), "no_answer")
@@ -56,14 +56,14 @@ def with_location(replies: DataFrame, catalog: DataFrame) -> DataFrame:
     nulls_last = F.struct(F.isnull("lat"), "lat", F.isnull("lon"), "lon")
     places = catalog.groupBy("name").agg(F.min(nulls_last).alias("place"))
     places = places.select("name", "place.lat", "place.lon", F.lit(True).alias("listed"))
-    return join_lookup(replies, places, ["name"], "left", spread_by=["reply_id"]).fillna({"listed": False})
+    return join_lookup(replies, places, ["name"], "left").fillna({"listed": False})
 
 
 def route_replies(replies: DataFrame, catalog: DataFrame) -> DataFrame:
     """Decide on each stored reply by itself: add its ``outcome`` and, if it is published, its ``value``."""
     outcome = F.coalesce("failure", F.when(F.col("listed"), PUBLISHED).otherwise("unknown_location"))
     value = F.when(outcome == PUBLISHED, envelope_json(reply_envelope()))
-    located = with_location(judge_replies(replies), catalog)
+    located = classify_replies(with_location(replies, catalog))
     return located.select(*replies.columns, outcome.alias("outcome"), value.alias("value"))
 
 

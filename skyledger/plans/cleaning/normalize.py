@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.cleaning import clean_messages, judge_messages, with_envelope, with_text
+from skyledger.operators.cleaning import clean_messages, classify_messages, with_envelope, with_text
 from skyledger.plans import REPLAY_CLOCK
 from skyledger.schemas import OBSERVATION_COLUMNS
 from skyledger.sources.tables import RAW_MESSAGES
@@ -28,9 +28,8 @@ def clean_and_quarantine(
     A quarantined message keeps its position and its original bytes and gains a ``reason``. Every message is
     parsed once and ends up in exactly one of the two tables.
     """
-    judged = judge_messages(messages, clock)
-    without_kept_bytes = ["if(reason IS NULL, NULL, value) AS value" if c == "value" else c for c in judged.columns]
-    with cached(judged.selectExpr(*without_kept_bytes)) as verdicts:
+    rejected_bytes = F.when(F.isnotnull("reason"), F.col("value"))
+    with cached(classify_messages(messages, clock).withColumn("value", rejected_bytes)) as verdicts:
         save(verdicts.where("reason IS NULL").select(*OBSERVATION_COLUMNS), cleaned_path)
         return save(verdicts.where("reason IS NOT NULL").select(*messages.columns, "reason"), quarantine_path)
 

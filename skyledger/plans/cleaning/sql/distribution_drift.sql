@@ -8,7 +8,9 @@ counts AS (
     GROUP BY ALL
 ),
 shares AS (
-    SELECT *, sum(old) OVER rising / nullif(sum(old) OVER whole, 0) - sum(new) OVER rising / nullif(sum(new) OVER whole, 0) AS apart
+    SELECT *,
+        sum(old) OVER rising / nullif(sum(old) OVER whole, 0)
+            - sum(new) OVER rising / nullif(sum(new) OVER whole, 0) AS apart
     FROM counts
     WINDOW rising AS (PARTITION BY measure ORDER BY value), whole AS (PARTITION BY measure)
 )

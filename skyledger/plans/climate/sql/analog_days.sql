@@ -1,7 +1,11 @@
 -- uses: plausible_readings
 WITH profiles AS (
     SELECT city, event_date, list(mean_c ORDER BY part) AS profile
-    FROM (SELECT city, event_date, hour(event_time) // 6 AS part, avg(temperature_c) AS mean_c FROM plausible_readings GROUP BY ALL)
+    FROM (
+        SELECT city, event_date, hour(event_time) // 6 AS part, avg(temperature_c) AS mean_c
+        FROM plausible_readings
+        GROUP BY ALL
+    )
     GROUP BY ALL
     HAVING count(*) = 4
 ),

@@ -7,7 +7,9 @@ FROM (
             WHEN wind_direction_deg BETWEEN 0 AND 360
             THEN ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW', 'N'][1 + (wind_direction_deg + 22) // 45]
         END AS sector,
-        CASE WHEN wind_speed_ms < 3 THEN 0 WHEN wind_speed_ms < 6 THEN 1 WHEN wind_speed_ms < 10 THEN 2 ELSE 3 END AS band
+        CASE WHEN wind_speed_ms < 3 THEN 0 WHEN wind_speed_ms < 6 THEN 1 WHEN wind_speed_ms < 10 THEN 2
+            ELSE 3
+        END AS band
     FROM readings
     WHERE wind_speed_ms BETWEEN 0 AND 115 AND sector IS NOT NULL
 )

@@ -71,11 +71,12 @@ def pressure_changes(history: DataFrame, lag_s: int = 3 * HOUR_S, tolerance_s: i
     )
     reading = "if(is_probe, NULL, struct(second, pressure_hpa))"
     in_order = "IGNORE NULLS OVER (PARTITION BY city, block ORDER BY second, is_probe)"
+    after_is_nearer = "before IS NULL OR after.second - second < second - before.second"
     return (
         in_overlapping_blocks(series, "second", tolerance_s, tolerance_s)
         .selectExpr("*", f"lag({reading}) {in_order} AS before", f"lead({reading}) {in_order} AS after")
         .where("is_probe AND own")
-        .selectExpr("*", "if(before IS NULL OR after.second - second < second - before.second, after, before) AS nearest")
+        .selectExpr("*", f"if({after_is_nearer}, after, before) AS nearest")
         .selectExpr("*", f"if(abs(nearest.second - second) <= {tolerance_s}, nearest, NULL) AS partner")
         .selectExpr(
             "city",

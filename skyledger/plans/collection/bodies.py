@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.utc import from_unix_seconds, seconds_between, utc_date
 from skyledger.operators.ranks import medians, value_slice
-from skyledger.operators.replies import BODY_OUTLINE, judge_replies, recent_rain, with_parsed_body
+from skyledger.operators.replies import BODY_OUTLINE, classify_replies, recent_rain, with_parsed_body
 from skyledger.schemas import LONG, REPLY_BODY, extended, record
 from skyledger.sources.tables import REPLIES
 from skyledger.workspace import cut_lineage, save, work_folder
@@ -41,7 +41,7 @@ def audit_rain_sources(replies: DataFrame) -> DataFrame:
                 ELSE 'unreported' END AS source"""
     )
     return (
-        judge_replies(replies, extended(BODY_OUTLINE, rain=REPLY_BODY["rain"].dataType, snow=record()))
+        classify_replies(replies, extended(BODY_OUTLINE, rain=REPLY_BODY["rain"].dataType, snow=record()))
         .where("failure IS NULL")
         .groupBy(utc_date("fetched_at").alias("fetch_date"), source)
         .agg(
@@ -55,7 +55,7 @@ def audit_rain_sources(replies: DataFrame) -> DataFrame:
 def measure_wasted_polls(replies: DataFrame) -> DataFrame:
     """Per place, the share of good calls that brought no new observation, and how old new ones usually were."""
     observations = cut_lineage(
-        judge_replies(replies.where("name IS NOT NULL"), extended(BODY_OUTLINE, dt=LONG))
+        classify_replies(replies.where("name IS NOT NULL"), extended(BODY_OUTLINE, dt=LONG))
         .withColumn("observed_at", from_unix_seconds(F.col("reply.dt")))
         .where("failure IS NULL AND observed_at IS NOT NULL")
         .groupBy("name", "observed_at")

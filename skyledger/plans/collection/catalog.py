@@ -24,7 +24,7 @@ def validate_catalog(catalog: DataFrame) -> DataFrame:
         .when(entries > 1, "repeated_name")
         .otherwise("ok")
     )
-    counted = join_lookup(catalog, repeated, ["name"], "left", spread_by=["lat", "lon"])
+    counted = join_lookup(catalog, repeated, ["name"], "left")
     return counted.select(*catalog.columns, entries.alias("entries"), verdict.alias("verdict"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.utc import DAY_S, MICROS_PER_S, MINUTE_S, period_number, period_start
 from skyledger.operators.joins import join_lookup
-from skyledger.operators.replies import BODY_OUTLINE, judge_replies
+from skyledger.operators.replies import BODY_OUTLINE, classify_replies
 from skyledger.operators.series import find_runs
 from skyledger.sources.tables import REPLIES
 from skyledger.workspace import cut_lineage
@@ -59,7 +59,7 @@ def summarize_failing_places(replies: DataFrame) -> DataFrame:
     )
     failures = calls.where("failed")
     streaks = (
-        join_lookup(failures, places.select("name", "last_good_at", "last_good_id"), ["name"], spread_by=["reply_id"])
+        join_lookup(failures, places.select("name", "last_good_at", "last_good_id"), ["name"])
         .where(F.isnull("last_good_at") | (call > F.struct("last_good_at", "last_good_id")))
         .groupBy("name")
         .agg(F.count("*").alias("current_streak"), F.min("fetched_at").alias("failing_since"))
@@ -103,7 +103,7 @@ def find_outages(replies: DataFrame, bucket_s: int = 10 * MINUTE_S) -> DataFrame
         .select("bucket", "started_at", F.timestamp_seconds(F.unix_seconds("ended_at") + bucket_s).alias("ended_at"))
     )
     return (
-        join_lookup(calls, outage_of_bucket, ["bucket"], spread_by=["reply_id"])
+        join_lookup(calls, outage_of_bucket, ["bucket"])
         .groupBy("started_at", "ended_at")
         .agg(
             F.count("*").alias("calls"),
@@ -130,7 +130,7 @@ def provider_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_failed(replies: DataFrame) -> DataFrame:
-    return judge_replies(replies, BODY_OUTLINE).withColumn("failed", F.isnotnull("failure"))
+    return classify_replies(replies, BODY_OUTLINE).withColumn("failed", F.isnotnull("failure"))
 
 
 def _join_spans(spans: DataFrame, keys: list[str], pause_s: int) -> DataFrame:

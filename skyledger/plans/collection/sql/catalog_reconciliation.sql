@@ -2,7 +2,9 @@
 WITH names AS (
     SELECT name, coalesce(entries, 0) AS entries, coalesce(row_count, 0) AS row_count, last_ingested
     FROM (SELECT name, count(*) AS entries FROM locations WHERE name IS NOT NULL GROUP BY ALL)
-    FULL JOIN (SELECT city AS name, count(*) AS row_count, max(ingestion_time) AS last_ingested FROM history GROUP BY ALL)
+    FULL JOIN (
+        SELECT city AS name, count(*) AS row_count, max(ingestion_time) AS last_ingested FROM history GROUP BY ALL
+    )
     USING (name)
 )
 SELECT *,

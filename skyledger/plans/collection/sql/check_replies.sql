@@ -1,2 +1,2 @@
--- uses: judged_replies
-SELECT reply_id, sweep_id, failure FROM judged_replies
+-- uses: classified_replies
+SELECT reply_id, sweep_id, failure FROM classified_replies

@@ -1,10 +1,12 @@
 -- uses: replies
 WITH marked AS (
-    SELECT *, time_bucket(INTERVAL 10 MINUTE, fetched_at) AS bucket, status IS NULL OR status BETWEEN 500 AND 599 AS missed
+    SELECT *, time_bucket(INTERVAL 10 MINUTE, fetched_at) AS bucket,
+        status IS NULL OR status BETWEEN 500 AND 599 AS missed
     FROM replies
 ),
 buckets AS (
-    SELECT bucket, 2 * count(*) FILTER (missed) > count(*) AS down, sum((NOT down)::INT) OVER (ORDER BY bucket) AS outage
+    SELECT bucket, 2 * count(*) FILTER (missed) > count(*) AS down,
+        sum((NOT down)::INT) OVER (ORDER BY bucket) AS outage
     FROM marked
     GROUP BY bucket
 )

@@ -28,8 +28,8 @@ def paced_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each stored reply why it cannot be published, or null if it can."""
-    judged = replies.judge_replies(REPLIES.read(spark, data_dir), replies.BODY_OUTLINE)
-    return judged.select("reply_id", "sweep_id", "failure")
+    classified = replies.classify_replies(REPLIES.read(spark, data_dir), replies.BODY_OUTLINE)
+    return classified.select("reply_id", "sweep_id", "failure")
 
 
 def attach_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,6 @@ def encode_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    good = replies.judge_replies(REPLIES.read(spark, data_dir)).where("failure IS NULL")
-    located = replies.with_location(good, LOCATIONS.read(spark, data_dir)).where("listed")
-    return located.select("reply_id", replies.reply_envelope().alias("envelope"))
+    located = replies.with_location(REPLIES.read(spark, data_dir), LOCATIONS.read(spark, data_dir))
+    good = replies.classify_replies(located).where("listed AND failure IS NULL")
+    return good.select("reply_id", replies.reply_envelope().alias("envelope"))

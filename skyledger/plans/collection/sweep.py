@@ -2,14 +2,17 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.utc import MICROS_PER_S, clock_time
 from skyledger.operators.calls import Pace, call_provider, with_request_url
 from skyledger.operators.messages import decode_envelopes
-from skyledger.operators.replies import BODY_OUTLINE, judge_replies, to_raw_messages
+from skyledger.operators.replies import BODY_OUTLINE, classify_replies, to_raw_messages
+from skyledger.schemas import STORED_REPLY
 from skyledger.sources.provider import RecordedTransport, SkippingClock, Transport
 from skyledger.sources.tables import LOCATIONS, REPLIES
 from skyledger.sources.topics import FolderTopic, Topic
@@ -46,18 +49,31 @@ def stage_sweep(
     return save(call_provider(with_request_url(catalog, endpoint), transport, pace), staging_path)
 
 
+def log_sweep(staged: DataFrame, started_at: datetime, replies_path: str) -> None:
+    """Append a staged sweep to the table of stored replies, which the reports on failures and polling read."""
+    started_micros = F.unix_micros(clock_time(started_at))
+    identified = staged.withColumns(
+        {
+            "sweep_id": started_micros,
+            "reply_id": F.xxhash64(started_micros, "caller", "start_s"),
+            "fetched_at": F.timestamp_micros(started_micros + F.ceil(F.col("start_s") * MICROS_PER_S)),
+        }
+    )
+    identified.select(*STORED_REPLY.names).write.parquet(replies_path, mode="append")
+
+
 def publish_sweep(staged: DataFrame, sink: Topic, mode: PublishMode = PublishMode.STRICT) -> SweepReport:
     """Check all the replies of a staged sweep, and only then publish what ``mode`` allows.
 
     A message cannot be taken back, so failing midway through the write would not do for a strict sweep.
     """
-    failed_calls = judge_replies(staged, BODY_OUTLINE).where("failure IS NOT NULL").drop("reply")
+    failed_calls = classify_replies(staged, BODY_OUTLINE).where("failure IS NOT NULL").drop("reply")
     failed_count = failed_calls.count()
     publishing = PublishMode(mode) is PublishMode.LENIENT or failed_count == 0
     if failed_count:
         _log.warning("%d calls failed; publishing %s.", failed_count, "the others" if publishing else "nothing")
     if publishing:
-        sink.publish(to_raw_messages(judge_replies(staged).where("failure IS NULL")))
+        sink.publish(to_raw_messages(classify_replies(staged).where("failure IS NULL")))
     return SweepReport(publishing, failed_count, failed_calls)
 
 
@@ -69,9 +85,14 @@ def run_collector(
     sink: Topic,
     mode: PublishMode = PublishMode.STRICT,
     pace: Pace = Pace(),
+    replies_path: str | None = None,
 ) -> SweepReport:
-    """One whole sweep, from the catalog to the raw topic."""
-    return publish_sweep(stage_sweep(catalog, endpoint, transport, staging_path, pace), sink, mode)
+    """One whole sweep, from the catalog to the raw topic. With ``replies_path``, its calls are also logged there."""
+    started_at = datetime.now(UTC)
+    staged = stage_sweep(catalog, endpoint, transport, staging_path, pace)
+    if replies_path:
+        log_sweep(staged, started_at, replies_path)
+    return publish_sweep(staged, sink, mode)
 
 
 def sweep_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType
 
 from skyledger.functions.measures import finite
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.readings import distinct_readings, event_date, low_high_mean
 from skyledger.plans.history.maintenance import changes_from
-from skyledger.schemas import DOUBLE, LONG, READING_KEY, STRING, record
+from skyledger.schemas import BOOLEAN, DATE, DOUBLE, LONG, READING_KEY, STRING, record
 from skyledger.sources.dated_table import DatedTable, dates_in, on_dates
 from skyledger.sources.tables import HISTORY, RAW_MESSAGES
 from skyledger.workspace import cut_lineage, work_folder
 
 DAILY_TEMPERATURES = record(
-    city=STRING, event_date=DateType(), readings=LONG, min_c=DOUBLE, max_c=DOUBLE, mean_c=DOUBLE, refreshed=BooleanType()
+    city=STRING, event_date=DATE, readings=LONG, min_c=DOUBLE, max_c=DOUBLE, mean_c=DOUBLE, refreshed=BOOLEAN
 )
 
 _CITY_DAY = ["city", "event_date"]
@@ -41,7 +40,7 @@ def refresh_daily_table(table: DatedTable, history: DataFrame, messages: DataFra
     touched = changes.select(*_CITY_DAY).distinct()
 
     dated = history if "event_date" in history.columns else history.select("*", event_date())
-    affected = join_lookup(dated.where(on_dates(dates)), touched, _CITY_DAY, "semi", spread_by=["event_time"])
+    affected = join_lookup(dated.where(on_dates(dates)), touched, _CITY_DAY, "semi")
     readings = (
         distinct_readings(affected, "temperature_c")
         .join(changes, list(READING_KEY), "full")

@@ -38,7 +38,7 @@ def conflicting_readings(history: DataFrame) -> DataFrame:
     Few readings are repeated at all. Those are found from their keys alone, and only their values are compared.
     """
     repeated = history.groupBy(*READING_KEY).count().where("count > 1").drop("count")
-    copies = join_lookup(history, repeated, READING_KEY, "semi", spread_by=["ingestion_time", *READING_VALUES])
+    copies = join_lookup(history, repeated, READING_KEY, "semi")
     versions = copies.groupBy(*READING_KEY, *READING_VALUES).agg(
         F.count("*").alias("copies"), F.min("ingestion_time").alias("first"), F.max("ingestion_time").alias("last")
     )

@@ -1,6 +1,8 @@
 -- uses: readings
 WITH marked AS (
-    SELECT *, [latitude, longitude] IS DISTINCT FROM lag([latitude, longitude]) OVER (PARTITION BY city ORDER BY event_time) AS moved
+    SELECT *,
+        [latitude, longitude]
+            IS DISTINCT FROM lag([latitude, longitude]) OVER (PARTITION BY city ORDER BY event_time) AS moved
     FROM readings
     WHERE isfinite(latitude) AND isfinite(longitude)
 )

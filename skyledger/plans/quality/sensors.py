@@ -21,10 +21,9 @@ def find_spikes(history: DataFrame, jump_c: float = 10.0, reach_s: int = 3 * HOU
     return (
         with_neighbours(_finite_temperatures(history), "temperature_c", reach_s)
         .where("previous IS NOT NULL AND next IS NOT NULL")
-        .selectExpr(
-            "city", "event_time", "temperature_c", "previous.temperature_c AS previous_c", "next.temperature_c AS next_c"
-        )
+        .selectExpr("*", "previous.temperature_c AS previous_c", "next.temperature_c AS next_c")
         .where((jump > jump_c - 1) & (F.round(jump, 6) > jump_c))
+        .select("city", "event_time", "temperature_c", "previous_c", "next_c")
     )
 
 

@@ -1,6 +1,7 @@
 -- uses: history
 WITH delays AS (
-    SELECT *, ingestion_time::DATE AS ingestion_date, (epoch_us(ingestion_time) - epoch_us(event_time)) / 1e6 AS delay_s,
+    SELECT *, ingestion_time::DATE AS ingestion_date,
+        (epoch_us(ingestion_time) - epoch_us(event_time)) / 1e6 AS delay_s,
         max(event_time) FILTER (event_time <= ingestion_time) OVER (
             PARTITION BY city ORDER BY epoch_us(ingestion_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS newest_before
@@ -14,5 +15,6 @@ dates AS (
     FROM delays
     GROUP BY ALL
 )
-SELECT * EXCLUDE (rising), rising[(50 * len(rising) + 99) // 100] AS p50_s, rising[(99 * len(rising) + 99) // 100] AS p99_s
+SELECT * EXCLUDE (rising), rising[(50 * len(rising) + 99) // 100] AS p50_s,
+    rising[(99 * len(rising) + 99) // 100] AS p99_s
 FROM dates

@@ -1,5 +1,6 @@
 -- uses: readings
-SELECT city, event_time, temperature_c, lag(temperature_c) OVER series AS previous_c, lead(temperature_c) OVER series AS next_c
+SELECT city, event_time, temperature_c, lag(temperature_c) OVER series AS previous_c,
+    lead(temperature_c) OVER series AS next_c
 FROM readings
 WHERE isfinite(temperature_c)
 WINDOW series AS (PARTITION BY city ORDER BY event_time)

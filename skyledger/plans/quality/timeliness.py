@@ -45,7 +45,7 @@ def find_gaps(history: DataFrame, min_gap_s: int = HOUR_S, times_usual: float =
     # than the series' span, so even a century has fewer than 80,000 of them.
     rhythms = steps.groupBy("city").agg(F.median("gap_s").alias("usual_step_s"))
     return (
-        join_lookup(steps.where(F.col("gap_s") > min_gap_s), rhythms, ["city"], spread_by=["end_s"])
+        join_lookup(steps.where(F.col("gap_s") > min_gap_s), rhythms, ["city"])
         .where(F.col("gap_s") > F.col("usual_step_s") * times_usual)
         .selectExpr(
             "city",
@@ -63,7 +63,7 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in each city's series, judged against its own reporting rhythm."""
+    """List the holes in each city's series, measured against its own reporting rhythm."""
     return find_gaps(HISTORY.read(spark, data_dir))
 
 

@@ -31,7 +31,7 @@ def check_against_buddies(
     neighbourhoods = cut_lineage(views.groupBy("seen").agg(F.min("point").alias("neighbourhood")))
     points = near.points.join(views, "point").join(neighbourhoods, "seen")
     points = points.select("lat", "lon", "patches", "neighbourhood")
-    placed = join_lookup(hourly, points, ["lat", "lon"], spread_by=["city", "hour_start"])
+    placed = join_lookup(hourly, points, ["lat", "lon"])
 
     counts = (
         placed.selectExpr("explode(patches) AS patch", "hour_start", "temperature_c")

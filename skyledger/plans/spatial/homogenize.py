@@ -5,24 +5,29 @@ shows as a lasting step in one city against all its neighbours.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.utc import HOUR_S
 from skyledger.operators.proximity import catalog_sites, nearest_sites
 from skyledger.plans.spatial.paired_series import hours_of, shared_hours, weekly_series
 from skyledger.sources.tables import HISTORY, LOCATIONS
 from skyledger.workspace import cut_lineage
 
+# Turns the median absolute value of normal noise into its standard deviation.
+_MAD_TO_DEVIATION = 1.4826
+
 
 @dataclass(frozen=True)
 class ShiftRules:
     """Whom a city is compared with, and what counts as a shift.
 
-    A shift is at least ``min_shift_c`` high, has ``min_days`` on either side, and stands out from the scatter
-    of those days by ``min_score`` standard errors.
+    A shift is at least ``min_shift_c`` high, has ``min_days`` on either side, and stands out from the noise of
+    the series by ``min_score`` standard errors.
     """
 
     neighbours: int = 5
@@ -31,85 +36,121 @@ class ShiftRules:
     min_shift_c: float = 2.0
     min_score: float = 6.0
 
+    def __post_init__(self) -> None:
+        if self.min_days < 2:
+            raise ValueError("A level must last at least two days.")
 
-def daily_departures(series: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Per city and day, how much warmer than usual it was compared with its neighbours, as ``departure_c``.
 
-    Two cities are compared only in the hours that both have, so different polling times do not matter. Each
-    pair's usual difference is taken off, so neighbours may come and go. The median over the neighbours ignores a
-    shift in one of them; a single neighbour could not tell which side moved, so a day needs two.
+def pair_differences(series: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Per city, neighbour and day, the mean ``difference_c`` between the two, and the pair's ``usual_c`` one.
+
+    Two cities are compared only in the hours that both have, so different polling times do not matter.
     """
-    usual = F.median("difference_c").over(Window.partitionBy("city", "neighbour"))
-    # Of two middle values the one nearer to zero counts, so that half of the neighbours are no majority.
-    lower, upper = "sorted[(size(sorted) - 1) div 2]", "sorted[size(sorted) div 2]"
     return (
         shared_hours(series, neighbours)
         .groupBy("city", "neighbour", "day")
         .agg(F.expr("avg(mean_c - neighbour_c) AS difference_c"))
-        .repartition("city")
-        .withColumn("unusual_c", F.col("difference_c") - usual)
-        .groupBy("city", "day")
-        .agg(F.sort_array(F.collect_list("unusual_c")).alias("sorted"))
+        .withColumn("usual_c", F.median("difference_c").over(Window.partitionBy("city", "neighbour")))
+    )
+
+
+def daily_departures(differences: DataFrame) -> DataFrame:
+    """Per city and day, how much warmer than usual it was compared with its neighbours, as ``departure_c``.
+
+    Each pair's usual difference is taken off, so neighbours may come and go. The median over the neighbours
+    ignores a shift in one of them. A single neighbour could not tell which side moved, so a day needs two.
+    """
+    # Of two middle values the one nearer to zero counts, so that half of the neighbours are no majority.
+    lower, upper = "sorted[(size(sorted) - 1) div 2]", "sorted[size(sorted) div 2]"
+    return (
+        differences.groupBy("city", "day")
+        .agg(F.expr("sort_array(collect_list(difference_c - usual_c)) AS sorted"))
         .where("size(sorted) >= 2")
         .selectExpr("city", "day", "size(sorted) AS neighbours", f"greatest({lower}, least({upper}, 0)) AS departure_c")
     )
 
 
 def find_breaks(departures: np.ndarray, rules: ShiftRules) -> list[int]:
-    """The positions at which a series moves to a new level, by binary segmentation.
+    """The positions at which a series moves to a new level.
 
-    The candidate is the split with the greatest standard normal homogeneity statistic. Whether it is a shift is
-    then judged by medians, so that a few faulty days make none.
+    One shift can mask another, so the series is first cut at every likely place. Then the weakest cut is undone
+    until all that remain are shifts. Levels are medians, so that a few faulty days make none.
     """
-    size = len(departures)
-    if size < 2 * rules.min_days:
-        return []
-    steady = np.median(np.lib.stride_tricks.sliding_window_view(np.pad(departures, 1, "reflect"), 3), axis=1)
-    splits = np.arange(rules.min_days, size - rules.min_days + 1)
-    statistic = np.cumsum(steady - steady.mean())[splits - 1] ** 2 / (splits * (size - splits))
-    split = int(splits[statistic.argmax()])
-
-    before, after = departures[:split], departures[split:]
-    shift = abs(np.median(after) - np.median(before))
-    scatter = 1.4826 * np.median(np.abs(np.concatenate([side - np.median(side) for side in (before, after)])))
-    if shift < max(rules.min_shift_c, rules.min_score * scatter * np.sqrt(1 / len(before) + 1 / len(after))):
-        return []
-    return [*find_breaks(before, rules), split, *(split + later for later in find_breaks(after, rules))]
+    breaks = _likely_breaks(departures, rules) if len(departures) >= 2 * rules.min_days else []
+    while breaks:
+        # From day to day a series moves by noise alone, on all but the few days with a shift.
+        noise = _MAD_TO_DEVIATION * np.median(np.abs(np.diff(departures))) / np.sqrt(2)
+        levels, days = np.array([(np.median(level), len(level)) for level in np.split(departures, breaks)]).T
+        needed = np.maximum(rules.min_shift_c, rules.min_score * noise * np.sqrt(1 / days[:-1] + 1 / days[1:]))
+        strength = np.abs(np.diff(levels)) / needed
+        if strength.min() >= 1:
+            break
+        del breaks[strength.argmin()]
+    return breaks
 
 
 def detect_shifts(departures: DataFrame, rules: ShiftRules = ShiftRules()) -> DataFrame:
-    """The departures with ``shift_c``, the height of the step, on each day that starts a new level."""
+    """One row per shift: its ``city``, the ``first_day`` of the new level, and the levels ``before_c``, ``after_c``."""
 
-    @F.pandas_udf("array<double>")
-    def steps(cities: pd.Series) -> pd.Series:
-        return pd.Series([_step_heights(series, rules) for series in cities])
+    @F.pandas_udf("array<struct<first_day: int, before_c: double, after_c: double>>")
+    def shifts(days: pd.Series, values: pd.Series) -> pd.Series:
+        return pd.Series([_shifts_in(*city, rules) for city in zip(days, values)])
 
     # A city's series has one entry per day.
     return (
         departures.groupBy("city")
-        .agg(F.sort_array(F.collect_list(F.struct("day", "neighbours", "departure_c"))).alias("series"))
-        .withColumn("step", steps("series.departure_c"))
-        .selectExpr("city", "inline(arrays_zip(series, step))")
-        .selectExpr("city", "series.*", "nullif(step, 0) AS shift_c")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "departure_c"))).alias("series"))
+        .select("city", F.inline(shifts("series.day", "series.departure_c")))
+    )
+
+
+def time_shifts(shifts: DataFrame, differences: DataFrame, series: DataFrame) -> DataFrame:
+    """Each shift's height ``shift_c`` and ``first_hour``, which lies on its first day or on the day before.
+
+    Up to the shift, hours lie on the old side of the midpoint between the two levels, so their running sum
+    turns there.
+    """
+    pairs = differences.select("city", "neighbour", "usual_c").distinct().join(shifts, "city")
+    newness = "avg(mean_c - neighbour_c - usual_c - (before_c + after_c) / 2) * signum(after_c - before_c) AS newness"
+    hours_to_come = Window.partitionBy("city", "first_day").orderBy(F.desc("hour"))
+    return (
+        shared_hours(series, pairs)
+        .where("first_day - day IN (0, 1)")
+        .groupBy(*shifts.columns, "hour")
+        .agg(F.expr(newness))
+        .withColumn("newness", F.sum("newness").over(hours_to_come))
+        .groupBy("city", "first_day", F.expr("after_c - before_c AS shift_c"))
+        .agg(F.max_by("hour", F.struct("newness", "hour")).alias("first_hour"))
+        .drop("first_day")
     )
 
 
 def homogenize(catalog: DataFrame, history: DataFrame, rules: ShiftRules = ShiftRules()) -> DataFrame:
-    """Every city's daily mean temperature, and ``adjusted_c``, what today's sensor would have measured.
+    """Every city's daily mean temperature, and ``adjusted_c``, what its present sensor would have measured.
 
-    The daily mean is that of the hourly means. ``adjustment_c`` is the sum of all the later shifts. A city with
-    too few ``neighbours`` cannot be checked and is left as it is.
+    Each hourly mean is adjusted by all the shifts that came after it. A day with a shift tells its height,
+    ``shift_c``, and its hour, ``shifted_at``. A city with too few ``neighbours`` cannot be checked and is left
+    as it is.
     """
-    series = cut_lineage(weekly_series(history))
+    series = weekly_series(history)
     nearest = nearest_sites(catalog_sites(catalog), rules.neighbours).where(F.col("distance_km") <= rules.radius_km)
-    shifts = detect_shifts(daily_departures(series, nearest.selectExpr("name AS city", "neighbour")), rules)
-    later_days = Window.partitionBy("city").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    differences = cut_lineage(pair_differences(series, nearest.selectExpr("name AS city", "neighbour")))
+    departures = daily_departures(differences)
+    shifts = time_shifts(cut_lineage(detect_shifts(departures, rules)), differences, series)
+
+    by_hour = F.map_from_entries(F.collect_list(F.struct("first_hour", "shift_c")))
+    of_city = shifts.groupBy("city").agg(by_hour.alias("shifts"))
+    later_shifts = "map_values(map_filter(shifts, (first_hour, height) -> first_hour > hour))"
     return (
-        hours_of(series)
+        hours_of(series.join(of_city, "city", "left"))
         .groupBy("city", "day")
-        .agg(F.avg("mean_c").alias("mean_c"))
-        .join(shifts, ["city", "day"], "left")
-        .withColumn("adjustment_c", F.sum("shift_c").over(later_days))
+        .agg(
+            F.avg("mean_c").alias("mean_c"),
+            F.expr("sum(shifts[hour]) AS shift_c"),
+            F.expr(f"timestamp_seconds(min(if(shifts[hour] IS NULL, NULL, hour)) * {HOUR_S}L) AS shifted_at"),
+            F.expr(f"avg(aggregate({later_shifts}, 0D, (total, height) -> total + height)) AS adjustment_c"),
+        )
+        .join(departures, ["city", "day"], "left")
         .fillna(0, ["neighbours", "adjustment_c"])
         .selectExpr(
             "city",
@@ -118,6 +159,7 @@ def homogenize(catalog: DataFrame, history: DataFrame, rules: ShiftRules = Shift
             "neighbours",
             "departure_c",
             "shift_c",
+            "shifted_at",
             "adjustment_c",
             "mean_c + adjustment_c AS adjusted_c",
         )
@@ -129,8 +171,22 @@ def homogenize_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return homogenize(LOCATIONS.read(spark, data_dir), HISTORY.read(spark, data_dir))
 
 
-def _step_heights(departures: np.ndarray, rules: ShiftRules) -> np.ndarray:
+def _shifts_in(days: np.ndarray, departures: np.ndarray, rules: ShiftRules) -> list[dict]:
     breaks = find_breaks(departures, rules)
-    heights = np.zeros(len(departures))
-    heights[breaks] = np.diff([np.median(level) for level in np.split(departures, breaks)])
-    return heights
+    levels = pairwise(np.median(level) for level in np.split(departures, breaks))
+    return [{"first_day": day, "before_c": old, "after_c": new} for day, (old, new) in zip(days[breaks], levels)]
+
+
+def _likely_breaks(departures: np.ndarray, rules: ShiftRules) -> list[int]:
+    """Binary segmentation by the standard normal homogeneity statistic, until no piece could hold a shift."""
+    steady = np.median(np.lib.stride_tricks.sliding_window_view(np.pad(departures, 1, "reflect"), 3), axis=1)
+    breaks, pieces = [], [(0, steady)]
+    while pieces:
+        start, piece = pieces.pop()
+        splits = np.arange(rules.min_days, len(piece) - rules.min_days + 1)
+        if splits.size and np.ptp(piece) >= rules.min_shift_c:
+            statistic = np.cumsum(piece - piece.mean())[splits - 1] ** 2 / (splits * (len(piece) - splits))
+            split = int(splits[statistic.argmax()])
+            breaks.append(start + split)
+            pieces += [(start, piece[:split]), (start + split, piece[split:])]
+    return sorted(breaks)

@@ -85,8 +85,9 @@ def _nodes_around(sites: DataFrame, per_degree: int, radius_km: float) -> DataFr
     widest = f"degrees(asin(least(1D, sin(radians({radius_deg}D)) / cos(radians(lat)))))"
     span = f"if(abs(lat) + {radius_deg}D >= 90, 180, {widest})"
     south, north = f"floor((lat - {radius_deg}D) * {per_degree})", f"ceil((lat + {radius_deg}D) * {per_degree})"
+    west, east = f"floor((lon - {span}) * {per_degree})", f"ceil((lon + {span}) * {per_degree})"
     return (
-        sites.selectExpr("*", f"floor((lon - {span}) * {per_degree}) AS west", f"ceil((lon + {span}) * {per_degree}) AS east")
+        sites.selectExpr("*", f"{west} AS west", f"{east} AS east")
         .selectExpr("*", f"explode(sequence(int({south}), int({north}))) AS lat_index")
         .where(f"abs(lat_index) < {90 * per_degree}")
         .selectExpr("*", f"explode(sequence(west, least(east, west + {2 * half_turn - 1}))) AS eastwards")

@@ -19,7 +19,7 @@ def cluster_sites(catalog: DataFrame, link_km: float = 40.0, points_per_cell: in
     """
     sites = catalog_sites(catalog)
     near = surroundings(sites, link_km, points_per_cell)
-    placed = cut_lineage(sites.join(near.points, ["lat", "lon"]).selectExpr("name", "point", "patches", "clique AS node"))
+    placed = cut_lineage(sites.join(near.points, ["lat", "lon"]).withColumnRenamed("clique", "node"))
     patches = (
         placed.selectExpr("explode(patches) AS patch", "node")
         .groupBy("patch")
@@ -34,9 +34,10 @@ def cluster_sites(catalog: DataFrame, link_km: float = 40.0, points_per_cell: in
     labelled = with_component(
         linked.select("name", "links", "node"), linked.selectExpr("node AS a", "explode(linked_nodes) AS b")
     )
-    clusters = labelled.groupBy("component").agg(F.min("name").alias("cluster_name"), F.count("*").alias("cluster_size"))
-    named = join_lookup(labelled, clusters, ["component"], spread_by=["name"])
-    return named.select("name", "cluster_name", "cluster_size", "links")
+    clusters = labelled.groupBy("component").agg(
+        F.min("name").alias("cluster_name"), F.count("*").alias("cluster_size")
+    )
+    return join_lookup(labelled, clusters, ["component"]).select("name", "cluster_name", "cluster_size", "links")
 
 
 def correlate_neighbours(

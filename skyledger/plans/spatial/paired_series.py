@@ -34,5 +34,8 @@ def shared_hours(series: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each pair of ``city, neighbour`` with ``mean_c`` and ``neighbour_c`` for every hour that both have."""
     theirs = series.selectExpr("city AS neighbour", "week", "means AS neighbour_means")
     both = series.join(pairs, "city").join(theirs, ["neighbour", "week"])
-    side_by_side = hours_of(both).selectExpr(*pairs.columns, "day", "mean_c", "neighbour_means[hour] AS neighbour_c")
-    return side_by_side.where("neighbour_c IS NOT NULL")
+    return (
+        hours_of(both)
+        .selectExpr(*pairs.columns, "day", "hour", "mean_c", "neighbour_means[hour] AS neighbour_c")
+        .where("neighbour_c IS NOT NULL")
+    )

@@ -27,9 +27,12 @@ def find_rain_systems(history: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     wet = cut_lineage(
         distinct_readings(history, "latitude", "longitude", "precip_mm")
         .where(is_wet() & is_on_earth("latitude", "longitude"))
-        .withColumn("hour", period_number("event_time", HOUR_S))
-        .selectExpr(
-            "city", "precip_mm", "hour", "int(floor(latitude)) AS lat", "int(pmod(floor(longitude) + 180, 360) - 180) AS lon"
+        .select(
+            "city",
+            "precip_mm",
+            period_number("event_time", HOUR_S).alias("hour"),
+            F.expr("int(floor(latitude)) AS lat"),
+            F.expr("int(if(longitude = 180, -180, floor(longitude))) AS lon"),
         )
         .withColumn("node", cell_number("hour", "lat", "lon"))
     )

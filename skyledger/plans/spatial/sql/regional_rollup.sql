@@ -12,5 +12,7 @@ FROM (
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
     GROUP BY ALL
 )
-GROUP BY GROUPING SETS ((lat_band, lon_band, event_date), (lat_band, event_date), (event_date), (lat_band, lon_band), ())
+GROUP BY GROUPING SETS (
+    (lat_band, lon_band, event_date), (lat_band, event_date), (event_date), (lat_band, lon_band), ()
+)
 HAVING count(*) > 0

@@ -21,13 +21,14 @@ from skyledger.workspace import cut_lineage
 class StormRules:
     """What counts as a storm.
 
-    A centre lies below ``low_hpa`` and is the lowest of at least two observed map cells within ``radius_km``.
-    Between sightings it moves at most ``max_step_km`` and is lost for at most ``max_step_hours``. A track has at
-    least ``min_fixes`` sightings.
+    A centre lies below ``low_hpa``, is the lowest of the observed map cells within ``radius_km``, and is at least
+    ``min_depth_hpa`` below the highest of them. Between sightings it moves at most ``max_step_km`` and is lost
+    for at most ``max_step_hours``. A track has at least ``min_fixes`` sightings.
     """
 
     low_hpa: float = 1005.0
     radius_km: float = 500.0
+    min_depth_hpa: float = 2.0
     max_step_km: float = 250.0
     max_step_hours: int = 3
     min_fixes: int = 3
@@ -72,7 +73,7 @@ def find_low_centres(cells: DataFrame, rules: StormRules = StormRules()) -> Data
             F.expr("max(other.pressure_hpa - pressure_hpa) AS depth_hpa"),
             *[F.sum(F.expr(weight) * position).alias(axis) for axis, position in positions.items()],
         )
-        .where("is_lowest AND cells >= 2")
+        .where(f"is_lowest AND depth_hpa >= {rules.min_depth_hpa}")
         .withColumns(coordinates_below("x", "y", "z"))
         .drop("is_lowest", "x", "y", "z")
     )

@@ -4,7 +4,9 @@ from typing import NamedTuple
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -14,7 +16,13 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-DOUBLE, INT, LONG, STRING, TIMESTAMP = DoubleType(), IntegerType(), LongType(), StringType(), TimestampType()
+BOOLEAN = BooleanType()
+DATE = DateType()
+DOUBLE = DoubleType()
+INT = IntegerType()
+LONG = LongType()
+STRING = StringType()
+TIMESTAMP = TimestampType()
 
 
 def record(**fields: DataType) -> StructType:

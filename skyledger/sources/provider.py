@@ -78,7 +78,7 @@ class RecordedTransport:
         newest = F.max(F.struct("fetched_at", "reply_id", *Reply._fields)).alias("newest")
         recordings = self.replies.groupBy("name").agg(newest)
         recordings = recordings.select("name", "newest.reply_id", *[f"newest.{part}" for part in Reply._fields])
-        return join_lookup(requests, recordings, ["name"], "left", spread_by=["lat", "lon"]), _play_back
+        return join_lookup(requests, recordings, ["name"], "left"), _play_back
 
 
 def _play_back(request: Mapping[str, Any], timeout_s: float) -> Reply:

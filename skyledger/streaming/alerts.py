@@ -10,7 +10,7 @@ from skyledger.operators.cleaning import clean_messages
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.ranks import percentile_position, values_at
 from skyledger.operators.series import find_runs
-from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, extended, record
 from skyledger.sources.stream_tables import BatchLog
 from skyledger.sources.tables import HISTORY, RAW_MESSAGES
 from skyledger.streaming.episodes import OPEN, PENDING, SETTLED, EpisodeTable
@@ -33,8 +33,8 @@ def silence_table(path: str) -> EpisodeTable:
 
 
 def extremes_table(path: str) -> BatchLog:
-    alert = record(message_id=LONG, city=STRING, event_time=TIMESTAMP, temperature_c=DOUBLE, kind=STRING, limit_c=DOUBLE)
-    return BatchLog(path, alert)
+    reading = record(message_id=LONG, city=STRING, event_time=TIMESTAMP, temperature_c=DOUBLE)
+    return BatchLog(path, extended(reading, kind=STRING, limit_c=DOUBLE))
 
 
 def start_frost_alerts(observations: DataFrame, table: EpisodeTable, run: StreamRun) -> StreamingQuery:
@@ -64,12 +64,13 @@ def temperature_limits(history: DataFrame, min_rows: int = 24) -> DataFrame:
 
 
 def start_extreme_alerts(messages: DataFrame, limits: DataFrame, table: BatchLog, run: StreamRun) -> StreamingQuery:
-    """Alert on every message whose plausible temperature lies beyond its city's limits, which are fixed at the start."""
+    """Alert on every message whose plausible temperature lies beyond its city's limits, which never move."""
     observations = clean_messages(messages, keep=["message_id"]).where(is_plausible("temperature_c"))
     alerts = (
-        join_lookup(observations, limits, ["city"], spread_by=["message_id", "event_time"])
+        join_lookup(observations, limits, ["city"])
         .where("temperature_c < low OR temperature_c > high")
-        .selectExpr("*", "if(temperature_c < low, 'low', 'high') AS kind", "if(temperature_c < low, low, high) AS limit_c")
+        .withColumn("kind", F.expr("if(temperature_c < low, 'low', 'high')"))
+        .withColumn("limit_c", F.expr("if(temperature_c < low, low, high)"))
     )
     return run.start(alerts.select(*table.schema.names).writeStream.foreachBatch(table.write))
 
@@ -91,7 +92,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_extreme_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when an incoming temperature is extreme for its city, judged by the stored history."""
+    """Alert when an incoming temperature is extreme for its city, going by the stored history."""
     folder = work_folder(spark, "extremes")
     table, limits = extremes_table(f"{folder}/table"), temperature_limits(HISTORY.read(spark, data_dir))
     start_extreme_alerts(RAW_MESSAGES.stream(spark, data_dir), limits, table, drain_in(folder)).awaitTermination()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.utc import HOUR_S, period_start, seconds_between
-from skyledger.operators.cleaning import clean_messages, judge_messages
+from skyledger.operators.cleaning import clean_messages, classify_messages
 from skyledger.schemas import INT, LONG, TIMESTAMP, UNSTAMPED_OBSERVATION, extended, record
 from skyledger.sources.stream_tables import KeyedTable
 from skyledger.sources.tables import RAW_MESSAGES
@@ -49,7 +49,7 @@ def start_ingest_metrics(
     """
     is_kept = F.isnull("reason")
     counts = (
-        judge_messages(messages)
+        classify_messages(messages)
         .groupBy("topic_partition", period_start("broker_time", HOUR_S).alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),

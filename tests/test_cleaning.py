@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from skyledger.operators.cleaning import clean_messages, judge_messages
+from skyledger.operators.cleaning import clean_messages, classify_messages
 from skyledger.operators.messages import decode_observations, encode_observations
 from skyledger.plans.cleaning.drift import key_census
 from skyledger.plans.cleaning.normalize import clean_and_quarantine
@@ -54,8 +54,8 @@ def test_each_dropped_message_has_the_first_reason_that_applies(spark):
         (envelope(observationTime=253_402_300_799), None),
         (envelope(observationTime=-62_135_596_800), None),
     ]
-    judged = judge_messages(messages_of(spark, *[value for value, _ in cases]))
-    assert_rows(judged.select("message_id", "reason"), [(i, reason) for i, (_, reason) in enumerate(cases)])
+    classified = classify_messages(messages_of(spark, *[value for value, _ in cases]))
+    assert_rows(classified.select("message_id", "reason"), [(i, reason) for i, (_, reason) in enumerate(cases)])
 
 
 def test_odd_but_complete_messages_pass_unchanged(spark):

@@ -5,7 +5,9 @@ import csv
 from skyledger import cli
 from skyledger.jobs import all_jobs
 from skyledger.operators.messages import decode_envelopes
+from skyledger.plans.collection.health import sweep_health
 from skyledger.sources.provider import HttpTransport, RecordedTransport
+from skyledger.sources.tables import REPLIES
 from skyledger.sources.topics import JsonLinesTopic
 from tests.support.compare import assert_rows
 from tests.support.rows import START_S, envelope, replies_of, reply
@@ -49,9 +51,11 @@ def test_a_withheld_sweep_fails_the_command(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(HttpTransport, "prepare", lambda self, requests: recorded.prepare(requests))
     (tmp_path / "catalog.csv").write_text("name,lat,lon\nA,1,2\nB,3,4\n")
     sweep = f"""sweep --catalog {tmp_path}/catalog.csv --catalog-format csv --endpoint https://weather.example/current
-        --sink jsonl:{tmp_path}/raw --seconds-per-call 0.01 --callers 2 --staging {tmp_path}"""
+        --sink jsonl:{tmp_path}/raw --seconds-per-call 0.01 --callers 2
+        --replies {REPLIES.path(tmp_path)} --staging {tmp_path}"""
 
     assert run(f"{sweep}/first") == 1
     assert run(f"{sweep}/second --mode lenient") == 0
     published = decode_envelopes(JsonLinesTopic(f"{tmp_path}/raw").read(spark))
     assert_rows(published.select("name", "lat", "lon"), [("A", 1.0, 2.0)])
+    assert_rows(sweep_health(spark, tmp_path).select("calls", "failed"), [(2, 1), (2, 1)])

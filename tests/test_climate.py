@@ -21,7 +21,8 @@ from tests.support.rows import at, history_of, observation
 
 def values_by_city(data_dir, column, condition):
     cities = defaultdict(list)
-    for city, value in rows_of(run_sql(f"SELECT city, {column} FROM ({sql_spec('readings')}) WHERE {condition}", data_dir)):
+    readings = f"SELECT city, {column} FROM ({sql_spec('readings')}) WHERE {condition}"
+    for city, value in rows_of(run_sql(readings, data_dir)):
         cities[city].append(value)
     return cities
 

@@ -126,8 +126,9 @@ def test_a_refresh_forgets_a_replaced_extreme_and_redoes_only_touched_days(spark
     history = three_days.union(history_of(spark, [observation("A", at(1), temperature_c=40.0)]))
     table = start_daily_table(history, str(tmp_path))
     other_files = data_files(table, "2024-01-0[23]")
+    correction = messages_of(spark, envelope("A", observationTime=START_S + 3600, temperature=4.5))
     for _ in range(2):
-        refresh_daily_table(table, history, messages_of(spark, envelope("A", observationTime=START_S + 3600, temperature=4.5)))
+        refresh_daily_table(table, history, correction)
         refreshed = table.read(spark, [date(2024, 1, 1)]).drop("event_date")
         assert_rows(refreshed, [("A", 2, 3.5, 4.5, 4.0, True), ("B", 1, 3.5, 3.5, 3.5, False)])
     assert data_files(table, "2024-01-0[23]") == other_files

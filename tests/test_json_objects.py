@@ -1,7 +1,6 @@
 """Strict JSON reading. The malformed documents are made up for the tests."""
 
 import json
-import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -34,15 +33,16 @@ def test_anything_but_exactly_one_object_is_null(spark):
 def test_only_the_mistyped_leaf_is_null(spark):
     not_integers = ["81.0", "1e2", '"81"', "3000000000", "true", "[1]", '{"whole": 1}', "NaN"]
     not_numbers = ['"1.5"', '"NaN"', '"-Infinity"', '""', "false", "[1.5]"]
-    cases = {f'{{"outer": {{"whole": {bad}, "real": 2}}, "long": 3}}': (True, True, 2.0, None, 3) for bad in not_integers}
-    cases |= {f'{{"outer": {{"real": {bad}, "whole": 2}}, "long": 3}}': (True, True, None, 2, 3) for bad in not_numbers}
-    cases |= {f'{{"outer": {bad}, "long": 3}}': (True, False, None, None, 3) for bad in ("5", "[]", '"{}"', "null")}
+    cases = {f'{{"outer": {{"whole": {x}, "real": 2}}, "long": 3}}': (True, True, 2.0, None, 3) for x in not_integers}
+    cases |= {f'{{"outer": {{"real": {x}, "whole": 2}}, "long": 3}}': (True, True, None, 2, 3) for x in not_numbers}
+    cases |= {f'{{"outer": {x}, "long": 3}}': (True, False, None, None, 3) for x in ("5", "[]", '"{}"', "null")}
     assert_parses(spark, cases)
 
 
 def test_bare_non_finite_numbers_are_doubles(spark):
     numbers = {"NaN": NAN, "Infinity": INF, "-Infinity": -INF, "1e999": INF, "1" + "0" * 40: 1e40}
-    assert_parses(spark, {f'{{"outer": {{"real": {text}}}}}': (True, True, x, None, None) for text, x in numbers.items()})
+    cases = {f'{{"outer": {{"real": {text}}}}}': (True, True, x, None, None) for text, x in numbers.items()}
+    assert_parses(spark, cases)
 
 
 def test_the_last_repeated_key_wins_even_if_it_is_mistyped(spark):
@@ -80,7 +80,7 @@ def read_with_python(text):
 
     has_outer = isinstance(document.get("outer"), dict)
     outer = document["outer"] if has_outer else {}
-    real = math.fsum([outer["real"]]) if type(outer.get("real")) in (int, float) else None
+    real = float(outer["real"]) if type(outer.get("real")) in (int, float) else None
     return True, has_outer, real, integer(outer.get("whole"), 31), integer(document.get("long"), 63)
 
 

@@ -70,7 +70,8 @@ def test_the_temperature_forecast_beats_persistence(spark, sample_dir):
 def test_the_rain_forecast_beats_the_usual_share(spark, data_dir):
     forecast = predict_rain(spark, data_dir)
     assert_matches_sql(forecast.drop("probability"), f"{RAIN_CASES} WHERE target_hour >= '2024-03-04'", data_dir)
-    [(share,)] = rows_of(run_sql(f"SELECT avg(wet::INT) FROM ({RAIN_CASES}) WHERE target_hour < '2024-03-04'", data_dir))
+    training_share = f"SELECT avg(wet::INT) FROM ({RAIN_CASES}) WHERE target_hour < '2024-03-04'"
+    [(share,)] = rows_of(run_sql(training_share, data_dir))
     wet, probability = columns(forecast, "wet", "probability")
     assert np.mean((probability - wet) ** 2) <= 0.9 * np.mean((share - wet) ** 2)
 

@@ -45,7 +45,8 @@ def test_neighbours_are_found_across_block_borders(readings, series):
         seconds = [second for second, _ in rows]
         for second in seconds:
             previous = max((s for s in seconds if second - 2 <= s < second), default=None)
-            expected.append((city, second, previous, min((s for s in seconds if second < s <= second + 2), default=None)))
+            following = min((s for s in seconds if second < s <= second + 2), default=None)
+            expected.append((city, second, previous, following))
     found = with_neighbours(readings, "value", reach_s=2)
     assert_rows(found.selectExpr("city", "second", "previous.second AS before", "next.second AS after"), expected)
 
@@ -83,7 +84,8 @@ def groups():
 def test_order_statistics_are_exact(spark, groups):
     values = table(spark, [(key, value) for key in groups for value in groups[key]], key=STRING, value=DOUBLE)
     expected = [(key, len(v), min(v), sorted(v)[-(-95 * len(v) // 100) - 1], max(v)) for key, v in groups.items()]
-    found = values_at(values, ["key"], "value", value_slice("value"), least="1", p95=percentile_position(95), greatest="n")
+    positions = {"least": "1", "p95": percentile_position(95), "greatest": "n"}
+    found = values_at(values, ["key"], "value", value_slice("value"), **positions)
     assert sorted(rows_of(found)) == sorted(expected)
     middles = [(key, len(v), statistics.median(v)) for key, v in groups.items()]
     assert sorted(rows_of(medians(values, ["key"], "value", value_slice("value")))) == sorted(middles)
@@ -107,11 +109,24 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, monkeypatch, how):
     lookup = table(spark, [("hot", 1), ("cold", 2), ("unused", 3), (None, 4)], key=STRING, found=LONG)
     expected = rows_of(rows.join(lookup, "key", how))
 
-    for limit, strategy in ((10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    for limit, needs_shuffle in ((10_000, False), (100, True), (0, True)):
         monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
-        joined = joins.join_lookup(rows, lookup, ["key"], how, spread_by=["id"])
+        joined = joins.join_lookup(rows, lookup, ["key"], how)
         assert_rows(joined, expected)
-        assert strategy in final_plan(joined)
+        assert ("SortMergeJoin" in final_plan(joined)) == needs_shuffle
+
+
+def test_identical_rows_of_a_frequent_key_are_joined_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1_000)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(0, 60_000, numPartitions=20).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    joined = joins.join_lookup(rows, session.range(60_000).toDF("key"), ["key"])
+    per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
+    counts = [count for _, count in rows_of(per_task)]
+    assert sum(counts) == 20_000 and max(counts) <= 10_000
 
 
 @pytest.mark.parametrize("edges_per_task", [100_000, 150])

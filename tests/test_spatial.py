@@ -122,7 +122,8 @@ def test_a_sensor_change_is_removed_and_shared_weather_is_not(spark):
 
     def temperature(name, day, hour):
         weather = 10 + 4 * math.sin(hour / 4) - 8 * (day >= 18)
-        fault = {"Changed": 3 * (day >= 10) - 5 * (day >= 22), "Glitch": 9 * (day == 7), "Late": 4}.get(name, 0)
+        change = 3 * ((day, hour) >= (10, 6)) - 5 * ((day, hour) >= (21, 18))
+        fault = {"Changed": change, "Glitch": 9 * (day == 7), "Late": 4}.get(name, 0)
         return weather + fault + chance.gauss(0, 0.4)
 
     readings = [
@@ -133,8 +134,8 @@ def test_a_sensor_change_is_removed_and_shared_weather_is_not(spark):
     ]
     days = records_of(homogenize(catalog, history_of(spark, readings)))
 
-    shifts = {(day["city"], day["event_date"].day - 1): day["shift_c"] for day in days if day["shift_c"]}
-    assert shifts == {("Changed", 10): pytest.approx(3, abs=0.3), ("Changed", 22): pytest.approx(-5, abs=0.3)}
+    shifts = {(day["city"], day["shifted_at"]): day["shift_c"] for day in days if day["shift_c"]}
+    assert shifts == pytest.approx({("Changed", at(24 * 10 + 6)): 3, ("Changed", at(24 * 21 + 18)): -5}, abs=0.3)
     north = {day["event_date"]: day["mean_c"] for day in days if day["city"] == "North"}
     for day in days:
         expected = north[day["event_date"]] - 2 if day["city"] == "Changed" else day["mean_c"]
@@ -150,3 +151,8 @@ def test_homogenising_keeps_every_city_day(spark, awkward_dir):
 def test_noise_alone_has_no_breaks():
     chance = np.random.default_rng(0)
     assert not any(find_breaks(chance.normal(0, 0.5, days), ShiftRules()) for days in range(200))
+
+
+def test_a_shift_that_is_later_undone_gives_two_breaks():
+    levels = np.repeat([0.0, 4.0, 0.0], [200, 20, 300])
+    assert find_breaks(levels + np.random.default_rng(0).normal(0, 0.5, len(levels)), ShiftRules()) == [200, 220]

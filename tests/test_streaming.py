@@ -27,7 +27,8 @@ def instalments(source, data_dir, order, target_dir, parts=4):
     """Copy a table to another data folder a part at a time, in arrival order, pausing after each."""
     rows = pq.read_table(source.path(data_dir)).sort_by(order).to_pylist()
     for part in range(parts):
-        add_file(source.path(target_dir), source.schema, rows[len(rows) * part // parts : len(rows) * (part + 1) // parts])
+        start, end = len(rows) * part // parts, len(rows) * (part + 1) // parts
+        add_file(source.path(target_dir), source.schema, rows[start:end])
         yield part
 
 
@@ -85,7 +86,8 @@ def test_a_copy_is_remembered_for_the_whole_day_and_a_correction_passes(spark, t
     ]
     for batch in batches:
         add_file(RAW_MESSAGES.path(tmp_path), MESSAGE, batch)
-        dedupe.start_deduplicating(RAW_MESSAGES.stream(spark, tmp_path), unique, untimely, drain_in(tmp_path)).awaitTermination()
+        messages = RAW_MESSAGES.stream(spark, tmp_path)
+        dedupe.start_deduplicating(messages, unique, untimely, drain_in(tmp_path)).awaitTermination()
     assert_rows(unique.read(spark).select("city", "temperature_c"), [("A", 3.5), ("A", 4.0), ("B", 3.5)])
 
 
