@@ -2,42 +2,61 @@
 
 ``from_json`` alone is too forgiving. It accepts text after the closing brace and a quoted ``"NaN"``, returns
 parts of a document that has a syntax error, and keeps an earlier value when a repeated key is mistyped.
-Sound documents are still read by a single ``from_json``; only those that it complains about are read again.
 
-The expressions are put together as SQL, which is much quicker to build than a column tree of this size.
+Sound documents are still read by a single ``from_json``. Only those that it complains about are read again, with
+every value as text, which fits anything. That would make ``81`` and ``"81"`` look alike, so strings are tagged
+first. The expressions are put together as SQL, which is much quicker to build than a column tree of this size.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StructType, VariantType
+from pyspark.sql.types import DataType, MapType, NumericType, StructType
 
 from skyledger.schemas import STRING, record
 
+# Steps from string to string. What follows a value is a comma or a closing bracket, and that becomes its tag,
+# because no other value's text starts with one. Keys are followed by a colon and stay as they are.
+_NEXT_STRING = r'\G([^"]*+)"((?>[^"\\]+|\\.)*+)"(?=\s*+([,\]}]?))'
+_WITH_TAG = '$1"$3$2"'
+
 
 def utf8_text(value: Column | str) -> Column:
     """Bytes as text, or null if they are not UTF-8."""
     return F.try_validate_utf8(value)
 
 
-def parse_object(text_column: str, schema: StructType) -> Column:
-    """Read a column against a schema of leaves and of records of leaves. Never fails.
+def parse_object(text: str, schema: StructType) -> Column:
+    """Read the column ``text`` against a schema of numbers, strings and records. Never fails.
 
     The result is null unless the text is exactly one JSON object, and a record is null unless it is an
     object. A numeric leaf is null unless it is a bare number of its type: integers widen to double, bare
     ``NaN`` and ``Infinity`` are doubles, and ``81.0`` is no integer. The last repeated key wins.
     """
-    quick = _faultless(text_column, schema, non_finite=False)
-    return F.expr(f"coalesce({quick}, {_leaf_by_leaf(text_column, schema)})")
+    return F.expr(f"coalesce({_faultless(text, schema, non_finite=False)}, {_typed(_tagged(text), schema)})")
 
 
-def parse_faultless(text_column: str, dtype: DataType) -> Column:
-    """The value if the text is exactly one JSON value that fits ``dtype`` throughout, else null."""
-    return F.expr(_faultless(text_column, dtype, non_finite=True))
+def tag_strings(text: str) -> Column:
+    """JSON text whose values can be told apart by ``written_number`` and ``written_string`` once read as text."""
+    return F.expr(_tagged(text))
+
+
+def object_members(text: str) -> Column:
+    """A map from each key to the text of its last value, or null unless ``text`` is exactly one JSON object."""
+    keys = "map_keys(members)"
+    is_last = f"NOT array_contains(slice({keys}, i + 2, size(members)), member.key)"
+    last_of_each = f"map_from_entries(filter(map_entries(members), (member, i) -> {is_last}))"
+    each_once = f"if(array_distinct({keys}) = {keys}, members, {last_of_each})"
+    return F.expr(_let("members", _faultless(text, MapType(STRING, STRING)), each_once))
 
 
-def variant_number(variant_column: str, dtype: NumericType) -> Column:
-    """A variant as ``dtype`` if it was written as a number of that type and fits it, else null."""
-    return F.expr(_typed(variant_column, dtype))
+def written_number(value: str, dtype: NumericType) -> Column:
+    """A value of a tagged document if it was written as a number of that type, else null."""
+    return F.expr(_typed(value, dtype))
+
+
+def written_string(value: str) -> Column:
+    """A value of a tagged document if it was written as a string, else null."""
+    return F.expr(_untagged(value))
 
 
 def evaluated_once(value: Column) -> Column:
@@ -45,7 +64,8 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _faultless(text: str, dtype: DataType, non_finite: bool) -> str:
+def _faultless(text: str, dtype: DataType, non_finite: bool = True) -> str:
+    """The value if the text is exactly one JSON value that fits ``dtype`` throughout, else null."""
     # The parser stops at the first closing bracket that balances. Framing the text makes it read to the end.
     framed = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
     frame = f"items array<{_ddl(dtype)}>, closed boolean, fault string"
@@ -55,34 +75,24 @@ def _faultless(text: str, dtype: DataType, non_finite: bool) -> str:
     return _let("frame", f"from_json({framed}, '{frame}', {options})", f"if({is_sound}, frame.items[0], NULL)")
 
 
-def _leaf_by_leaf(text: str, schema: StructType) -> str:
-    # Any value fits a string, so the outline fails on syntax alone, and it shows each key's last value.
-    outline = _faultless(text, record(**dict.fromkeys(schema.names, STRING)), non_finite=True)
-    fields = {}
-    for field in schema:
-        value = _typed(f"untyped.`{field.name}`", field.dataType)
-        if isinstance(field.dataType, StructType):
-            value = f"if(startswith(outline.`{field.name}`, '{{'), {value}, NULL)"
-        fields[field.name] = value
-    document = _let("untyped", f"from_json({text}, '{_ddl(_numbers_as_variants(schema))}')", _struct(fields))
-    return _let("outline", outline, f"if(outline IS NULL, NULL, {document})")
-
-
 def _typed(value: str, dtype: DataType) -> str:
+    """The text of a tagged value as ``dtype``."""
     if isinstance(dtype, NumericType):
-        written_as = "^BIGINT" if isinstance(dtype, IntegralType) else "^(BIGINT|DECIMAL|DOUBLE)"
-        number = f"try_variant_get({value}, '$', '{_ddl(dtype)}')"
-        return f"if(schema_of_variant({value}) RLIKE '{written_as}', {number}, NULL)"
-    if isinstance(dtype, StructType) and dtype.fields:
-        fields = {field.name: _typed(f"{value}.`{field.name}`", field.dataType) for field in dtype}
-        return f"if({value} IS NULL, NULL, {_struct(fields)})"
-    return value
+        # Read as text, a bare NaN or Infinity comes back in quotes.
+        return f"""try_cast(btrim({value}, '"') AS {_ddl(dtype)})"""
+    if not isinstance(dtype, StructType):
+        return f"coalesce({_untagged(value)}, {value})"
+    texts = _faultless(value, record(**dict.fromkeys(dtype.names, STRING)))
+    fields = [f"'{field.name}', {_typed(f'texts.`{field.name}`', field.dataType)}" for field in dtype]
+    return _let("texts", texts, f"if(texts IS NULL, NULL, named_struct({', '.join(fields)}))")
 
 
-def _numbers_as_variants(dtype: DataType) -> DataType:
-    if isinstance(dtype, StructType):
-        return record(**{field.name: _numbers_as_variants(field.dataType) for field in dtype})
-    return VariantType() if isinstance(dtype, NumericType) else dtype
+def _tagged(text: str) -> str:
+    return f"regexp_replace({text}, r'{_NEXT_STRING}', '{_WITH_TAG}')"
+
+
+def _untagged(value: str) -> str:
+    return f"if(left({value}, 1) IN (',', ']', '}}'), substr({value}, 2), NULL)"
 
 
 def _ddl(dtype: DataType) -> str:
@@ -91,10 +101,6 @@ def _ddl(dtype: DataType) -> str:
     return dtype.simpleString()
 
 
-def _struct(fields: dict[str, str]) -> str:
-    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
-
-
 def _let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once, however often ``body`` refers to it by ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"

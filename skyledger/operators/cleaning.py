@@ -4,42 +4,51 @@ Every step is a projection or a filter that passes other columns along, so the s
 streams, and nothing is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.json_objects import evaluated_once, parse_object, utf8_text
 from skyledger.functions.utc import clock_time, from_unix_seconds
-from skyledger.schemas import ENVELOPE, MEASURES, OBSERVATION_COLUMNS
+from skyledger.schemas import ENVELOPE, ENVELOPE_DATA, MEASURE_COLUMNS, MEASURES, OBSERVATION_COLUMNS, extended
 
 RAIN_COLUMNS = ("precip_mm", "rain_acc_mm")
 
 
-def clean_messages(messages: DataFrame, clock: datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def clean_messages(
+    messages: DataFrame,
+    clock: datetime | None = None,
+    keep: Sequence[str] = (),
+    measures: Collection[str] = MEASURE_COLUMNS,
+) -> DataFrame:
     """One observation for each message that names a city, a temperature and a time.
 
     No message fails the job. Repeats, late rows and implausible values all pass unchanged. ``clock`` becomes
-    ``ingestion_time`` and defaults to the processing time; ``keep`` names message columns to carry along.
+    ``ingestion_time`` and defaults to the processing time. ``keep`` names message columns to carry along. Asking
+    for fewer ``measures`` saves parsing the others and gives the same rows.
     """
-    observations = to_observations(with_envelope(with_text(messages)), clock)
-    return drop_incomplete(observations).select(*OBSERVATION_COLUMNS, *keep)
+    observations = to_observations(with_envelope(with_text(messages), measures), clock)
+    return drop_incomplete(observations).select(*_among(observations, OBSERVATION_COLUMNS), *keep)
 
 
-def classify_messages(messages: DataFrame, clock: datetime | None = None) -> DataFrame:
+def classify_messages(
+    messages: DataFrame, clock: datetime | None = None, measures: Collection[str] = MEASURE_COLUMNS
+) -> DataFrame:
     """Every message with its observation's columns and ``reason``: why cleaning drops it, or null."""
     reason = (
-        F.when(F.col("value").isNull() | (F.octet_length("value") == 0), "empty")
-        .when(F.col("envelope").isNull(), "not_object")
+        F.when(F.isnull("value") | (F.octet_length("value") == 0), "empty")
+        .when(F.isnull("envelope"), "not_object")
         .otherwise(missing_field())
     )
-    observations = to_observations(with_envelope(with_text(messages)), clock)
-    return observations.select(*messages.columns, *OBSERVATION_COLUMNS, reason.alias("reason"))
+    observations = to_observations(with_envelope(with_text(messages), measures), clock)
+    return observations.select(*messages.columns, *_among(observations, OBSERVATION_COLUMNS), reason.alias("reason"))
 
 
 def to_observations(parsed: DataFrame, clock: datetime | None = None) -> DataFrame:
-    """Add the 18 observation columns that follow from ``envelope``. No row is dropped."""
+    """Add the observation's columns that follow from ``envelope``. No row is dropped."""
     return with_ingestion_time(with_event_time(with_rain_defaults(with_flat_columns(parsed))), clock)
 
 
@@ -48,18 +57,24 @@ def with_text(messages: DataFrame) -> DataFrame:
     return messages.withColumn("text", utf8_text("value"))
 
 
-def with_envelope(decoded: DataFrame) -> DataFrame:
-    """Add ``envelope``, the text read against the envelope schema, or null if it is no JSON object."""
-    return decoded.withColumn("envelope", evaluated_once(parse_object("text", ENVELOPE)))
+def with_envelope(decoded: DataFrame, measures: Collection[str] = MEASURE_COLUMNS) -> DataFrame:
+    """Add ``envelope``, the text read against the envelope schema, or null if it is no JSON object.
+
+    It holds the location, the time, the temperature and the leaves of the given ``measures``.
+    """
+    skipped = {measure.leaf for measure in MEASURES if measure.column not in {"temperature_c", *measures}}
+    schema = extended(ENVELOPE, data=StructType([leaf for leaf in ENVELOPE_DATA if leaf.name not in skipped]))
+    return decoded.withColumn("envelope", evaluated_once(parse_object("text", schema)))
 
 
 def with_flat_columns(parsed: DataFrame) -> DataFrame:
     """Lift the envelope's leaves, unchanged, to columns. The time is still in seconds, as ``observed_s``."""
+    leaves = parsed.schema["envelope"].dataType["data"].dataType.names
     paths = {
         "city": "location.name",
         "latitude": "location.lat",
         "longitude": "location.lon",
-        **{measure.column: f"data.{measure.leaf}" for measure in MEASURES},
+        **{measure.column: f"data.{measure.leaf}" for measure in MEASURES if measure.leaf in leaves},
         "observed_s": "data.observationTime",
     }
     return parsed.selectExpr("*", *[f"envelope.{path} AS {column}" for column, path in paths.items()])
@@ -67,7 +82,7 @@ def with_flat_columns(parsed: DataFrame) -> DataFrame:
 
 def with_rain_defaults(flat: DataFrame) -> DataFrame:
     """Read unreported rain as none, because the provider leaves it out when it is dry. NaN stays."""
-    return flat.withColumns({column: F.coalesce(column, F.lit(0.0)) for column in RAIN_COLUMNS})
+    return flat.withColumns({column: F.coalesce(column, F.lit(0.0)) for column in _among(flat, RAIN_COLUMNS)})
 
 
 def with_event_time(flat: DataFrame) -> DataFrame:
@@ -90,3 +105,7 @@ def missing_field() -> Column:
         .when(F.isnull("observed_s"), "no_time")
         .when(F.isnull("event_time"), "time_out_of_range")
     )
+
+
+def _among(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    return [column for column in columns if column in rows.columns]

@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible
 from skyledger.functions.utc import utc_date
-from skyledger.schemas import OBSERVATION_COLUMNS, READING_VALUES
-
-# Picking a whole row sorts by the grouping key, and times compare faster than names.
-_GROUPING = ("event_time", "city")
+from skyledger.schemas import OBSERVATION_COLUMNS, READING_KEY, READING_VALUES
 
 
 def distinct_readings(history: DataFrame, *columns: str) -> DataFrame:
@@ -22,19 +19,20 @@ def distinct_readings(history: DataFrame, *columns: str) -> DataFrame:
     this bound when they put a city's day or week into one task.
     """
     deciding = READING_VALUES[: 1 + max(map(READING_VALUES.index, columns))]
-    winners = history.groupBy(*_GROUPING).agg(F.max(F.struct("ingestion_time", *deciding)).alias("winner"))
-    return winners.selectExpr("city", "event_time", *[f"winner.{column}" for column in columns])
+    return _greatest_of_each_reading(history, "ingestion_time", *deciding).select(*READING_KEY, *columns)
 
 
 def compact(history: DataFrame) -> DataFrame:
     """The whole winning row of each reading, as in ``distinct_readings``, and how many ``copies`` it had."""
-    return _winning_rows(history, F.struct("ingestion_time", *READING_VALUES))
+    return _greatest_of_each_reading(history, "ingestion_time", *READING_VALUES).select(*OBSERVATION_COLUMNS, "copies")
 
 
 def newest_changes(cleaned: DataFrame) -> DataFrame:
-    """For each reading, the observation of the last message sent. Needs ``broker_time`` and ``message_id``."""
-    ranked = F.struct("broker_time", "message_id", "ingestion_time", *READING_VALUES)
-    return _winning_rows(cleaned, ranked).drop("copies")
+    """For each reading, the observation of the last message sent, going by ``broker_time`` and ``message_id``."""
+    sent = ("broker_time", "message_id")
+    columns = [column for column in cleaned.columns if column not in sent]
+    values = [column for column in columns if column not in READING_KEY]
+    return _greatest_of_each_reading(cleaned, *sent, *values).select(*columns)
 
 
 def plausible_temperatures(history: DataFrame, *columns: str) -> DataFrame:
@@ -60,6 +58,8 @@ def low_high_mean(temperature: Column | str) -> list[Column]:
     return [F.min(temperature).alias("min_c"), F.max(temperature).alias("max_c"), F.avg(temperature).alias("mean_c")]
 
 
-def _winning_rows(rows: DataFrame, ranked: Column) -> DataFrame:
-    winners = rows.groupBy(*_GROUPING).agg(F.max(ranked).alias("winner"), F.count("*").alias("copies"))
-    return winners.select(*_GROUPING, "winner.*", "copies").select(*OBSERVATION_COLUMNS, "copies")
+def _greatest_of_each_reading(rows: DataFrame, *columns: str) -> DataFrame:
+    # Picking a whole row sorts by the grouping key, and times compare faster than names.
+    readings = rows.groupBy("event_time", "city")
+    winners = readings.agg(F.max(F.struct(*columns)).alias("winner"), F.count("*").alias("copies"))
+    return winners.select(*READING_KEY, "winner.*", "copies")

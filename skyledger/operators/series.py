@@ -6,8 +6,10 @@ rows near it, or by a second window over the two rows at each block's ends.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.utc import DAY_S, HOUR_S, period_number
@@ -15,14 +17,18 @@ from skyledger.functions.utc import DAY_S, HOUR_S, period_number
 BLOCK_S = 7 * DAY_S
 
 
-def in_overlapping_blocks(rows: DataFrame, second: str, look_back_s: int, look_ahead_s: int = 0) -> DataFrame:
-    """Put each row into its own ``block``, and copy it to any block whose rows can see it.
+def in_overlapping_blocks(rows: DataFrame, look_back_s: int, look_ahead_s: int = 0) -> DataFrame:
+    """Partition readings by ``city`` and ``block``, and copy each into any other block whose rows look that far.
 
-    ``second`` is the column that places a row in time. The copies are the rows where ``own`` is false.
+    The copies are the rows where ``own`` is false. ``second`` is the event time as a number.
     """
-    first, last = f"floor(({second} - {look_ahead_s}) / {BLOCK_S})", f"floor(({second} + {look_back_s}) / {BLOCK_S})"
-    placed = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
-    return placed.selectExpr("*", f"block = floor({second} / {BLOCK_S}) AS own")
+    first, last = f"floor((second - {look_ahead_s}) / {BLOCK_S})", f"floor((second + {look_back_s}) / {BLOCK_S})"
+    return (
+        rows.selectExpr("* EXCEPT (event_time)", "unix_seconds(event_time) AS second")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+        .repartition("city", "block")
+        .selectExpr("*", "timestamp_seconds(second) AS event_time", f"block = floor(second / {BLOCK_S}) AS own")
+    )
 
 
 def with_neighbours(readings: DataFrame, column: str, reach_s: int) -> DataFrame:
@@ -30,19 +36,15 @@ def with_neighbours(readings: DataFrame, column: str, reach_s: int) -> DataFrame
 
     A neighbour is a record of ``second`` and ``column``. It is null if it is more than ``reach_s`` away.
     """
-    placed = readings.withColumn("second", F.unix_seconds("event_time"))
     in_order = Window.partitionBy("city", "block").orderBy("second")
-    reading = F.struct("second", column)
-    return (
-        in_overlapping_blocks(placed, "second", reach_s, reach_s)
-        .withColumns({"previous": F.lag(reading).over(in_order), "next": F.lead(reading).over(in_order)})
-        .where("own")
-        .selectExpr(
-            *placed.columns,
-            f"if(second - previous.second <= {reach_s}, previous, NULL) AS previous",
-            f"if(next.second - second <= {reach_s}, next, NULL) AS next",
-        )
-    )
+    sides = {"previous": F.lag, "next": F.lead}
+    neighbours = {
+        side: F.struct(*[shift(field).over(in_order).alias(field) for field in ("second", column)])
+        for side, shift in sides.items()
+    }
+    in_reach = [f"if(abs({side}.second - second) <= {reach_s}, {side}, NULL) AS {side}" for side in sides]
+    blocks = in_overlapping_blocks(readings, reach_s, reach_s)
+    return blocks.withColumns(neighbours).where("own").selectExpr(*readings.columns, "second", *in_reach)
 
 
 def interpolate_hourly(readings: DataFrame, column: str, max_span_s: int) -> DataFrame:
@@ -97,17 +99,16 @@ def find_runs(
 ) -> DataFrame:
     """The longest stretches of consecutive rows with equal ``values``, in each series of ``keys``.
 
-    ``time`` must be distinct within a series. A run has its keys and values, its first and last times
-    ``started_at`` and ``ended_at``, its ``length`` in rows, ``followed_at``, the start of the series' next run
-    if there is one, and the minimum of each column in ``least_of``.
+    Values must not be null, and ``time`` must be distinct within a series. A run has its keys and values, its
+    first and last times ``started_at`` and ``ended_at``, its ``length`` in rows, and the minimum of each column in
+    ``least_of``. ``followed_at`` is the start of the series' next run, if there is one.
     """
-    value = F.struct(*values)
     minima = [F.min(column).alias(column) for column in least_of]
 
     in_block = Window.partitionBy(*keys, "block").orderBy(time)
     pieces = (
         rows.withColumn("block", period_number(time, BLOCK_S))
-        .withColumns({"continues": value == F.lag(value).over(in_block), "followed_at": F.lead(time).over(in_block)})
+        .withColumns({"continues": _as_before(values, in_block), "followed_at": F.lead(time).over(in_block)})
         .withColumn("piece", _count_starts().over(in_block))
         .groupBy(*keys, "block", "piece", *values)
         .agg(
@@ -127,7 +128,7 @@ def find_runs(
         .withColumn("inner_block", F.expr(f"if({at_border}, NULL, block)"))
         .withColumns(
             {
-                "continues": (F.col("piece") == 1) & (value == F.lag(value).over(in_series)),
+                "continues": (F.col("piece") == 1) & _as_before(values, in_series),
                 "followed_at": F.coalesce("followed_at", F.lead("started_at").over(in_series)),
             }
         )
@@ -145,5 +146,9 @@ def find_runs(
     )
 
 
+def _as_before(values: Sequence[str], order: WindowSpec) -> Column:
+    return reduce(and_, [F.col(value) == F.lag(value).over(order) for value in values])
+
+
 def _count_starts() -> Column:
     return F.expr("count_if(continues IS NOT TRUE)")

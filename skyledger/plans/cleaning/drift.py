@@ -2,13 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from skyledger.functions.json_objects import evaluated_once, parse_faultless, utf8_text
+from skyledger.functions.json_objects import evaluated_once, object_members, utf8_text
 from skyledger.functions.measures import each_measure, is_finite, measure_name
 from skyledger.operators.cleaning import clean_messages
 from skyledger.operators.ranks import value_slice, with_running_sums
-from skyledger.schemas import ENVELOPE, MEASURES, STRING
+from skyledger.schemas import ENVELOPE, MEASURES
 from skyledger.sources.tables import HISTORY, RAW_MESSAGES
 
 DECLARED_PATHS = (*ENVELOPE.names, *[f"{part.name}.{leaf}" for part in ENVELOPE for leaf in part.dataType.names])
@@ -34,11 +33,9 @@ def key_census(messages: DataFrame) -> DataFrame:
     layouts = messages.groupBy(layout).agg(
         F.count("*").alias("messages"), F.min("broker_time").alias("first"), F.max("broker_time").alias("last")
     )
-    layouts = _with_members(layouts, "layout")
-    paths = [_typed_paths("layout", prefix="")]
-    for part in ENVELOPE.names:
-        layouts = _with_members(layouts.withColumn(part, F.map_from_entries("layout")[part]), part)
-        paths.append(_typed_paths(part, prefix=f"{part}."))
+    layouts = layouts.withColumn("top", evaluated_once(object_members("layout")))
+    paths = [_typed_paths(F.col("top"), prefix="")]
+    paths += [_typed_paths(object_members(f"top['{part}']"), prefix=f"{part}.") for part in ENVELOPE.names]
     return (
         layouts.select(F.inline(F.array_distinct(F.concat(*paths))), "messages", "first", "last")
         .groupBy("path", "json_type", F.col("path").isin(*DECLARED_PATHS).alias("declared"))
@@ -85,22 +82,18 @@ def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_distributions(HISTORY.read(spark, data_dir), clean_messages(RAW_MESSAGES.read(spark, data_dir)))
 
 
-def _with_members(rows: DataFrame, column: str) -> DataFrame:
-    """Replace the text of an object by its members, each key once. Any other text has none."""
-    parsed = rows.withColumn(column, evaluated_once(parse_faultless(column, MapType(STRING, STRING))))
-    keys, entries = f"map_keys({column})", f"map_entries({column})"
-    last_of_each = f"filter({entries}, (entry, i) -> NOT array_contains(slice({keys}, i + 2, size({keys})), entry.key))"
-    members = f"if(array_distinct({keys}) = {keys}, {entries}, {last_of_each})"
-    return parsed.withColumn(column, F.expr(f"coalesce({members}, array())"))
-
-
-def _typed_paths(members: str, prefix: str) -> Column:
-    json_type = """CASE WHEN member.value IS NULL THEN 'null'
-                        WHEN member.value IN ('true', 'false') THEN 'boolean'
-                        WHEN member.value = '11' THEN 'integer'
-                        WHEN member.value = ' 11' THEN 'string'
-                        WHEN startswith(member.value, '[') THEN 'array'
-                        WHEN startswith(member.value, '{') THEN 'object'
-                        ELSE 'decimal' END"""
-    typed_path = f"named_struct('path', concat('{prefix}', member.key), 'json_type', {json_type})"
-    return F.expr(f"transform({members}, member -> {typed_path})")
+def _typed_paths(members: Column, prefix: str) -> Column:
+    def typed_path(member: Column) -> Column:
+        value = member["value"]
+        json_type = (
+            F.when(value.isNull(), "null")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value == "11", "integer")
+            .when(value == " 11", "string")
+            .when(value.startswith("["), "array")
+            .when(value.startswith("{"), "object")
+            .otherwise("decimal")
+        )
+        return F.struct(F.concat(F.lit(prefix), member["key"]).alias("path"), json_type.alias("json_type"))
+
+    return F.coalesce(F.transform(F.map_entries(members), typed_path), F.array())

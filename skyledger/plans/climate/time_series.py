@@ -27,11 +27,12 @@ def trailing_day(history: DataFrame) -> DataFrame:
     second. But the last 24 hours are today so far plus the rest of yesterday, and both are running aggregates:
     one forward and one backward over the time of day.
     """
-    placed = plausible_temperatures(history).selectExpr(
-        "*", f"pmod(unix_seconds(event_time), {DAY_S}) AS clock_s", "explode(array(0, 1)) AS days_ago"
+    placed = (
+        in_overlapping_blocks(plausible_temperatures(history), DAY_S)
+        .selectExpr("*", "explode(array(0, 1)) AS days_ago")
+        .selectExpr("*", f"floor(second / {DAY_S}) + days_ago AS day", f"pmod(second, {DAY_S}) AS clock_s")
     )
-    placed = placed.withColumn("day", period_number("event_time", DAY_S) + F.col("days_ago"))
-    running = Window.partitionBy("city", "day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy("city", "block", "day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # At the same time of day, today's reading comes first, which leaves out the one exactly 24 hours older.
     halves = {
         "today": (0, running.orderBy("clock_s")),
@@ -44,7 +45,7 @@ def trailing_day(history: DataFrame) -> DataFrame:
     }
     return (
         placed.withColumns(partial)
-        .where("days_ago = 0")
+        .where("days_ago = 0 AND own")
         .selectExpr(
             "city",
             "event_time",
@@ -63,17 +64,14 @@ def pressure_changes(history: DataFrame, lag_s: int = 3 * HOUR_S, tolerance_s: i
     of a range join, each reading is merged into its series a second time, as a probe at the instant it asks
     about, and looks at the readings on either side of it.
     """
-    series = (
-        distinct_readings(history, "pressure_hpa")
-        .where(is_plausible("pressure_hpa"))
-        .selectExpr("*", "explode(array(false, true)) AS is_probe")
-        .selectExpr("*", f"unix_seconds(event_time) - if(is_probe, {lag_s}, 0) AS second")
-    )
+    readings = distinct_readings(history, "pressure_hpa").where(is_plausible("pressure_hpa"))
     reading = "if(is_probe, NULL, struct(second, pressure_hpa))"
     in_order = "IGNORE NULLS OVER (PARTITION BY city, block ORDER BY second, is_probe)"
     after_is_nearer = "before IS NULL OR after.second - second < second - before.second"
     return (
-        in_overlapping_blocks(series, "second", tolerance_s, tolerance_s)
+        in_overlapping_blocks(readings, lag_s + tolerance_s, max(tolerance_s - lag_s, 0))
+        .selectExpr("*", "explode(array(false, true)) AS is_probe")
+        .withColumn("second", F.expr(f"second - if(is_probe, {lag_s}, 0)"))
         .selectExpr("*", f"lag({reading}) {in_order} AS before", f"lead({reading}) {in_order} AS after")
         .where("is_probe AND own")
         .selectExpr("*", f"if({after_is_nearer}, after, before) AS nearest")

@@ -35,7 +35,8 @@ def refresh_daily_table(table: DatedTable, history: DataFrame, messages: DataFra
     """
     spark = messages.sparkSession
     table.recover(spark)
-    changes = cut_lineage(changes_from(messages).selectExpr(*READING_KEY, "event_date", "temperature_c AS new_c"))
+    changes = changes_from(messages, measures=["temperature_c"])
+    changes = cut_lineage(changes.selectExpr(*READING_KEY, "event_date", "temperature_c AS new_c"))
     dates = dates_in(changes)
     touched = changes.select(*_CITY_DAY).distinct()
 

@@ -8,6 +8,7 @@ def build_session(name: str, local_cores: int | None = None, **settings: str) ->
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
     if local_cores:

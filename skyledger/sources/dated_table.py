@@ -18,6 +18,7 @@ _JOURNAL = "_journal"
 _WRITTEN = "_WRITTEN"
 _APPLIED = "_APPLIED"
 _STREAM_LOG = "_spark_metadata"
+_OWN_ENTRIES = (f"{PARTITION}=", _JOURNAL, "_SUCCESS", "_temporary", ".spark-staging")
 
 
 def dates_in(rows: DataFrame) -> list[date]:
@@ -46,8 +47,11 @@ class DatedTable:
         return rows if dates is None else rows.where(on_dates(dates))
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. A folder that holds anything but such a table is left alone."""
         self.recover(rows.sparkSession)
+        for name in Folder(rows.sparkSession, self.path).names():
+            if not name.startswith(_OWN_ENTRIES):
+                raise ValueError(f"{self.path} holds {name}, which is no part of a dated table.")
         self._writer(self._clustered(rows), "static").parquet(self.path)
 
     def replace_range(self, rows: DataFrame, first: date, last: date) -> None:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
 A ``start_...`` function starts a query and returns it. The function of ``(spark, data_dir)`` beside it streams a
-stored table through that query until the input ends, and returns what the query wrote.
+stored table through that query until the input ends, and returns what the query wrote. All the stored rows come
+before any watermark has moved, so their order in the files does not matter.
 """

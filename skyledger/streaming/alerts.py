@@ -65,9 +65,9 @@ def temperature_limits(history: DataFrame, min_rows: int = 24) -> DataFrame:
 
 def start_extreme_alerts(messages: DataFrame, limits: DataFrame, table: BatchLog, run: StreamRun) -> StreamingQuery:
     """Alert on every message whose plausible temperature lies beyond its city's limits, which never move."""
-    observations = clean_messages(messages, keep=["message_id"]).where(is_plausible("temperature_c"))
+    observations = clean_messages(messages, keep=["message_id"], measures=["temperature_c"])
     alerts = (
-        join_lookup(observations, limits, ["city"])
+        join_lookup(observations.where(is_plausible("temperature_c")), limits, ["city"])
         .where("temperature_c < low OR temperature_c > high")
         .withColumn("kind", F.expr("if(temperature_c < low, 'low', 'high')"))
         .withColumn("limit_c", F.expr("if(temperature_c < low, low, high)"))

@@ -49,7 +49,7 @@ def start_ingest_metrics(
     """
     is_kept = F.isnull("reason")
     counts = (
-        classify_messages(messages)
+        classify_messages(messages, measures=[])
         .groupBy("topic_partition", period_start("broker_time", HOUR_S).alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),

@@ -33,8 +33,9 @@ def wind_table(path: str) -> KeyedTable:
 
 def start_hourly_summary(messages: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Summarise each city's timely raw messages by UTC hour of observation. Repeats count each time."""
+    measures = ["temperature_c", "humidity_pct", "precip_mm"]
     hours = (
-        timely_with_watermark(clean_messages(messages, keep=["broker_time"]), "broker_time")
+        timely_with_watermark(clean_messages(messages, keep=["broker_time"], measures=measures), "broker_time")
         .groupBy(F.window("event_time", "1 hour"), "city")
         .agg(
             F.count("*").alias("row_count"),

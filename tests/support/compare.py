@@ -40,7 +40,7 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the statement gives."""
     actual, expected = _plain(result), _plain(run_sql(sql, data_dir))
     assert actual.column_names == expected.column_names

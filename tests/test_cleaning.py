@@ -67,6 +67,13 @@ def test_odd_but_complete_messages_pass_unchanged(spark):
     )
 
 
+def test_asking_for_fewer_measures_gives_the_same_rows(spark, awkward_dir):
+    messages = RAW_MESSAGES.read(spark, awkward_dir)
+    narrow = clean_messages(messages, CLOCK, measures=["precip_mm"])
+    assert "humidity_pct" not in narrow.columns
+    assert_rows(narrow, rows_of(clean_messages(messages, CLOCK).select(*narrow.columns)))
+
+
 def test_the_clock_defaults_to_one_processing_time(spark):
     before = datetime.now(UTC).replace(tzinfo=None)
     [(stamp,)] = set(rows_of(clean_messages(messages_of(spark, envelope(), envelope("B"))).select("ingestion_time")))

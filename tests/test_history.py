@@ -122,6 +122,13 @@ def test_a_table_that_a_stream_writes_is_not_rewritten(spark, three_days, tmp_pa
         write_compacted(three_days, str(tmp_path))
 
 
+def test_a_folder_with_other_content_is_not_replaced(spark, three_days, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="notes.txt"):
+        write_compacted(three_days, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_refresh_forgets_a_replaced_extreme_and_redoes_only_touched_days(spark, three_days, tmp_path):
     history = three_days.union(history_of(spark, [observation("A", at(1), temperature_c=40.0)]))
     table = start_daily_table(history, str(tmp_path))

@@ -1,5 +1,7 @@
 """Every job with an exact result gives what its SQL statement gives, and every job copes with no input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.jobs import all_jobs
@@ -7,20 +9,31 @@ from skyledger.sql_specs import has_sql_spec, sql_spec
 from tests.support.compare import assert_matches_sql
 
 JOBS = all_jobs()
-SPECIFIED = [name for name in JOBS if has_sql_spec(name)]
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_sample_tables(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), sql_spec(name), data_dir)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The coming result of each selected test. Small jobs mostly wait for planning, so several run at a time."""
+
+    def run(name, folder):
+        return JOBS[name](spark.newSession(), folder).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), sql_spec(name), awkward_dir)
+@pytest.mark.parametrize("name", [name for name in JOBS if has_sql_spec(name)])
+@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
+def test_job_matches_sql(request, results, name, folder):
+    assert_matches_sql(results[name, folder].result(), sql_spec(name), request.getfixturevalue(folder))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
+@pytest.mark.parametrize(("name", "folder"), [(name, "empty_dir") for name in JOBS])
+def test_job_copes_with_empty_tables(results, name, folder):
     one_row_per_measure = name == "distribution_drift"
-    assert len(JOBS[name](spark, empty_dir).collect()) == (13 if one_row_per_measure else 0)
+    assert len(results[name, folder].result()) == (13 if one_row_per_measure else 0)

@@ -51,6 +51,7 @@ def test_the_last_repeated_key_wins_even_if_it_is_mistyped(spark):
         '{"long": "1", "long": 2}': (True, False, None, None, 2),
         '{"long": 1, "long": "2"}': (True, False, None, None, None),
         '{"outer": {"real": 1}, "outer": {"whole": 2}}': (True, True, None, 2, None),
+        '{"long": 1, "long": [{"a": {"b": 1, "b": 2}}], "outer": {}}': (True, True, None, None, None),
         '{"outer": {"real": 1}, "outer": 5}': (True, False, None, None, None),
         '{"Long": 1, "l\\u006fng": 2, "fault": "x", "closed": false}': (True, False, None, None, 2),
     }
