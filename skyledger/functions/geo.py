@@ -4,6 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+AXES = ("x", "y", "z")
+
+MARGIN_KM = 1e-6
+"""Added to a search distance, so that floating-point noise cannot lose a place at its very edge."""
 
 
 def is_on_earth(lat: str, lon: str) -> Column:
@@ -35,6 +39,12 @@ def cartesian_km(lat: str, lon: str) -> dict[str, Column]:
     }
 
 
+def chord_km(other: Column) -> Column:
+    """The straight line from the row's ``x, y, z`` to those of the record ``other``."""
+    x, y, z = (F.col(axis) - other[axis] for axis in AXES)
+    return F.sqrt(x * x + y * y + z * z)
+
+
 def coordinates_below(x: str, y: str, z: str) -> dict[str, Column]:
     """Columns ``lat, lon`` of the surface point in the direction of a vector, such as a mean of positions."""
     return {

@@ -35,9 +35,9 @@ def is_wet() -> Column:
     return is_plausible("precip_mm") & (F.col("precip_mm") > 0)
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(column: str) -> Column:
     """False for infinities and for NaN, which Spark orders above them; null for null."""
-    return F.abs(value) < float("inf")
+    return F.expr(f"abs(double({column})) < double('Infinity')")
 
 
 def finite(column: str) -> Column:

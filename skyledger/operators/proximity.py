@@ -9,21 +9,14 @@ import itertools
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km, is_on_earth
-from skyledger.operators.joins import join_lookup
+from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, MARGIN_KM, cartesian_km, chord_km, distance_km, is_on_earth
 from skyledger.workspace import cut_lineage
 
 POINTS_PER_CELL = 128
 
-_AXES = ("x", "y", "z")
-_CORNERS = tuple(itertools.product((0, 1), repeat=3))
-_MARGIN_KM = 1e-6
-_OTHER_POSITION = [f"{axis} AS other_{axis}" for axis in _AXES]
-_CHORD_TO_OTHER = "sqrt(" + " + ".join(f"pow({axis} - other_{axis}, 2)" for axis in _AXES) + ")"
-
 
 def catalog_sites(catalog: DataFrame) -> DataFrame:
     """One ``name, lat, lon`` per name with possible coordinates. A repeated name takes its smallest."""
@@ -39,7 +32,8 @@ class _Grid:
     _INDEX_BITS = 20
 
     @property
-    def chord_km(self) -> float:
+    def reach_km(self) -> float:
+        """The radius as a straight line."""
         return 2 * EARTH_RADIUS_KM * math.sin(min(self.radius_km / EARTH_RADIUS_KM, math.pi) / 2)
 
     @property
@@ -48,20 +42,22 @@ class _Grid:
         return [level for level in range(8) if 2 * EARTH_RADIUS_KM / self._width_km(level) < 2**self._INDEX_BITS - 4]
 
     def cell(self, level: int, shift_km: float = 0.0) -> Column:
+        """The id of the cell that holds ``x, y, z``: its three indexes and its level, packed into one number."""
         origin = 2 ** (self._INDEX_BITS - 1)
-        indexes = [f"floor(({axis} + {shift_km}D) / {self._width_km(level)}D) + {origin}" for axis in _AXES]
+        indexes = [f"floor(({axis} + {shift_km}D) / {self._width_km(level)}D) + {origin}" for axis in AXES]
         fields = [f"shiftleft(bigint({field}), {i * self._INDEX_BITS})" for i, field in enumerate([*indexes, level])]
         return F.expr(f"-({' + '.join(fields)})")
 
     def probe(self, points: DataFrame) -> DataFrame:
         """Repeat each point for every level-0 ``cell`` that its ball can reach into."""
-        corners = [-sum(step << i * self._INDEX_BITS for i, step in enumerate(corner)) for corner in _CORNERS]
+        steps = [(0, -1 << i * self._INDEX_BITS) for i in range(len(AXES))]
+        corners = [sum(corner) for corner in itertools.product(*steps)]
         lowest = points.withColumn("cell", self.cell(0, -self._width_km(0) / 2))
         repeated = lowest.withColumn("corner", F.explode(F.lit(corners)))
         return repeated.withColumn("cell", F.expr("cell + corner")).drop("corner")
 
     def _width_km(self, level: int) -> float:
-        return 2 * (self.chord_km + _MARGIN_KM) / 4**level
+        return 2 * (self.reach_km + MARGIN_KM) / 4**level
 
 
 @dataclass(frozen=True)
@@ -89,15 +85,16 @@ def surroundings(places: DataFrame, radius_km: float, points_per_cell: int = POI
     points = cut_lineage(distinct.withColumn("point", F.monotonically_increasing_id()))
     depth = _uncrowded_level(points, grid, points_per_cell)
 
-    undecided = grid.probe(points.select("point", *_AXES))
+    undecided = grid.probe(points.select("point", *AXES))
     whole_cells = []
     for level in range(1, depth + 1):
         reached = cut_lineage(_open_cells(undecided, points, grid, level))
         whole_cells.append(reached.where("inside").select("point", "cell"))
         undecided = reached.where("NOT inside").drop("inside")
 
-    others = points.withColumn("cell", grid.cell(depth)).selectExpr("cell", "point AS patch", *_OTHER_POSITION)
-    cover = undecided.join(others, "cell").where(f"{_CHORD_TO_OTHER} <= {grid.chord_km}D").select("point", "patch")
+    others = points.select(grid.cell(depth).alias("cell"), F.struct("point", *AXES).alias("other"))
+    single_points = undecided.join(others, "cell").where(chord_km(F.col("other")) <= grid.reach_km)
+    cover = single_points.selectExpr("point", "other.point AS patch")
     for cells in whole_cells:
         cover = cover.union(cells)
     patches = F.array("point", *[grid.cell(level) for level in range(1, depth + 1)]).alias("patches")
@@ -120,7 +117,7 @@ def join_nearby(left: DataFrame, right: DataFrame, radius_km: float, keys: list[
     Both sides need ``lat, lon``. This lists pairs, so it is for rows of bounded density, such as map cells.
     """
     grid = _Grid(radius_km)
-    probes = grid.probe(left.withColumns(cartesian_km("lat", "lon"))).drop(*_AXES)
+    probes = grid.probe(left.withColumns(cartesian_km("lat", "lon"))).drop(*AXES)
     others = right.withColumns(cartesian_km("lat", "lon"))
     others = others.select(*keys, grid.cell(0).alias("cell"), F.struct(*right.columns).alias("other"))
     pairs = probes.join(others, [*keys, "cell"]).drop("cell")
@@ -128,80 +125,6 @@ def join_nearby(left: DataFrame, right: DataFrame, radius_km: float, keys: list[
     return pairs.where(F.col("distance_km") <= radius_km)
 
 
-def nearest_sites(sites: DataFrame, count: int) -> DataFrame:
-    """``name, rank, neighbour, distance_km`` of each site's ``count`` nearest others, however far away.
-
-    Equal distances go to the smaller name. Each point first learns a distance within which it surely has
-    enough neighbours, and then searches cells of just that size, so crowds get fine cells and lone places
-    coarse ones. Of many sites at one point, only the first few by name can be anyone's neighbour.
-    """
-    one_spelling = "CASE WHEN abs(lat) = 90 THEN 0 WHEN lon = 180 THEN -180 ELSE lon END AS lon"
-    sites = sites.selectExpr("name", "lat", one_spelling)
-    at_point = Window.partitionBy("lat", "lon")
-    eligible = _first(sites, count + 1, at_point.orderBy("name")).drop("rank")
-    eligible = cut_lineage(_with_sure_reach(eligible.withColumns(cartesian_km("lat", "lon")), count))
-
-    # Cell widths are powers of two between the margin and the Earth's size, so there are at most 35.
-    widths = [row.width for row in eligible.select("width").distinct().collect()]
-    cell = [f"cell_{axis}" for axis in _AXES]
-    others = eligible.withColumn("width", F.explode(F.lit(widths).cast("array<double>"))).selectExpr(
-        "width",
-        *[f"floor({axis} / width) AS cell_{axis}" for axis in _AXES],
-        *_OTHER_POSITION,
-        "struct(name, lat, lon) AS other",
-    )
-    probes = (
-        _first(eligible, 1, at_point.orderBy("reach"))
-        .withColumn("corner", F.explode(F.lit([list(corner) for corner in _CORNERS])))
-        .selectExpr("*", *[f"floor({axis} / width - 0.5) + corner[{i}] AS cell_{axis}" for i, axis in enumerate(_AXES)])
-    )
-    found = (
-        probes.join(others, ["width", *cell])
-        .where(f"{_CHORD_TO_OTHER} <= reach")
-        .withColumn("distance_km", distance_km("lat", "lon", "other.lat", "other.lon"))
-        .selectExpr("lat", "lon", "other.name AS neighbour", "distance_km")
-    )
-
-    # Distances that are equal but for floating-point noise must tie.
-    closeness = F.expr("rint(distance_km * 1e9)"), "neighbour"
-    shortlists = _first(found, count + 1, at_point.orderBy(*closeness))
-    for_sites = join_lookup(sites, shortlists.drop("rank"), ["lat", "lon"]).where("neighbour != name")
-    ranked = _first(for_sites, count, Window.partitionBy("name").orderBy(*closeness))
-    return ranked.select("name", "rank", "neighbour", "distance_km")
-
-
-def _first(rows: DataFrame, count: int, order: WindowSpec) -> DataFrame:
-    return rows.withColumn("rank", F.row_number().over(order)).where(f"rank <= {count}")
-
-
-def _with_sure_reach(sites: DataFrame, count: int) -> DataFrame:
-    """Add ``reach``, a distance that holds ``count`` other sites, and a cell ``width`` of at least twice that.
-
-    Any sites give a valid bound. The ones beside a site on a Z-order curve give a tight one.
-    """
-    curve = sites.withColumn("curve", _z_order()).repartitionByRange("curve")
-    beside = Window.partitionBy("stretch").orderBy("curve", "name").rowsBetween(-count, count)
-    chord = "sqrt(" + " + ".join(f"pow({axis} - site.{axis}, 2)" for axis in _AXES) + ")"
-    enough = f"get(array_sort(transform(beside, site -> {chord})), {count})"
-    return (
-        curve.withColumn("stretch", F.spark_partition_id())
-        .withColumn("beside", F.collect_list(F.struct(*_AXES)).over(beside))
-        .selectExpr(*sites.columns, f"coalesce({enough}, {2 * EARTH_RADIUS_KM}D) + {_MARGIN_KM} AS reach")
-        .selectExpr("*", "pow(2, ceil(log2(2 * reach))) AS width")
-    )
-
-
-def _z_order() -> Column:
-    """The bits of the three coordinates interleaved, 42 each, in two integers."""
-
-    def word(shift: int) -> str:
-        # Reading binary digits as octal ones spreads them three bits apart.
-        bits = [f"shiftright(bigint(({axis} + 8192) * {2**28}), {shift}) & {2**21 - 1}" for axis in _AXES]
-        return " + ".join(f"bigint(conv(bin({part}), 8, 10)) * {2**i}" for i, part in enumerate(bits))
-
-    return F.expr(f"struct({word(21)}, {word(0)})")
-
-
 def _uncrowded_level(points: DataFrame, grid: _Grid, points_per_cell: int) -> int:
     cells = points.select(F.posexplode(F.array(*map(grid.cell, grid.levels))).alias("level", "cell"))
     crowded = cells.groupBy("level", "cell").count().where(f"count > {points_per_cell}")
@@ -210,12 +133,12 @@ def _uncrowded_level(points: DataFrame, grid: _Grid, points_per_cell: int) -> in
 
 def _open_cells(undecided: DataFrame, points: DataFrame, grid: _Grid, level: int) -> DataFrame:
     """Replace each point's undecided cell by the finer ones in its reach, and tell which lie wholly ``inside``."""
-    bounds = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in _AXES for bound in ("min", "max")]
+    bounds = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in AXES for bound in ("min", "max")]
     boxes = points.groupBy(grid.cell(level - 1).alias("cell"), grid.cell(level).alias("finer")).agg(*bounds)
-    nearest = " + ".join(f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0), 2)" for axis in _AXES)
-    farthest = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in _AXES)
+    nearest = " + ".join(f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0), 2)" for axis in AXES)
+    farthest = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in AXES)
     return (
         undecided.join(boxes, "cell")
-        .where(f"sqrt({nearest}) <= {grid.chord_km}D")
-        .selectExpr("point", *_AXES, "finer AS cell", f"sqrt({farthest}) <= {grid.chord_km}D AS inside")
+        .where(f"sqrt({nearest}) <= {grid.reach_km}D")
+        .selectExpr("point", *AXES, "finer AS cell", f"sqrt({farthest}) <= {grid.reach_km}D AS inside")
     )

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.utc import HOUR_S
-from skyledger.operators.proximity import catalog_sites, nearest_sites
+from skyledger.operators.nearest import nearest_sites
+from skyledger.operators.proximity import catalog_sites
 from skyledger.plans.spatial.paired_series import hours_of, shared_hours, weekly_series
 from skyledger.sources.tables import HISTORY, LOCATIONS
 from skyledger.workspace import cut_lineage

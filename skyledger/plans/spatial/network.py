@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.components import with_component
 from skyledger.operators.joins import join_lookup
-from skyledger.operators.proximity import POINTS_PER_CELL, catalog_sites, nearest_sites, site_pairs, surroundings
+from skyledger.operators.nearest import nearest_sites
+from skyledger.operators.proximity import POINTS_PER_CELL, catalog_sites, site_pairs, surroundings
 from skyledger.plans.spatial.paired_series import shared_hours, weekly_series
 from skyledger.sources.tables import HISTORY, LOCATIONS
 from skyledger.workspace import cut_lineage

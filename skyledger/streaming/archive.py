@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.messages import decode_observations
 from skyledger.operators.readings import event_date
+from skyledger.schemas import READING_KEY
 from skyledger.sources.dated_table import PARTITION
 from skyledger.sources.topics import Topic
 from skyledger.streaming.run import StreamRun
@@ -13,8 +14,9 @@ from skyledger.streaming.run import StreamRun
 def start_archiving(spark: SparkSession, cleaned: Topic, history_path: str, run: StreamRun) -> StreamingQuery:
     """Append each cleaned message, typed, to a Parquet table partitioned by the UTC date of observation.
 
-    Late, repeated and oddly dated observations are all stored. The table logs its files batch by batch, so a
-    restart stores nothing twice.
+    Late, repeated and oddly dated observations are all stored; only a message that is no observation is skipped.
+    The table logs its files batch by batch, so a restart stores nothing twice.
     """
-    observations = decode_observations(cleaned.stream(spark, "earliest")).select("*", event_date())
+    decoded = decode_observations(cleaned.stream(spark, "earliest"))
+    observations = decoded.dropna(subset=READING_KEY).select("*", event_date())
     return run.start(observations.writeStream.format("parquet").partitionBy(PARTITION).option("path", history_path))

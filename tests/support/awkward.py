@@ -28,7 +28,7 @@ BUSY_CITY = "Busy_Bay"
 _FIRST_DAY = datetime(2024, 2, 27)
 _ODD_TIMES = (datetime(1969, 12, 31, 23, 59, 59), datetime(1970, 1, 1), datetime(1, 1, 2), datetime(9999, 12, 30))
 _DELAYS_S = (0, 0.25, 60, 60, 60, 1800, 3600, 3600.001, 7200, 86_400, 86_400.001, 200_000, -5)
-_TEMPERATURES = (-90.0, -90.5, -12.5, -0.5, 0.0, 1.0, 2.0, 10.1, 20.1, 25.0, 60.0, 290.0, INF, -INF)
+_TEMPERATURES = (-90.0, -90.5, -12.5, -0.5, 0.0, 1.0, 2.0, 10.1, 20.1, 25.0, 60.0, 290.0, 1e30, INF, -INF)
 
 
 def write_awkward_tables(data_dir: str, seed: int = 7) -> None:
@@ -89,10 +89,10 @@ def _measures(chance: random.Random, city: str, event_time: datetime) -> dict:
         "feels_like_c": pick((None, NAN, -0.0, 0.0, 1.5)),
         "temperature_min_c": pick((None, 1.0, 5.0, INF)),
         "temperature_max_c": pick((None, 1.0, 5.0, NAN)),
-        "humidity_pct": pick((None, 0, 1, 55, 80, 100, 250)),
-        "pressure_hpa": pick((None, 0, 850, 990, 1013, 1020, 1100, 1101)),
+        "humidity_pct": pick((None, 0, 1, 55, 80, 100, 250, -(2**31))),
+        "pressure_hpa": pick((None, 0, 850, 990, 1013, 1020, 1100, 1101, -(2**31))),
         "wind_speed_ms": pick((pick((None, NAN, -1.0, 0.0, 0.5, 3.0, 10.0, 115.0)), chance.weibullvariate(5, 2))),
-        "wind_direction_deg": pick((None, 0, 22, 23, 180, 337, 338, 360, 999)),
+        "wind_direction_deg": pick((None, 0, 22, 23, 180, 337, 338, 360, 999, 2**31 - 1)),
         "wind_gust_ms": pick((None, None, NAN, 2.0, 12.0, INF)),
         "precip_mm": pick((0.0,) * 10 + (NAN, -1.0, 0.25, 3.0, 400.0, 400.5)),
         "rain_acc_mm": pick((0.0, 0.25)),

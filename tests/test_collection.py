@@ -1,4 +1,4 @@
-"""Catalog to raw messages. No test opens a connection, and the access key is made up."""
+"""Catalog to raw messages. No test opens a connection."""
 
 import io
 import json
@@ -36,9 +36,11 @@ from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.rows import ABSENT, INF, NAN, START_S, at, body, catalog_of, place, replies_of, reply
 
 ENDPOINT = "https://weather.example/current"
-MADE_UP_KEY = "made-up/key"
 NO_WAITING = Pace(callers=2, clock=SkippingClock)
 
+# Made up for the tests; no provider accepts it.
+MADE_UP_KEY = "made-up/key"
+
 
 @dataclass
 class FunctionTransport:
