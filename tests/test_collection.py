@@ -20,15 +20,7 @@ from skyledger.plans.collection.publish import collect_with_quarantine, publish_
 from skyledger.plans.collection.stages import encode_raw, paced_sweep
 from skyledger.plans.collection.sweep import PublishMode, run_collector, stage_sweep, sweep_catalog
 from skyledger.sources.catalog import read_catalog
-from skyledger.sources.provider import (
-    HttpTransport,
-    MissingAccessKey,
-    RecordedTransport,
-    Reply,
-    Send,
-    SkippingClock,
-    WallClock,
-)
+from skyledger.sources.provider import HttpTransport, RecordedTransport, Reply, Send, SkippingClock, WallClock
 from skyledger.sources.tables import LOCATIONS
 from skyledger.sources.topics import FolderTopic
 from skyledger.sql_specs import sql_spec
@@ -215,10 +207,16 @@ def test_http_adds_the_key_at_the_last_moment_and_blanks_it_out_of_the_reply(mon
     assert calls[0] == (f"{ENDPOINT}?lat=1&appid=made-up%2Fkey", 4.0)
 
 
-def test_http_refuses_to_call_without_a_key(monkeypatch):
-    monkeypatch.delenv("WEATHER_API_KEY", raising=False)
-    with pytest.raises(MissingAccessKey):
-        HttpTransport().send({"url": ENDPOINT}, 1.0)
+def test_executors_take_the_key_from_their_own_environment(spark, tmp_path, monkeypatch):
+    # A data URL answers with the rest of itself, so it shows what was asked for without any connection.
+    catalog, echo, transport = catalog_of(spark, place()), "data:,", HttpTransport("MADE_UP_KEY")
+    with pytest.raises(Exception, match="Set MADE_UP_KEY"):
+        stage_sweep(catalog, echo, transport, f"{tmp_path}/without", NO_WAITING)
+
+    monkeypatch.setitem(spark.sparkContext.environment, "MADE_UP_KEY", MADE_UP_KEY)
+    staged = stage_sweep(catalog, echo, transport, f"{tmp_path}/with", NO_WAITING)
+    query = "?lat=41.5&lon=-72.25&units=metric"
+    assert_rows(staged.select("url", "body", "error"), [(echo + query, f"{query}&appid=[key]", None)])
 
 
 def test_the_wall_clock_really_waits():

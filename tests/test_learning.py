@@ -112,6 +112,13 @@ def test_a_forecast_ignores_everything_after_the_hour_it_is_made_in(spark, small
     assert_rows(made_before_tampering(tampered), rows_of(made_before_tampering(history)))
 
 
+@pytest.mark.parametrize("gusts", [[7.0], [7.0, 7.0], [6.0, 8.0]])
+def test_gusts_are_learnt_from_very_few_cases(spark, gusts):
+    known = [observation("A", at(hour), wind_speed_ms=5.0, wind_gust_ms=gust) for hour, gust in enumerate(gusts)]
+    estimates = estimate_gusts(history_of(spark, [*known, observation("B", wind_speed_ms=5.0)]), TRAIN_BEFORE)
+    assert columns(estimates, "estimated_gust_ms")[0] == pytest.approx(7.0, abs=0.01)
+
+
 def test_a_gust_estimate_ignores_the_readings_own_gust(spark, small_data_dir):
     history = HISTORY.read(spark, small_data_dir).dropDuplicates(["city", "event_time"])
     without = history.withColumn("wind_gust_ms", F.when(F.col("event_time") < TRAIN_BEFORE, F.col("wind_gust_ms")))

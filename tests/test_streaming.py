@@ -61,6 +61,26 @@ def test_restarts_and_a_replay_change_nothing(spark, awkward_dir, tmp_path, spec
     assert_matches_sql(table.read(spark).drop("broker_time"), sql_spec(spec), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("spec", "make_table", "start"),
+    [
+        ("stream_sliding_wind", windows.wind_table, windows.start_sliding_wind),
+        ("stream_rain_sessions", rain.sessions_table, rain.start_rain_sessions),
+    ],
+)
+def test_one_run_over_many_micro_batches(spark, awkward_dir, tmp_path, spec, make_table, start):
+    table, path = make_table(f"{tmp_path}/table"), Path(HISTORY.path(tmp_path))
+    path.mkdir()
+    query = start(HISTORY.stream(spark, tmp_path), table, StreamRun(f"{tmp_path}/checkpoint"))
+    try:
+        for part in instalments(HISTORY, awkward_dir, "ingestion_time", tmp_path, parts=12):
+            while not Path(tmp_path, "checkpoint", "commits", str(part)).exists():
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(table.read(spark), sql_spec(spec), awkward_dir)
+
+
 def test_copies_are_recognised_across_restarts_and_untimely_rows_are_kept(spark, awkward_dir, tmp_path):
     unique, untimely = dedupe.unique_table(f"{tmp_path}/unique"), dedupe.untimely_table(f"{tmp_path}/untimely")
     run = drain_in(tmp_path)
