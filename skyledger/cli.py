@@ -88,6 +88,12 @@ def _backfill(options: argparse.Namespace) -> None:
     maintenance.backfill_dates(table, options.source.read(_session(options)), options.first, options.last)
 
 
+def _obsolete(options: argparse.Namespace) -> None:
+    """List the folders of a history that have been replaced and can be removed."""
+    for folder in DatedTable(options.history, maintenance.DATED_HISTORY).obsolete_folders(_session(options)):
+        print(folder)
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(f"skyledger-{options.command}", options.local_cores)
 
@@ -150,4 +156,6 @@ def _parser() -> argparse.ArgumentParser:
         update.add_argument("--history", required=True)
     for bound in ("--first", "--last"):
         backfill.add_argument(bound, type=date.fromisoformat, required=True, metavar="DATE")
+
+    command("obsolete", _obsolete).add_argument("--history", required=True)
     return parser

@@ -1,6 +1,6 @@
 """Ordered work on time series, without ever putting a whole series into one task.
 
-One city can hold a large share of all readings, so no window here is partitioned by city alone. Series are cut
+One city can hold a large share of all readings, so no window here runs over all of a city's. Series are cut
 into weekly blocks of at most 604,800 distinct seconds. What crosses a border is handled either by copying the
 rows near it, or by a second window over the two rows at each block's ends.
 """

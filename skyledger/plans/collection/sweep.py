@@ -106,10 +106,9 @@ def sweep_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def sweep_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a sweep, publish it under both modes, and show what each of them put on its topic."""
     staged = sweep_catalog(spark, data_dir)
-    folder = work_folder(spark, "sweep-topics")
 
     def published_under(mode: PublishMode) -> DataFrame:
-        topic = FolderTopic(f"{folder}/{mode}")
+        topic = FolderTopic(work_folder(spark, f"{mode}-topic"))
         publish_sweep(staged, topic, mode)
         return decode_envelopes(topic.read(spark)).select(F.lit(mode.value).alias("mode"), "*")
 

@@ -34,7 +34,6 @@ def refresh_daily_table(table: DatedTable, history: DataFrame, messages: DataFra
     ``event_date``, only the touched dates are read.
     """
     spark = messages.sparkSession
-    table.recover(spark)
     changes = changes_from(messages, measures=["temperature_c"])
     changes = cut_lineage(changes.selectExpr(*READING_KEY, "event_date", "temperature_c AS new_c"))
     dates = dates_in(changes)
@@ -48,7 +47,7 @@ def refresh_daily_table(table: DatedTable, history: DataFrame, messages: DataFra
         .selectExpr(*READING_KEY, "coalesce(new_c, temperature_c) AS temperature_c")
     )
     unchanged = table.read(spark, dates).join(touched, _CITY_DAY, "anti")
-    table.rewrite_dates(unchanged.unionByName(_summarize(readings, refreshed=True)))
+    table.replace_dates(unchanged.unionByName(_summarize(readings, refreshed=True)))
 
 
 def refresh_daily_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import is_plausible, steady_mean
 from skyledger.operators.readings import distinct_readings
 from skyledger.schemas import DOUBLE, INT, STRING, record
-from skyledger.sources.tables import HISTORY, no_rows
+from skyledger.sources.folders import no_rows
+from skyledger.sources.tables import HISTORY
 from skyledger.workspace import cut_lineage
 
 COMPONENT_MEASURES = ("temperature_c", "humidity_pct", "pressure_hpa", "wind_speed_ms", "cloud_cover_pct")

@@ -4,21 +4,18 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources.folders import Folder
-from skyledger.sources.tables import no_rows
-from skyledger.workspace import cached
 
 PARTITION = "event_date"
 
-_JOURNAL = "_journal"
-_WRITTEN = "_WRITTEN"
-_APPLIED = "_APPLIED"
-_STREAM_LOG = "_spark_metadata"
-_OWN_ENTRIES = (f"{PARTITION}=", _JOURNAL, "_SUCCESS", "_temporary", ".spark-staging")
+_IS_DATED = "_DATED_TABLE"
+_COMPLETE = "_COMPLETE"
+_CLEARS = "_CLEARS-"
+_ALL_DATES = (date.min, date.max)
 
 
 def dates_in(rows: DataFrame) -> list[date]:
@@ -34,77 +31,72 @@ def on_dates(dates: Collection[date]) -> Column:
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A plain ``event_date=...`` folder tree that any Parquet reader can open. One job writes at a time."""
+    """A tree of ``version=N/event_date=...`` folders, in which each date is read from its newest version.
+
+    Overwriting a partition in place is not atomic, and an interruption could lose a date that nothing else can
+    restore. So a write adds a version with just the dates that it replaces, which counts once it is marked
+    complete. Nothing is ever deleted here. One job writes at a time.
+    """
 
     path: str
     schema: StructType
 
+    def exists(self, spark: SparkSession) -> bool:
+        return Folder(spark, self.path).is_marked(_IS_DATED)
+
     def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
-        """The stored rows. With ``dates``, no file of any other date is opened."""
-        if not Folder(spark, self.path).exists():
-            return no_rows(spark, self.schema)
-        rows = spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return rows if dates is None else rows.where(on_dates(dates))
+        """The current rows. With ``dates``, no other date's files are even listed."""
+        current = self._current_folders(spark)
+        wanted = current.keys() if dates is None else current.keys() & dates
+        return Folder(spark, self.path).read_partitions([current[day] for day in sorted(wanted)], self.schema)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. A folder that holds anything but such a table is left alone."""
-        self.recover(rows.sparkSession)
-        for name in Folder(rows.sparkSession, self.path).names():
-            if not name.startswith(_OWN_ENTRIES):
-                raise ValueError(f"{self.path} holds {name}, which is no part of a dated table.")
-        self._writer(self._clustered(rows), "static").parquet(self.path)
+        """Make ``rows`` the whole table."""
+        self._add_version(rows, clears=_ALL_DATES)
 
     def replace_range(self, rows: DataFrame, first: date, last: date) -> None:
         """Make ``rows`` the content of the dates from ``first`` to ``last``. Rows of other dates are ignored.
 
-        A date in the range for which there are no rows ends up empty. The rows must not come from this
-        table: after an interruption the cure is to compute and write them again.
+        A date in the range for which there are no rows ends up empty.
         """
-        spark = rows.sparkSession
-        self.recover(spark)
-        with cached(rows.where(F.col(PARTITION).between(first, last))) as in_range:
-            filled = dates_in(in_range)
-            self._writer(self._clustered(in_range), "dynamic").parquet(self.path)
-        nothing = no_rows(spark, self.schema).drop(PARTITION)
-        for day in self._stored_dates(spark).difference(filled):
-            if first <= day <= last:
-                nothing.write.parquet(f"{self.path}/{PARTITION}={day}", mode="overwrite")
-
-    def rewrite_dates(self, rows: DataFrame) -> None:
-        """Replace the dates that occur in ``rows``, which may themselves be computed from this table.
-
-        Swapping folders is not atomic, and an interruption could lose a date that nothing else can restore.
-        So the rows go to a journal first. Call ``recover`` before reading what they are computed from.
-        """
-        with self._journal(rows.sparkSession).scratch_until_done("rewrite") as entry:
-            self._clustered(rows).sortWithinPartitions(PARTITION).write.parquet(f"{entry.path}/rows")
-            entry.mark(_WRITTEN)
-            self._apply(rows.sparkSession, entry)
-
-    def recover(self, spark: SparkSession) -> None:
-        """Get ready to write, by finishing any rewrite that was interrupted after its journal was complete."""
-        if Folder(spark, self.path).is_marked(_STREAM_LOG):
-            raise ValueError(f"A stream writes to {self.path}, and readers see only its files. Work on a copy.")
-        journal = self._journal(spark)
-        for entry in (journal / name for name in journal.names()):
-            if entry.is_marked(_WRITTEN) and not entry.is_marked(_APPLIED):
-                self._apply(spark, entry)
-
-    def _apply(self, spark: SparkSession, entry: Folder) -> None:
-        self._writer(spark.read.schema(self.schema).parquet(f"{entry.path}/rows"), "dynamic").parquet(self.path)
-        entry.mark(_APPLIED)
-
-    def _journal(self, spark: SparkSession) -> Folder:
-        return Folder(spark, self.path) / _JOURNAL
-
-    def _stored_dates(self, spark: SparkSession) -> set[date]:
-        names = (name.partition("=") for name in Folder(spark, self.path).names())
-        return {date.fromisoformat(value) for column, _, value in names if column == PARTITION}
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+        self._add_version(rows.where(F.col(PARTITION).between(first, last)), clears=(first, last))
+
+    def replace_dates(self, rows: DataFrame) -> None:
+        """Replace the dates that occur in ``rows``, which may themselves be computed from this table."""
+        self._add_version(rows, clears=None)
+
+    def obsolete_folders(self, spark: SparkSession) -> list[str]:
+        """The date folders that are no longer read. They can be removed whenever no job is using the table."""
+        stored = {path for version in self._versions(spark).values() for path in _date_folders(version).values()}
+        return sorted(stored.difference(self._current_folders(spark).values()))
+
+    def _add_version(self, rows: DataFrame, clears: tuple[date, date] | None) -> None:
+        root = Folder(rows.sparkSession, self.path)
+        if not root.claim(_IS_DATED):
+            raise ValueError(f"{self.path} holds something other than a dated table.")
+        version = root / f"version={max(self._versions(rows.sparkSession), default=0) + 1}"
         # Rebalancing gives a small date a single file and spreads a large one over tasks of a set size.
-        return rows.select(*self.schema.names).hint("rebalance", PARTITION)
-
-    @staticmethod
-    def _writer(rows: DataFrame, overwrite: str) -> DataFrameWriter:
-        return rows.write.partitionBy(PARTITION).mode("overwrite").option("partitionOverwriteMode", overwrite)
+        rows.select(*self.schema.names).hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(version.path)
+        if clears:
+            version.mark(f"{_CLEARS}{clears[0]}_{clears[1]}")
+        version.mark(_COMPLETE)
+
+    def _versions(self, spark: SparkSession) -> dict[int, Folder]:
+        root = Folder(spark, self.path)
+        return {int(number): root / f"version={number}" for number in root.names_after("version=")}
+
+    def _current_folders(self, spark: SparkSession) -> dict[date, str]:
+        current: dict[date, str] = {}
+        cleared: list[tuple[date, ...]] = []
+        for _, version in sorted(self._versions(spark).items(), reverse=True):
+            if _ALL_DATES not in cleared and version.is_marked(_COMPLETE):
+                for day, path in _date_folders(version).items():
+                    if not any(first <= day <= last for first, last in cleared):
+                        current.setdefault(day, path)
+                cleared += [tuple(map(date.fromisoformat, span.split("_"))) for span in version.names_after(_CLEARS)]
+        return current
+
+
+def _date_folders(version: Folder) -> dict[date, str]:
+    days = version.names_after(f"{PARTITION}=")
+    return {date.fromisoformat(day): f"{version.path}/{PARTITION}={day}" for day in days}

@@ -1,10 +1,16 @@
 """The little file handling that jobs need, on whichever file system a path names."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
 class Folder:
@@ -13,7 +19,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -25,11 +31,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+    def names_after(self, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the name of each entry that starts with it."""
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def mark(self, marker: str) -> None:
         """Record a fact about the folder as an empty file in it."""
@@ -38,20 +44,23 @@ class Folder:
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
 
+    def claim(self, marker: str) -> bool:
+        """Mark the folder if it is still empty, and tell whether it bears the marker."""
+        if not self.is_marked(marker):
+            if self.names_after(""):
+                return False
+            self.mark(marker)
+        return True
+
+    def read_partitions(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """Some of the ``column=value`` folders under this one, as one Parquet table."""
+        if not paths:
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
+
     def make_scratch(self, purpose: str) -> "Folder":
-        """Make a new subfolder that is removed when the application ends."""
-        scratch = self._make_unique(purpose)
+        """Make a new subfolder with a unique name. It is removed when the application ends."""
+        scratch = self / f"{purpose}-{uuid.uuid4().hex}"
+        self._files.mkdirs(scratch._location)
         self._files.deleteOnExit(scratch._location)
         return scratch
-
-    @contextmanager
-    def scratch_until_done(self, purpose: str) -> Iterator["Folder"]:
-        """Make a new subfolder that is removed if the block succeeds, and left for recovery if it fails."""
-        scratch = self._make_unique(purpose)
-        yield scratch
-        self._files.delete(scratch._location, True)
-
-    def _make_unique(self, purpose: str) -> "Folder":
-        child = self / f"{purpose}-{uuid.uuid4().hex}"
-        self._files.mkdirs(child._location)
-        return child

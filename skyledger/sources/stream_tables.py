@@ -1,12 +1,11 @@
 """Parquet tables that a stream keeps up to date, one folder per micro-batch.
 
 A batch costs as much as it changes, however large the table has grown, and one that Spark replays after a
-failure finds its folder written and changes nothing. Old folders are never removed here.
+failure finds its folder written and changes nothing. Nothing is ever deleted here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +13,8 @@ from pyspark.sql.types import StructType
 
 from skyledger.schemas import LONG, extended
 from skyledger.sources.folders import Folder
-from skyledger.sources.tables import no_rows
 
-_PREFIX = "batch_id="
-_COMPLETE = "_COMPLETE"
+_COMPLETE = "_COMPLETE-"
 _QUERY_ID = "sql.streaming.queryId"
 
 
@@ -30,49 +27,46 @@ class BatchLog:
     partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self._claim(rows.sparkSession)
-        folder = Folder(rows.sparkSession, self._batch_path(batch_id))
-        if folder.is_marked(_COMPLETE):
+        spark = rows.sparkSession
+        root = Folder(spark, self.path)
+        # A query with a new checkpoint counts its batches from 0 again, and they would all pass for replays.
+        if not root.claim(f"_QUERY-{spark.sparkContext.getLocalProperty(_QUERY_ID)}"):
+            raise ValueError(f"{self.path} was not written from this checkpoint. Give the stream a new table.")
+
+        attempt, is_complete = self._last_attempt(spark, batch_id)
+        if is_complete:
             # A replayed batch must still be computed, because that is what commits the stream's state.
             rows.write.save(format="noop", mode="append")
-            return
-        rows.select(*self.schema.names).write.parquet(folder.path, "overwrite", list(self.partition_by) or None)
-        folder.mark(_COMPLETE)
-
-    def batch_ids(self, spark: SparkSession) -> list[int]:
-        """The complete batches, oldest first. Batches run in turn, so only the last can be incomplete."""
-        names = Folder(spark, self.path).names()
-        ids = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        return ids if ids and self._is_complete(spark, ids[-1]) else ids[:-1]
-
-    def read_batches(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its ``batch_id``."""
-        schema = extended(self.schema, batch_id=LONG)
-        if not batch_ids:
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._batch_path, batch_ids))
+        else:
+            writer = rows.select(*self.schema.names).write
+            writer.parquet(self._folder(batch_id, attempt + 1), partitionBy=list(self.partition_by) or None)
+            root.mark(f"{_COMPLETE}{batch_id}-{attempt + 1}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.read_batches(spark, self.batch_ids(spark)).drop("batch_id")
+    def batches(self, spark: SparkSession) -> dict[int, str]:
+        """The folder of each complete batch."""
+        markers = (name.split("-") for name in Folder(spark, self.path).names_after(_COMPLETE))
+        return {int(batch_id): self._folder(int(batch_id), int(attempt)) for batch_id, attempt in markers}
 
-    def read_last_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of the last batch written before this one, found without listing all of them."""
-        written = (earlier for earlier in reversed(range(batch_id)) if self._is_complete(spark, earlier))
-        return self.read_batches(spark, list(islice(written, 1)))
+    def read_batches(self, spark: SparkSession, batches: Mapping[int, str], since: int = 0) -> DataFrame:
+        """The rows of the given batches from ``since`` on, each with its ``batch_id``."""
+        folders = [folder for batch_id, folder in batches.items() if batch_id >= since]
+        return Folder(spark, self.path).read_partitions(folders, extended(self.schema, batch_id=LONG))
 
-    def _claim(self, spark: SparkSession) -> None:
-        # A query with a new checkpoint counts its batches from 0 again, and they would all pass for replays.
-        root, owner = Folder(spark, self.path), f"_QUERY-{spark.sparkContext.getLocalProperty(_QUERY_ID)}"
-        if not root.is_marked(owner):
-            if root.names():
-                raise ValueError(f"{self.path} was not written from this checkpoint. Give the stream a new table.")
-            root.mark(owner)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.read_batches(spark, self.batches(spark)).drop("batch_id")
+
+    def read_one(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch, found without listing all the others. A batch that is not complete has none."""
+        attempt, is_complete = self._last_attempt(spark, batch_id)
+        return self.read_batches(spark, {batch_id: self._folder(batch_id, attempt)} if is_complete else {})
 
-    def _is_complete(self, spark: SparkSession, batch_id: int) -> bool:
-        return Folder(spark, self._batch_path(batch_id)).is_marked(_COMPLETE)
+    def _last_attempt(self, spark: SparkSession, batch_id: int) -> tuple[int, bool]:
+        root = Folder(spark, self.path)
+        attempt = max(map(int, (root / f"batch_id={batch_id}").names_after("attempt=")), default=0)
+        return attempt, root.is_marked(f"{_COMPLETE}{batch_id}-{attempt}")
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/{_PREFIX}{batch_id}"
+    def _folder(self, batch_id: int, attempt: int) -> str:
+        return f"{self.path}/batch_id={batch_id}/attempt={attempt}"
 
 
 @dataclass(frozen=True)
@@ -97,10 +91,10 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         snapshots, changes = self._log("snapshots"), self._log("changes")
-        base = snapshots.batch_ids(spark)[-1:]
-        later = [batch_id for batch_id in changes.batch_ids(spark) if batch_id > max(base, default=-1)]
-        rows = snapshots.read_batches(spark, base).union(changes.read_batches(spark, later))
-        if len(base) + len(later) <= 1:
+        taken, upserted = snapshots.batches(spark), changes.batches(spark)
+        base = max(taken, default=-1)
+        rows = snapshots.read_batches(spark, taken, since=base).union(changes.read_batches(spark, upserted, base + 1))
+        if len(upserted) <= 1 and not taken:
             return rows.drop("batch_id")
         winner = F.max_by(F.struct(*self.schema.names), F.struct(*self.precedence, "batch_id")).alias("winner")
         return rows.groupBy(*self.keys).agg(winner).select("winner.*")

@@ -4,16 +4,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.sources.dated_table import DatedTable
 from skyledger.sources.folders import Folder
 
 
 @dataclass(frozen=True)
 class InputTable:
-    """A Parquet file, or a folder of them, called ``<name>.parquet``."""
+    """A Parquet file, a folder of them or a dated table, called ``<name>.parquet``."""
 
     name: str
     schema: StructType
@@ -22,10 +22,13 @@ class InputTable:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        dated = DatedTable(self.path(data_dir), self.schema)
+        return dated.read(spark) if dated.exists(spark) else spark.read.schema(self.schema).parquet(dated.path)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream: first all that it holds, then each file that is added."""
+        if DatedTable(self.path(data_dir), self.schema).exists(spark):
+            raise ValueError(f"{self.path(data_dir)} is not append-only, so it cannot be streamed.")
         return stream_files(spark, self.path(data_dir), self.schema)
 
 
@@ -47,8 +50,3 @@ def stream_files(
     parent, slash, name = path.rstrip("/").rpartition("/")
     source = f"{parent}{slash}{{{name}}}" if Folder(spark, path).is_file() else path
     return spark.readStream.schema(schema).format(file_format).options(**options or {}).load(source)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimiser knows to be empty."""
-    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)

@@ -40,15 +40,15 @@ class EpisodeTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All the settled episodes, and those that were open after the last batch."""
-        batch_ids = self._log.batch_ids(spark)
-        is_current = f"status = '{SETTLED}' OR status = '{OPEN}' AND batch_id = {max(batch_ids, default=-1)}"
-        return self._log.read_batches(spark, batch_ids).where(is_current).select(*self.schema.names)
+        batches = self._log.batches(spark)
+        is_current = f"status = '{SETTLED}' OR status = '{OPEN}' AND batch_id = {max(batches, default=-1)}"
+        return self._log.read_batches(spark, batches).where(is_current).select(*self.schema.names)
 
     def follow(self, rows: DataFrame, advance: Advance, run: StreamRun) -> StreamingQuery:
         """Keep the table up to date from a stream in ``ingestion_time`` order. The latest such time is the clock."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            unsettled = self._log.read_last_before(batch.sparkSession, batch_id).where(F.col("status") != SETTLED)
+            unsettled = self._log.read_one(batch.sparkSession, batch_id - 1).where(F.col("status") != SETTLED)
             times = batch.select("ingestion_time").union(unsettled.select("clock"))
             clock = F.timestamp_micros(F.lit(times.agg(F.unix_micros(F.max("ingestion_time"))).first()[0]))
             self._log.write(advance(batch, unsettled, clock).withColumn("clock", clock), batch_id)

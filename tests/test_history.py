@@ -2,7 +2,7 @@
 
 import json
 from datetime import date, datetime
-from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -19,6 +19,7 @@ from skyledger.plans.history.maintenance import (
 )
 from skyledger.schemas import OBSERVATION_COLUMNS
 from skyledger.sources.dated_table import DatedTable
+from skyledger.sources.folders import Folder
 from skyledger.sources.tables import HISTORY
 from tests.support.compare import assert_rows, records_of, rows_of
 from tests.support.rows import CLOCK, INF, NAN, START_S, at, envelope, history_of, messages_of, observation
@@ -31,8 +32,9 @@ def three_days(spark):
     return history_of(spark, [observation(city, at(24 * day), wind_speed_ms=2.0) for city in "AB" for day in range(3)])
 
 
-def data_files(table, day="*"):
-    return sorted(Path(table.path).glob(f"event_date={day}/*.parquet"))
+def data_files(spark, table, *days):
+    """The files from which the table reads the given days of January, or all its dates."""
+    return sorted(table.read(spark, [date(2024, 1, day) for day in days] or None).inputFiles())
 
 
 def test_the_latest_copy_wins_and_then_the_greatest(spark):
@@ -53,7 +55,7 @@ def test_the_latest_copy_wins_and_then_the_greatest(spark):
 
 def test_compaction_leaves_one_file_per_date_and_a_rerun_replaces_the_table(spark, three_days, tmp_path):
     table = write_compacted(three_days.repartition(4), str(tmp_path))
-    assert len(data_files(table)) == 3
+    assert len(data_files(spark, table)) == 3
     write_compacted(history_of(spark, [observation("C")] * 2), str(tmp_path))
     assert_rows(table.read(spark).select("city", "event_date", "copies"), [("C", date(2024, 1, 1), 2)])
 
@@ -71,7 +73,7 @@ MERGED_FIRST_DAY = [("A", 8.0, None, "updated"), ("B", 3.5, 2.0, "kept"), ("C",
 
 def test_a_merge_replaces_whole_rows_and_leaves_other_dates_untouched(spark, three_days, tmp_path):
     table = start_merged_history(three_days, str(tmp_path))
-    other_files = data_files(table, "2024-01-0[23]")
+    other_files = data_files(spark, table, 2, 3)
     merge_messages(table, corrections(spark), CLOCK)
     assert_rows(first_day(spark, table), MERGED_FIRST_DAY)
 
@@ -79,66 +81,66 @@ def test_a_merge_replaces_whole_rows_and_leaves_other_dates_untouched(spark, thr
     merge_messages(table, corrections(spark), CLOCK)
     merge_messages(table, messages_of(spark), CLOCK)
     assert_rows(table.read(spark).drop("action"), merged)
-    assert data_files(table, "2024-01-0[23]") == other_files
+    assert data_files(spark, table, 2, 3) == other_files
 
 
-def test_a_merge_that_dies_while_swapping_a_date_loses_nothing(spark, three_days, tmp_path, monkeypatch):
+def test_a_merge_that_dies_after_writing_changes_nothing_until_it_is_rerun(spark, three_days, tmp_path, monkeypatch):
     table = start_merged_history(three_days, str(tmp_path))
-
-    def die_with_the_old_date_gone(self, spark, entry):
-        for file in data_files(table, "2024-01-01"):
-            file.unlink()
-        raise InterruptedError
+    before = rows_of(table.read(spark))
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DatedTable, "_apply", die_with_the_old_date_gone)
+        patch.setattr(Folder, "mark", Mock(side_effect=InterruptedError))
         merge_messages(table, corrections(spark), CLOCK)
-    assert first_day(spark, table).isEmpty()
+    assert_rows(table.read(spark), before)
 
     merge_messages(table, corrections(spark), CLOCK)
-    assert_rows(first_day(spark, table).drop("action"), [row[:3] for row in MERGED_FIRST_DAY])
-
-    merge_messages(table, messages_of(spark, envelope("A", temperature=9.0)), CLOCK)
-    table.recover(spark)
-    assert first_day(spark, table).where("city = 'A'").first().temperature_c == 9.0
+    assert_rows(first_day(spark, table), MERGED_FIRST_DAY)
+    assert table.obsolete_folders(spark) == [f"{tmp_path}/version={n}/event_date=2024-01-01" for n in (1, 2)]
 
 
 def test_a_backfill_replaces_exactly_its_range(spark, three_days, tmp_path):
     table = DatedTable(str(tmp_path), DATED_HISTORY)
     table.replace_all(three_days.select("*", event_date()))
-    untouched = data_files(table, "2024-01-01")
+    untouched = data_files(spark, table, 1)
     messages = messages_of(spark, *[envelope("N", observationTime=START_S + day * DAY_S) for day in (0, 1, 1, 3, 4)])
 
     for _ in range(2):
         backfill_dates(table, messages, date(2024, 1, 2), date(2024, 1, 4), CLOCK)
         stored = table.read(spark).selectExpr("day(event_date)", "city")
         assert_rows(stored, [(1, "A"), (1, "B"), (2, "N"), (2, "N"), (4, "N")])
-    assert data_files(table, "2024-01-01") == untouched
+    assert data_files(spark, table, 1) == untouched
 
 
-def test_a_table_that_a_stream_writes_is_not_rewritten(spark, three_days, tmp_path):
-    (tmp_path / "_spark_metadata").mkdir()
-    with pytest.raises(ValueError, match="stream"):
-        write_compacted(three_days, str(tmp_path))
+def test_later_writes_refill_an_emptied_date_and_no_file_is_ever_removed(spark, three_days, tmp_path):
+    table, dated = DatedTable(str(tmp_path), DATED_HISTORY), three_days.select("*", event_date())
+    table.replace_all(dated)
+    first_files = set(tmp_path.rglob("*"))
+    for _ in range(9):
+        table.replace_range(dated.limit(0), date(2024, 1, 1), date(2024, 1, 2))
+    table.replace_dates(dated.where("city = 'A' AND day(event_date) = 2"))
+
+    assert_rows(table.read(spark).selectExpr("day(event_date)", "city"), [(2, "A"), (3, "A"), (3, "B")])
+    assert first_files <= set(tmp_path.rglob("*"))
 
 
-def test_a_folder_with_other_content_is_not_replaced(spark, three_days, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(ValueError, match="notes.txt"):
+@pytest.mark.parametrize("content", ["notes", "_spark_metadata"])
+def test_a_folder_with_other_content_is_not_taken_over(three_days, tmp_path, content):
+    (tmp_path / content).mkdir()
+    with pytest.raises(ValueError, match="other than a dated table"):
         write_compacted(three_days, str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert [entry.name for entry in tmp_path.iterdir()] == [content]
 
 
 def test_a_refresh_forgets_a_replaced_extreme_and_redoes_only_touched_days(spark, three_days, tmp_path):
     history = three_days.union(history_of(spark, [observation("A", at(1), temperature_c=40.0)]))
     table = start_daily_table(history, str(tmp_path))
-    other_files = data_files(table, "2024-01-0[23]")
+    other_files = data_files(spark, table, 2, 3)
     correction = messages_of(spark, envelope("A", observationTime=START_S + 3600, temperature=4.5))
     for _ in range(2):
         refresh_daily_table(table, history, correction)
         refreshed = table.read(spark, [date(2024, 1, 1)]).drop("event_date")
         assert_rows(refreshed, [("A", 2, 3.5, 4.5, 4.0, True), ("B", 1, 3.5, 3.5, 3.5, False)])
-    assert data_files(table, "2024-01-0[23]") == other_files
+    assert data_files(spark, table, 2, 3) == other_files
 
 
 def test_exported_documents_are_strict_json(spark, awkward_dir, tmp_path):

@@ -253,13 +253,13 @@ def test_a_keyed_table_reads_the_same_from_its_snapshots(spark, tmp_path):
         table.upsert(frame(spark, schema, [{"key": key, "version": v} for key, v in batch.items()]), batch_id)
         newest |= {key: max(version, newest.get(key, 0)) for key, version in batch.items()}
         assert_rows(table.read(spark), newest.items())
-    assert {Path(file).parent.name for file in table.read(spark).inputFiles()} == {"batch_id=3", "batch_id=4"}
+    assert {Path(file).parents[1].name for file in table.read(spark).inputFiles()} == {"batch_id=3", "batch_id=4"}
 
 
 def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path):
     log = BatchLog(str(tmp_path), record(id=LONG))
     log.write(spark.range(1), 0)
-    add_file(tmp_path / "batch_id=1", log.schema, [{"id": 99}])
+    add_file(tmp_path / "batch_id=1/attempt=1", log.schema, [{"id": 99}])
     assert_rows(log.read(spark), [(0,)])
     log.write(spark.range(1, 2), 1)
     log.write(spark.range(7, 9), 1)
