@@ -34,10 +34,12 @@ def period_number(time: Column | str, length_s: int) -> Column:
 
 
 def period_start(time: Column | str, length_s: int) -> Column:
+    """The start of the period of ``length_s`` seconds that holds ``time``."""
     return F.timestamp_seconds(period_number(time, length_s) * length_s)
 
 
 def utc_date(time: Column | str) -> Column:
+    """The date of ``time`` in UTC."""
     return F.date_from_unix_date(period_number(time, DAY_S).cast("int"))
 
 

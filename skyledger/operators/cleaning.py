@@ -86,14 +86,17 @@ def with_rain_defaults(flat: DataFrame) -> DataFrame:
 
 
 def with_event_time(flat: DataFrame) -> DataFrame:
+    """Add ``event_time``, which is null if ``observed_s`` lies outside the years 1-9999."""
     return flat.withColumn("event_time", from_unix_seconds(F.col("observed_s")))
 
 
 def with_ingestion_time(rows: DataFrame, clock: datetime | None = None) -> DataFrame:
+    """Add ``ingestion_time``: the given clock, or else the processing time."""
     return rows.withColumn("ingestion_time", clock_time(clock))
 
 
 def drop_incomplete(observations: DataFrame) -> DataFrame:
+    """Keep the observations that have a city, a temperature other than NaN, and an event time."""
     return observations.where(missing_field().isNull())
 
 

@@ -44,7 +44,7 @@ def shared_partitions(rows: DataFrame, *keys: str, **computed_keys: Column) -> D
 
 
 def _with_salt_counts(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> list[DataFrame]:
-    """Both sides with each key's number of ``salts``. It is estimated, since any number gives the same join."""
+    """Both sides, whole, with each key's number of ``salts``. Any number joins alike, so it is estimated."""
     if not rows.isStreaming:
         counts = rows.select(*keys).sample(min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT), 0).groupBy(*keys).count()
         salts = f"int(ceil(count / {min(_SAMPLED_ROWS_PER_SALT, ROWS_PER_SALT)})) AS salts"

@@ -46,10 +46,12 @@ def daily_temperatures(history: DataFrame) -> DataFrame:
 
 
 def event_date() -> Column:
+    """The UTC date on which a row was observed."""
     return utc_date("event_time").alias("event_date")
 
 
 def ingestion_date() -> Column:
+    """The UTC date on which a row was cleaned."""
     return utc_date("ingestion_time").alias("ingestion_date")
 
 

@@ -60,6 +60,8 @@ def find_heavy_hitters(history: DataFrame, min_share: float = 0.015) -> DataFram
 
     At the default, every city with 2% of the rows is reported and none with under 1%, in any input order.
     """
+    if not 0.005 <= min_share <= 1:
+        raise ValueError("The share must be from 0.005 to 1. A smaller one would drown in the sketch's error.")
     most_frequent = F.expr(f"approx_top_k(city, {int(2 / min_share)}, {_FREQUENCY_COUNTERS}) AS most_frequent")
     return (
         history.groupBy(ingestion_date())

@@ -11,6 +11,7 @@ _USES = "-- uses:"
 
 
 def has_sql_spec(name: str) -> bool:
+    """Whether there is a statement called ``name``."""
     return name in _files()
 
 

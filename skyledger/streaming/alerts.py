@@ -24,15 +24,18 @@ MAX_SILENCE_S = DAY_S
 
 
 def frost_table(path: str) -> EpisodeTable:
+    """One row per frost. ``closed_at`` is null while it lasts."""
     alert = record(city=STRING, opened_at=TIMESTAMP, closed_at=TIMESTAMP, lowest_c=DOUBLE)
     return EpisodeTable(path, alert, notes=record(event_time=TIMESTAMP, temperature_c=DOUBLE))
 
 
 def silence_table(path: str) -> EpisodeTable:
+    """One row per silence. ``heard_again`` is null while it lasts."""
     return EpisodeTable(path, record(city=STRING, last_heard=TIMESTAMP, heard_again=TIMESTAMP, silent_s=DOUBLE))
 
 
 def extremes_table(path: str) -> BatchLog:
+    """One row per extreme message, with the ``kind`` of limit that it passed and that limit."""
     reading = record(message_id=LONG, city=STRING, event_time=TIMESTAMP, temperature_c=DOUBLE)
     return BatchLog(path, extended(reading, kind=STRING, limit_c=DOUBLE))
 
@@ -100,7 +103,11 @@ def stream_extreme_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _advance_frost(batch: DataFrame, unsettled: DataFrame, clock: Column) -> DataFrame:
-    """Recent readings are carried as they are. Older ones matter only within an open alert, as a single reading."""
+    """Find the alerts among a batch and the readings carried into it, and decide which readings to carry on.
+
+    Late rows can still land anywhere after the horizon, so those readings are carried as they are. Earlier ones
+    matter only within an open alert, whose row stands in for them as one reading: their lowest, at its opening.
+    """
     reading = ["city", "event_time", "temperature_c"]
     horizon = F.timestamp_seconds(F.unix_seconds(clock) - STATE_RETENTION_S)
     readings = (

@@ -16,11 +16,13 @@ _SNAPSHOT_EVERY = 50
 
 
 def conditions_table(path: str) -> KeyedTable:
+    """Each city's newest observation, with the message that brought it."""
     schema = extended(UNSTAMPED_OBSERVATION, message_id=LONG, broker_time=TIMESTAMP)
     return KeyedTable(path, schema, ["city"], ["event_time", "broker_time", "message_id"], _SNAPSHOT_EVERY)
 
 
 def metrics_table(path: str) -> KeyedTable:
+    """Message counts per topic partition and hour of sending."""
     counts = dict.fromkeys(("messages", "value_bytes", "kept", "dropped", "late", "last_message_id"), LONG)
     schema = record(topic_partition=INT, hour_start=TIMESTAMP, **counts)
     return KeyedTable(path, schema, ["topic_partition", "hour_start"], snapshot_every=_SNAPSHOT_EVERY)

@@ -14,6 +14,7 @@ from skyledger.workspace import cached, work_folder
 
 
 def unique_table(path: str) -> BatchLog:
+    """Each distinct observation, once."""
     return BatchLog(path, UNSTAMPED_OBSERVATION)
 
 

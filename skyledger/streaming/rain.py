@@ -19,6 +19,7 @@ _SESSION = record(city=STRING, first_wet=TIMESTAMP, last_wet=TIMESTAMP, row_coun
 
 
 def sessions_table(path: str) -> EpisodeTable:
+    """One row per rain event, from its first wet observation to its last so far."""
     return EpisodeTable(path, _SESSION)
 
 

@@ -20,12 +20,14 @@ from skyledger.workspace import work_folder
 
 
 def hourly_table(path: str) -> KeyedTable:
+    """Temperature, humidity and rain per city and hour."""
     statistics = dict.fromkeys(("min_c", "max_c", "mean_c", "mean_humidity_pct", "max_precip_mm"), DOUBLE)
     schema = record(city=STRING, hour_start=TIMESTAMP, row_count=LONG, **statistics)
     return KeyedTable(path, schema, ["hour_start", "city"])
 
 
 def wind_table(path: str) -> KeyedTable:
+    """Wind per city and three-hour window."""
     statistics = dict.fromkeys(("mean_speed_ms", "max_gust_ms", "vector_speed_ms"), DOUBLE)
     schema = record(city=STRING, window_start=TIMESTAMP, row_count=LONG, **statistics)
     return KeyedTable(path, schema, ["window_start", "city"])
