@@ -23,7 +23,7 @@ def test_list_describes_every_job(capsys):
     assert set(described) == set(all_jobs())
 
 
-def test_clean_archive_compact_merge_backfill_and_report(spark, tmp_path):
+def test_clean_archive_compact_merge_backfill_and_report(spark, tmp_path, capsys):
     def topic(name, *lines):
         (tmp_path / name).mkdir()
         (tmp_path / name / "messages.jsonl").write_text("\n".join(lines))
@@ -40,10 +40,12 @@ def test_clean_archive_compact_merge_backfill_and_report(spark, tmp_path):
         f"merge --source {corrections} --history {history}",
         f"backfill --source {next_day} --history {history} --first 2024-01-02 --last 2024-01-02",
         f"run latest_conditions --data {tmp_path}/data --output {tmp_path}/report --format csv",
+        f"obsolete --history {history}",
     ]
     assert [run(command) for command in commands] == [0] * len(commands)
     rows = [row for file in tmp_path.glob("report/*.csv") for row in csv.reader(file.read_text().splitlines())]
     assert sorted((row[0], row[3]) for row in rows) == [("A", "3.5"), ("B", "9.0"), ("C", "3.5")]
+    assert capsys.readouterr().out.split() == [f"{history}/version=1/event_date=2024-01-01"]
 
 
 def test_a_withheld_sweep_fails_the_command(spark, tmp_path, monkeypatch):
