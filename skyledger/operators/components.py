@@ -56,11 +56,11 @@ def _shrink_to_roots(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[p
     # All tasks prefer the same roots, and other ones in each pass, so that a chain shrinks all along its length.
     preference = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) ^ np.uint64(seed)))
     nodes, positions = nodes[preference], np.argsort(preference)[positions]
-    roots = _lowest_connected(len(nodes), *positions.reshape(2, -1))
+    roots = lowest_connected(len(nodes), *positions.reshape(2, -1))
     yield pa.RecordBatch.from_pydict({"node": nodes, "root": nodes[roots]})
 
 
-def _lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes, the lowest one that edges connect it to."""
     root = np.arange(size)
     while a.size:
