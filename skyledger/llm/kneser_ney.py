@@ -67,9 +67,12 @@ class KneserNey:
                 )
             )
 
-    def log_probabilities(self, keys: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The natural logarithm of the probability of each n-gram's last symbol, given its ``lookup_keys``."""
-        probability = np.float64(1 / self._alphabet_size)
+    def probabilities(self, keys: Sequence[tuple[np.ndarray, np.ndarray]], within: np.ndarray | float = 1) -> np.ndarray:
+        """The probability of each n-gram's last symbol, given its ``lookup_keys``.
+
+        If there are several alphabets, ``within`` is the chance of the one that each symbol belongs to.
+        """
+        probability = within / np.float64(self._alphabet_size)
         for (direct, passed_on), (grams, contexts) in zip(self._levels, keys, strict=True):
             probability = direct[grams] + passed_on[contexts] * probability
-        return np.log(probability)
+        return probability

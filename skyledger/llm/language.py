@@ -71,7 +71,7 @@ class LanguageIdentifier:
             keys = lookup_keys(grams)
             lengths[first:stop] = sequences.lengths + 1
             for column, model in enumerate(self.models):
-                entropies[first:stop, column] = -sums(model.log_probabilities(keys)[which], lengths[first:stop])
+                entropies[first:stop, column] = -sums(np.log(model.probabilities(keys))[which], lengths[first:stop])
         return entropies / lengths[:, None], lengths
 
 

@@ -17,7 +17,9 @@ from skyledger.llm.arrays import offsets_of, ranges, utf8
 
 # Symbols that lie just beyond Unicode, so that no character is one of them.
 START, END, RARE = (np.uint64(code) for code in (0x110000, 0x110001, 0x110002))
+ENDING_BITS = 32
 
+_STEM_BYTES = 5
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,9 +64,21 @@ class WordSplitter:
         return (text.translate(self._folded).split() for text in utf8(texts))
 
     def hashed(self, texts: pa.Array) -> Sequences:
-        return Sequences.of(
-            np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) for words in self.split(texts)
-        )
+        """Each word as its hash."""
+        return Sequences.of(map(_word_hashes, self.split(texts)))
+
+    def stemmed(self, texts: pa.Array) -> Sequences:
+        """Each word as the hash of its first few bytes, a stem in any language, and then ``ENDING_BITS`` of its own."""
+        return Sequences.of(map(_stemmed_hashes, self.split(texts)))
+
+
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _stemmed_hashes(words: list[bytes]) -> np.ndarray:
+    stems = np.array(words, f"S{_STEM_BYTES}").astype("S8").view("<u8") * _GOLDEN_RATIO
+    return stems >> ENDING_BITS << ENDING_BITS | _word_hashes(words) >> 64 - ENDING_BITS
 
 
 SPACED_WORDS = WordSplitter(rb"[\x20\x09-\x0D]")

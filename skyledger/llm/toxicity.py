@@ -1,28 +1,34 @@
 """Toxicity scores from two Kneser-Ney word models, one of toxic and one of ordinary text.
 
 Two models fitted apart would disagree about every rare word by chance, and that noise would drown the few words that
-matter. So both draw on shared counts. An expression's count is divided between the classes as that of its shorter
-backoff is, except in so far as its own counts prove otherwise.
+matter. So both draw on shared counts. An expression's count is divided between the classes as that of its backoff
+is, except in so far as its own counts prove otherwise. A phrase backs off to its last word and a word to its stem.
 """
 
 from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import sums, text_spans
+from skyledger.llm.arrays import text_spans
 from skyledger.llm.kneser_ney import KneserNey, continuation_counts, count_ngrams, lookup_keys, of_order
-from skyledger.llm.ngrams import BARE_WORDS, RARE, SortedHashes, hash_rows
+from skyledger.llm.ngrams import BARE_WORDS, ENDING_BITS, RARE, SortedHashes, hash_rows
 from skyledger.llm.training import TrainingSample, training_sample
 
 TOXIC_FROM = 0.3
 
-_VOCABULARY_SIZE = 1 << 20
+_STEMS = 1 << 20
+_ENDINGS = 1 << 10
 # The odds, before counting, that an expression is divided between the classes unlike its backoff.
 _PRIOR_ODDS_OF_DISTINCTION = 1e-3
+# Words come in bursts, by subject and language. So no count proves more than this many independent ones would, nor
+# more than the smaller class has texts.
+_MAX_EVIDENCE = 50
 # Imagined neutral words in every text, so that one word cannot give a very short text an extreme ratio.
 _NEUTRAL_WORDS = 30
 # Until calibration says otherwise, a text counts as if it had this many words.
@@ -30,12 +36,27 @@ _PRIOR_SLOPE = 100.0
 _NEWTON_STEPS = 100
 
 
+@dataclass(frozen=True)
+class _WordModel:
+    """One class's model of words in context. What that leaves over goes to a stem and then to any of its endings."""
+
+    words: KneserNey
+    stems: KneserNey
+
+    @classmethod
+    def of(cls, levels: list[tuple[np.ndarray, np.ndarray]]) -> "_WordModel":
+        return cls(KneserNey(levels[1:], _ENDINGS), KneserNey(levels[:1], _STEMS))
+
+    def probabilities(self, word_keys: list, stem_keys: list) -> np.ndarray:
+        return self.words.probabilities(word_keys, self.stems.probabilities(stem_keys))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two word models, and the logistic curve that turns their disagreement into a probability."""
 
-    toxic: KneserNey
-    ordinary: KneserNey
+    toxic: _WordModel
+    ordinary: _WordModel
     order: int
     slope: float = 0.0
     intercept: float = 0.0
@@ -45,21 +66,26 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-(self.log_ratio(text) * self.slope + self.intercept)))
 
     def log_ratio(self, text: Column) -> Column:
-        """The toxic less the ordinary log-likelihood of a text, per word."""
+        """The toxic less the ordinary log-likelihood of a text, per word. An n-gram counts once in a text."""
 
         @F.arrow_udf("double")
         def log_ratios(texts: pa.Array) -> pa.Array:
             ratios = np.empty(len(texts))
             for first, stop in text_spans(texts):
-                words = BARE_WORDS.hashed(texts[first:stop])
-                grams, which = words.distinct_ngrams(self.order)
-                keys = lookup_keys(grams)
-                by_gram = self.toxic.log_probabilities(keys) - self.ordinary.log_probabilities(keys)
-                ratios[first:stop] = sums(by_gram[which], words.lengths + 1) / (words.lengths + _NEUTRAL_WORDS)
+                ratios[first:stop] = self._log_ratios(texts[first:stop])
             return pa.array(ratios)
 
         return log_ratios(text.cast("string"))
 
+    def _log_ratios(self, texts: pa.Array) -> np.ndarray:
+        words = BARE_WORDS.stemmed(texts)
+        grams, which = words.distinct_ngrams(self.order)
+        keys = lookup_keys(grams), lookup_keys(grams[:, -1:] >> ENDING_BITS)
+        by_gram = np.log(self.toxic.probabilities(*keys) / self.ordinary.probabilities(*keys))
+        uses = pd.unique(np.repeat(np.arange(len(texts)) * len(grams), words.lengths + 1) + which)
+        text_of, gram_of = np.divmod(uses, len(grams))
+        return np.bincount(text_of, by_gram[gram_of]) / (np.bincount(text_of) + _NEUTRAL_WORDS)
+
 
 def train_toxicity_model(labelled: DataFrame, order: int = 2, max_sample_bytes: int = 32_000_000) -> ToxicityModel:
     """Learn from rows with a ``text`` and a flag ``toxic``. Rows that lack either are ignored.
@@ -70,47 +96,62 @@ def train_toxicity_model(labelled: DataFrame, order: int = 2, max_sample_bytes:
     same score: 1 if all examples are toxic, and otherwise 0.
     """
     sample = training_sample(labelled.selectExpr("boolean(toxic) AS label", "string(text) AS text"), max_sample_bytes)
-    levels = [continuation_counts(count_ngrams(sample.fitting, BARE_WORDS.hashed, order + 1))]
+    levels = [continuation_counts(count_ngrams(sample.fitting, BARE_WORDS.stemmed, order + 1))]
     while len(levels) < order:
-        levels.append(continuation_counts(levels[-1]))
-    counts = _pooled_counts(reduce(DataFrame.union, levels)).toArrow()
-    return _calibrated(ToxicityModel(*_class_models(counts, order), order), sample)
+        levels.insert(0, continuation_counts(levels[0]))
+    levels.insert(0, levels[0].withColumn("gram", F.array(F.shiftrightunsigned(F.col("gram")[0], ENDING_BITS))))
+    numbered = (counts.withColumn("level", F.lit(level)) for level, counts in enumerate(levels))
+    pooled = _pooled_counts(reduce(DataFrame.union, numbered)).toArrow()
+    max_evidence = min([_MAX_EVIDENCE, *sample.texts_by_label.values()])
+    return _calibrated(ToxicityModel(*_class_models(pooled, order, max_evidence), order), sample)
 
 
 def _pooled_counts(counts: DataFrame) -> DataFrame:
     """Each ``gram`` with its ``shared`` count and the ``toxic`` part of it. Those seen once merge by context."""
-    pooled = counts.groupBy("gram").agg(F.expr("sum(count) AS shared"), F.expr("sum(if(label, count, 0)) AS toxic"))
+    added = F.expr("sum(shared) AS shared"), F.expr("sum(toxic) AS toxic")
+    by_class = counts.selectExpr("level", "gram", "count AS shared", "if(label, count, 0) AS toxic")
     pruned = F.expr(f"if(shared > 1, gram, array_append(slice(gram, 1, size(gram) - 1), {RARE}L)) AS gram")
-    return pooled.groupBy(pruned).agg(F.expr("sum(shared) AS shared"), F.expr("sum(toxic) AS toxic"))
+    return by_class.groupBy("level", "gram").agg(*added).groupBy("level", pruned).agg(*added)
 
 
-def _class_models(counts: pa.Table, order: int) -> tuple[KneserNey, KneserNey]:
+def _class_models(pooled: pa.Table, order: int, max_evidence: int) -> tuple[_WordModel, _WordModel]:
     """The toxic and the ordinary model, each scaled to the size of both so that they are discounted alike."""
-    words = of_order(counts, 1)[1]
-    overall = (words["toxic"].to_numpy().sum() + 1) / (words["shared"].to_numpy().sum() + 2)
+    levels = [of_order(pooled.filter(pc.equal(pooled["level"], level)), max(level, 1)) for level in range(order + 1)]
+    stems = levels[0][1]
+    overall = (stems["toxic"].to_numpy().sum() + 1) / (stems["shared"].to_numpy().sum() + 2)
     shares = SortedHashes(np.empty(0, np.uint64), np.empty(0), default=overall)
     toxic_levels, ordinary_levels = [], []
-    for length in range(1, order + 1):
-        grams, rows = of_order(counts, length)
-        shared, inherited = rows["shared"].to_numpy(), shares[hash_rows(grams[:, 1:])].astype(np.float64)
-        share = np.where(grams[:, -1] == RARE, inherited, _toxic_share(rows["toxic"].to_numpy(), shared, inherited))
+    for grams, rows in levels:
+        backoffs = grams[:, 1:] if grams.shape[1] > 1 else grams >> ENDING_BITS
+        shared, inherited = rows["shared"].to_numpy(), shares[hash_rows(backoffs)].astype(float).clip(1e-6, 1 - 1e-6)
+        share = _toxic_share(rows["toxic"].to_numpy(), shared, inherited, max_evidence)
+        share[grams[:, -1] == RARE] = overall
         toxic_levels.append((grams, shared * share / overall))
         ordinary_levels.append((grams, shared * (1 - share) / (1 - overall)))
-        shares = SortedHashes(hash_rows(grams), share.clip(1e-6, 1 - 1e-6), default=overall)
-    return KneserNey(toxic_levels, _VOCABULARY_SIZE), KneserNey(ordinary_levels, _VOCABULARY_SIZE)
+        shares = SortedHashes(hash_rows(grams), share, default=overall)
+    return _WordModel.of(toxic_levels), _WordModel.of(ordinary_levels)
 
 
-def _toxic_share(toxic: np.ndarray, shared: np.ndarray, inherited: np.ndarray) -> np.ndarray:
+def _toxic_share(toxic: np.ndarray, shared: np.ndarray, inherited: np.ndarray, max_evidence: int) -> np.ndarray:
     """Weigh two explanations of each count: that it has the inherited share, or any other with equal chance."""
-    log_factorial = np.append(0.0, np.cumsum(np.log(np.arange(1, shared.max(initial=0) + 2))))
-    if_distinct = log_factorial[toxic] + log_factorial[shared - toxic] - log_factorial[shared + 1]
-    if_inherited = toxic * np.log(inherited) + (shared - toxic) * np.log1p(-inherited)
+
+    def log_factorial(numbers: np.ndarray) -> np.ndarray:
+        whole = np.arange(max_evidence + 2)
+        return np.interp(numbers, whole, np.cumsum(np.log(np.maximum(whole, 1))))
+
+    worth = np.minimum(max_evidence / shared, 1)
+    hits, misses = toxic * worth, (shared - toxic) * worth
+    if_distinct = log_factorial(hits) + log_factorial(misses) - log_factorial(hits + misses + 1)
+    if_inherited = hits * np.log(inherited) + misses * np.log1p(-inherited)
     distinct = _logistic(np.log(_PRIOR_ODDS_OF_DISTINCTION) + if_distinct - if_inherited)
     return distinct * (toxic + inherited) / (shared + 1) + (1 - distinct) * inherited
 
 
 def _calibrated(model: ToxicityModel, sample: TrainingSample) -> ToxicityModel:
-    """Fit the curve on the texts set aside, weighted back to the classes' true sizes."""
+    """Fit the curve on the texts set aside, weighted back to the classes' true sizes.
+
+    A text about which the models do not disagree, such as an empty one, never scores above the share of toxic texts.
+    """
     n_toxic, n_ordinary = (sample.texts_by_label.get(label, 0) for label in (True, False))
     if not (n_toxic and n_ordinary):
         return replace(model, intercept=np.inf if n_toxic else -np.inf)
@@ -120,8 +161,9 @@ def _calibrated(model: ToxicityModel, sample: TrainingSample) -> ToxicityModel:
     class_shares = np.array([n_ordinary, n_toxic]) / (n_ordinary + n_toxic)
     weights = class_shares[labels] * len(labels) / np.bincount(labels)[labels]
     features = np.stack([scored["ratio"].to_numpy() * _PRIOR_SLOPE, np.ones(len(labels))], axis=1)
-    slope, intercept = _fit_logistic(features, labels, weights, np.array([1.0, np.log(n_toxic / n_ordinary)]))
-    return replace(model, slope=max(float(slope), 0.0) * _PRIOR_SLOPE, intercept=float(intercept))
+    base_odds = np.log(n_toxic / n_ordinary)
+    slope, intercept = _fit_logistic(features, labels, weights, np.array([1.0, base_odds]))
+    return replace(model, slope=float(max(slope, 0) * _PRIOR_SLOPE), intercept=float(min(intercept, base_odds)))
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
