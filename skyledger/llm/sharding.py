@@ -1,5 +1,6 @@
 """Shards of equal row counts that keep linked documents together, by balanced label propagation."""
 
+import math
 from itertools import pairwise
 
 import numpy as np
@@ -14,9 +15,12 @@ from skyledger.workspace import materialize
 MAX_SHARDS = 1024
 LINKS_PER_SALT = 1_000_000
 
+_LARGEST_PART_OF_A_SHARD = 0.9
+_FRUITLESS_PASSES = 2
+
 
 def shard_documents(docs: DataFrame, shards: int, max_passes: int = 12) -> DataFrame:
-    """Shard a corpus so that equal texts lie together as far as the shards' capacity allows.
+    """Shard a corpus so that equal texts lie together. A group too large for one shard is linked in parts that fit.
 
     Each row gives one of ``doc_id``, ``text_bytes``, ``text_crc32``, ``shard`` and ``slot``. A null text equals the
     empty one. Ids may be null or repeated, and every row gets a slot of its own.
@@ -30,7 +34,13 @@ def shard_documents(docs: DataFrame, shards: int, max_passes: int = 12) -> DataF
         F.xxhash64(F.monotonically_increasing_id()).alias("node"),
     )
     nodes = materialize(digests, "text-digests")
-    grouped = with_group_minimum(nodes.select("digest", "node"), "digest", "node", "first_node", spread_by="node")
+    # Fewer groups than there are shards can exceed one, so their list is small enough to broadcast.
+    capacity = max(1, math.ceil(nodes.count() / shards))
+    parts = F.ceil(F.col("count") / (capacity * _LARGEST_PART_OF_A_SHARD)).alias("parts")
+    oversized = nodes.groupBy("digest").count().where(F.col("count") > capacity).select("digest", parts)
+    sized = nodes.join(F.broadcast(oversized), "digest", "left")
+    members = sized.selectExpr("node", "concat(digest, binary(string(pmod(node, coalesce(parts, 1))))) AS group")
+    grouped = with_group_minimum(members, "group", "node", "first_node", spread_by="node")
     placed = assign_shards(nodes, grouped.selectExpr("first_node AS a", "node AS b"), shards, max_passes)
     return placed.drop("digest", "node")
 
@@ -70,14 +80,17 @@ def move_quotas(demand: np.ndarray, room: np.ndarray) -> np.ndarray:
     left from a shard that has some, and it can enter any.
     """
     shards = len(room)
+    quotas, before = np.minimum(demand, demand.T), -1
     waiting = np.zeros((shards + 1, shards + 1), np.int64)
-    waiting[:shards, :shards] = demand - np.minimum(demand, demand.T)
-    waiting[:shards, shards], waiting[shards, :shards] = room, demand.sum()
-    for source, target in zip(*np.nonzero(demand)):
-        while waiting[source, target] and (way_back := _shortest_path(waiting > 0, target, source)):
-            cycle = tuple(zip(*pairwise([source, *way_back])))
-            waiting[cycle] -= waiting[cycle].min()
-    return demand - waiting[:shards, :shards]
+    waiting[:shards, :shards], waiting[shards, :shards] = demand - quotas, demand.sum()
+    while quotas.sum() > before:
+        waiting[:shards, shards] = room + quotas.sum(axis=1) - quotas.sum(axis=0)
+        for source, target in zip(*np.nonzero(demand - quotas)):
+            while waiting[source, target] and (way_back := _shortest_path(waiting, target, source)):
+                cycle = tuple(zip(*pairwise([source, *way_back])))
+                waiting[cycle] -= waiting[cycle].min()
+        quotas, before = demand - waiting[:shards, :shards], quotas.sum()
+    return quotas
 
 
 def _shortest_path(open_steps: np.ndarray, start: int, goal: int) -> list[int]:
@@ -96,18 +109,23 @@ def _shortest_path(open_steps: np.ndarray, start: int, goal: int) -> list[int]:
 def _propagate(
     edges: DataFrame, placement: DataFrame, room: np.ndarray, max_passes: int
 ) -> tuple[DataFrame, np.ndarray]:
-    """The placement and the shards' free room once no node can move any more, or after the last pass."""
-    for number in range(max_passes):
+    """The placement with the most uncut links among all passes, and the room that it leaves in each shard."""
+    best, most_uncut, best_pass = (placement, room), -1, 0
+    for number in range(max_passes + 1):
         wishes = materialize(_wishes(edges, placement, number), "shard-wishes")
-        demand = np.zeros((2, len(room), len(room)), np.int64)
-        for may_move, shard, target, n in wishes.where("gain > 0").groupBy("may_move", "shard", "target").count().collect():
-            demand[int(may_move), shard, target] = n
-        if not move_quotas(demand.sum(axis=0), room).any():
-            return wishes, room
+        tally = wishes.groupBy(F.expr("gain > 0"), "may_move", "shard", "target").agg(F.count("*"), F.sum("uncut"))
+        demand, uncut = np.zeros((2, len(room), len(room)), np.int64), 0
+        for gains, may_move, shard, target, n_nodes, n_uncut in tally.collect():
+            demand[int(may_move), shard, target] += gains * n_nodes
+            uncut += n_uncut
+        if uncut > most_uncut:
+            best, most_uncut, best_pass = (wishes, room), uncut, number
+        if number - best_pass == _FRUITLESS_PASSES or not move_quotas(demand.sum(axis=0), room).any():
+            break
         quotas = move_quotas(demand[1], room)
         placement = _moved(wishes, demand[1], quotas)
         room = room + quotas.sum(axis=1) - quotas.sum(axis=0)
-    return placement, room
+    return best
 
 
 def _salted(edges: DataFrame, degrees: DataFrame) -> DataFrame:
@@ -141,6 +159,7 @@ def _wishes(edges: DataFrame, placement: DataFrame, seed: int) -> DataFrame:
         "degree",
         "own.shard",
         "best.shard AS target",
+        "own.votes AS uncut",
         "best.votes - own.votes AS gain",
         "best.lot > own.own_lot AS may_move",
     )
