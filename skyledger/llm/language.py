@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import from_lists, rows_to_lists, sums, text_spans
 from skyledger.llm.kneser_ney import KneserNey, continuation_counts, count_ngrams, lookup_keys, of_order
 from skyledger.llm.ngrams import characters
-from skyledger.llm.training import training_sample
+from skyledger.llm.training import text_key, training_sample
 from skyledger.workspace import materialize
 
 UNDETERMINED = "und"
@@ -84,8 +84,7 @@ def train_language_identifier(
     On the part of it that is set aside, the limit for rejection is put where at most ``rejection_rate`` of new
     texts in the known languages will exceed it. With too few texts to tell, nothing is rejected for its fit.
     """
-    labelled = docs.selectExpr("string(lang) AS label", "string(text) AS text")
-    sample = training_sample(labelled, max_sample_bytes)
+    sample = training_sample(docs, docs.select(F.expr("string(lang) AS label"), *text_key()), max_sample_bytes)
     levels = [materialize(count_ngrams(sample.fitting, characters, order), "character-ngrams")]
     while len(levels) < order:
         levels.append(continuation_counts(levels[-1]))

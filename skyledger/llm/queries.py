@@ -21,7 +21,6 @@ from skyledger.llm.simhash import group_near_duplicates
 from skyledger.llm.token_store import TokenStore
 from skyledger.llm.tokenizing import Vocabulary
 from skyledger.llm.toxicity import TOXIC_FROM, ToxicityModel, train_toxicity_model
-from skyledger.operators.joins import join_lookup
 from skyledger.workspace import work_folder
 
 SHARDS = 24
@@ -47,9 +46,8 @@ def production_vocabulary(end_id: int, tokenizer_dir: str | None = None) -> Voca
 
 
 def toxicity_model_for(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the labelled documents that are not held out. An id labelled both ways counts as toxic."""
-    usable = labels.where(~_held_out(*_TOXICITY_FOLD)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return train_toxicity_model(join_lookup(docs.select("doc_id", "text"), usable, ["doc_id"]))
+    """Learn from the labelled documents that are not held out."""
+    return train_toxicity_model(docs, labels.where(~_held_out(*_TOXICITY_FOLD)))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

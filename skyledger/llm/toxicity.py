@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import text_spans
 from skyledger.llm.kneser_ney import KneserNey, continuation_counts, count_ngrams, lookup_keys, of_order
-from skyledger.llm.ngrams import BARE_WORDS, ENDING_BITS, RARE, SortedHashes, hash_rows
-from skyledger.llm.training import TrainingSample, training_sample
+from skyledger.llm.ngrams import BARE_WORDS, END, ENDING_BITS, RARE, SortedHashes, hash_rows
+from skyledger.llm.training import TrainingSample, text_key, training_sample
+from skyledger.operators.joins import join_lookup
 
 TOXIC_FROM = 0.3
 
@@ -66,7 +67,7 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-(self.log_ratio(text) * self.slope + self.intercept)))
 
     def log_ratio(self, text: Column) -> Column:
-        """The toxic less the ordinary log-likelihood of a text, per word. An n-gram counts once in a text."""
+        """The toxic less the ordinary log-likelihood of a text's words, per word. An n-gram counts once in a text."""
 
         @F.arrow_udf("double")
         def log_ratios(texts: pa.Array) -> pa.Array:
@@ -82,20 +83,25 @@ class ToxicityModel:
         grams, which = words.distinct_ngrams(self.order)
         keys = lookup_keys(grams), lookup_keys(grams[:, -1:] >> ENDING_BITS)
         by_gram = np.log(self.toxic.probabilities(*keys) / self.ordinary.probabilities(*keys))
+        by_gram[grams[:, -1] == END] = 0
         uses = pd.unique(np.repeat(np.arange(len(texts)) * len(grams), words.lengths + 1) + which)
         text_of, gram_of = np.divmod(uses, len(grams))
         return np.bincount(text_of, by_gram[gram_of]) / (np.bincount(text_of) + _NEUTRAL_WORDS)
 
 
-def train_toxicity_model(labelled: DataFrame, order: int = 2, max_sample_bytes: int = 32_000_000) -> ToxicityModel:
-    """Learn from rows with a ``text`` and a flag ``toxic``. Rows that lack either are ignored.
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, order: int = 2, max_sample_bytes: int = 32_000_000
+) -> ToxicityModel:
+    """Learn from the documents that have a text and, in ``labels``, a ``doc_id`` with a flag ``toxic``.
 
     Only a sample of ``max_sample_bytes`` of text is used, at most half from each class, which bounds the models at
     one n-gram per order and sampled word. At every order an expression counts once for each different word before
     it, so copies, near copies and boilerplate add nothing. Without examples of both classes every text gets the
-    same score: 1 if all examples are toxic, and otherwise 0.
+    same score: 1 if all examples are toxic, and otherwise 0. Null ids and flags are ignored, and an id that is flagged
+    both ways is toxic.
     """
-    sample = training_sample(labelled.selectExpr("boolean(toxic) AS label", "string(text) AS text"), max_sample_bytes)
+    flags = labels.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS label"))
+    sample = training_sample(docs, join_lookup(docs.select("doc_id", *text_key()), flags, ["doc_id"]), max_sample_bytes)
     levels = [continuation_counts(count_ngrams(sample.fitting, BARE_WORDS.stemmed, order + 1))]
     while len(levels) < order:
         levels.insert(0, continuation_counts(levels[0]))

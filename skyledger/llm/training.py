@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import with_sum_before
+from skyledger.operators.joins import join_lookup
 from skyledger.workspace import materialize
 
 MAX_LABELS = 10_000
@@ -22,27 +23,32 @@ class TrainingSample:
     texts_by_label: dict
 
 
-def training_sample(labelled: DataFrame, max_bytes: int) -> TrainingSample:
-    """Draw whole, distinct texts from rows of ``label, text``, giving each label an equal share of ``max_bytes``.
+def text_key() -> list[Column]:
+    """The ``hash`` and ``size`` that stand for a ``text`` while labels are attached and the sample is drawn."""
+    text = F.col("text").cast("string")
+    return [F.xxhash64(text).alias("hash"), F.octet_length(text).alias("size")]
 
-    Texts are taken in the order of their hashes until the share is reached, so only a label's last text can
-    overshoot it, and the draw does not depend on how the rows are stored. A fifth is set aside for calibration,
-    but never a label's first text. Rows with a null label or a null or empty text are left out.
+
+def training_sample(docs: DataFrame, labelled: DataFrame, max_bytes: int) -> TrainingSample:
+    """Draw whole, distinct texts from ``docs``, giving each label an equal share of ``max_bytes``.
+
+    ``labelled`` pairs a ``label`` with a ``text_key``, so only the texts that are drawn are ever shuffled. They are
+    taken in the order of their hashes until the share is reached. Thus only a label's last text can overshoot it, and
+    the draw does not depend on how the rows are stored. A fifth is set aside for calibration, but never a label's
+    first text. Null labels and null or empty texts are left out.
     """
-    hashed = labelled.where("label IS NOT NULL AND text != ''").selectExpr("label", "text", "xxhash64(text) AS hash")
-    sizes = materialize(hashed.selectExpr("label", "hash", "octet_length(text) AS size").distinct(), "text-sizes")
+    usable = labelled.where("label IS NOT NULL AND size > 0").select("label", "hash", "size")
+    sizes = materialize(usable.distinct(), "text-sizes")
     texts_by_label = dict(sizes.groupBy("label").count().orderBy("label").take(MAX_LABELS + 1))
     if len(texts_by_label) > MAX_LABELS:
         raise ValueError(f"A classifier can learn at most {MAX_LABELS} labels.")
 
-    limits = (
+    drawn = (
         with_sum_before(sizes, ["label"], ["hash"], F.col("size"), "bytes_before")
         .where(F.col("bytes_before") < max_bytes / max(1, len(texts_by_label)))
-        .groupBy("label")
-        .agg(F.min("hash").alias("first_hash"), F.max("hash").alias("last_hash"))
+        .selectExpr("label", "hash", f"bytes_before > 0 AND hash % {_CALIBRATION_ONE_IN} = 0 AS calibrates")
     )
-    calibrates = f"hash != first_hash AND hash % {_CALIBRATION_ONE_IN} = 0 AS calibrates"
-    drawn = hashed.join(F.broadcast(limits), "label").where("hash <= last_hash")
-    sample = materialize(drawn.selectExpr("label", "text", calibrates).distinct(), "training-sample")
+    found = join_lookup(docs.select(F.col("text").cast("string"), *text_key()), drawn, ["hash"])
+    sample = materialize(found.select("label", "text", "calibrates").distinct(), "training-sample")
     fitting, calibration = (sample.where(part).drop("calibrates") for part in ("NOT calibrates", "calibrates"))
     return TrainingSample(fitting, calibration, texts_by_label)

@@ -1,6 +1,5 @@
 """Kneser-Ney models against the textbook recursion, and language identification on held-out texts."""
 
-import random
 import statistics
 from collections import Counter
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.language import train_language_identifier
 from skyledger.llm.ngrams import SortedHashes
 from skyledger.llm.queries import document_languages
-from skyledger.llm.training import training_sample
+from skyledger.llm.training import text_key, training_sample
 from tests.llm import brute_force
 from tests.llm.corpora import docs_of, odd_rows, prose
 from tests.support.compare import assert_rows, records_of, rows_of
@@ -23,7 +22,7 @@ def labelled(spark, rows):
 
 
 def verdicts(spark, identifier, rows):
-    found = docs_of(spark, rows, "language rejected").select("text", identifier.identify(F.col("text")).alias("verdict"))
+    found = docs_of(spark, rows, "language verdict").withColumn("verdict", identifier.identify(F.col("text")))
     return records_of(found.select("text", "verdict.*"))
 
 
@@ -54,7 +53,7 @@ def textbook_cross_entropy(text, training, order):
 
 def test_the_model_is_interpolated_kneser_ney_and_ties_go_to_the_first_name(spark):
     training, texts = prose(1, 100), [prose(2, 20), prose(3, 5, "cc"), "k", ""]
-    twins = train_language_identifier(labelled(spark, [("two", training), ("one", training), ("one", training)]), order=3)
+    twins = train_language_identifier(labelled(spark, [(name, training) for name in ("two", "one", "one")]), order=3)
     expected = [textbook_cross_entropy(text, training, 3) for text in texts]
     assert twins.cross_entropies(pa.array(texts))[0].T == pytest.approx(np.array([expected] * 2), rel=1e-6)
     [verdict] = verdicts(spark, twins, [(1, texts[0])])
@@ -94,7 +93,8 @@ def test_nothing_to_learn_from(spark):
 def test_the_sample_is_bounded_shared_evenly_and_independent_of_storage(spark):
     rows = [("common", f"{i:010}") for i in range(2_000)] * 2 + [("rare", "x" * 5_000)]
     texts = spark.createDataFrame(rows, "label string, text string")
-    one, other = training_sample(texts, 2_000), training_sample(texts.repartition(7), 2_000)
+    keys = texts.select("label", *text_key())
+    one, other = training_sample(texts, keys, 2_000), training_sample(texts.repartition(7), keys.repartition(3), 2_000)
     assert one.texts_by_label == {"common": 2_000, "rare": 1}
     assert_rows(one.fitting.union(one.calibration).groupBy("label").count(), [("common", 100), ("rare", 1)])
     assert_rows(one.fitting, rows_of(other.fitting))
