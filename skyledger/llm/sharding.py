@@ -17,23 +17,27 @@ LINKS_PER_SALT = 1_000_000
 
 _LARGEST_PART_OF_A_SHARD = 0.9
 _FRUITLESS_PASSES = 2
+_COPIES_PER_LOT = 1_000_000
 
 
 def shard_documents(docs: DataFrame, shards: int, max_passes: int = 12) -> DataFrame:
     """Shard a corpus so that equal texts lie together. A group too large for one shard is linked in parts that fit.
 
     Each row gives one of ``doc_id``, ``text_bytes``, ``text_crc32``, ``shard`` and ``slot``. A null text equals the
-    empty one. Ids may be null or repeated, and every row gets a slot of its own.
+    empty one. Ids may be null or repeated, and every row gets a slot of its own. The result does not depend on how
+    the rows are stored.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    digests = id_and_text(docs).select(
+    digests = id_and_text(docs).groupBy(
         "doc_id",
         F.octet_length(text).cast("long").alias("text_bytes"),
         F.crc32(text).alias("text_crc32"),
         F.unhex(F.md5(text)).alias("digest"),
-        F.xxhash64(F.monotonically_increasing_id()).alias("node"),
     )
-    nodes = materialize(digests, "text-digests")
+    copies = _numbered_copies(digests.count())
+    node = "xxhash64(doc_id, isnull(doc_id), digest, copy) AS node"
+    nodes = materialize(copies.selectExpr("* EXCEPT (copy)", node), "text-digests")
+
     # Fewer groups than there are shards can exceed one, so their list is small enough to broadcast.
     capacity = max(1, math.ceil(nodes.count() / shards))
     parts = F.ceil(F.col("count") / (capacity * _LARGEST_PART_OF_A_SHARD)).alias("parts")
@@ -180,6 +184,14 @@ def _moved(wishes: DataFrame, demand: np.ndarray, quotas: np.ndarray) -> DataFra
     return wishes.where(~asks).select("node", "degree", "shard").union(movers)
 
 
+def _numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row ``count`` times, with a ``copy`` number. Many copies are made in lots, by different tasks."""
+    lots = counted.selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_LOT})) AS first")
+    rows = lots.repartition("doc_id", "digest", "first")
+    copies = f"explode(sequence(first, least(first + {_COPIES_PER_LOT}, count) - 1)) AS copy"
+    return rows.selectExpr("* EXCEPT (count, first)", copies)
+
+
 def _ranked(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
     return with_sum_before(rows, keys, [order, "node"], F.lit(1), "rank")
 

@@ -11,7 +11,7 @@ from skyledger.llm import sharding
 from skyledger.llm.queries import document_shards
 from skyledger.llm.sharding import assign_shards, move_quotas, shard_documents
 from tests.llm.corpora import docs_of, odd_rows
-from tests.support.compare import assert_rows, records_of
+from tests.support.compare import assert_rows, records_of, rows_of
 
 
 def assert_even_and_gapless(rows, shards):
@@ -79,6 +79,11 @@ def test_fewer_documents_than_shards(spark, size):
     assert_even_and_gapless(rows, 24)
 
 
+def test_the_result_does_not_depend_on_how_rows_are_stored(spark):
+    docs = docs_of(spark, [(i, f"text {i % 90}") for i in range(100)])
+    assert_rows(shard_documents(docs.repartition(3), shards=3), rows_of(shard_documents(docs, shards=3)))
+
+
 def test_the_sample_corpus_keeps_all_copies_together(spark, data_dir, sample_docs):
     placed = document_shards(spark, data_dir).toArrow()
     texts = [(doc["doc_id"], doc["text"].encode()) for doc in sample_docs]
