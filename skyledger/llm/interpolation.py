@@ -31,7 +31,9 @@ _BLOCK = (
 )
 _REQUEST = "owner long, block long, role int, hashes array<long>, counts array<int>"
 _REPLY = "block long, owner long, counts array<long>, kept_counts array<long>, n_types long, n_kept_types long"
-_SCORE = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORE = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 class _Role(IntEnum):

@@ -67,7 +67,7 @@ class KneserNey:
                 )
             )
 
-    def probabilities(self, keys: Sequence[tuple[np.ndarray, np.ndarray]], within: np.ndarray | float = 1) -> np.ndarray:
+    def probabilities(self, keys: list[tuple[np.ndarray, np.ndarray]], within: np.ndarray | float = 1) -> np.ndarray:
         """The probability of each n-gram's last symbol, given its ``lookup_keys``.
 
         If there are several alphabets, ``within`` is the chance of the one that each symbol belongs to.

@@ -63,9 +63,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_size: int = 50_000,
     """
     fits = F.col("length").between(1, capacity)
     length = F.when(fits, F.col("length").cast("long")).otherwise(F.raise_error(f"A length must be 1 to {capacity}."))
-    whole = F.struct("*").alias("piece")
-    keyed = pieces.drop(*_PLACE_COLUMNS).select(F.monotonically_increasing_id().alias("key"), length.alias("length"), whole)
-    stored = materialize_large_rows(keyed, "pieces")
+    keyed = F.monotonically_increasing_id().alias("key"), length.alias("length"), F.struct("*").alias("piece")
+    stored = materialize_large_rows(pieces.drop(*_PLACE_COLUMNS).select(*keyed), "pieces")
     partitions = max(1, math.ceil(stored.count() / partition_size))
 
     def pack(rows: pa.Table) -> pa.Table:

@@ -71,7 +71,8 @@ class Encoder:
         return np.insert(ids, ends, self._vocabulary.end_id), np.diff(ends, prepend=0) + 1
 
     def _encode_whole(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids for text in texts]
+        encode = self._tokenizer.encode_batch_fast
+        encoded = [encode([text.decode()], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(encoded), ID_TYPE), _offsets(encoded)[1:]
 
     def _encode_in_parts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from skyledger.llm.decontamination import find_contamination, winnow
 from skyledger.llm.queries import benchmark_contamination
 from skyledger.operators import joins
+from skyledger.sql_specs import sql_spec
 from tests.llm import brute_force
 from tests.llm.corpora import docs_of, odd_rows, prose
 from tests.support.compare import assert_rows, rows_of
@@ -70,4 +72,9 @@ def test_the_sample_corpus(spark, data_dir, sample_docs):
         for doc, (n_words, hit, ids) in zip(sample_docs, found)
     ]
     assert any(row[-1] for row in expected)
-    assert_rows(benchmark_contamination(spark, data_dir), expected)
+    result = benchmark_contamination(spark, data_dir).toArrow()
+    assert_rows(result, expected)
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create(table)
+        assert_rows(result, connection.sql(sql_spec("benchmark_contamination")).fetchall())

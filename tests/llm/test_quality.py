@@ -60,7 +60,7 @@ def test_another_table_and_other_stop_words(spark):
     assert broken(spark, []) == []
 
 
-def test_the_sample_corpus_is_judged_in_one_pass_and_agrees_with_its_labels(spark, data_dir, sample_docs, sample_labels):
+def test_the_sample_corpus_is_judged_in_one_pass_and_as_labelled(spark, data_dir, sample_docs, sample_labels):
     verdicts = quality_verdicts(spark, data_dir)
     plan = final_plan(verdicts)
     assert not any(step in plan for step in ("Exchange", "Python", "Generate"))

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.queries import secret_findings
-from skyledger.llm.randomness import BASE64_ALPHABET, SINGLE_CASE_ALPHABETS, battery, inferred_alphabet, randomness_p_value
+from skyledger.llm.randomness import (
+    BASE64_ALPHABET,
+    SINGLE_CASE_ALPHABETS,
+    battery,
+    inferred_alphabet,
+    randomness_p_value,
+)
 from skyledger.llm.secret_scan import SecretScanner, calibrate_scanner, redact
 from tests.llm import brute_force
 from tests.llm.corpora import docs_of, odd_rows, prose
@@ -69,7 +75,9 @@ def test_each_test_sees_its_own_kind_of_order(spark):
         assert p_values[name] < 1e-6
 
 
-@pytest.mark.parametrize(("alphabet", "length"), [(SINGLE_CASE_ALPHABETS[0], 20), (BASE64_ALPHABET, 24), (BASE64_ALPHABET, 200)])
+@pytest.mark.parametrize(
+    ("alphabet", "length"), [(SINGLE_CASE_ALPHABETS[0], 20), (BASE64_ALPHABET, 24), (BASE64_ALPHABET, 200)]
+)
 def test_random_tokens_are_seldom_suspected(spark, alphabet, length):
     p_values = evaluated(spark, [random_token(i, length, alphabet) for i in range(1_000)], randomness_p_value)
     assert 20 <= sum(p <= 0.05 for p in p_values) <= 80 and sum(p <= 0.01 for p in p_values) <= 20

@@ -22,6 +22,7 @@ from tests.support.compare import assert_rows, rows_of
 REPEATABLE = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 FRAGMENTS = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "　", "᠎", ",", ".", "!", "'", "'s"]
 FRAGMENTS += ["a", "Word", "ll", "à", "é", "7", "😀", "\x00", "<|endoftext|>"]
+REPEATED_PHRASES = st.tuples(st.lists(st.integers(0, 3), max_size=6), st.integers(1, 30))
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,7 @@ def test_other_kinds_of_tokenizer_encode_whole_texts(vocabulary, tmp_path):
 
 
 @REPEATABLE
-@given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=6), st.integers(1, 30))), st.integers(-5, 200), st.integers(0, 90))
+@given(st.lists(REPEATED_PHRASES), st.integers(-5, 200), st.integers(0, 90))
 def test_a_grammar_gives_back_all_ids_or_any_range(runs, start, length):
     ids = [symbol for phrase, times in runs for symbol in phrase * times]
     compressed = compress(np.array(ids), min_uses=2)
@@ -117,6 +118,6 @@ def test_no_documents_and_bytes_that_are_no_text(spark, vocabulary, encode, tmp_
 
 def test_the_sample_corpus(spark, data_dir, sample_docs, encode):
     ids = [[*encode(doc["text"]), 0] for doc in sample_docs]
-    starts = accumulate(map(len, ids), initial=0)
-    expected = [(doc["doc_id"], at, len(own), zlib.crc32(packed(own))) for doc, at, own in zip(sample_docs, starts, ids)]
+    placed = zip(sample_docs, accumulate(map(len, ids), initial=0), ids)
+    expected = [(doc["doc_id"], start, len(own), zlib.crc32(packed(own))) for doc, start, own in placed]
     assert_rows(stored_token_ids(spark, data_dir), expected)
