@@ -3,21 +3,28 @@
 ``from_json`` alone is too forgiving. It accepts text after the closing brace and a quoted ``"NaN"``, returns
 parts of a document that has a syntax error, and keeps an earlier value when a repeated key is mistyped.
 
-Sound documents are still read by a single ``from_json``. Only those that it complains about are read again, with
-every value as text, which fits anything. That would make ``81`` and ``"81"`` look alike, so strings are tagged
-first. The expressions are put together as SQL, which is much quicker to build than a column tree of this size.
+A document is still read by a single ``from_json``, which leaves out what is mistyped. If that complains, a strict
+parser is asked whether there was anything worse: a syntax error, a repeated key or a number that is not finite. Only
+then is the document read again, with every value as text, which fits anything. That would make ``81`` and ``"81"``
+look alike, so strings are tagged first. The expressions are put together as SQL, which is much quicker to build than
+a column tree of this size.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, NumericType, StructType
+from pyspark.sql.types import DataType, MapType, NumericType, StringType, StructType
+
+from skyledger.schemas import STRING, extended, record
 
-from skyledger.schemas import STRING, record
+# Steps over keys and all else to the next string value, and puts a tag at its start that no other value's text has.
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_IN_QUOTES}\s*+:)*+")({_IN_QUOTES})'
+_TAG = "~"
 
-# Steps from string to string. What follows a value is a comma or a closing bracket, and that becomes its tag,
-# because no other value's text starts with one. Keys are followed by a colon and stay as they are.
-_NEXT_STRING = r'\G([^"]*+)"((?>[^"\\]+|\\.)*+)"(?=\s*+([,\]}]?))'
-_WITH_TAG = '$1"$3$2"'
+# The key of the frame around a document. No producer can know it, so no document can close the frame itself.
+_FRAME_KEY = f"k{secrets.token_hex(8)}"
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -30,9 +37,13 @@ def parse_object(text: str, schema: StructType) -> Column:
 
     The result is null unless the text is exactly one JSON object, and a record is null unless it is an
     object. A numeric leaf is null unless it is a bare number of its type: integers widen to double, bare
-    ``NaN`` and ``Infinity`` are doubles, and ``81.0`` is no integer. The last repeated key wins.
+    ``NaN`` and ``Infinity`` are doubles, and ``81.0`` is no integer. A text leaf takes a number or boolean
+    as text, and is null for an array or object. The last repeated key wins.
     """
-    return F.expr(f"coalesce({_faultless(text, schema, non_finite=False)}, {_typed(_tagged(text), schema)})")
+    # A text leaf that was an array or object comes back as its JSON, and only tags can tell that from a string.
+    doubtful = " OR ".join(["false", *(f"left({leaf}, 1) IN ('[', '{{')" for leaf in _text_leaves("sound", schema))])
+    sound = _let("sound", _framed(text, schema, is_first_reading=True), f"if({doubtful}, NULL, sound)")
+    return F.expr(f"coalesce({sound}, {_typed(_tagged(text), schema)})")
 
 
 def tag_strings(text: str) -> Column:
@@ -46,7 +57,7 @@ def object_members(text: str) -> Column:
     is_last = f"NOT array_contains(slice({keys}, i + 2, size(members)), member.key)"
     last_of_each = f"map_from_entries(filter(map_entries(members), (member, i) -> {is_last}))"
     each_once = f"if(array_distinct({keys}) = {keys}, members, {last_of_each})"
-    return F.expr(_let("members", _faultless(text, MapType(STRING, STRING)), each_once))
+    return F.expr(_let("members", _framed(text, MapType(STRING, STRING)), each_once))
 
 
 def written_number(value: str, dtype: NumericType) -> Column:
@@ -64,15 +75,25 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _faultless(text: str, dtype: DataType, non_finite: bool = True) -> str:
-    """The value if the text is exactly one JSON value that fits ``dtype`` throughout, else null."""
-    # The parser stops at the first closing bracket that balances. Framing the text makes it read to the end.
-    framed = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    frame = f"items array<{_ddl(dtype)}>, closed boolean, fault string"
-    options = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', '{non_finite}',
+def _framed(text: str, dtype: DataType, is_first_reading: bool = False) -> str:
+    """The value if the text is exactly one JSON value that fits ``dtype``, else null.
+
+    A first reading also accepts mistyped members, as nulls, but no number that is not finite.
+    """
+    # The parser stops at the first closing bracket that balances. Framing the text makes it read on to an end
+    # marker, which is the array's second item only if the text was one value and closed nothing else.
+    framed = f"""concat('{{"{_FRAME_KEY}":[', {text}, ',{{"{_FRAME_KEY}":"end"}}]}}')"""
+    item = extended(dtype, **{_FRAME_KEY: STRING}) if isinstance(dtype, StructType) else dtype
+    options = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', '{not is_first_reading}',
                       'columnNameOfCorruptRecord', 'fault')"""
-    is_sound = "frame.fault IS NULL AND frame.closed AND size(frame.items) = 1"
-    return _let("frame", f"from_json({framed}, '{frame}', {options})", f"if({is_sound}, frame.items[0], NULL)")
+    frame = f"from_json({framed}, '{_FRAME_KEY} array<{_ddl(item)}>, fault string', {options})"
+    items = f"frame.{_FRAME_KEY}"
+    is_harmless = f"frame.fault IS NULL OR {is_first_reading} AND try_parse_json(frame.fault) IS NOT NULL"
+    is_sound = f"size({items}) = 2 AND get({items}, 1)['{_FRAME_KEY}'] = 'end' AND ({is_harmless})"
+    value = f"{items}[0]"
+    if isinstance(dtype, StructType):
+        value = _record_unless_null(value, {name: f"{value}.`{name}`" for name in dtype.names})
+    return _let("frame", frame, f"if({is_sound}, {value}, NULL)")
 
 
 def _typed(value: str, dtype: DataType) -> str:
@@ -81,18 +102,29 @@ def _typed(value: str, dtype: DataType) -> str:
         # Read as text, a bare NaN or Infinity comes back in quotes.
         return f"""try_cast(btrim({value}, '"') AS {_ddl(dtype)})"""
     if not isinstance(dtype, StructType):
-        return f"coalesce({_untagged(value)}, {value})"
-    texts = _faultless(value, record(**dict.fromkeys(dtype.names, STRING)))
-    fields = [f"'{field.name}', {_typed(f'texts.`{field.name}`', field.dataType)}" for field in dtype]
-    return _let("texts", texts, f"if(texts IS NULL, NULL, named_struct({', '.join(fields)}))")
+        return f"if(left({value}, 1) IN ('[', '{{'), NULL, coalesce({_untagged(value)}, {value}))"
+    texts = _framed(value, record(**dict.fromkeys(dtype.names, STRING)))
+    fields = {field.name: _typed(f"texts.`{field.name}`", field.dataType) for field in dtype}
+    return _let("texts", texts, _record_unless_null("texts", fields))
+
+
+def _text_leaves(value: str, dtype: DataType) -> list[str]:
+    if isinstance(dtype, StructType):
+        return [leaf for field in dtype for leaf in _text_leaves(f"{value}.`{field.name}`", field.dataType)]
+    return [value] if isinstance(dtype, StringType) else []
 
 
 def _tagged(text: str) -> str:
-    return f"regexp_replace({text}, r'{_NEXT_STRING}', '{_WITH_TAG}')"
+    return f"regexp_replace({text}, r'{_NEXT_STRING_VALUE}', '$1{_TAG}$2')"
 
 
 def _untagged(value: str) -> str:
-    return f"if(left({value}, 1) IN (',', ']', '}}'), substr({value}, 2), NULL)"
+    return f"if(startswith({value}, '{_TAG}'), substr({value}, 2), NULL)"
+
+
+def _record_unless_null(source: str, fields: dict[str, str]) -> str:
+    members = ", ".join(f"'{name}', {value}" for name, value in fields.items())
+    return f"if({source} IS NULL, NULL, named_struct({members}))"
 
 
 def _ddl(dtype: DataType) -> str:

@@ -1,7 +1,7 @@
 -- uses: messages, message_members
 -- Every message with its 17 typed leaves.
 SELECT message_id, topic_partition, broker_time,
-    max(text ->> '$') FILTER (path = 'location.name') AS name,
+    max(text ->> '$') FILTER (path = 'location.name' AND text[1] NOT IN ('[', '{')) AS name,
     max(number) FILTER (path = 'location.lat') AS lat,
     max(number) FILTER (path = 'location.lon') AS lon,
     max(long) FILTER (path = 'data.observationTime') AS observationTime,

@@ -5,7 +5,7 @@ import json
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from skyledger.functions.json_objects import parse_object
+from skyledger.functions.json_objects import object_members, parse_object
 from skyledger.schemas import DOUBLE, INT, LONG, STRING, record
 from tests.support.compare import assert_rows
 from tests.support.rows import INF, NAN, frame
@@ -30,6 +30,23 @@ def test_anything_but_exactly_one_object_is_null(spark):
     assert_parses(spark, dict.fromkeys(texts, NO_OBJECT))
 
 
+def test_no_text_can_close_the_frame_around_it(spark):
+    tails = ['],"next":[1', '],"closed":true} junk', '],"items":[{"long": 2}', "]}", ",{}]}", ',"', ',{"a":', ",["]
+    texts = [head + tail for head in ('{"long": 1}', '{"long": "1"}', '{"long": NaN}') for tail in tails]
+    assert_parses(spark, dict.fromkeys(texts, NO_OBJECT))
+    members = frame(spark, record(text=STRING), [{"text": text} for text in texts]).select(object_members("text"))
+    assert_rows(members, [(None,)] * len(texts))
+
+
+def test_a_text_leaf_does_not_depend_on_faults_beside_it(spark):
+    names = {'["a"]': None, '{"en":"a"}': None, '"[a]"': "[a]", '"~a"': "~a", '"a\\":"': 'a":'}
+    names |= {"7": "7", "true": "true"}
+    others = ["1", "1.5", "NaN", '1, "n": "1"']
+    cases = {f'{{"name": {name}, "n": {other}}}': expected for name, expected in names.items() for other in others}
+    texts = frame(spark, record(text=STRING), [{"text": text} for text in cases])
+    assert_rows(texts.select("text", parse_object("text", record(name=STRING, n=INT))["name"]), cases.items())
+
+
 def test_only_the_mistyped_leaf_is_null(spark):
     not_integers = ["81.0", "1e2", '"81"', "3000000000", "true", "[1]", '{"whole": 1}', "NaN"]
     not_numbers = ['"1.5"', '"NaN"', '"-Infinity"', '""', "false", "[1.5]"]
@@ -66,6 +83,8 @@ def object_texts(keys, values):
 SCALARS = (st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=5) | st.just([1])).map(json.dumps)
 DOCUMENTS = object_texts(["outer", "long", "other"], SCALARS | object_texts(["real", "whole", "Real"], SCALARS))
 DAMAGED = st.tuples(DOCUMENTS, st.integers(0, 60)).map(lambda cut: cut[0][: cut[1]] + cut[0][cut[1] + 1 :])
+FRAGMENTS = st.sampled_from(["]", "}", "[", "{", ",", '"', '"items":', '"closed":', "true", "1", " "]) | DOCUMENTS
+EXTENDED = st.tuples(DOCUMENTS, st.lists(FRAGMENTS, max_size=6).map("".join)).map("".join)
 
 
 def read_with_python(text):
@@ -86,6 +105,6 @@ def read_with_python(text):
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(DOCUMENTS | DAMAGED, min_size=80, max_size=80))
+@given(st.lists(DOCUMENTS | DAMAGED | EXTENDED, min_size=80, max_size=80))
 def test_agrees_with_the_python_parser(spark, texts):
     assert_parses(spark, {text: read_with_python(text) for text in texts})
