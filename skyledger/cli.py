@@ -12,13 +12,11 @@ from skyledger.jobs import all_jobs
 from skyledger.operators.calls import Pace
 from skyledger.plans.collection.sweep import PublishMode, run_collector
 from skyledger.plans.history import maintenance
-from skyledger.schemas import OBSERVATION
 from skyledger.session import build_session
 from skyledger.sources.catalog import read_catalog
-from skyledger.sources.dated_table import DatedTable
 from skyledger.sources.provider import HttpTransport
 from skyledger.sources.topics import topic_at
-from skyledger.streaming.archive import start_archiving
+from skyledger.streaming.archive import archive_table, start_archiving
 from skyledger.streaming.cleaning import start_cleaning
 from skyledger.streaming.run import StreamRun
 
@@ -73,24 +71,27 @@ def _archive(options: argparse.Namespace) -> None:
 
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite an archive as a history with one row per reading."""
-    maintenance.write_compacted(_session(options).read.schema(OBSERVATION).parquet(options.archive), options.history)
+    archived = archive_table(options.archive).read(_session(options))
+    if archived.isEmpty():
+        raise SystemExit(f"{options.archive} holds no archived observations, so the history is left as it is.")
+    maintenance.write_compacted(archived, options.history)
 
 
 def _merge(options: argparse.Namespace) -> None:
     """Upsert raw messages into a history."""
-    table = DatedTable(options.history, maintenance.MERGED_HISTORY)
+    table = maintenance.history_table(options.history)
     maintenance.merge_messages(table, options.source.read(_session(options)))
 
 
 def _backfill(options: argparse.Namespace) -> None:
     """Replace a range of dates in a history with what the raw messages give."""
-    table = DatedTable(options.history, maintenance.DATED_HISTORY)
+    table = maintenance.history_table(options.history)
     maintenance.backfill_dates(table, options.source.read(_session(options)), options.first, options.last)
 
 
 def _obsolete(options: argparse.Namespace) -> None:
     """List the folders of a history that have been replaced and can be removed."""
-    for folder in DatedTable(options.history, maintenance.DATED_HISTORY).obsolete_folders(_session(options)):
+    for folder in maintenance.history_table(options.history).obsolete_folders(_session(options)):
         print(folder)
 
 

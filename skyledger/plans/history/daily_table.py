@@ -1,16 +1,19 @@
 """A stored table of daily temperatures that is refreshed only where new messages touch it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import finite
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.readings import distinct_readings, event_date, low_high_mean
-from skyledger.plans.history.maintenance import changes_from
-from skyledger.schemas import BOOLEAN, DATE, DOUBLE, LONG, READING_KEY, STRING, record
-from skyledger.sources.dated_table import DatedTable, dates_in, on_dates
+from skyledger.plans import REPLAY_CLOCK
+from skyledger.plans.history.maintenance import merge_messages, write_compacted
+from skyledger.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, record
+from skyledger.sources.dated_table import DatedTable, dates_in
 from skyledger.sources.tables import HISTORY, RAW_MESSAGES
-from skyledger.workspace import cut_lineage, work_folder
+from skyledger.workspace import work_folder
 
 DAILY_TEMPERATURES = record(
     city=STRING, event_date=DATE, readings=LONG, min_c=DOUBLE, max_c=DOUBLE, mean_c=DOUBLE, refreshed=BOOLEAN
@@ -26,35 +29,28 @@ def start_daily_table(history: DataFrame, path: str) -> DatedTable:
     return table
 
 
-def refresh_daily_table(table: DatedTable, history: DataFrame, messages: DataFrame) -> None:
-    """Recompute the city-days on which raw messages fall, and upsert them marked as ``refreshed``.
+def refresh_daily_table(
+    table: DatedTable, history: DatedTable, messages: DataFrame, clock: datetime | None = None
+) -> None:
+    """Merge raw messages into the stored ``history``, and upsert the city-days that they touch as ``refreshed``.
 
     A correction can take away a day's low or high, so a touched day is recomputed from its readings rather than
-    adjusted. ``history`` must therefore hold the messages of earlier refreshes. If it is partitioned by
-    ``event_date``, only the touched dates are read.
+    adjusted. Only the touched dates of either table are read. After an interruption, run it again.
     """
     spark = messages.sparkSession
-    changes = changes_from(messages, measures=["temperature_c"])
-    changes = cut_lineage(changes.selectExpr(*READING_KEY, "event_date", "temperature_c AS new_c"))
-    dates = dates_in(changes)
-    touched = changes.select(*_CITY_DAY).distinct()
-
-    dated = history if "event_date" in history.columns else history.select("*", event_date())
-    affected = join_lookup(dated.where(on_dates(dates)), touched, _CITY_DAY, "semi")
-    readings = (
-        distinct_readings(affected, "temperature_c")
-        .join(changes, list(READING_KEY), "full")
-        .selectExpr(*READING_KEY, "coalesce(new_c, temperature_c) AS temperature_c")
-    )
+    touched = merge_messages(history, messages, clock).select(*_CITY_DAY).distinct()
+    dates = dates_in(touched)
+    readings = join_lookup(history.read(spark, dates), touched, _CITY_DAY, "semi")
     unchanged = table.read(spark, dates).join(touched, _CITY_DAY, "anti")
     table.replace_dates(unchanged.unionByName(_summarize(readings, refreshed=True)))
 
 
 def refresh_daily_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily temperatures from the history, then bring them up to date with the new messages."""
-    history = HISTORY.read(spark, data_dir)
-    table = start_daily_table(history, f"{work_folder(spark, 'daily')}/temperatures")
-    refresh_daily_table(table, history, RAW_MESSAGES.read(spark, data_dir))
+    folder = work_folder(spark, "daily")
+    history = write_compacted(HISTORY.read(spark, data_dir), f"{folder}/history")
+    table = start_daily_table(history.read(spark), f"{folder}/temperatures")
+    refresh_daily_table(table, history, RAW_MESSAGES.read(spark, data_dir), REPLAY_CLOCK)
     return table.read(spark)
 
 

@@ -4,18 +4,16 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources.folders import Folder
+from skyledger.sources.manifests import Manifests
 
 PARTITION = "event_date"
 
 _IS_DATED = "_DATED_TABLE"
-_COMPLETE = "_COMPLETE"
-_CLEARS = "_CLEARS-"
-_ALL_DATES = (date.min, date.max)
 
 
 def dates_in(rows: DataFrame) -> list[date]:
@@ -23,19 +21,13 @@ def dates_in(rows: DataFrame) -> list[date]:
     return sorted(row[PARTITION] for row in rows.select(PARTITION).distinct().collect())
 
 
-def on_dates(dates: Collection[date]) -> Column:
-    """A filter that lets Spark skip the folders of all other dates."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-    return F.expr(f"{PARTITION} IN ({literals})") if dates else F.lit(False)
-
-
 @dataclass(frozen=True)
 class DatedTable:
     """A tree of ``version=N/event_date=...`` folders, in which each date is read from its newest version.
 
     Overwriting a partition in place is not atomic, and an interruption could lose a date that nothing else can
-    restore. So a write adds a version with just the dates that it replaces, which counts once it is marked
-    complete. Nothing is ever deleted here. One job writes at a time.
+    restore. So a write adds a version with just the dates that it replaces, which counts once a manifest
+    lists it. Nothing is ever deleted here. One job writes at a time.
     """
 
     path: str
@@ -52,7 +44,7 @@ class DatedTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._add_version(rows, clears=_ALL_DATES)
+        self._add_version(rows, clears=(date.min, date.max))
 
     def replace_range(self, rows: DataFrame, first: date, last: date) -> None:
         """Make ``rows`` the content of the dates from ``first`` to ``last``. Rows of other dates are ignored.
@@ -67,36 +59,28 @@ class DatedTable:
 
     def obsolete_folders(self, spark: SparkSession) -> list[str]:
         """The date folders that are no longer read. They can be removed whenever no job is using the table."""
-        stored = {path for version in self._versions(spark).values() for path in _date_folders(version).values()}
+        root = Folder(spark, self.path)
+        versions = (root / f"version={number}" for number in root.names_after("version="))
+        stored = {f"{version.path}/{PARTITION}={day}" for version in versions for day in _dates_of(version)}
         return sorted(stored.difference(self._current_folders(spark).values()))
 
     def _add_version(self, rows: DataFrame, clears: tuple[date, date] | None) -> None:
         root = Folder(rows.sparkSession, self.path)
         if not root.claim(_IS_DATED):
             raise ValueError(f"{self.path} holds something other than a dated table.")
-        version = root / f"version={max(self._versions(rows.sparkSession), default=0) + 1}"
+        manifests, number = Manifests(root), root.first_missing("version={}", start=1)
+        version = root / f"version={number}"
         # Rebalancing gives a small date a single file and spreads a large one over tasks of a set size.
         rows.select(*self.schema.names).hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(version.path)
+        kept = manifests.latest()
         if clears:
-            version.mark(f"{_CLEARS}{clears[0]}_{clears[1]}")
-        version.mark(_COMPLETE)
-
-    def _versions(self, spark: SparkSession) -> dict[int, Folder]:
-        root = Folder(spark, self.path)
-        return {int(number): root / f"version={number}" for number in root.names_after("version=")}
+            kept = {day: held for day, held in kept.items() if not clears[0] <= date.fromisoformat(day) <= clears[1]}
+        manifests.add(kept | dict.fromkeys(_dates_of(version), number))
 
     def _current_folders(self, spark: SparkSession) -> dict[date, str]:
-        current: dict[date, str] = {}
-        cleared: list[tuple[date, ...]] = []
-        for _, version in sorted(self._versions(spark).items(), reverse=True):
-            if _ALL_DATES not in cleared and version.is_marked(_COMPLETE):
-                for day, path in _date_folders(version).items():
-                    if not any(first <= day <= last for first, last in cleared):
-                        current.setdefault(day, path)
-                cleared += [tuple(map(date.fromisoformat, span.split("_"))) for span in version.names_after(_CLEARS)]
-        return current
-
-
-def _date_folders(version: Folder) -> dict[date, str]:
-    days = version.names_after(f"{PARTITION}=")
-    return {date.fromisoformat(day): f"{version.path}/{PARTITION}={day}" for day in days}
+        versions = Manifests(Folder(spark, self.path)).latest()
+        return {date.fromisoformat(day): f"{self.path}/version={n}/{PARTITION}={day}" for day, n in versions.items()}
+
+
+def _dates_of(version: Folder) -> list[str]:
+    return version.names_after(f"{PARTITION}=")

@@ -1,7 +1,9 @@
 """The little file handling that jobs need, on whichever file system a path names."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,29 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def first_missing(self, pattern: str, start: int) -> int:
+        """The next number for entries that are numbered without gaps. It takes a few looks however many there are."""
+
+        def is_missing(number: int) -> bool:
+            return not (self / pattern.format(number)).exists()
+
+        reach = 1
+        while not is_missing(start + reach - 1):
+            reach *= 2
+        return start + bisect_left(range(start, start + reach - 1), True, lo=reach // 2, key=is_missing)
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open((self / name)._location)) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file. It takes its name only when it is complete."""
+        draft = (self / f"_draft-{uuid.uuid4().hex}")._location
+        with closing(self._files.create(draft)) as file:
+            file.write(text.encode())
+        if (self / name).exists() or not self._files.rename(draft, (self / name)._location):
+            raise FileExistsError(f"Another job has written {self.path}/{name}.")
+
     def mark(self, marker: str) -> None:
         """Record a fact about the folder as an empty file in it."""
         self._files.createNewFile((self / marker)._location)

@@ -1,103 +1,105 @@
-"""Parquet tables that a stream keeps up to date, one folder per micro-batch.
+"""Parquet tables that a stream keeps up to date.
 
-A batch costs as much as it changes, however large the table has grown, and one that Spark replays after a
-failure finds its folder written and changes nothing. Nothing is ever deleted here.
+They are also the stream's memory. Nothing in them expires, so a row counts however long its partition lagged. A batch
+costs as much as it changes, and one that Spark replays after a failure changes nothing. Nothing is deleted here.
 """
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.schemas import LONG, extended
-from skyledger.sources.folders import Folder
+from skyledger.functions.utc import utc_date
+from skyledger.sources.dated_table import PARTITION
+from skyledger.sources.folders import Folder, no_rows
+from skyledger.sources.manifests import Manifests
 
-_COMPLETE = "_COMPLETE-"
-_QUERY_ID = "sql.streaming.queryId"
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only table that belongs to one streaming query. Readers see a batch entirely or not at all."""
-
-    path: str
-    schema: StructType
-    partition_by: Sequence[str] = ()
+UNDATED = date.max
+FOLDERS_PER_MERGE = 8
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        root = Folder(spark, self.path)
-        # A query with a new checkpoint counts its batches from 0 again, and they would all pass for replays.
-        if not root.claim(f"_QUERY-{spark.sparkContext.getLocalProperty(_QUERY_ID)}"):
-            raise ValueError(f"{self.path} was not written from this checkpoint. Give the stream a new table.")
+_QUERY_ID = "sql.streaming.queryId"
 
-        attempt, is_complete = self._last_attempt(spark, batch_id)
-        if is_complete:
-            # A replayed batch must still be computed, because that is what commits the stream's state.
-            rows.write.save(format="noop", mode="append")
-        else:
-            writer = rows.select(*self.schema.names).write
-            writer.parquet(self._folder(batch_id, attempt + 1), partitionBy=list(self.partition_by) or None)
-            root.mark(f"{_COMPLETE}{batch_id}-{attempt + 1}")
-
-    def batches(self, spark: SparkSession) -> dict[int, str]:
-        """The folder of each complete batch."""
-        markers = (name.split("-") for name in Folder(spark, self.path).names_after(_COMPLETE))
-        return {int(batch_id): self._folder(int(batch_id), int(attempt)) for batch_id, attempt in markers}
-
-    def read_batches(self, spark: SparkSession, batches: Mapping[int, str], since: int = 0) -> DataFrame:
-        """The rows of the given batches from ``since`` on, each with its ``batch_id``."""
-        folders = [folder for batch_id, folder in batches.items() if batch_id >= since]
-        return Folder(spark, self.path).read_partitions(folders, extended(self.schema, batch_id=LONG))
+Step = Callable[[DataFrame], DataFrame]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.read_batches(spark, self.batches(spark)).drop("batch_id")
 
-    def read_one(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of one batch, found without listing all the others. A batch that is not complete has none."""
-        attempt, is_complete = self._last_attempt(spark, batch_id)
-        return self.read_batches(spark, {batch_id: self._folder(batch_id, attempt)} if is_complete else {})
+def combining(keys: Sequence[str], **columns_by_aggregate: Sequence[str]) -> Step:
+    """A step that leaves one row per key, as in ``combining(["city"], sum=["rows"], max=["peak"])``."""
+    aggregates = [f"{how}({column}) AS {column}" for how, columns in columns_by_aggregate.items() for column in columns]
+    return lambda rows: rows.groupBy(*keys).agg(*map(F.expr, aggregates))
 
-    def _last_attempt(self, spark: SparkSession, batch_id: int) -> tuple[int, bool]:
-        root = Folder(spark, self.path)
-        attempt = max(map(int, (root / f"batch_id={batch_id}").names_after("attempt=")), default=0)
-        return attempt, root.is_marked(f"{_COMPLETE}{batch_id}-{attempt}")
 
-    def _folder(self, batch_id: int, attempt: int) -> str:
-        return f"{self.path}/batch_id={batch_id}/attempt={attempt}"
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, kept as a log of upserts that readers merge.
+class StreamTable:
+    """A table that belongs to one streaming query. Readers see a batch entirely or not at all.
 
-    Among a key's rows the greatest by ``precedence`` wins, and then the one upserted last. Where the same keys
-    are upserted over and over, set ``snapshot_every``: readers then start from the latest merged copy.
+    Rows are filed under the UTC date of the SQL expression ``dated_by``, or else as ``UNDATED``. If they are partial
+    results, ``combine`` reduces any number of them to one per key. ``present`` turns them into what readers see.
     """
 
     path: str
     schema: StructType
-    keys: Sequence[str]
-    precedence: Sequence[str] = ()
-    snapshot_every: int | None = None
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply a micro-batch that has at most one row per key."""
-        self._log("changes").write(rows, batch_id)
-        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            self._log("snapshots").write(self.read(rows.sparkSession), batch_id)
+    dated_by: str | None = None
+    combine: Step = _unchanged
+    present: Step = _unchanged
 
     def read(self, spark: SparkSession) -> DataFrame:
-        snapshots, changes = self._log("snapshots"), self._log("changes")
-        taken, upserted = snapshots.batches(spark), changes.batches(spark)
-        base = max(taken, default=-1)
-        rows = snapshots.read_batches(spark, taken, since=base).union(changes.read_batches(spark, upserted, base + 1))
-        if len(upserted) <= 1 and not taken:
-            return rows.drop("batch_id")
-        winner = F.max_by(F.struct(*self.schema.names), F.struct(*self.precedence, "batch_id")).alias("winner")
-        return rows.groupBy(*self.keys).agg(winner).select("winner.*")
-
-    def _log(self, name: str) -> BatchLog:
-        return BatchLog(f"{self.path}/{name}", self.schema)
+        return self.present(self.stored(spark))
+
+    def stored(self, spark: SparkSession, is_wanted: Callable[[date], bool] = lambda day: True) -> DataFrame:
+        """The combined rows of some dates. No other date's files are even listed."""
+        contents = Manifests(Folder(spark, self.path)).latest()
+        wanted = [parts for day, parts in contents.items() if is_wanted(date.fromisoformat(day))]
+        rows = self._load(spark, wanted)
+        return self.combine(rows).select(*self.schema.names) if any(len(parts) > 1 for parts in wanted) else rows
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch. Eight folders of one date and generation merge into one of the next, so few remain."""
+        manifests = self._manifests(rows.sparkSession)
+        if batch_id < manifests.count:
+            return
+        contents = manifests.latest()
+        written, generation = self._write(rows), 0
+        while written:
+            full = []
+            for day, folder in written.items():
+                parts = contents[day] = [*contents.get(day, []), (folder, generation)]
+                if len(parts) >= FOLDERS_PER_MERGE and parts[-FOLDERS_PER_MERGE][1] == generation:
+                    full.append(parts[-FOLDERS_PER_MERGE:])
+                    del parts[-FOLDERS_PER_MERGE:]
+            written, generation = self._write(self._load(rows.sparkSession, full)) if full else {}, generation + 1
+        manifests.add(contents)
+
+    def replace_since(self, first: date, rows: DataFrame, batch_id: int) -> None:
+        """Let a micro-batch's ``rows`` replace all dates from ``first`` on, and the undated rows."""
+        manifests = self._manifests(rows.sparkSession)
+        if batch_id >= manifests.count:
+            earlier = {day: parts for day, parts in manifests.latest().items() if date.fromisoformat(day) < first}
+            manifests.add(earlier | {day: [(folder, 0)] for day, folder in self._write(rows).items()})
+
+    def _manifests(self, spark: SparkSession) -> Manifests:
+        root = Folder(spark, self.path)
+        # A query with a new checkpoint counts its batches from 0 again, and they would all pass for replays.
+        if not root.claim(f"_QUERY-{spark.sparkContext.getLocalProperty(_QUERY_ID)}"):
+            raise ValueError(f"{self.path} was not written from this checkpoint. Give the stream a new table.")
+        return Manifests(root)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows where no reader looks yet, and tell each date's folder."""
+        name = f"write-{uuid.uuid4().hex[:16]}"
+        day = F.coalesce(utc_date(F.expr(self.dated_by)), F.lit(UNDATED)) if self.dated_by else F.lit(UNDATED)
+        filed = self.combine(rows).select(*self.schema.names, day.alias(PARTITION))
+        filed.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(f"{self.path}/{name}")
+        days = Folder(rows.sparkSession, f"{self.path}/{name}").names_after(f"{PARTITION}=")
+        return {day: f"{name}/{PARTITION}={day}" for day in days}
+
+    def _load(self, spark: SparkSession, dates: Iterable[list]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for parts in dates for folder, _ in parts]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(spark, self.schema)

@@ -1,4 +1,4 @@
-"""The four input tables of a data folder, each read against its declared schema."""
+"""The input tables of a data folder, each read against its declared schema."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -10,6 +10,9 @@ from skyledger import schemas
 from skyledger.sources.dated_table import DatedTable
 from skyledger.sources.folders import Folder
 
+# By default Spark skips a file that is a week older than the newest, as one that was moved or copied in may well be.
+_ANY_FILE_AGE = "100000d"
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -36,6 +39,8 @@ LOCATIONS = InputTable("locations", schemas.LOCATION)
 REPLIES = InputTable("provider_replies", schemas.STORED_REPLY)
 RAW_MESSAGES = InputTable("raw_messages", schemas.MESSAGE)
 HISTORY = InputTable("observation_history", schemas.OBSERVATION)
+MESH_PRESSURES = InputTable("mesh_pressures", schemas.OBSERVATION)
+"""Readings of barometer masts. They measure nothing else, so all their other measures are null."""
 
 
 def stream_files(
@@ -45,8 +50,9 @@ def stream_files(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Follow a folder, or a single file, as a stream."""
+    """Follow a folder, or a single file, as a stream. A new file is read however old its modification time is."""
     # The file source insists on a folder unless it is given a pattern, so the name is written as one.
     parent, slash, name = path.rstrip("/").rpartition("/")
     source = f"{parent}{slash}{{{name}}}" if Folder(spark, path).is_file() else path
-    return spark.readStream.schema(schema).format(file_format).options(**options or {}).load(source)
+    reader = spark.readStream.schema(schema).format(file_format).option("maxFileAge", _ANY_FILE_AGE)
+    return reader.options(**options or {}).load(source)

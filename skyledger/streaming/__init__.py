@@ -1,6 +1,8 @@
 """Structured Streaming jobs.
 
 A ``start_...`` function starts a query and returns it. The function of ``(spark, data_dir)`` beside it streams a
-stored table through that query until the input ends, and returns what the query wrote. All the stored rows come
-before any watermark has moved, so their order in the files does not matter.
+stored table through that query until the input ends, and returns what the query wrote.
+
+A topic is ordered only within each partition, and one partition may lag by any amount. A watermark would drop its
+rows without a trace, so no job here has one. Results are the same in whatever order and batches the rows come.
 """

@@ -3,59 +3,94 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from skyledger.functions.measures import is_plausible
-from skyledger.functions.utc import DAY_S, period_number, seconds_between
+from skyledger.functions.utc import DAY_S, seconds_between, utc_date
 from skyledger.operators.cleaning import clean_messages
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.ranks import percentile_position, values_at
-from skyledger.operators.series import find_runs
 from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, extended, record
-from skyledger.sources.stream_tables import BatchLog
+from skyledger.sources.stream_tables import StreamTable, combining
 from skyledger.sources.tables import HISTORY, RAW_MESSAGES
-from skyledger.streaming.episodes import OPEN, PENDING, SETTLED, EpisodeTable
-from skyledger.streaming.lateness import STATE_RETENTION_S, is_timely
+from skyledger.streaming.episodes import earliest_date, pieces_of, stitch
+from skyledger.streaming.lateness import is_timely
 from skyledger.streaming.run import StreamRun, drain_in
-from skyledger.workspace import work_folder
+from skyledger.workspace import cached, work_folder
 
 FREEZING_C = 0
 THAWED_C = 2
 MAX_SILENCE_S = DAY_S
 
+_TEMPERATURE = record(city=STRING, event_time=TIMESTAMP, temperature_c=DOUBLE)
 
-def frost_table(path: str) -> EpisodeTable:
+
+def frost_table(path: str) -> StreamTable:
     """One row per frost. ``closed_at`` is null while it lasts."""
-    alert = record(city=STRING, opened_at=TIMESTAMP, closed_at=TIMESTAMP, lowest_c=DOUBLE)
-    return EpisodeTable(path, alert, notes=record(event_time=TIMESTAMP, temperature_c=DOUBLE))
+    days = ArrayType(record(opened_at=TIMESTAMP, lowest_c=DOUBLE))
+    schema = record(city=STRING, opened_at=TIMESTAMP, closed_at=TIMESTAMP, lowest_c=DOUBLE, days=days)
+    return StreamTable(path, schema, "closed_at", present=lambda alerts: alerts.drop("days"))
 
 
-def silence_table(path: str) -> EpisodeTable:
+def silence_table(path: str) -> StreamTable:
     """One row per silence. ``heard_again`` is null while it lasts."""
-    return EpisodeTable(path, record(city=STRING, last_heard=TIMESTAMP, heard_again=TIMESTAMP, silent_s=DOUBLE))
 
+    def silences(contacts: DataFrame) -> DataFrame:
+        alarming = contacts.where(F.col("silent_s") > MAX_SILENCE_S)
+        return alarming.selectExpr("city", "until AS last_heard", "heard_again", "silent_s")
+
+    schema = record(city=STRING, since=TIMESTAMP, until=TIMESTAMP, heard_again=TIMESTAMP, silent_s=DOUBLE)
+    return StreamTable(path, schema, "heard_again", present=silences)
 
-def extremes_table(path: str) -> BatchLog:
+
+def extremes_table(path: str) -> StreamTable:
     """One row per extreme message, with the ``kind`` of limit that it passed and that limit."""
     reading = record(message_id=LONG, city=STRING, event_time=TIMESTAMP, temperature_c=DOUBLE)
-    return BatchLog(path, extended(reading, kind=STRING, limit_c=DOUBLE))
+    return StreamTable(path, extended(reading, kind=STRING, limit_c=DOUBLE), "event_time")
 
 
-def start_frost_alerts(observations: DataFrame, table: EpisodeTable, run: StreamRun) -> StreamingQuery:
+def start_frost_alerts(observations: DataFrame, table: StreamTable, run: StreamRun) -> StreamingQuery:
     """Open an alert when a city freezes, and close it only at two degrees, so that alerts do not flicker.
 
-    Of several temperatures for one moment the lowest counts. Timely late rows take their place in time, so an
-    alert can still move, split or merge until it is a day old.
+    Of several temperatures for one moment the lowest counts. Timely rows take their place in time whenever they
+    come, so an alert can always move, split or merge. The temperatures that this takes are kept with the checkpoint.
     """
-    readings = observations.select("city", "event_time", "ingestion_time", "temperature_c")
-    return table.follow(readings, _advance_frost, run)
+    lowest = combining(["event_time", "city"], min=["temperature_c"])
+    temperatures = StreamTable(f"{run.checkpoint}/temperatures", _TEMPERATURE, "event_time", lowest)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            first = earliest_date(rows, "event_time")
+            temperatures.append(rows, batch_id)
+        readings, alerts = (each.stored(batch.sparkSession, lambda day: day >= first) for each in (temperatures, table))
+        begun = alerts.select("city", F.inline("days")).where(utc_date("opened_at") < first)
+        table.replace_since(first, _frosts(readings, begun), batch_id)
 
+    usable = observations.where(is_timely("ingestion_time") & is_plausible("temperature_c"))
+    return run.start(usable.select(*_TEMPERATURE.names).writeStream.foreachBatch(advance))
 
-def start_silence_alerts(observations: DataFrame, table: EpisodeTable, run: StreamRun) -> StreamingQuery:
+
+def start_silence_alerts(observations: DataFrame, table: StreamTable, run: StreamRun) -> StreamingQuery:
     """Alert when nothing has been ingested for a city for more than a day, and note when it is heard again.
 
-    The rows of other cities move the clock, so an alert does not wait for the silent city's return.
+    The rows of other cities move the clock, so an alert does not wait for the silent city's return. A row that
+    turns up later shortens, splits or withdraws the silence in which it falls.
     """
-    return table.follow(observations.select("city", "ingestion_time"), _advance_silence, run)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        with cached(pieces_of(batch, MAX_SILENCE_S)) as pieces:
+            first = earliest_date(pieces, "since")
+            heard = pieces.union(table.stored(batch.sparkSession, lambda day: day >= first).select(*pieces.columns))
+            clock = F.timestamp_micros(F.lit(heard.agg(F.unix_micros(F.max("until"))).first()[0]))
+            contacts = (
+                stitch(heard, MAX_SILENCE_S)
+                .withColumn("heard_again", F.lead("since").over(Window.partitionBy("city").orderBy("since")))
+                .withColumn("silent_s", seconds_between("until", F.coalesce("heard_again", clock)))
+            )
+            table.replace_since(first, contacts, batch_id)
+
+    moments = observations.selectExpr("city", "ingestion_time AS since", "ingestion_time AS until")
+    return run.start(moments.writeStream.foreachBatch(advance))
 
 
 def temperature_limits(history: DataFrame, min_rows: int = 24) -> DataFrame:
@@ -66,7 +101,7 @@ def temperature_limits(history: DataFrame, min_rows: int = 24) -> DataFrame:
     return limits.where(F.col("n") >= min_rows).drop("n")
 
 
-def start_extreme_alerts(messages: DataFrame, limits: DataFrame, table: BatchLog, run: StreamRun) -> StreamingQuery:
+def start_extreme_alerts(messages: DataFrame, limits: DataFrame, table: StreamTable, run: StreamRun) -> StreamingQuery:
     """Alert on every message whose plausible temperature lies beyond its city's limits, which never move."""
     observations = clean_messages(messages, keep=["message_id"], measures=["temperature_c"])
     alerts = (
@@ -75,7 +110,7 @@ def start_extreme_alerts(messages: DataFrame, limits: DataFrame, table: BatchLog
         .withColumn("kind", F.expr("if(temperature_c < low, 'low', 'high')"))
         .withColumn("limit_c", F.expr("if(temperature_c < low, low, high)"))
     )
-    return run.start(alerts.select(*table.schema.names).writeStream.foreachBatch(table.write))
+    return run.start(alerts.select(*table.schema.names).writeStream.foreachBatch(table.append))
 
 
 def stream_frost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,47 +137,27 @@ def stream_extreme_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
-def _advance_frost(batch: DataFrame, unsettled: DataFrame, clock: Column) -> DataFrame:
-    """Find the alerts among a batch and the readings carried into it, and decide which readings to carry on.
+def _frosts(readings: DataFrame, begun: DataFrame) -> DataFrame:
+    """The alerts in whole days of readings, given the earlier ``days`` of the alerts that were open before those.
 
-    Late rows can still land anywhere after the horizon, so those readings are carried as they are. Earlier ones
-    matter only within an open alert, whose row stands in for them as one reading: their lowest, at its opening.
+    Each day is first reduced by itself, to its frosts and to its first thaw, which may end the frost of the day before.
     """
-    reading = ["city", "event_time", "temperature_c"]
-    horizon = F.timestamp_seconds(F.unix_seconds(clock) - STATE_RETENTION_S)
-    readings = (
-        batch.where(is_timely("ingestion_time") & is_plausible("temperature_c"))
-        .select(*reading)
-        .union(unsettled.select(*reading).where("temperature_c IS NOT NULL"))
-        .groupBy("city", "event_time")
-        .agg(F.min("temperature_c").alias("temperature_c"))
-    )
-    decisive = readings.where(f"temperature_c <= {FREEZING_C} OR temperature_c >= {THAWED_C}").withColumns(
-        {
-            "frozen": F.col("temperature_c") <= FREEZING_C,
-            "lowest_c": F.col("temperature_c"),
-            "temperature_c": F.when(F.col("event_time") < horizon, F.col("temperature_c")),
-        }
-    )
-    alerts = (
-        find_runs(decisive, ["city"], ["frozen"], least_of=["lowest_c", "temperature_c"])
-        .where("frozen")
-        .selectExpr("*", "started_at AS opened_at", "followed_at AS closed_at", "started_at AS event_time")
-        .withColumn("status", F.when(F.col("closed_at") < horizon, SETTLED).otherwise(OPEN))
-    )
-    recent = readings.where(F.col("event_time") >= horizon).withColumn("status", F.lit(PENDING))
-    return alerts.unionByName(recent, allowMissingColumns=True)
-
-
-def _advance_silence(batch: DataFrame, unsettled: DataFrame, clock: Column) -> DataFrame:
-    """No silence fits into a period of its own length, so only each period's first and last row matter."""
-    heard = batch.union(unsettled.select("city", "last_heard"))
-    status = F.when(F.isnotnull("heard_again"), SETTLED).when(F.col("silent_s") > MAX_SILENCE_S, OPEN)
-    return (
-        heard.groupBy("city", period_number("ingestion_time", MAX_SILENCE_S))
-        .agg(F.min("ingestion_time").alias("first_heard"), F.max("ingestion_time").alias("last_heard"))
-        .withColumn("heard_again", F.lead("first_heard").over(Window.partitionBy("city").orderBy("last_heard")))
-        .withColumn("silent_s", seconds_between("last_heard", F.coalesce("heard_again", clock)))
-        .where(f"silent_s > {MAX_SILENCE_S} OR heard_again IS NULL")
-        .withColumn("status", status.otherwise(PENDING))
+    frozen, thawed = F.col("temperature_c") <= FREEZING_C, F.col("temperature_c") >= THAWED_C
+    marks = readings.where(frozen | thawed).select(
+        "city",
+        utc_date("event_time").alias("day"),
+        F.when(frozen, F.col("event_time")).alias("opened_at"),
+        F.when(thawed, F.col("event_time")).alias("closed_at"),
+        F.when(frozen, F.col("temperature_c")).alias("lowest_c"),
     )
+    daily = _up_to_each_thaw(marks, ["city", "day"]).where("opened_at IS NOT NULL OR thaws_before = 0")
+    days = F.expr("collect_list(if(opened_at IS NULL, NULL, (opened_at, lowest_c))) AS days")
+    pieces = daily.unionByName(begun, allowMissingColumns=True)
+    return _up_to_each_thaw(pieces, ["city"], days).where("opened_at IS NOT NULL")
+
+
+def _up_to_each_thaw(pieces: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(F.coalesce("opened_at", "closed_at"))
+    thaws_before = F.count("closed_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    minima = [F.min(column).alias(column) for column in ("opened_at", "closed_at", "lowest_c")]
+    return pieces.withColumn("thaws_before", thaws_before).groupBy(*keys, "thaws_before").agg(*minima, *more)

@@ -1,22 +1,39 @@
 """Storing the cleaned topic as the history."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.messages import decode_observations
-from skyledger.operators.readings import event_date
-from skyledger.schemas import READING_KEY
-from skyledger.sources.dated_table import PARTITION
+from skyledger.schemas import MESSAGE, OBSERVATION
+from skyledger.sources.stream_tables import StreamTable
 from skyledger.sources.topics import Topic
 from skyledger.streaming.run import StreamRun
+from skyledger.workspace import cached
 
 
-def start_archiving(spark: SparkSession, cleaned: Topic, history_path: str, run: StreamRun) -> StreamingQuery:
-    """Append each cleaned message, typed, to a Parquet table partitioned by the UTC date of observation.
+def archive_table(path: str) -> StreamTable:
+    """The observations in the archive at ``path``, partitioned by the UTC date on which they were made."""
+    return StreamTable(f"{path}/observations", OBSERVATION, dated_by="event_time")
 
-    Late, repeated and oddly dated observations are all stored; only a message that is no observation is skipped.
-    The table logs its files batch by batch, so a restart stores nothing twice.
+
+def refused_table(path: str) -> StreamTable:
+    """The messages, as they came, that the archive at ``path`` could not file because they name no city or time."""
+    return StreamTable(f"{path}/refused", MESSAGE, dated_by="broker_time")
+
+
+def start_archiving(spark: SparkSession, cleaned: Topic, path: str, run: StreamRun) -> StreamingQuery:
+    """Append each cleaned message to one of the archive's two tables, once, even across restarts.
+
+    Late, repeated and oddly dated observations are all stored. A batch adds one file to each of its dates, or more
+    if a date is large, and the files of many batches are merged as they pile up.
     """
-    decoded = decode_observations(cleaned.stream(spark, "earliest"))
-    observations = decoded.dropna(subset=READING_KEY).select("*", event_date())
-    return run.start(observations.writeStream.format("parquet").partitionBy(PARTITION).option("path", history_path))
+    is_observation = F.expr("city IS NOT NULL AND event_time IS NOT NULL")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_observations(batch, F.struct(*MESSAGE.names).alias("message"))
+        with cached(decoded.withColumn("message", F.when(~is_observation, F.col("message")))) as rows:
+            refused_table(path).append(rows.where(~is_observation).select("message.*"), batch_id)
+            archive_table(path).append(rows.where(is_observation), batch_id)
+
+    return run.start(cleaned.stream(spark, "earliest").writeStream.foreachBatch(write))

@@ -5,64 +5,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.utc import HOUR_S, period_start, seconds_between
-from skyledger.operators.cleaning import clean_messages, classify_messages
+from skyledger.operators.cleaning import classify_messages, clean_messages
 from skyledger.schemas import INT, LONG, TIMESTAMP, UNSTAMPED_OBSERVATION, extended, record
-from skyledger.sources.stream_tables import KeyedTable
+from skyledger.sources.stream_tables import StreamTable, combining
 from skyledger.sources.tables import RAW_MESSAGES
 from skyledger.streaming.run import StreamRun, drain_in
 from skyledger.workspace import work_folder
 
-_SNAPSHOT_EVERY = 50
 
-
-def conditions_table(path: str) -> KeyedTable:
+def conditions_table(path: str) -> StreamTable:
     """Each city's newest observation, with the message that brought it."""
     schema = extended(UNSTAMPED_OBSERVATION, message_id=LONG, broker_time=TIMESTAMP)
-    return KeyedTable(path, schema, ["city"], ["event_time", "broker_time", "message_id"], _SNAPSHOT_EVERY)
 
+    def keep_newest(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*schema.names), F.struct("event_time", "broker_time", "message_id"))
+        return rows.groupBy("city").agg(newest.alias("newest")).select("newest.*")
+
+    return StreamTable(path, schema, combine=keep_newest)
 
-def metrics_table(path: str) -> KeyedTable:
+
+def metrics_table(path: str) -> StreamTable:
     """Message counts per topic partition and hour of sending."""
-    counts = dict.fromkeys(("messages", "value_bytes", "kept", "dropped", "late", "last_message_id"), LONG)
-    schema = record(topic_partition=INT, hour_start=TIMESTAMP, **counts)
-    return KeyedTable(path, schema, ["topic_partition", "hour_start"], snapshot_every=_SNAPSHOT_EVERY)
+    counts = dict.fromkeys(("messages", "value_bytes", "kept", "dropped", "late"), LONG)
+    schema = record(topic_partition=INT, hour_start=TIMESTAMP, **counts, last_message_id=LONG)
+    combine = combining(["topic_partition", "hour_start"], sum=list(counts), max=["last_message_id"])
+    return StreamTable(path, schema, "hour_start", combine)
 
 
-def start_tracking_conditions(messages: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
+def start_tracking_conditions(messages: DataFrame, table: StreamTable, run: StreamRun) -> StreamingQuery:
     """Keep each city's newest observation. A late, older one never replaces it, in whatever order they come.
 
     Observations dated after their message are ignored, since one wrong clock would otherwise win for good.
     """
     observations = clean_messages(messages, keep=["message_id", "broker_time"]).where("event_time <= broker_time")
-
-    def upsert_newest(batch: DataFrame, batch_id: int) -> None:
-        newest = F.max_by(F.struct(*table.schema.names), F.struct(*table.precedence)).alias("newest")
-        table.upsert(batch.groupBy("city").agg(newest).select("newest.*"), batch_id)
-
-    return run.start(observations.writeStream.foreachBatch(upsert_newest))
+    return run.start(observations.writeStream.foreachBatch(table.append))
 
 
 def start_ingest_metrics(
-    messages: DataFrame, table: KeyedTable, run: StreamRun, late_after_s: int = HOUR_S
+    messages: DataFrame, table: StreamTable, run: StreamRun, late_after_s: int = HOUR_S
 ) -> StreamingQuery:
-    """Keep hourly counts of received, kept, dropped and late messages for each partition of the raw topic.
-
-    There is no watermark, so that every message is counted. The state is one row per partition and hour.
-    """
+    """Keep hourly counts of received, kept, dropped and late messages for each partition of the raw topic."""
     is_kept = F.isnull("reason")
-    counts = (
-        classify_messages(messages, measures=[])
-        .groupBy("topic_partition", period_start("broker_time", HOUR_S).alias("hour_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.expr("sum(coalesce(octet_length(value), 0)) AS value_bytes"),
-            F.count_if(is_kept).alias("kept"),
-            F.count("reason").alias("dropped"),
-            F.count_if(is_kept & (seconds_between("event_time", "broker_time") > late_after_s)).alias("late"),
-            F.max("message_id").alias("last_message_id"),
-        )
+    counts = classify_messages(messages, measures=[]).select(
+        "topic_partition",
+        period_start("broker_time", HOUR_S).alias("hour_start"),
+        F.lit(1).alias("messages"),
+        F.expr("coalesce(octet_length(value), 0) AS value_bytes"),
+        is_kept.cast("int").alias("kept"),
+        (~is_kept).cast("int").alias("dropped"),
+        (is_kept & (seconds_between("event_time", "broker_time") > late_after_s)).cast("int").alias("late"),
+        F.col("message_id").alias("last_message_id"),
     )
-    return run.start_updates(counts, table.upsert)
+    return run.start(counts.writeStream.foreachBatch(table.append))
 
 
 def stream_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

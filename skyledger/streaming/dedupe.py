@@ -1,53 +1,52 @@
 """Passing each observation of the raw stream once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.cleaning import clean_messages
-from skyledger.schemas import INT, LONG, TIMESTAMP, UNSTAMPED_OBSERVATION, extended
-from skyledger.sources.stream_tables import BatchLog
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.readings import event_date
+from skyledger.schemas import INT, LONG, READING_KEY, TIMESTAMP, UNSTAMPED_OBSERVATION, extended
+from skyledger.sources.dated_table import dates_in
+from skyledger.sources.stream_tables import StreamTable
 from skyledger.sources.tables import RAW_MESSAGES
-from skyledger.streaming.lateness import STATE_RETENTION_S, is_timely
+from skyledger.streaming.lateness import is_timely
 from skyledger.streaming.run import StreamRun, drain_in
 from skyledger.workspace import cached, work_folder
 
+_POSITION = {"message_id": LONG, "topic_partition": INT, "broker_time": TIMESTAMP}
 
-def unique_table(path: str) -> BatchLog:
+
+def unique_table(path: str) -> StreamTable:
     """Each distinct observation, once."""
-    return BatchLog(path, UNSTAMPED_OBSERVATION)
+    return StreamTable(path, UNSTAMPED_OBSERVATION, dated_by="event_time")
 
 
-def untimely_table(path: str) -> BatchLog:
+def untimely_table(path: str) -> StreamTable:
     """Observations that came too late or too early, each with the position of its message."""
-    return BatchLog(path, extended(UNSTAMPED_OBSERVATION, message_id=LONG, topic_partition=INT, broker_time=TIMESTAMP))
+    return StreamTable(path, extended(UNSTAMPED_OBSERVATION, **_POSITION), dated_by="broker_time")
 
 
-def start_deduplicating(messages: DataFrame, unique: BatchLog, untimely: BatchLog, run: StreamRun) -> StreamingQuery:
+def start_deduplicating(
+    messages: DataFrame, unique: StreamTable, untimely: StreamTable, run: StreamRun
+) -> StreamingQuery:
     """Append each distinct cleaned observation once. A correction differs in some value, so it passes.
 
-    Observations are remembered for a day. One that arrives later than that, or before it was made, cannot be
-    checked and goes to the side table. Copies are found by an aggregation, not by ``dropDuplicates``, because
-    an aggregation combines them before the shuffle: a flood of one message does not land on one task.
+    One that was sent more than a day after it was made, or before, goes to the side table instead. The others are
+    compared with what the table already holds for their dates. Copies within a batch are combined before the
+    shuffle, so a flood of one message does not land on one task.
     """
-    position = ["message_id", "topic_partition", "broker_time"]
-    # Each micro-batch has its own ingestion time, so an observation that has had only one is new in this batch.
-    first_sightings = (
-        clean_messages(messages, keep=position)
-        .withColumn("untimely", F.when(~is_timely("broker_time"), F.struct(*position)))
-        .withColumn("remembered_from", F.coalesce("untimely.broker_time", "event_time"))
-        .withWatermark("remembered_from", f"{STATE_RETENTION_S} seconds")
-        .groupBy("remembered_from", *UNSTAMPED_OBSERVATION.names, "untimely")
-        .agg(F.expr("min(ingestion_time) = max(ingestion_time) AS is_new"))
-        .where("is_new")
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            unique.write(rows.where("untimely IS NULL"), batch_id)
-            untimely.write(rows.where("untimely IS NOT NULL").select("*", "untimely.*"), batch_id)
-
-    return run.start_updates(first_sightings, write)
+        with cached(batch.withColumn("timely", is_timely("broker_time"))) as rows:
+            untimely.append(rows.where("timely IS NOT TRUE"), batch_id)
+            offered = rows.where("timely").select(*unique.schema.names)
+            dates = set(dates_in(offered.select(event_date())))
+            stored = unique.stored(batch.sparkSession, dates.__contains__)
+            rivals = join_lookup(stored, offered.select(*READING_KEY).distinct(), READING_KEY, "semi")
+            unique.append(offered.distinct().subtract(rivals.select(*offered.columns)), batch_id)
+
+    return run.start(clean_messages(messages, keep=list(_POSITION)).writeStream.foreachBatch(write))
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

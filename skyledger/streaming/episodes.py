@@ -1,61 +1,38 @@
-"""Streams that follow episodes: stretches of time, such as a shower or a frost, that stay open across batches.
+"""Streams that follow episodes: stretches of time, such as a shower or a frost, that span batches.
 
-A per-key state function would send all of a city's rows through one task. Here each micro-batch is instead
-combined with what the previous one left unsettled, by ordinary DataFrame steps that aggregate before they
-shuffle. That carry is stored with the batch's results, so it survives a restart.
+No episode is ever final, since a row that changes it may still be on its way. Episodes are filed under the date on
+which they end, and each micro-batch redoes those that end no earlier than its own first row. That is a day or two
+while all partitions keep up, and as much as it takes when one does not.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from skyledger.schemas import STRING, TIMESTAMP, extended
-from skyledger.sources.stream_tables import BatchLog
-from skyledger.streaming.run import StreamRun
+from skyledger.functions.utc import period_number, seconds_between, utc_date
+from skyledger.sources.stream_tables import UNDATED
 
-SETTLED = "settled"
-"""An episode that no later row can change. It is written once."""
 
-OPEN = "open"
-"""An episode as far as it is known. Readers see it, and the next batch replaces it."""
+def earliest_date(rows: DataFrame, time: Column | str) -> date:
+    """The first UTC date of ``time``. Without rows it is ``UNDATED``, which follows all others."""
+    return rows.agg(F.min(utc_date(time))).first()[0] or UNDATED
 
-PENDING = "pending"
-"""No episode, but something that the next batch needs to know. Readers do not see it."""
 
-Advance = Callable[[DataFrame, DataFrame, Column], DataFrame]
-"""Turns a micro-batch, the rows left unsettled before it, and the stream's clock into rows with a ``status``."""
+def pieces_of(moments: DataFrame, max_gap_s: int, measures: Sequence[Column] = ()) -> DataFrame:
+    """Shrink rows of ``city, since, until`` to one per period of ``max_gap_s``, since no longer gap fits into that."""
+    return _merge(moments, period_number("since", max_gap_s), measures)
 
 
-@dataclass(frozen=True)
-class EpisodeTable:
-    """The episodes of a stream, with the columns of ``schema``. ``notes`` are further columns for the carry."""
+def stitch(pieces: DataFrame, max_gap_s: int, measures: Sequence[Column] = ()) -> DataFrame:
+    """Join each city's pieces that overlap or lie at most ``max_gap_s`` apart."""
+    in_order = Window.partitionBy("city").orderBy("since")
+    reached = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("after_gap", seconds_between(reached, "since") > max_gap_s)
+    return _merge(marked, F.count_if("after_gap").over(in_order), measures)
 
-    path: str
-    schema: StructType
-    notes: StructType = field(default_factory=StructType)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All the settled episodes, and those that were open after the last batch."""
-        batches = self._log.batches(spark)
-        is_current = f"status = '{SETTLED}' OR status = '{OPEN}' AND batch_id = {max(batches, default=-1)}"
-        return self._log.read_batches(spark, batches).where(is_current).select(*self.schema.names)
-
-    def follow(self, rows: DataFrame, advance: Advance, run: StreamRun) -> StreamingQuery:
-        """Keep the table up to date from a stream in ``ingestion_time`` order. The latest such time is the clock."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            unsettled = self._log.read_one(batch.sparkSession, batch_id - 1).where(F.col("status") != SETTLED)
-            times = batch.select("ingestion_time").union(unsettled.select("clock"))
-            clock = F.timestamp_micros(F.lit(times.agg(F.unix_micros(F.max("ingestion_time"))).first()[0]))
-            self._log.write(advance(batch, unsettled, clock).withColumn("clock", clock), batch_id)
-
-        return run.start(rows.writeStream.foreachBatch(handle))
-
-    @property
-    def _log(self) -> BatchLog:
-        schema = extended(StructType([*self.schema, *self.notes]), clock=TIMESTAMP, status=STRING)
-        return BatchLog(self.path, schema, partition_by=["status"])
+def _merge(pieces: DataFrame, number: Column, measures: Sequence[Column]) -> DataFrame:
+    groups = pieces.withColumn("number", number).groupBy("city", "number")
+    return groups.agg(F.min("since").alias("since"), F.max("until").alias("until"), *measures).drop("number")

@@ -1,20 +1,12 @@
-"""How long streams wait for late observations."""
+"""Which observations came in time to count."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 
-from skyledger.functions.utc import DAY_S, HOUR_S, seconds_between
+from skyledger.functions.utc import DAY_S, seconds_between
 
 MAX_DELAY_S = DAY_S
 
-# State outlives the delay by an hour, because the partitions of a topic are not read exactly in step.
-STATE_RETENTION_S = MAX_DELAY_S + HOUR_S
-
 
 def is_timely(arrival: str) -> Column:
-    """Whether an observation was made at most a day before its ``arrival`` time, and not after it."""
+    """Whether an observation was made at most a day before its own ``arrival`` time, and not after it."""
     return seconds_between("event_time", arrival).between(0, MAX_DELAY_S)
-
-
-def timely_with_watermark(observations: DataFrame, arrival: str) -> DataFrame:
-    """The timely observations. Filtering comes first, or one date in the future would make all others late."""
-    return observations.where(is_timely(arrival)).withWatermark("event_time", f"{STATE_RETENTION_S} seconds")

@@ -1,34 +1,45 @@
 """Rain events of each city, as they stream in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.measures import is_wet
-from skyledger.functions.utc import HOUR_S, period_number, seconds_between
+from skyledger.functions.utc import HOUR_S
 from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from skyledger.sources.stream_tables import StreamTable
 from skyledger.sources.tables import HISTORY
-from skyledger.streaming.episodes import OPEN, SETTLED, EpisodeTable
-from skyledger.streaming.lateness import STATE_RETENTION_S, is_timely
+from skyledger.streaming.episodes import earliest_date, pieces_of, stitch
+from skyledger.streaming.lateness import is_timely
 from skyledger.streaming.run import StreamRun, drain_in
-from skyledger.workspace import work_folder
+from skyledger.workspace import cached, work_folder
 
 MAX_GAP_S = 2 * HOUR_S
 
-_SESSION = record(city=STRING, first_wet=TIMESTAMP, last_wet=TIMESTAMP, row_count=LONG, peak_mm=DOUBLE)
 
-
-def sessions_table(path: str) -> EpisodeTable:
+def sessions_table(path: str) -> StreamTable:
     """One row per rain event, from its first wet observation to its last so far."""
-    return EpisodeTable(path, _SESSION)
+    schema = record(city=STRING, first_wet=TIMESTAMP, last_wet=TIMESTAMP, row_count=LONG, peak_mm=DOUBLE)
+    return StreamTable(path, schema, dated_by=f"last_wet + INTERVAL {MAX_GAP_S} SECONDS")
 
 
-def start_rain_sessions(observations: DataFrame, table: EpisodeTable, run: StreamRun) -> StreamingQuery:
+def start_rain_sessions(observations: DataFrame, table: StreamTable, run: StreamRun) -> StreamingQuery:
     """Group each city's timely wet observations into sessions, which a gap of more than two hours separates.
 
     A late observation may extend a session or join two. Dry ones end nothing.
     """
-    return table.follow(observations.select("city", "event_time", "ingestion_time", "precip_mm"), _advance, run)
+    measures = F.expr("sum(row_count) AS row_count"), F.expr("max(peak_mm) AS peak_mm")
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        with cached(pieces_of(batch, MAX_GAP_S, measures)) as pieces:
+            first = earliest_date(pieces, "since")
+            known = table.stored(batch.sparkSession, lambda day: day >= first)
+            sessions = stitch(pieces.union(known), MAX_GAP_S, measures)
+            table.replace_since(first, sessions.toDF(*table.schema.names), batch_id)
+
+    wet = observations.where(is_timely("ingestion_time") & is_wet())
+    moments = wet.selectExpr("city", "event_time since", "event_time until", "1L row_count", "precip_mm peak_mm")
+    return run.start(moments.writeStream.foreachBatch(advance))
 
 
 def stream_rain_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,31 +48,3 @@ def stream_rain_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = sessions_table(f"{folder}/table")
     start_rain_sessions(HISTORY.stream(spark, data_dir), table, drain_in(folder)).awaitTermination()
     return table.read(spark)
-
-
-def _advance(batch: DataFrame, open_sessions: DataFrame, clock: Column) -> DataFrame:
-    # No gap fits into a period of its own length, so a city's rows shrink to at most 12 pieces a day.
-    wet = batch.where(is_timely("ingestion_time") & is_wet())
-    rows = wet.selectExpr("city", "event_time", "event_time", "1L", "precip_mm").toDF(*_SESSION.names)
-    pieces = _merge(rows, period_number("first_wet", MAX_GAP_S)).union(open_sessions.select(*_SESSION.names))
-
-    in_order = Window.partitionBy("city").orderBy("first_wet")
-    wet_until = F.max("last_wet").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("after_gap", seconds_between(wet_until, "first_wet") > MAX_GAP_S)
-    sessions = _merge(marked, F.count_if("after_gap").over(in_order))
-    is_out_of_reach = seconds_between("last_wet", clock) > MAX_GAP_S + STATE_RETENTION_S
-    return sessions.withColumn("status", F.when(is_out_of_reach, SETTLED).otherwise(OPEN))
-
-
-def _merge(pieces: DataFrame, session: Column) -> DataFrame:
-    return (
-        pieces.withColumn("session", session)
-        .groupBy("city", "session")
-        .agg(
-            F.min("first_wet").alias("first_wet"),
-            F.max("last_wet").alias("last_wet"),
-            F.sum("row_count").alias("row_count"),
-            F.max("peak_mm").alias("peak_mm"),
-        )
-        .drop("session")
-    )

@@ -1,25 +1,9 @@
 """How a streaming query is started."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# State grows with the number of cities, so it is kept off the heap. Updates are written as they happen, so a
-# batch without input would have nothing to write.
-_STATEFUL_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-BatchHandler = Callable[[DataFrame, int], None]
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -38,11 +22,6 @@ class StreamRun:
         trigger = {"availableNow": True} if self.until_drained else {"processingTime": self.interval}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def start_updates(self, aggregates: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Pass the rows of a streaming aggregation to ``handle`` in each batch that changes them."""
-        with _defaults(aggregates.sparkSession, _STATEFUL_DEFAULTS):
-            return self.start(aggregates.writeStream.outputMode("update").foreachBatch(handle))
-
     def branch(self, name: str) -> "StreamRun":
         """The run of one of a job's several queries."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
@@ -51,16 +30,3 @@ class StreamRun:
 def drain_in(folder: str) -> StreamRun:
     """A run that ends with its input and has its checkpoint in ``folder``."""
     return StreamRun(f"{folder}/checkpoint", until_drained=True)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query takes its own copy of them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

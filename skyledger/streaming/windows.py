@@ -1,72 +1,77 @@
 """Summaries over windows of observation time.
 
-A window is upserted whenever it changes, so readers see it while it is still open. The watermark only decides
-when its state can be forgotten.
+Each micro-batch stores counts, sums and extremes that combine with those of all others. So readers see a window while
+it is still filling, and a row is counted whenever it comes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.measures import finite, is_plausible, plausible
+from skyledger.functions.utc import HOUR_S, period_start
 from skyledger.operators.cleaning import clean_messages
-from skyledger.operators.readings import low_high_mean
 from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
-from skyledger.sources.stream_tables import KeyedTable
+from skyledger.sources.stream_tables import StreamTable, combining
 from skyledger.sources.tables import HISTORY, RAW_MESSAGES
-from skyledger.streaming.lateness import timely_with_watermark
+from skyledger.streaming.lateness import is_timely
 from skyledger.streaming.run import StreamRun, drain_in
 from skyledger.workspace import work_folder
 
 
-def hourly_table(path: str) -> KeyedTable:
+def hourly_table(path: str) -> StreamTable:
     """Temperature, humidity and rain per city and hour."""
-    statistics = dict.fromkeys(("min_c", "max_c", "mean_c", "mean_humidity_pct", "max_precip_mm"), DOUBLE)
-    schema = record(city=STRING, hour_start=TIMESTAMP, row_count=LONG, **statistics)
-    return KeyedTable(path, schema, ["hour_start", "city"])
+    sums = {"row_count": LONG, "temperatures": LONG, "sum_c": DOUBLE, "humidities": LONG, "sum_pct": LONG}
+    schema = record(city=STRING, hour_start=TIMESTAMP, min_c=DOUBLE, max_c=DOUBLE, max_precip_mm=DOUBLE, **sums)
+    combine = combining(["hour_start", "city"], sum=list(sums), min=["min_c"], max=["max_c", "max_precip_mm"])
+    means = "try_divide(sum_c, temperatures) AS mean_c", "try_divide(sum_pct, humidities) AS mean_humidity_pct"
+    shown = "city", "hour_start", "row_count", "min_c", "max_c", *means, "max_precip_mm"
+    return StreamTable(path, schema, "hour_start", combine, lambda hours: hours.selectExpr(*shown))
 
 
-def wind_table(path: str) -> KeyedTable:
+def wind_table(path: str) -> StreamTable:
     """Wind per city and three-hour window."""
-    statistics = dict.fromkeys(("mean_speed_ms", "max_gust_ms", "vector_speed_ms"), DOUBLE)
-    schema = record(city=STRING, window_start=TIMESTAMP, row_count=LONG, **statistics)
-    return KeyedTable(path, schema, ["window_start", "city"])
+    sums = {"row_count": LONG, "sum_ms": DOUBLE, "vectors": LONG, "sum_east": DOUBLE, "sum_north": DOUBLE}
+    schema = record(city=STRING, window_start=TIMESTAMP, max_gust_ms=DOUBLE, **sums)
+    combine = combining(["window_start", "city"], sum=list(sums), max=["max_gust_ms"])
+    vector_speed = "try_divide(hypot(sum_east, sum_north), vectors) AS vector_speed_ms"
+    shown = "city", "window_start", "row_count", "sum_ms / row_count AS mean_speed_ms", "max_gust_ms", vector_speed
+    return StreamTable(path, schema, "window_start", combine, lambda windows: windows.selectExpr(*shown))
 
 
-def start_hourly_summary(messages: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
+def start_hourly_summary(messages: DataFrame, table: StreamTable, run: StreamRun) -> StreamingQuery:
     """Summarise each city's timely raw messages by UTC hour of observation. Repeats count each time."""
-    measures = ["temperature_c", "humidity_pct", "precip_mm"]
-    hours = (
-        timely_with_watermark(clean_messages(messages, keep=["broker_time"], measures=measures), "broker_time")
-        .groupBy(F.window("event_time", "1 hour"), "city")
-        .agg(
-            F.count("*").alias("row_count"),
-            *low_high_mean(finite("temperature_c")),
-            F.avg("humidity_pct").alias("mean_humidity_pct"),
-            F.max(finite("precip_mm")).alias("max_precip_mm"),
-        )
+    cleaned = clean_messages(messages, keep=["broker_time"], measures=["temperature_c", "humidity_pct", "precip_mm"])
+    shares = cleaned.where(is_timely("broker_time")).select(
+        "city",
+        period_start("event_time", HOUR_S).alias("hour_start"),
+        F.lit(1).alias("row_count"),
+        *[finite("temperature_c").alias(name) for name in ("min_c", "max_c", "sum_c")],
+        _one_if_present(finite("temperature_c")).alias("temperatures"),
+        F.col("humidity_pct").alias("sum_pct"),
+        _one_if_present(F.col("humidity_pct")).alias("humidities"),
+        finite("precip_mm").alias("max_precip_mm"),
     )
-    return run.start_updates(hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)"), table.upsert)
+    return run.start(shares.writeStream.foreachBatch(table.append))
 
 
-def start_sliding_wind(observations: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
+def start_sliding_wind(observations: DataFrame, table: StreamTable, run: StreamRun) -> StreamingQuery:
     """Track each city's wind over three-hour windows that start every hour.
 
     ``vector_speed_ms`` is the length of the mean wind vector. It falls below the mean speed as the wind veers.
     """
     speed, direction = F.col("wind_speed_ms"), F.radians(plausible("wind_direction_deg"))
-    windows = (
-        timely_with_watermark(observations.where(is_plausible("wind_speed_ms")), "ingestion_time")
-        .withColumns({"east": speed * F.sin(direction), "north": speed * F.cos(direction)})
-        .groupBy(F.window("event_time", "3 hours", "1 hour"), "city")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg(speed).alias("mean_speed_ms"),
-            F.max(finite("wind_gust_ms")).alias("max_gust_ms"),
-            F.hypot(F.avg("east"), F.avg("north")).alias("vector_speed_ms"),
-        )
+    shares = observations.where(is_plausible("wind_speed_ms") & is_timely("ingestion_time")).select(
+        "city",
+        F.window("event_time", "3 hours", "1 hour")["start"].alias("window_start"),
+        F.lit(1).alias("row_count"),
+        speed.alias("sum_ms"),
+        _one_if_present(direction).alias("vectors"),
+        (speed * F.sin(direction)).alias("sum_east"),
+        (speed * F.cos(direction)).alias("sum_north"),
+        finite("wind_gust_ms").alias("max_gust_ms"),
     )
-    return run.start_updates(windows.selectExpr("window.start AS window_start", "* EXCEPT (window)"), table.upsert)
+    return run.start(shares.writeStream.foreachBatch(table.append))
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +88,7 @@ def stream_sliding_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     table = wind_table(f"{folder}/table")
     start_sliding_wind(HISTORY.stream(spark, data_dir), table, drain_in(folder)).awaitTermination()
     return table.read(spark)
+
+
+def _one_if_present(value: Column) -> Column:
+    return value.isNotNull().cast("int")

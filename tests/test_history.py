@@ -2,23 +2,24 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from skyledger.operators.messages import decode_observations
-from skyledger.operators.readings import compact, distinct_readings, event_date
+from skyledger.operators.readings import compact, distinct_readings
 from skyledger.plans.history.daily_table import refresh_daily_table, start_daily_table
 from skyledger.plans.history.export import export_documents, republish_cleaned
 from skyledger.plans.history.maintenance import (
-    DATED_HISTORY,
+    as_inserted,
     backfill_dates,
+    history_table,
     merge_messages,
-    start_merged_history,
     write_compacted,
 )
 from skyledger.schemas import OBSERVATION_COLUMNS
-from skyledger.sources.dated_table import DatedTable
 from skyledger.sources.folders import Folder
 from skyledger.sources.tables import HISTORY
 from tests.support.compare import assert_rows, records_of, rows_of
@@ -72,7 +73,7 @@ MERGED_FIRST_DAY = [("A", 8.0, None, "updated"), ("B", 3.5, 2.0, "kept"), ("C",
 
 
 def test_a_merge_replaces_whole_rows_and_leaves_other_dates_untouched(spark, three_days, tmp_path):
-    table = start_merged_history(three_days, str(tmp_path))
+    table = write_compacted(three_days, str(tmp_path))
     other_files = data_files(spark, table, 2, 3)
     merge_messages(table, corrections(spark), CLOCK)
     assert_rows(first_day(spark, table), MERGED_FIRST_DAY)
@@ -85,11 +86,11 @@ def test_a_merge_replaces_whole_rows_and_leaves_other_dates_untouched(spark, thr
 
 
 def test_a_merge_that_dies_after_writing_changes_nothing_until_it_is_rerun(spark, three_days, tmp_path, monkeypatch):
-    table = start_merged_history(three_days, str(tmp_path))
+    table = write_compacted(three_days, str(tmp_path))
     before = rows_of(table.read(spark))
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "mark", Mock(side_effect=InterruptedError))
+        patch.setattr(Folder, "write_text", Mock(side_effect=InterruptedError))
         merge_messages(table, corrections(spark), CLOCK)
     assert_rows(table.read(spark), before)
 
@@ -99,8 +100,8 @@ def test_a_merge_that_dies_after_writing_changes_nothing_until_it_is_rerun(spark
 
 
 def test_a_backfill_replaces_exactly_its_range(spark, three_days, tmp_path):
-    table = DatedTable(str(tmp_path), DATED_HISTORY)
-    table.replace_all(three_days.select("*", event_date()))
+    table = history_table(str(tmp_path))
+    table.replace_all(as_inserted(three_days))
     untouched = data_files(spark, table, 1)
     messages = messages_of(spark, *[envelope("N", observationTime=START_S + day * DAY_S) for day in (0, 1, 1, 3, 4)])
 
@@ -112,7 +113,7 @@ def test_a_backfill_replaces_exactly_its_range(spark, three_days, tmp_path):
 
 
 def test_later_writes_refill_an_emptied_date_and_no_file_is_ever_removed(spark, three_days, tmp_path):
-    table, dated = DatedTable(str(tmp_path), DATED_HISTORY), three_days.select("*", event_date())
+    table, dated = history_table(str(tmp_path)), as_inserted(three_days)
     table.replace_all(dated)
     first_files = set(tmp_path.rglob("*"))
     for _ in range(9):
@@ -132,8 +133,8 @@ def test_a_folder_with_other_content_is_not_taken_over(three_days, tmp_path, con
 
 
 def test_a_refresh_forgets_a_replaced_extreme_and_redoes_only_touched_days(spark, three_days, tmp_path):
-    history = three_days.union(history_of(spark, [observation("A", at(1), temperature_c=40.0)]))
-    table = start_daily_table(history, str(tmp_path))
+    appended = three_days.union(history_of(spark, [observation("A", at(1), temperature_c=40.0)]))
+    history, table = write_compacted(appended, f"{tmp_path}/history"), start_daily_table(appended, f"{tmp_path}/daily")
     other_files = data_files(spark, table, 2, 3)
     correction = messages_of(spark, envelope("A", observationTime=START_S + 3600, temperature=4.5))
     for _ in range(2):
@@ -143,6 +144,27 @@ def test_a_refresh_forgets_a_replaced_extreme_and_redoes_only_touched_days(spark
     assert data_files(spark, table, 2, 3) == other_files
 
 
+def test_refreshes_add_up_and_open_no_file_of_another_date(spark, three_days, tmp_path):
+    history = write_compacted(three_days, f"{tmp_path}/history")
+    table = start_daily_table(three_days, f"{tmp_path}/daily")
+    for file in data_files(spark, history, 2, 3) + data_files(spark, table, 2, 3):
+        # Made up for the test: bytes that are no Parquet, so that opening the file fails.
+        Path(urlparse(file).path).write_bytes(b"not parquet")
+    for hour, temperature in ((1, 30.5), (2, 14.0)):
+        news = messages_of(spark, envelope("A", observationTime=START_S + hour * 3600, temperature=temperature))
+        refresh_daily_table(table, history, news)
+    refreshed = table.read(spark, [date(2024, 1, 1)]).drop("event_date")
+    assert_rows(refreshed, [("A", 3, 3.5, 30.5, 16.0, True), ("B", 1, 3.5, 3.5, 3.5, False)])
+
+
+def test_a_merge_after_a_backfill_leaves_one_row_per_reading_and_counts_its_copies(spark, three_days, tmp_path):
+    table, day = write_compacted(three_days, str(tmp_path)), date(2024, 1, 1)
+    backfill_dates(table, messages_of(spark, *[envelope("A")] * 2, *[envelope("B")] * 3), day, day, CLOCK)
+    merge_messages(table, corrections(spark), CLOCK)
+    merged = table.read(spark, [day]).select("city", "temperature_c", "copies", "action")
+    assert_rows(merged, [("A", 8.0, 2, "updated"), ("B", 3.5, 3, "inserted"), ("C", 3.5, 1, "inserted")])
+
+
 def test_exported_documents_are_strict_json(spark, awkward_dir, tmp_path):
     documents = export_documents(HISTORY.read(spark, awkward_dir), f"{tmp_path}/documents")
     lines = [line for file in tmp_path.glob("documents/*.json") for line in file.read_bytes().splitlines()]

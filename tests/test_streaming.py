@@ -1,7 +1,10 @@
 """The streams across micro-batches, restarts and replays."""
 
+import os
+import time
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,13 +12,15 @@ from pyspark.errors import StreamingQueryException
 
 from skyledger.operators.messages import decode_envelopes, decode_observations
 from skyledger.plans.history.export import republish
-from skyledger.schemas import LONG, MESSAGE, OBSERVATION, OBSERVATION_COLUMNS, STRING, record
-from skyledger.sources.stream_tables import BatchLog, KeyedTable
+from skyledger.schemas import LONG, MESSAGE, OBSERVATION, OBSERVATION_COLUMNS, STRING, TIMESTAMP, record
+from skyledger.sources import stream_tables
+from skyledger.sources.folders import Folder
+from skyledger.sources.stream_tables import StreamTable, combining
 from skyledger.sources.tables import HISTORY, LOCATIONS, RAW_MESSAGES, REPLIES
 from skyledger.sources.topics import FolderTopic
 from skyledger.sql_specs import sql_spec
 from skyledger.streaming import alerts, current, dedupe, rain, windows
-from skyledger.streaming.archive import start_archiving
+from skyledger.streaming.archive import archive_table, refused_table, start_archiving
 from skyledger.streaming.cleaning import start_cleaning, stream_normalize
 from skyledger.streaming.publishing import start_publishing
 from skyledger.streaming.run import StreamRun, drain_in
@@ -23,12 +28,15 @@ from tests.support.compare import assert_matches_sql, assert_rows, records_of, r
 from tests.support.rows import CLOCK, add_file, at, envelope, frame, message, observation
 
 
-def instalments(source, data_dir, order, target_dir, parts=4):
-    """Copy a table to another data folder a part at a time, in arrival order, pausing after each."""
+def instalments(source, data_dir, order, target_dir, parts=4, lagging=False):
+    """Copy a table to another data folder a part at a time, in arrival order, pausing after each.
+
+    If ``lagging``, each part is instead a whole partition of the topic, and spans all times again.
+    """
     rows = pq.read_table(source.path(data_dir)).sort_by(order).to_pylist()
     for part in range(parts):
         start, end = len(rows) * part // parts, len(rows) * (part + 1) // parts
-        add_file(source.path(target_dir), source.schema, rows[start:end])
+        add_file(source.path(target_dir), source.schema, rows[part::parts] if lagging else rows[start:end])
         yield part
 
 
@@ -52,9 +60,12 @@ def lose_last_commit(run):
         ("stream_silence_alerts", HISTORY, "ingestion_time", alerts.silence_table, alerts.start_silence_alerts),
     ],
 )
-def test_restarts_and_a_replay_change_nothing(spark, awkward_dir, tmp_path, spec, source, order, make_table, start):
+@pytest.mark.parametrize(("parts", "lagging"), [(4, False), (2, True)])
+def test_restarts_replays_and_lagging_partitions_change_nothing(
+    spark, awkward_dir, tmp_path, spec, source, order, make_table, start, parts, lagging
+):
     table, run = make_table(f"{tmp_path}/table"), drain_in(tmp_path)
-    for part in instalments(source, awkward_dir, order, tmp_path):
+    for part in instalments(source, awkward_dir, order, tmp_path, parts, lagging):
         start(source.stream(spark, tmp_path), table, run).awaitTermination()
         if part == 1:
             lose_last_commit(run)
@@ -81,10 +92,11 @@ def test_one_run_over_many_micro_batches(spark, awkward_dir, tmp_path, spec, mak
     assert_matches_sql(table.read(spark), sql_spec(spec), awkward_dir)
 
 
-def test_copies_are_recognised_across_restarts_and_untimely_rows_are_kept(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("lagging", [False, True])
+def test_copies_are_recognised_across_restarts_and_untimely_rows_are_kept(spark, awkward_dir, tmp_path, lagging):
     unique, untimely = dedupe.unique_table(f"{tmp_path}/unique"), dedupe.untimely_table(f"{tmp_path}/untimely")
     run = drain_in(tmp_path)
-    for part in instalments(RAW_MESSAGES, awkward_dir, "broker_time", tmp_path):
+    for part in instalments(RAW_MESSAGES, awkward_dir, "broker_time", tmp_path, lagging=lagging):
         dedupe.start_deduplicating(RAW_MESSAGES.stream(spark, tmp_path), unique, untimely, run).awaitTermination()
         if part == 1:
             lose_last_commit(run)
@@ -95,12 +107,12 @@ def test_copies_are_recognised_across_restarts_and_untimely_rows_are_kept(spark,
     assert_matches_sql(untimely.read(spark).select("message_id"), outside, awkward_dir)
 
 
-def test_a_copy_is_remembered_for_the_whole_day_and_a_correction_passes(spark, tmp_path):
+def test_a_copy_is_remembered_and_a_correction_passes_even_after_a_message_from_the_future(spark, tmp_path):
     unique, untimely = dedupe.unique_table(f"{tmp_path}/unique"), dedupe.untimely_table(f"{tmp_path}/untimely")
     a_day_on = envelope("B", observationTime=int(at(24).replace(tzinfo=UTC).timestamp()))
     batches = [
         [message(envelope("A"), at(0))],
-        [message(a_day_on, at(24))],
+        [message(a_day_on, at(24)), message(a_day_on, at(24 * 30))],
         [message(a_day_on, at(24))],
         [message(envelope("A", rainAccumulation=0), at(24)), message(envelope("A", temperature=4.0), at(24))],
     ]
@@ -151,7 +163,8 @@ def test_a_late_shower_joins_two_open_sessions(feed, tmp_path):
     feed(*stream, observation("B", at(26), ingestion_time=at(26)))
     joined = feed(*stream, observation("A", at(2), precip_mm=3.0, ingestion_time=at(26)))
     assert_rows(joined, [(at(0), at(4), 3, 3.0)])
-    assert_rows(feed(*stream, observation("B", at(99))), [(at(0), at(4), 3, 3.0)])
+    assert_rows(feed(*stream, observation("B", at(99), precip_mm=1.0)), [(at(0), at(4), 3, 3.0)])
+    assert_rows(feed(*stream, observation("A", at(-2), precip_mm=1.0)), [(at(-2), at(4), 4, 3.0)])
 
 
 def test_a_long_frost_stays_open_and_a_late_thaw_splits_it(feed, tmp_path):
@@ -166,6 +179,7 @@ def test_a_long_frost_stays_open_and_a_late_thaw_splits_it(feed, tmp_path):
     assert_rows(split, [(at(0), at(90), -3.0), (at(100), None, -8.0)])
     assert_rows(feed(*stream, reading(90, 1.0, ingestion_time=at(102))), [(at(0), None, -8.0)])
     assert_rows(feed(*stream, reading(110, 5.0), reading(200, 5.0)), [(at(0), at(110), -8.0)])
+    assert_rows(feed(*stream, reading(30, 2.0)), [(at(0), at(30), -3.0), (at(60), at(110), -8.0)])
 
 
 def test_a_silence_is_reported_before_the_city_returns(feed, tmp_path):
@@ -179,6 +193,7 @@ def test_a_silence_is_reported_before_the_city_returns(feed, tmp_path):
     assert_rows(feed(*stream, heard("C", 24.5)), [(at(0), None, 90_000.0)])
     assert_rows(feed(*stream), [(at(0), None, 90_000.0)])
     assert_rows(feed(*stream, heard("A", 30)), [(at(0), at(30), 108_000.0)])
+    assert_rows(feed(*stream, heard("A", 23.9)), [])
 
 
 @pytest.fixture
@@ -218,6 +233,15 @@ def test_a_restart_neither_loses_nor_repeats(spark, topics, tmp_path):
         assert cities_in(spark, sink) == ["A", "A", "B"]
 
 
+def test_an_old_file_that_comes_during_a_stop_is_read(spark, topics, tmp_path):
+    source, sink = topics
+    for name, age_days in (("new", 0), ("old", 400)):
+        send(source, name)
+        os.utime(max(Path(source.path).iterdir()), (time.time() - age_days * 86_400,) * 2)
+        start_cleaning(spark, source, sink, drain_in(tmp_path), "earliest").awaitTermination()
+    assert cities_in(spark, sink) == ["new", "old"]
+
+
 @pytest.mark.parametrize("has_backlog", [True, False])
 def test_only_the_first_start_skips_what_is_waiting(spark, topics, tmp_path, has_backlog):
     source, sink = topics
@@ -238,32 +262,53 @@ def test_only_the_first_start_skips_what_is_waiting(spark, topics, tmp_path, has
 
 def test_the_archive_holds_every_message_once_under_its_date(spark, awkward_dir, tmp_path):
     history, topic, run = HISTORY.read(spark, awkward_dir), FolderTopic(f"{tmp_path}/cleaned"), drain_in(tmp_path)
+    refused = [None, b"no JSON", b'{"city": "Timeless"}']
+    add_file(topic.path, MESSAGE, map(message, refused))
     for instalment in (history.where("precip_mm = 0"), history.where("precip_mm != 0")):
-        republish(instalment, topic)
+        republish(instalment.repartition(4), topic)
         start_archiving(spark, topic, f"{tmp_path}/archive", run).awaitTermination()
         lose_last_commit(run)
-    archived = spark.read.parquet(f"{tmp_path}/archive")
-    assert_matches_sql(archived, f"SELECT *, event_time::DATE AS event_date FROM ({sql_spec('history')})", awkward_dir)
-
-
-def test_a_keyed_table_reads_the_same_from_its_snapshots(spark, tmp_path):
-    schema = record(key=STRING, version=LONG)
-    table, newest = KeyedTable(str(tmp_path), schema, ["key"], ["version"], snapshot_every=2), {}
-    for batch_id, batch in enumerate([{"a": 5, "b": 1}, {"a": 3}, {"b": 2}, {"c": 1}, {"a": 4, "c": 2}]):
-        table.upsert(frame(spark, schema, [{"key": key, "version": v} for key, v in batch.items()]), batch_id)
-        newest |= {key: max(version, newest.get(key, 0)) for key, version in batch.items()}
-        assert_rows(table.read(spark), newest.items())
-    assert {Path(file).parents[1].name for file in table.read(spark).inputFiles()} == {"batch_id=3", "batch_id=4"}
-
-
-def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path):
-    log = BatchLog(str(tmp_path), record(id=LONG))
-    log.write(spark.range(1), 0)
-    add_file(tmp_path / "batch_id=1/attempt=1", log.schema, [{"id": 99}])
-    assert_rows(log.read(spark), [(0,)])
-    log.write(spark.range(1, 2), 1)
-    log.write(spark.range(7, 9), 1)
-    assert sorted(rows_of(log.read(spark))) == [(0,), (1,)]
+
+    archived = archive_table(f"{tmp_path}/archive").read(spark)
+    filed = archived.selectExpr("*", "date(regexp_extract(input_file_name(), 'event_date=(.*)/')) AS event_date")
+    assert_matches_sql(filed, f"SELECT *, event_time::DATE AS event_date FROM ({sql_spec('history')})", awkward_dir)
+    assert len({Path(file).parent for file in archived.inputFiles()}) == len(archived.inputFiles())
+    assert_rows(refused_table(f"{tmp_path}/archive").read(spark).select("value"), zip(refused))
+
+
+def test_a_table_reads_the_same_from_ever_fewer_folders_per_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_tables, "FOLDERS_PER_MERGE", 2)
+    schema = record(key=STRING, time=TIMESTAMP, n=LONG)
+    table = StreamTable(str(tmp_path), schema, "time", combining(["key", "time"], sum=["n"]))
+    for batches in range(1, 9):
+        table.append(frame(spark, schema, [{"key": "a", "time": when, "n": 1} for when in (at(0), None)]), batches - 1)
+        assert_rows(table.read(spark), [("a", at(0), batches), ("a", None, batches)])
+        assert len(table.read(spark).inputFiles()) == 2 * batches.bit_count()
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 4, 7, 10_000])
+def test_the_last_manifest_is_found_in_a_few_looks(spark, tmp_path, monkeypatch, count):
+    looks = []
+
+    def exists(folder):
+        looks.append(int(Path(folder.path).name))
+        return looks[-1] <= count
+
+    monkeypatch.setattr(Folder, "exists", exists)
+    assert Folder(spark, str(tmp_path)).first_missing("{}", start=1) == count + 1
+    assert len(looks) <= 30
+
+
+def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path, monkeypatch):
+    table = StreamTable(str(tmp_path), record(id=LONG))
+    table.append(spark.range(1), 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "write_text", Mock(side_effect=InterruptedError))
+        table.append(spark.range(99, 100), 1)
+    assert_rows(table.read(spark), [(0,)])
+    table.append(spark.range(1, 2), 1)
+    table.append(spark.range(7, 9), 1)
+    assert sorted(rows_of(table.read(spark))) == [(0,), (1,)]
 
 
 def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
