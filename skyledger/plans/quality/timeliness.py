@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.utc import DAY_S, HOUR_S, period_number, seconds_between
 from skyledger.operators.joins import join_lookup
-from skyledger.operators.ranks import percentile_position, value_slice, values_at
+from skyledger.operators.ranks import percentile_position, value_slice, with_running_sums
 from skyledger.operators.readings import ingestion_date
 from skyledger.operators.series import steps_between
 from skyledger.sources.tables import HISTORY
@@ -18,22 +18,24 @@ def measure_delays(history: DataFrame) -> DataFrame:
     Rows observed after their ingestion have a wrong clock. They are counted as ``future_rows`` and left out of
     everything else. ``p50_s`` and ``p99_s`` are exact.
     """
-    delay = seconds_between("event_time", "ingestion_time").alias("delay_s")
-    rows = history.select("city", "event_time", "ingestion_time", ingestion_date(), delay)
-    arrived = rows.where("delay_s >= 0")
-    counts = rows.groupBy("ingestion_date").agg(
-        F.count("*").alias("row_count"),
-        F.expr("count_if(delay_s < 0) AS future_rows"),
-        F.expr(f"count_if(delay_s > {HOUR_S}) AS over_hour"),
-        F.expr(f"count_if(delay_s > {DAY_S}) AS over_day"),
+    arrivals = history.groupBy("ingestion_time", "event_time", "city").count()
+    delays = (
+        _with_overtaken(arrivals)
+        .groupBy(ingestion_date(), seconds_between("event_time", "ingestion_time").alias("delay_s"))
+        .agg(F.sum("count").alias("rows"), F.expr("sum(if(overtaken, count, 0)) AS overtaken"))
+        .selectExpr("*", "if(delay_s < 0, 0, rows) AS arrived")
     )
-    overtaken = _overtaken_arrivals(arrived).groupBy(ingestion_date()).agg(F.sum("count").alias("out_of_order"))
-    positions = {"p50_s": percentile_position(50), "p99_s": percentile_position(99)}
-    percentiles = values_at(arrived, ["ingestion_date"], "delay_s", value_slice("delay_s"), **positions)
-    return (
-        counts.join(overtaken, "ingestion_date", "left")
-        .join(percentiles.drop("n"), "ingestion_date", "left")
-        .fillna(0, ["out_of_order"])
+    ranked = with_running_sums(cut_lineage(delays), ["ingestion_date"], "delay_s", value_slice("delay_s"), ["arrived"])
+    reached = {percent: f"arrived > 0 AND arrived_so_far >= {percentile_position(percent)}" for percent in (50, 99)}
+    percentiles = [F.expr(f"min(if({reached[percent]}, delay_s, NULL)) AS p{percent}_s") for percent in reached]
+    days = ranked.withColumnRenamed("arrived_total", "n").groupBy("ingestion_date")
+    return days.agg(
+        F.sum("rows").alias("row_count"),
+        F.expr("sum(rows - arrived) AS future_rows"),
+        F.expr(f"sum(if(delay_s > {HOUR_S}, rows, 0)) AS over_hour"),
+        F.expr(f"sum(if(delay_s > {DAY_S}, rows, 0)) AS over_day"),
+        F.sum("overtaken").alias("out_of_order"),
+        *percentiles,
     )
 
 
@@ -67,25 +69,21 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(HISTORY.read(spark, data_dir))
 
 
-def _overtaken_arrivals(rows: DataFrame) -> DataFrame:
-    """The arrivals, with their ``count``, that were ingested strictly after a strictly newer one of their city.
+def _with_overtaken(arrivals: DataFrame) -> DataFrame:
+    """Mark the arrivals that were ingested strictly after a strictly newer one of their city.
 
     The newest event time so far is tracked within each hour of ingestion, and from hour to hour on one row each.
     """
-    hour = period_number("ingestion_time", HOUR_S).alias("hour")
+    believable = F.when(F.col("event_time") <= F.col("ingestion_time"), F.col("event_time"))
+    rows = cut_lineage(arrivals).withColumns({"hour": period_number("ingestion_time", HOUR_S), "observed": believable})
     earlier_hours = Window.partitionBy("city").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     overtaken_hours = (
-        rows.groupBy("city", hour)
-        .agg(F.min("event_time").alias("oldest"), F.max("event_time").alias("newest"))
+        rows.groupBy("city", "hour")
+        .agg(F.min("observed").alias("oldest"), F.max("observed").alias("newest"))
         .withColumn("newest_before_hour", F.max("newest").over(earlier_hours))
         .where("newest_before_hour > oldest")
     )
     in_hour = Window.partitionBy("city", "hour").orderBy(F.unix_micros("ingestion_time"))
-    newest_in_hour = F.max("event_time").over(in_hour.rangeBetween(Window.unboundedPreceding, -1))
-    return (
-        rows.groupBy("city", hour, "ingestion_time", "event_time")
-        .count()
-        .join(overtaken_hours, ["city", "hour"], "left")
-        .withColumn("newest_before", F.greatest("newest_before_hour", newest_in_hour))
-        .where("newest_before > event_time")
-    )
+    newest_in_hour = F.max("observed").over(in_hour.rangeBetween(Window.unboundedPreceding, -1))
+    joined = rows.join(overtaken_hours, ["city", "hour"], "left")
+    return joined.withColumn("overtaken", F.greatest("newest_before_hour", newest_in_hour) > F.col("observed"))
