@@ -1,5 +1,6 @@
 """Positions and distances on a spherical Earth."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,9 +46,20 @@ def chord_km(other: Column) -> Column:
     return F.sqrt(x * x + y * y + z * z)
 
 
-def coordinates_below(x: str, y: str, z: str) -> dict[str, Column]:
-    """Columns ``lat, lon`` of the surface point in the direction of a vector, such as a mean of positions."""
+def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """Directions from the Earth's centre, for use inside a task. Two multiply to the cosine of the arc between them."""
+    lat, lon = np.radians(lat), np.radians(lon)
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+
+
+def displaced(lat: str, lon: str, east_km: str, north_km: str) -> dict[str, Column]:
+    """Columns ``lat, lon`` of the point that a great circle with this initial step leads to."""
+    start, arc = f"radians({lat})", f"hypot({east_km}, {north_km}) / {EARTH_RADIUS_KM}D"
+    direction = f"atan2({east_km}, {north_km})"
+    up = f"sin({start}) * cos({arc}) + cos({start}) * sin({arc}) * cos({direction})"
+    out = f"cos({start}) * cos({arc}) - sin({start}) * sin({arc}) * cos({direction})"
+    aside = f"sin({arc}) * sin({direction})"
     return {
-        "lat": F.expr(f"degrees(atan2({z}, hypot({x}, {y})))"),
-        "lon": F.expr(f"degrees(atan2({y}, {x}))"),
+        "lat": F.expr(f"degrees(atan2({up}, hypot({out}, {aside})))"),
+        "lon": F.expr(f"pmod({lon} + degrees(atan2({aside}, {out})) + 180, 360) - 180"),
     }

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from skyledger.workspace import cut_lineage
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 2_000_000
+ROWS_PER_BLOCK = 256
 
 _SAMPLED_ROWS_PER_SALT = 200
 _SALTS_WITHOUT_COUNTS = 32
@@ -33,6 +34,35 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both are read twice.
+
+    Such a key's rows are dealt into blocks, and every block of one side meets every block of the other in a task of
+    its own. So no task makes more than about ``ROWS_PER_BLOCK`` squared rows for one key.
+    """
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    blocks = sides.groupBy(key).agg(
+        F.expr(f"count_if(is_left) div {ROWS_PER_BLOCK} + 1 AS left_blocks"),
+        F.expr(f"count_if(NOT is_left) div {ROWS_PER_BLOCK} + 1 AS right_blocks"),
+    )
+    crowded = cut_lineage(blocks.where("left_blocks * right_blocks > 1"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = join_lookup(rows, crowded, [key], "left").fillna(1, ["left_blocks", "right_blocks"])
+        own_block = F.pmod(F.xxhash64(*rows.columns), f"{own}_blocks").alias(f"{own}_block")
+        every_other_block = F.expr(f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block")
+        return counted.select(*rows.columns, own_block, every_other_block)
+
+    keys = [key, "left_block", "right_block"]
+    joined = spread(dealt(left, "left", "right"), *keys).join(spread(dealt(right, "right", "left"), *keys), keys)
+    return joined.drop("left_block", "right_block")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into all partitions. Left to itself, Spark merges small ones however much work their rows will cause."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def shared_partitions(rows: DataFrame, *keys: str, **computed_keys: Column) -> DataFrame:
     """Shuffle once for a summary by these keys, the join back to the rows, and any window over the same keys.
 
@@ -59,11 +89,17 @@ def _with_salt_counts(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> li
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of scalars and arrays of numbers is within the limit, by a count of its bytes."""
-    sizes = [str(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns))]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            sizes.append(f"coalesce(octet_length({field.name}), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"coalesce(array_size({field.name}), 0) * {_FIELD_BYTES}")
+    """Whether a table of scalars, records and arrays of numbers is within the limit, by a count of its bytes."""
+    sizes = [str(_ROW_OVERHEAD_BYTES), *(_bytes_of(field.name, field.dataType) for field in table.schema)]
     return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
+
+
+def _bytes_of(value: str, dtype: DataType) -> str:
+    sizes = [str(_FIELD_BYTES)]
+    if isinstance(dtype, StringType | BinaryType):
+        sizes.append(f"coalesce(octet_length({value}), 0)")
+    elif isinstance(dtype, ArrayType):
+        sizes.append(f"coalesce(array_size({value}), 0) * {_FIELD_BYTES}")
+    elif isinstance(dtype, StructType):
+        sizes += [_bytes_of(f"{value}.{field.name}", field.dataType) for field in dtype]
+    return " + ".join(sizes)

@@ -1,11 +1,15 @@
 """The exact nearest neighbours of every site, at any density and any distance.
 
 No single search radius suits both a city centre and an ocean. So each point first learns a distance within which
-it surely has enough neighbours, and then searches the eight cubic cells of just that size around it.
+it surely has enough neighbours, and then searches the regions that this distance reaches into. Space is cut so that
+all regions hold about as many sites, so the search of a remote place is shared among many tasks.
 """
 
-import itertools
+import json
+import math
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,7 +17,43 @@ from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, MARGIN_KM, cartesian_
 from skyledger.operators.joins import join_lookup
 from skyledger.workspace import cut_lineage
 
+SITES_PER_REGION = 32
+
 _POINT = ["lat", "lon"]
+_MAX_HALVINGS = 16
+_SAMPLED_PER_REGION = 16
+
+
+@dataclass(frozen=True)
+class Regions:
+    """Space halved again and again. Node ``n`` is cut across an axis into the nodes ``2n`` and ``2n + 1``."""
+
+    halvings: int
+    axes: list[int]
+    cuts: list[float]
+
+    @classmethod
+    def dividing(cls, sites: DataFrame) -> "Regions":
+        """Cut at the medians of a sample of at most about a million ``x, y, z``. Any cuts give the same neighbours."""
+        size = max(sites.count(), 1)
+        halvings = min(max(math.ceil(math.log2(size / SITES_PER_REGION)), 1), _MAX_HALVINGS)
+        sample = sites.select(*AXES).sample(min(1.0, (_SAMPLED_PER_REGION << halvings) / size), 0).toArrow()
+        waiting, axes, cuts = {1: np.column_stack(sample.columns)}, [0], [0.0]
+        for node in range(1, 1 << halvings):
+            points = waiting.pop(node)
+            axes.append(int(np.ptp(points, axis=0).argmax()) if len(points) else 0)
+            cuts.append(float(np.median(points[:, axes[node]])) if len(points) else 0.0)
+            beyond = points[:, axes[node]] > cuts[node]
+            waiting[2 * node], waiting[2 * node + 1] = points[~beyond], points[beyond]
+        return cls(halvings, axes, cuts)
+
+    def within(self, reach: str) -> Column:
+        """The regions that a cube around the row's ``x, y, z`` reaches into."""
+        axis = f"from_json('{json.dumps(self.axes)}', 'array<int>')[node]"
+        past_cut = f"array(x, y, z)[{axis}] - from_json('{json.dumps(self.cuts)}', 'array<double>')[node]"
+        halves = f"sequence(2 * node + int({past_cut} > {reach}), 2 * node + int({past_cut} > -{reach}))"
+        descend = f"(nodes, level) -> flatten(transform(nodes, node -> {halves}))"
+        return F.expr(f"aggregate(sequence(1, {self.halvings}), array(1), {descend})")
 
 
 def nearest_sites(sites: DataFrame, count: int) -> DataFrame:
@@ -36,7 +76,7 @@ def nearest_sites(sites: DataFrame, count: int) -> DataFrame:
 
 
 def _with_sure_reach(sites: DataFrame, count: int) -> DataFrame:
-    """Add ``reach``, a distance that holds ``count`` other sites, and a cell ``width`` of at least twice that.
+    """Add ``reach``, a distance that holds ``count`` other sites.
 
     Any sites give a valid bound. The ones beside a site on a Z-order curve give a tight one.
     """
@@ -48,27 +88,18 @@ def _with_sure_reach(sites: DataFrame, count: int) -> DataFrame:
         .withColumn("stretch", F.spark_partition_id())
         .withColumn("beside", F.collect_list(F.struct(*AXES)).over(beside))
         .withColumn("reach", F.coalesce(enough, F.lit(2 * EARTH_RADIUS_KM)) + MARGIN_KM)
-        .selectExpr(*sites.columns, "reach", "pow(2, ceil(log2(2 * reach))) AS width")
+        .select(*sites.columns, "reach")
     )
 
 
 def _within_reach(sites: DataFrame) -> DataFrame:
     """Each distinct point with every ``neighbour`` in its reach, those at the point itself included."""
-    # Widths are powers of two between the margin and the Earth's size, so there are at most 35.
-    widths = [row.width for row in sites.select("width").distinct().collect()]
-    others = sites.withColumn("width", F.explode(F.lit(widths).cast("array<double>"))).selectExpr(
-        "width",
-        *[f"floor({axis} / width) AS cell_{axis}" for axis in AXES],
-        "struct(name, lat, lon, x, y, z) AS other",
-    )
-    corners = [list(corner) for corner in itertools.product((0, 1), repeat=3)]
-    probes = (
-        _first(sites, 1, Window.partitionBy(_POINT).orderBy("reach"))
-        .withColumn("corner", F.explode(F.lit(corners)))
-        .selectExpr("*", *[f"floor({axis} / width - 0.5) + corner[{i}] AS cell_{axis}" for i, axis in enumerate(AXES)])
-    )
+    regions = Regions.dividing(sites)
+    others = sites.select(F.explode(regions.within("0")).alias("region"), F.struct("*").alias("other"))
+    points = _first(sites, 1, Window.partitionBy(_POINT).orderBy("reach"))
     return (
-        probes.join(others, ["width", "cell_x", "cell_y", "cell_z"])
+        points.withColumn("region", F.explode(regions.within("reach")))
+        .join(others, "region")
         .where(chord_km(F.col("other")) <= F.col("reach"))
         .withColumn("distance_km", distance_km("lat", "lon", "other.lat", "other.lon"))
         .selectExpr(*_POINT, "other.name AS neighbour", "distance_km")

@@ -7,12 +7,14 @@ need no special care, and a straight line through the Earth orders distances jus
 
 import itertools
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, MARGIN_KM, cartesian_km, chord_km, distance_km, is_on_earth
+from skyledger.operators.joins import join_in_blocks, join_lookup
 from skyledger.workspace import cut_lineage
 
 POINTS_PER_CELL = 128
@@ -104,27 +106,39 @@ def surroundings(places: DataFrame, radius_km: float, points_per_cell: int = POI
 def site_pairs(sites: DataFrame, radius_km: float) -> DataFrame:
     """``name, neighbour, distance_km`` for every two sites within the radius, with the smaller name first."""
     near = surroundings(sites, radius_km)
-    placed = sites.join(near.points, ["lat", "lon"])
+    placed = cut_lineage(join_lookup(sites, near.points, ["lat", "lon"]))
     first = placed.selectExpr("point", "name", "lat AS lat_a", "lon AS lon_a")
     second = placed.selectExpr("explode(patches) AS patch", "name AS neighbour", "lat AS lat_b", "lon AS lon_b")
-    pairs = first.join(near.cover, "point").join(second, "patch").where("name < neighbour")
+    pairs = join_in_blocks(join_lookup(first, near.cover, ["point"]), second, "patch").where("name < neighbour")
     return pairs.select("name", "neighbour", distance_km("lat_a", "lon_a", "lat_b", "lon_b").alias("distance_km"))
 
 
-def join_nearby(left: DataFrame, right: DataFrame, radius_km: float, keys: list[str]) -> DataFrame:
+def join_nearby(left: DataFrame, right: DataFrame, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
     """Each left row with every right row, as the record ``other``, that has its ``keys`` and lies in the radius.
 
-    Both sides need ``lat, lon``. This lists pairs, so it is for rows of bounded density, such as map cells.
+    Both sides need ``lat, lon``. This lists pairs, so the right side must be of bounded density, as map cells are.
     """
     grid = _Grid(radius_km)
     probes = grid.probe(left.withColumns(cartesian_km("lat", "lon"))).drop(*AXES)
     others = right.withColumns(cartesian_km("lat", "lon"))
     others = others.select(*keys, grid.cell(0).alias("cell"), F.struct(*right.columns).alias("other"))
-    pairs = probes.join(others, [*keys, "cell"]).drop("cell")
+    pairs = join_lookup(probes, others, [*keys, "cell"]).drop("cell")
     pairs = pairs.withColumn("distance_km", distance_km("lat", "lon", "other.lat", "other.lon"))
     return pairs.where(F.col("distance_km") <= radius_km)
 
 
+def in_nearby_tiles(rows: DataFrame, radius_km: float, min_width_km: float = 0.0) -> DataFrame:
+    """Repeat each row for every cubic ``tile`` within the radius of its ``lat, lon``. In one it is ``at_home``."""
+    reach, width = radius_km + MARGIN_KM, max(4 * radius_km, min_width_km)
+    placed = rows.withColumns(cartesian_km("lat", "lon"))
+    for axis in AXES:
+        indexes = f"sequence(floor(({axis} - {reach}D) / {width}D), floor(({axis} + {reach}D) / {width}D))"
+        placed = placed.selectExpr("*", f"explode({indexes}) AS tile_{axis}")
+    at_home = " AND ".join(f"tile_{axis} = floor({axis} / {width}D)" for axis in AXES)
+    tile = f"(tile_x * {2**21} + tile_y) * {2**21} + tile_z"
+    return placed.selectExpr(*rows.columns, f"{tile} AS tile", f"{at_home} AS at_home")
+
+
 def _uncrowded_level(points: DataFrame, grid: _Grid, points_per_cell: int) -> int:
     cells = points.select(F.posexplode(F.array(*map(grid.cell, grid.levels))).alias("level", "cell"))
     crowded = cells.groupBy("level", "cell").count().where(f"count > {points_per_cell}")

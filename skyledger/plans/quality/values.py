@@ -1,5 +1,7 @@
 """What the measures hold, given that cleaning checks no ranges."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +11,32 @@ from skyledger.schemas import MEASURE_COLUMNS
 from skyledger.sources.tables import HISTORY
 
 
-def broken_rules(history: DataFrame) -> DataFrame:
-    """One row for each reading and ``rule`` that it breaks, with the ``observed`` value.
+class ValueRule(NamedTuple):
+    """A rule for one reading, and the columns that cannot be trusted where it is broken."""
+
+    name: str
+    suspects: tuple[str, ...]
+    is_broken: Column
+
+
+def value_rules() -> list[ValueRule]:
+    """A range rule is named after its column; null passes it, NaN and infinities do not.
 
-    A range rule is named after its column; null passes it, NaN and infinities do not. ``min_above_max`` and
-    ``gust_below_speed`` compare two columns where both are finite.
+    ``min_above_max`` and ``gust_below_speed`` compare two columns where both are finite.
     """
-    rules = [(column, column, ~is_plausible(column)) for column in PHYSICAL_RANGES]
-    rules.append(("min_above_max", "temperature_min_c", _exceeds("temperature_min_c", "temperature_max_c")))
-    rules.append(("gust_below_speed", "wind_gust_ms", _exceeds("wind_speed_ms", "wind_gust_ms")))
+    extremes = "temperature_min_c", "temperature_max_c"
+    return [
+        *(ValueRule(column, (column,), ~is_plausible(column)) for column in PHYSICAL_RANGES),
+        ValueRule("min_above_max", extremes, _exceeds(*extremes)),
+        ValueRule("gust_below_speed", ("wind_gust_ms",), _exceeds("wind_speed_ms", "wind_gust_ms")),
+    ]
+
+
+def broken_rules(history: DataFrame) -> DataFrame:
+    """One row for each reading and ``rule`` that it breaks, with the ``observed`` value."""
     findings = [
-        F.when(broken, F.expr(f"named_struct('rule', '{rule}', 'observed', double({column}))"))
-        for rule, column, broken in rules
+        F.when(rule.is_broken, F.expr(f"named_struct('rule', '{rule.name}', 'observed', double({rule.suspects[0]}))"))
+        for rule in value_rules()
     ]
     return (
         distinct_readings(history, *MEASURE_COLUMNS)

@@ -1,59 +1,69 @@
 """Checking each city against the cities around it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import is_on_earth
-from skyledger.functions.utc import HOUR_S, period_start
-from skyledger.operators.joins import join_lookup
-from skyledger.operators.proximity import POINTS_PER_CELL, surroundings
+from skyledger.functions.geo import EARTH_RADIUS_KM, is_on_earth, unit_vectors
+from skyledger.functions.utc import HOUR_S, period_number, period_start
+from skyledger.operators.joins import join_lookup, spread
+from skyledger.operators.proximity import in_nearby_tiles
 from skyledger.operators.readings import plausible_temperatures
 from skyledger.sources.tables import HISTORY
 from skyledger.workspace import cut_lineage
 
+CITIES_PER_TASK = 4096
+
+_CHECKED = "city string, event_time timestamp, temperature_c double, buddies long, buddy_median_c double"
+_DISTANCES_AT_ONCE = 1 << 21
+
 
 def check_against_buddies(
     history: DataFrame,
     radius_km: float = 50.0,
     min_buddies: int = 3,
     tolerance_c: float = 5.0,
-    points_per_cell: int = POINTS_PER_CELL,
+    cities_per_task: int = CITIES_PER_TASK,
 ) -> DataFrame:
-    """Each city's last temperature of each hour beside the exact median of the other cities' within the radius.
+    """Each city's last reading of each hour beside the exact median of the other cities' within the radius.
 
-    It is ``suspect`` if the two differ by more than ``tolerance_c``. Cities are never paired up. Points that
-    see the same patches form one neighbourhood, whose temperatures are counted and ranked once per hour,
-    the city's own included. Its three middle values are enough to give the median without any one member.
+    It is ``suspect`` if the two differ by more than ``tolerance_c``. No pair of cities becomes a row. A reading goes
+    once to each map tile within its reach, where distances and medians are worked out on arrays. The cities of a
+    crowded tile are checked ``cities_per_task`` at a time, each lot against all of that hour's readings around it.
     """
-    hourly = cut_lineage(_last_of_each_hour(history))
-    near = surroundings(hourly, radius_km, points_per_cell)
-    views = near.cover.groupBy("point").agg(F.sort_array(F.collect_list("patch")).alias("seen"))
-    neighbourhoods = cut_lineage(views.groupBy("seen").agg(F.min("point").alias("neighbourhood")))
-    points = near.points.join(views, "point").join(neighbourhoods, "seen")
-    points = points.select("lat", "lon", "patches", "neighbourhood")
-    placed = join_lookup(hourly, points, ["lat", "lon"])
-
-    counts = (
-        placed.selectExpr("explode(patches) AS patch", "hour_start", "temperature_c")
-        .groupBy("patch", "hour_start", "temperature_c")
-        .count()
-        .join(neighbourhoods.selectExpr("neighbourhood", "explode(seen) AS patch"), "patch")
+    copies = in_nearby_tiles(cut_lineage(_last_of_each_hour(history)), radius_km)
+    lots = copies.where("at_home").groupBy("hour", "tile").agg(F.ceil(F.count("*") / cities_per_task).alias("lots"))
+    is_checked = "at_home AND pmod(xxhash64(city), lots) = lot"
+    dealt = (
+        join_lookup(copies, lots.where("lots > 1"), ["hour", "tile"], "left")
+        .fillna(1, ["lots"])
+        .selectExpr("*", "explode(sequence(0, lots - 1)) AS lot")
+        .withColumn("city", F.expr(f"if({is_checked}, city, NULL)"))
     )
-    middles = _middle_values(counts).where(F.col("buddies") >= min_buddies)
-
-    # Taking a value out of a sorted list moves every position from its own onwards one value up.
-    at_first, at_second = "if(first < temperature_c, first, second)", "if(second < temperature_c, second, third)"
-    median = f"if(buddies % 2 = 1, {at_first}, ({at_first} + {at_second}) / 2) AS buddy_median_c"
-    return (
-        placed.join(middles, ["neighbourhood", "hour_start"])
-        .selectExpr("city", "hour_start", "temperature_c", "buddies", median)
-        .withColumn("suspect", F.expr("round(abs(temperature_c - buddy_median_c), 6)") > tolerance_c)
+    tiles = (
+        spread(dealt, "hour", "tile", "lot")
+        .groupBy("hour", "tile", "lot")
+        .agg(F.expr("sort_array(collect_list(struct(temperature_c, lat, lon, city, event_time))) AS readings"))
+        .where(f"size(readings) > {min_buddies} AND exists(readings, reading -> reading.city IS NOT NULL)")
+    )
+    medians = tiles.select("readings").mapInArrow(partial(_check_tiles, radius_km=radius_km), _CHECKED)
+    return medians.where(F.col("buddies") >= min_buddies).select(
+        "city",
+        period_start("event_time", HOUR_S).alias("hour_start"),
+        *medians.columns[1:],
+        (F.expr("round(abs(temperature_c - buddy_median_c), 6)") > tolerance_c).alias("suspect"),
     )
 
 
 def buddy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each city's hourly temperature against nearby cities, to expose offset or broken sensors."""
-    return check_against_buddies(HISTORY.read(spark, data_dir))
+    return check_against_buddies(HISTORY.read(spark, data_dir)).drop("event_time")
 
 
 def _last_of_each_hour(history: DataFrame) -> DataFrame:
@@ -61,19 +71,32 @@ def _last_of_each_hour(history: DataFrame) -> DataFrame:
     return (
         plausible_temperatures(history, "latitude", "longitude")
         .where(is_on_earth("latitude", "longitude"))
-        .groupBy(period_start("event_time", HOUR_S).alias("hour_start"), "city")
+        .groupBy(period_number("event_time", HOUR_S).alias("hour"), "city")
         .agg(last)
-        .select("city", "hour_start", "last.temperature_c", "last.lat", "last.lon")
+        .select("city", "hour", "last.*")
     )
 
 
-def _middle_values(counts: DataFrame) -> DataFrame:
-    """For each neighbourhood and hour, the three temperatures from the lower middle of a member's ``buddies`` on."""
-    group = Window.partitionBy("neighbourhood", "hour_start").orderBy("temperature_c")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.withColumns({"so_far": F.sum("count").over(group), "buddies": F.sum("count").over(whole_group) - 1})
-    picks = [
-        F.expr(f"min(if(so_far >= (buddies + 1) div 2 + {offset}, temperature_c, NULL)) AS {name}")
-        for offset, name in enumerate(("first", "second", "third"))
-    ]
-    return ranked.groupBy("neighbourhood", "hour_start").agg(F.max("buddies").alias("buddies"), *picks)
+def _check_tiles(batches: Iterable[pa.RecordBatch], radius_km: float) -> Iterator[pa.RecordBatch]:
+    """Check the readings that name their city. They are sorted by temperature, so the middle buddy is the median."""
+    least_cosine = math.cos(min(radius_km / EARTH_RADIUS_KM, math.pi))
+    for batch in batches:
+        readings = pa.RecordBatch.from_struct_array(batch["readings"].flatten())
+        temperatures = readings["temperature_c"].to_numpy()
+        positions = unit_vectors(readings["lat"].to_numpy(), readings["lon"].to_numpy())
+        is_checked = readings["city"].is_valid().to_numpy(zero_copy_only=False)
+        buddies, medians = np.zeros(len(readings), np.int64), np.zeros(len(readings))
+
+        edges = batch["readings"].offsets.to_numpy()
+        for first, stop in pairwise((edges - edges[0]).tolist()):
+            checked, step = first + np.flatnonzero(is_checked[first:stop]), _DISTANCES_AT_ONCE // (stop - first) + 1
+            for own in (checked[start : start + step] for start in range(0, len(checked), step)):
+                is_buddy = positions[own] @ positions[first:stop].T >= least_cosine
+                is_buddy[np.arange(len(own)), own - first] = False
+                so_far = is_buddy.cumsum(axis=1, dtype=np.int32)
+                count = so_far[:, -1:]
+                lower, upper = (first + (so_far >= rank).argmax(axis=1) for rank in ((count + 1) // 2, count // 2 + 1))
+                buddies[own], medians[own] = count[:, 0], (temperatures[lower] + temperatures[upper]) / 2
+
+        kept = {name: readings[name] for name in ("city", "event_time", "temperature_c")}
+        yield pa.record_batch(kept | {"buddies": buddies, "buddy_median_c": medians}).filter(buddies > 0)

@@ -4,23 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import steady_mean
-from skyledger.functions.utc import DAY_S, HOUR_S, period_number
+from skyledger.functions.utc import HOUR_S, period_number
 from skyledger.operators.joins import shared_partitions
 from skyledger.operators.readings import plausible_temperatures
 from skyledger.workspace import cut_lineage
 
+_WEEK_HOURS = 7 * 24
+
 
 def weekly_series(history: DataFrame) -> DataFrame:
     """Per city and ``week``, the map ``means`` from each UTC clock hour, counted from 1970, to its mean temperature.
 
     A city is compared with several others. Joining whole weeks moves one row where single hours would move 168.
+    ``slots`` holds the same means by hour of the week, where they can be looked up without a search.
     """
+    week = period_number("event_time", _WEEK_HOURS * HOUR_S)
+    slots = f"transform(sequence(0, {_WEEK_HOURS - 1}), slot -> means[int(week * {_WEEK_HOURS} + slot)]) AS slots"
     return cut_lineage(
-        shared_partitions(plausible_temperatures(history), "city", week=period_number("event_time", 7 * DAY_S))
+        shared_partitions(plausible_temperatures(history), "city", week=week)
         .groupBy("city", "week", period_number("event_time", HOUR_S).cast("int").alias("hour"))
         .agg(steady_mean("temperature_c").alias("mean_c"))
         .groupBy("city", "week")
         .agg(F.map_from_entries(F.collect_list(F.struct("hour", "mean_c"))).alias("means"))
+        .selectExpr("*", slots)
     )
 
 
@@ -32,10 +38,10 @@ def hours_of(series: DataFrame) -> DataFrame:
 
 def shared_hours(series: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each pair of ``city, neighbour`` with ``mean_c`` and ``neighbour_c`` for every hour that both have."""
-    theirs = series.selectExpr("city AS neighbour", "week", "means AS neighbour_means")
+    theirs = series.selectExpr("city AS neighbour", "week", "slots AS theirs")
     both = series.join(pairs, "city").join(theirs, ["neighbour", "week"])
     return (
         hours_of(both)
-        .selectExpr(*pairs.columns, "day", "hour", "mean_c", "neighbour_means[hour] AS neighbour_c")
+        .selectExpr(*pairs.columns, "day", "hour", "mean_c", f"theirs[pmod(hour, {_WEEK_HOURS})] AS neighbour_c")
         .where("neighbour_c IS NOT NULL")
     )

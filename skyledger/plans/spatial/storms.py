@@ -1,88 +1,108 @@
-"""Finding low-pressure centres and following them from hour to hour."""
+"""Finding low-pressure centres and following them from hour to hour.
+
+Stations often stand in clumps much smaller than a low, so the place of the lowest pressure hardly moves while one
+passes. Its motion shows instead in when the trough reaches each station: those times rise across the map in the
+direction of travel, by the inverse of the speed.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import bearing_deg, cartesian_km, coordinates_below, distance_km, is_on_earth
-from skyledger.functions.measures import is_plausible
-from skyledger.functions.utc import HOUR_S, period_number
+from skyledger.functions.geo import bearing_deg, displaced
+from skyledger.functions.utc import HOUR_S
 from skyledger.operators.components import with_component
 from skyledger.operators.proximity import join_nearby
-from skyledger.operators.readings import distinct_readings
-from skyledger.operators.series import interpolate_hourly
 from skyledger.plans.spatial.cells import cell_number
-from skyledger.sources.tables import HISTORY
+from skyledger.plans.spatial.troughs import trough_passages
+from skyledger.sources.tables import HISTORY, MESH_PRESSURES
 from skyledger.workspace import cut_lineage
 
+# A passage shows a centre for so many hours either way, and tells of its motion for longer.
+_SIGHTED_HOURS = 2
+_TIMED_HOURS = 8
+# The error of a passage timed from one sample. It is mixed into the misfit, which a few stations can lack by luck.
+_ASSUMED_ERROR_H = 0.7
+_ASSUMED_STATIONS = 2
+_MIN_STATIONS = 4
+
 
 @dataclass(frozen=True)
 class StormRules:
-    """What counts as a storm.
+    """What counts as a storm, and when its motion counts as known.
 
-    A centre lies below ``low_hpa``, is the lowest of the observed map cells within ``radius_km``, and is at least
-    ``min_depth_hpa`` below the highest of them. Between sightings it moves at most ``max_step_km`` and is lost
-    for at most ``max_step_hours``. A track has at least ``min_fixes`` sightings.
+    A trough falls below ``low_hpa`` and is at least ``min_depth_hpa`` deep. The deepest within ``radius_km`` marks a
+    centre, whose motion is fitted to the stations within ``fit_km``. The motion is known if the standard error of its
+    speed is at most the share ``max_speed_error``, and that of its heading at most ``max_heading_error_deg``. The next
+    sighting lies within ``max_miss_km`` of where the centre is expected, and at most ``max_step_hours`` later, or
+    ``max_unseen_hours`` if the motion is known. A track has at least ``min_fixes`` sightings.
     """
 
     low_hpa: float = 1005.0
+    min_depth_hpa: float = 4.0
     radius_km: float = 500.0
-    min_depth_hpa: float = 2.0
-    max_step_km: float = 250.0
+    fit_km: float = 300.0
+    max_speed_error: float = 0.2
+    max_heading_error_deg: float = 15.0
+    max_miss_km: float = 300.0
     max_step_hours: int = 3
+    max_unseen_hours: int = 24
     min_fixes: int = 3
 
 
-def pressure_map(history: DataFrame, max_span_s: int = 6 * HOUR_S) -> DataFrame:
-    """The mean pressure of each one-degree cell at each whole ``hour``, placed at the mean of its cities.
-
-    Cities report at different times, so each is interpolated to the hour first. Otherwise the lowest cell would
-    jump to whichever city had just reported. The result has at most one row per cell and hour, however many
-    cities there are.
-    """
-    readings = distinct_readings(history, "latitude", "longitude", "pressure_hpa")
-    usable = readings.where(is_plausible("pressure_hpa") & is_on_earth("latitude", "longitude"))
+def deepest_cells(passages: DataFrame, rules: StormRules = StormRules()) -> DataFrame:
+    """For each ``hour``, the one-degree cells whose troughs are deeper than all around them, each as a ``node``."""
+    cells = cut_lineage(
+        _for_nearby_hours(passages, _SIGHTED_HOURS)
+        .groupBy("hour", cell_number("hour", "floor(lat)", "floor(lon)").alias("node"))
+        .agg(F.expr("min(struct(lat, lon)) AS place"), F.expr("round(avg(depth_hpa), 6) AS depth_hpa"))
+        .select("hour", "node", "place.*", "depth_hpa")
+    )
     return (
-        interpolate_hourly(usable, "pressure_hpa", max_span_s)
-        .withColumn("hour", period_number("grid_time", HOUR_S))
-        .groupBy("hour", cell_number("hour", "floor(latitude)", "floor(longitude)").alias("node"))
-        .agg(
-            F.avg("pressure_hpa").alias("pressure_hpa"),
-            *[F.avg(position).alias(axis) for axis, position in cartesian_km("latitude", "longitude").items()],
-        )
-        .withColumns(coordinates_below("x", "y", "z"))
-        .drop("x", "y", "z")
+        join_nearby(cells, cells, rules.radius_km, ["hour"])
+        .groupBy("hour", "node", "lat", "lon")
+        .agg(F.expr("bool_and((depth_hpa, node) >= (other.depth_hpa, other.node)) AS is_deepest"))
+        .where("is_deepest")
+        .drop("is_deepest")
     )
 
 
-def find_low_centres(cells: DataFrame, rules: StormRules = StormRules()) -> DataFrame:
-    """The cells of a pressure map that are lower than all around them.
+def locate_centres(passages: DataFrame, rules: StormRules = StormRules()) -> DataFrame:
+    """The centre near each deepest cell, with ``east_kmh`` and ``north_kmh`` if its motion is known.
 
-    A centre is moved to the mean position of the low cells around it, weighted by how low they are, so that it
-    glides between stations. ``depth_hpa`` is how far it lies below the highest of the ``cells`` around it.
+    A plane is fitted to the times of passage. Stations that are too few, too close or all in a line leave its slope
+    uncertain. The centre is where the deepest recent troughs passed, carried along by the motion since then.
     """
-    weight = f"greatest({rules.low_hpa} - other.pressure_hpa, 0)"
-    positions = cartesian_km("other.lat", "other.lon")
-    return (
-        join_nearby(cells.where(F.col("pressure_hpa") < rules.low_hpa), cells, rules.radius_km, ["hour"])
-        .groupBy("hour", "node", "pressure_hpa")
-        .agg(
-            F.expr("bool_and((pressure_hpa, node) <= (other.pressure_hpa, other.node)) AS is_lowest"),
-            F.count("*").alias("cells"),
-            F.expr("max(other.pressure_hpa - pressure_hpa) AS depth_hpa"),
-            *[F.sum(F.expr(weight) * position).alias(axis) for axis, position in positions.items()],
-        )
-        .where(f"is_lowest AND depth_hpa >= {rules.min_depth_hpa}")
-        .withColumns(coordinates_below("x", "y", "z"))
-        .drop("is_lowest", "x", "y", "z")
+    direction = F.radians(bearing_deg("other.lat", "other.lon", "lat", "lon"))
+    cells = deepest_cells(passages, rules)
+    timed = join_nearby(_for_nearby_hours(passages, _TIMED_HOURS), cells, rules.fit_km, ["hour"]).withColumns(
+        {
+            "x": F.col("distance_km") * F.sin(direction),
+            "y": F.col("distance_km") * F.cos(direction),
+            "t": F.expr("passed_h - hour"),
+            "nearness": F.expr(f"pow(depth_hpa, 4) * exp(-pow((passed_h - hour) / {_SIGHTED_HOURS}, 2) / 2)"),
+        }
+    )
+    products = [
+        f"sum(samples * {a} * {b}) - sum(samples * {a}) * sum(samples * {b}) / sum(samples) AS {a}{b}"
+        for a, b in ("xx", "xy", "yy", "xt", "yt", "tt")
+    ]
+    means = [f"sum(nearness * {name}) / sum(nearness) AS {name}" for name in (*"xyt", "pressure_hpa", "depth_hpa")]
+    sums = timed.groupBy("hour", "other.node", "other.lat", "other.lon").agg(
+        F.count("*").alias("stations"), *map(F.expr, products + means)
     )
+    position = displaced("lat", "lon", "x - t * coalesce(east_kmh, 0)", "y - t * coalesce(north_kmh, 0)")
+    return _with_motion(sums, rules).withColumns(position).drop("x", "y", "t")
 
 
 def link_centres(centres: DataFrame, rules: StormRules = StormRules()) -> DataFrame:
     """Edges ``a, b`` from each centre to its successor: the soonest, then nearest one, if that choice is mutual."""
-    ahead = centres.selectExpr("node", "lat", "lon", "hour", f"explode(sequence(1, {rules.max_step_hours})) AS step")
-    candidates = join_nearby(ahead.withColumn("hour", F.expr("hour + step")), centres, rules.max_step_km, ["hour"])
+    patience = f"if(east_kmh IS NULL, {rules.max_step_hours}, {rules.max_unseen_hours})"
+    expected = displaced("lat", "lon", "step * coalesce(east_kmh, 0)", "step * coalesce(north_kmh, 0)")
+    ahead = centres.selectExpr("*", f"explode(sequence(1, {patience})) AS step")
+    ahead = ahead.withColumns({"hour": F.expr("hour + step"), **expected})
+    candidates = join_nearby(ahead, centres, rules.max_miss_km, ["hour"])
     candidates = candidates.selectExpr("node AS a", "other.node AS b", "step", "distance_km")
     choices = {
         f"choice_of_{end}": F.row_number().over(Window.partitionBy(end).orderBy("step", "distance_km", other))
@@ -92,16 +112,15 @@ def link_centres(centres: DataFrame, rules: StormRules = StormRules()) -> DataFr
 
 
 def track_storms(history: DataFrame, rules: StormRules = StormRules()) -> DataFrame:
-    """One row per storm and hour in which it was seen, with its speed and heading since the sighting before.
+    """One row per storm and hour in which it was seen. Speed and heading are null where the stations cannot tell.
 
-    The first sighting of a track has neither, and a storm that stood still has no heading. Where stations are
-    sparse, positions are drawn towards them and speeds come out too low; ``cells`` tells how well each is fixed.
+    A low that passes beside all stations is placed abreast of its true centre, on a line through them.
     """
-    centres = cut_lineage(find_low_centres(cut_lineage(pressure_map(history)), rules))
+    passages = cut_lineage(trough_passages(history, rules.min_depth_hpa).where(F.col("pressure_hpa") < rules.low_hpa))
+    centres = cut_lineage(locate_centres(passages, rules))
     # A track has at most one sighting per hour.
     track = Window.partitionBy("component").orderBy("hour")
     whole_track = track.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    move = ("before.lat", "before.lon", "lat", "lon")
     return (
         with_component(centres, link_centres(centres, rules))
         .withColumns(
@@ -109,12 +128,9 @@ def track_storms(history: DataFrame, rules: StormRules = StormRules()) -> DataFr
                 "track_id": F.min("node").over(whole_track),
                 "fixes": F.count("*").over(whole_track),
                 "fix": F.row_number().over(track),
-                "before": F.lag(F.struct("hour", "lat", "lon")).over(track),
             }
         )
         .where(F.col("fixes") >= rules.min_fixes)
-        .withColumn("moved_km", F.when(F.isnotnull("before"), distance_km(*move)))
-        .withColumn("heading_deg", F.when(F.col("moved_km") > 0.001, bearing_deg(*move)))
         .selectExpr(
             "track_id",
             "fix",
@@ -123,9 +139,10 @@ def track_storms(history: DataFrame, rules: StormRules = StormRules()) -> DataFr
             "lon AS longitude",
             "pressure_hpa",
             "depth_hpa",
-            "cells",
-            "moved_km / (hour - before.hour) AS speed_kmh",
-            "heading_deg",
+            "stations",
+            "hypot(east_kmh, north_kmh) AS speed_kmh",
+            "hypot(east_kmh, north_kmh) * speed_error AS speed_error_kmh",
+            "pmod(degrees(atan2(east_kmh, north_kmh)), 360) AS heading_deg",
         )
     )
 
@@ -133,3 +150,31 @@ def track_storms(history: DataFrame, rules: StormRules = StormRules()) -> DataFr
 def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate low-pressure centres hour by hour and link them into tracks with speed and heading."""
     return track_storms(HISTORY.read(spark, data_dir))
+
+
+def mesh_storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the lows that cross the mesh of barometer masts, which is wide enough to see them whole."""
+    return track_storms(MESH_PRESSURES.read(spark, data_dir))
+
+
+def _for_nearby_hours(passages: DataFrame, hours: int) -> DataFrame:
+    nearest = "bigint(rint(passed_h))"
+    return passages.selectExpr("*", f"explode(sequence({nearest} - {hours}, {nearest} + {hours})) AS hour")
+
+
+def _with_motion(sums: DataFrame, rules: StormRules) -> DataFrame:
+    """Solve for the slope ``sx, sy`` in hours per km, and for its standard errors along itself and across."""
+    misfit = f"greatest(tt - sx * xt - sy * yt, 0) + {_ASSUMED_STATIONS * _ASSUMED_ERROR_H**2}"
+    scale = f"try_divide({misfit}, (stations - 3 + {_ASSUMED_STATIONS}) * spread)"
+    along, across = "sx * sx * yy - 2 * sx * sy * xy + sy * sy * xx", "sy * sy * yy + 2 * sx * sy * xy + sx * sx * xx"
+    is_known = f"""stations >= {_MIN_STATIONS} AND spread > 0 AND steepness > 0
+        AND speed_error <= {rules.max_speed_error}
+        AND sqrt({scale} * ({across})) <= steepness * radians({rules.max_heading_error_deg})"""
+    return (
+        sums.selectExpr("*", "xx * yy - xy * xy AS spread")
+        .selectExpr("*", "try_divide(yy * xt - xy * yt, spread) AS sx", "try_divide(xx * yt - xy * xt, spread) AS sy")
+        .selectExpr("*", "sx * sx + sy * sy AS steepness")
+        .selectExpr("*", f"try_divide(sqrt({scale} * ({along})), steepness) AS speed_error")
+        .selectExpr("*", f"if({is_known}, 1 / steepness, NULL) AS squared_kmh")
+        .selectExpr(*sums.columns, "sx * squared_kmh AS east_kmh", "sy * squared_kmh AS north_kmh", "speed_error")
+    )

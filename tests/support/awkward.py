@@ -7,7 +7,7 @@ rows, and the places crowd around the date line and a pole.
 import random
 from datetime import datetime, timedelta
 
-from skyledger.sources.tables import HISTORY, LOCATIONS, RAW_MESSAGES, REPLIES
+from skyledger.sources.tables import HISTORY, LOCATIONS, MESH_PRESSURES, RAW_MESSAGES, REPLIES
 from tests.support.rows import ABSENT, INF, NAN, add_file, body, envelope, message, observation, place, reply
 
 PLACES = {
@@ -41,7 +41,7 @@ def write_awkward_tables(data_dir: str, seed: int = 7) -> None:
 
 
 def write_empty_tables(data_dir: str) -> None:
-    for table in (LOCATIONS, HISTORY, RAW_MESSAGES, REPLIES):
+    for table in (LOCATIONS, HISTORY, MESH_PRESSURES, RAW_MESSAGES, REPLIES):
         add_file(table.path(data_dir), table.schema, [])
 
 

@@ -7,3 +7,17 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it stands once the query has run and adaptive execution is done with it."""
     result.toArrow()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows all the shuffles of the final plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(i)) for i in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.toArrow()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())

@@ -7,16 +7,21 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.functions.geo import cartesian_km
+from skyledger.operators.nearest import SITES_PER_REGION, Regions
 from skyledger.operators.proximity import catalog_sites, site_pairs, surroundings
 from skyledger.plans.spatial.buddies import check_against_buddies
 from skyledger.plans.spatial.homogenize import ShiftRules, find_breaks, homogenize, homogenize_series
 from skyledger.plans.spatial.network import cluster_sites, nearest_locations
 from skyledger.plans.spatial.rain import find_rain_systems
-from skyledger.plans.spatial.storms import storm_tracks, track_storms
+from skyledger.plans.spatial.storms import mesh_storm_tracks, storm_tracks, track_storms
+from skyledger.plans.spatial.thinning import thin_sites
 from skyledger.sources.tables import HISTORY, LOCATIONS
 from skyledger.sql_specs import sql_spec
 from tests.support.compare import assert_matches_sql, assert_rows, records_of, rows_of, run_sql
+from tests.support.plans import shuffled_rows
 from tests.support.rows import add_file, at, catalog_of, history_of, observation, place
 
 KM_PER_DEGREE = 111.195
@@ -65,8 +70,57 @@ def test_pairs_within_a_radius_in_crowds(spark, crowded_dir):
 def test_clusters_and_buddies_do_not_depend_on_how_crowds_are_cut_up(spark, crowded_dir, points_per_cell):
     clusters = cluster_sites(LOCATIONS.read(spark, crowded_dir), points_per_cell=points_per_cell)
     assert_matches_sql(clusters, sql_spec("location_clusters"), crowded_dir)
-    buddies = check_against_buddies(HISTORY.read(spark, crowded_dir), points_per_cell=points_per_cell)
-    assert_matches_sql(buddies, sql_spec("buddy_check"), crowded_dir)
+    buddies = check_against_buddies(HISTORY.read(spark, crowded_dir), cities_per_task=points_per_cell)
+    assert_matches_sql(buddies.drop("event_time"), sql_spec("buddy_check"), crowded_dir)
+
+
+def test_twice_the_cities_in_a_square_shuffle_only_twice_the_rows(spark):
+    chance = random.Random(6)
+    points = [(chance.uniform(0, 1.8), chance.uniform(9, 10.8)) for _ in range(4_000)]
+    cities = [observation(f"C{i}", latitude=lat, longitude=lon) for i, (lat, lon) in enumerate(points)]
+    fewer, more = (shuffled_rows(check_against_buddies(history_of(spark, cities[:size]))) for size in (2_000, 4_000))
+    assert 2_000 < fewer and more < 2.2 * fewer
+
+
+def test_the_pairs_of_a_crowd_come_from_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    pairs = site_pairs(session.range(2_000).selectExpr("string(id) AS name", "1D AS lat", "2D AS lon"), 50.0)
+    per_task = [count for _, count in rows_of(pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count())]
+    assert sum(per_task) == 1_999_000 and max(per_task) < 300_000
+
+
+def test_a_remote_site_searches_a_crowd_region_by_region(spark):
+    sites = spark.range(4_096).selectExpr("if(id = 0, -60, 48 + id % 64 / 99) AS lat", "2 + id div 64 / 99 AS lon")
+    placed = sites.withColumns(cartesian_km("lat", "lon"))
+    homes = placed.select(F.explode(Regions.dividing(placed).within("0")).alias("region"))
+    sizes = [size for _, size in rows_of(homes.groupBy("region").count())]
+    assert sum(sizes) == 4_096 and max(sizes) <= 3 * SITES_PER_REGION
+
+
+def thinned_by_brute_force(data_dir):
+    counts = f"""SELECT name, count(DISTINCT event_time) AS n FROM ({sql_spec("sites")})
+        LEFT JOIN observation_history ON city = name GROUP BY name ORDER BY n DESC, name"""
+    near, kept = defaultdict(dict), set()
+    pairs = f"FROM ({sql_spec('site_distances')}) WHERE distance_km <= 25"
+    for name, neighbour, km in rows_of(run_sql(pairs, data_dir)):
+        near[name][neighbour] = km
+    ranked = rows_of(run_sql(counts, data_dir))
+    for name, _ in ranked:
+        if kept.isdisjoint(near[name]):
+            kept.add(name)
+            near[name][name] = 0.0
+    for name, readings in ranked:
+        _, server, km = min((round(km, 6), other, km) for other, km in near[name].items() if other in kept)
+        yield name, readings, name in kept, server, km
+
+
+@pytest.mark.parametrize(("folder", "contenders"), [("crowded_dir", 2), ("awkward_dir", 32), ("data_dir", 32)])
+def test_thinning_keeps_what_going_down_the_ranks_would(spark, request, folder, contenders):
+    data_dir = request.getfixturevalue(folder)
+    thinned = thin_sites(LOCATIONS.read(spark, data_dir), HISTORY.read(spark, data_dir), contenders_per_cell=contenders)
+    assert_rows(thinned, thinned_by_brute_force(data_dir))
 
 
 def test_a_tight_crowd_is_covered_without_listing_its_pairs(spark):
@@ -91,28 +145,60 @@ def test_two_storms_are_tracked_with_their_speed_and_heading(spark):
     readings = [
         observation(f"S{i}", at(hour), latitude=lat, longitude=wrapped(lon), pressure_hpa=pressure(lat, lon, hour))
         for i, (lat, lon) in enumerate(stations)
-        for hour in (0, *np.arange(0.25 + i % 4 / 4, 12, 1.5), 12)
+        for hour in np.arange(-14.75 + i % 4 / 4, 27, 1.5)
     ]
     broken_barometer = observation("Faulty", at(3), latitude=1.0, longitude=-170.0, pressure_hpa=0)
     tracks = defaultdict(list)
     for fix in records_of(track_storms(history_of(spark, [*readings, broken_barometer])).orderBy("fix")):
-        tracks[fix["track_id"]].append(fix)
+        if at(0) <= fix["observed_at"] <= at(12):
+            tracks[fix["track_id"]].append(fix)
 
     northward, eastward = sorted(tracks.values(), key=lambda track: track[0]["latitude"])
     for storm, (track, speed, heading) in enumerate([(eastward, 50, 90), (northward, 30, 0)]):
         assert [fix["observed_at"] for fix in track] == [at(hour) for hour in range(13)]
-        assert track[0]["speed_kmh"] is None and track[0]["heading_deg"] is None
-        assert statistics.mean(fix["speed_kmh"] for fix in track[1:]) == pytest.approx(speed, rel=0.05)
-        assert all(abs(wrapped(fix["heading_deg"] - heading)) < 10 for fix in track[1:])
+        assert all(fix["speed_kmh"] == pytest.approx(speed, rel=0.05) for fix in track)
+        assert all(abs(wrapped(fix["heading_deg"] - heading)) < 10 for fix in track)
         for hour, fix in enumerate(track):
             assert math.dist((fix["latitude"], fix["longitude"] % 360), centres(hour)[storm]) < 0.15
 
 
-def test_tracks_in_the_sample_tables_are_continuous(spark, data_dir):
-    fixes = records_of(storm_tracks(spark, data_dir))
-    assert len({(fix["track_id"], fix["observed_at"]) for fix in fixes}) == len(fixes) > 0
-    assert all(fix["pressure_hpa"] < 1005 and fix["depth_hpa"] >= 0 for fix in fixes)
-    assert all(fix["speed_kmh"] is None if fix["fix"] == 1 else fix["speed_kmh"] <= 250 for fix in fixes)
+def readings_under_a_low(stations, speed, heading):
+    """What noisy barometers, ``x, y`` km from 30 N, 180 E, report every few hours of a low that is there at hour 40."""
+    chance = random.Random(7)
+    for number, (x, y) in enumerate(stations):
+        lat, offset, every = 30 + y / KM_PER_DEGREE, chance.gauss(0, 2), chance.choice([1, 1, 1, 2, 3, 3, 6, 12])
+        lon = wrapped(180 + x / KM_PER_DEGREE / math.cos(math.radians(lat)))
+        for hour in np.arange(chance.randrange(4 * every) / 4, 80, every):
+            centre = [(hour - 40) * speed * part(math.radians(heading)) for part in (math.sin, math.cos)]
+            pressure = 1014 + offset + chance.gauss(0, 0.4) - 28 * math.exp(-((math.dist((x, y), centre) / 420) ** 2))
+            yield observation(f"S{number}", at(hour), latitude=lat, longitude=lon, pressure_hpa=round(pressure))
+
+
+@pytest.mark.parametrize(("speed", "heading"), [(45, 75), (28, 140)])
+def test_a_low_is_followed_from_one_small_clump_of_stations_to_the_next(spark, speed, heading):
+    chance, east, north = random.Random(8), math.sin(math.radians(heading)), math.cos(math.radians(heading))
+    clumps = [(km * east + aside * north, km * north - aside * east) for km, aside in ((-600, 90), (0, -60), (550, 40))]
+    stations = [(chance.gauss(x, 20), chance.gauss(y, 20)) for x, y in clumps for _ in range(20)]
+    fixes = records_of(track_storms(history_of(spark, readings_under_a_low(stations, speed, heading))))
+    assert len({fix["track_id"] for fix in fixes}) == 1 and len(fixes) >= 15
+    assert all(fix["speed_kmh"] == pytest.approx(speed, rel=0.25) for fix in fixes)
+    assert all(abs(wrapped(fix["heading_deg"] - heading)) < 30 for fix in fixes)
+
+
+def test_stations_in_a_line_or_at_one_point_give_no_motion(spark):
+    stations = [(-900 + 20 * step, 15 * step) for step in range(15)] + [(600, 0)] * 15
+    fixes = records_of(track_storms(history_of(spark, readings_under_a_low(stations, 45, 90))))
+    assert len({fix["track_id"] for fix in fixes}) == 2
+    assert {(fix["speed_kmh"], fix["heading_deg"]) for fix in fixes} == {(None, None)}
+
+
+@pytest.mark.parametrize("job", [storm_tracks, mesh_storm_tracks])
+def test_lows_in_the_sample_tables_travel_mostly_eastwards_at_the_speed_of_weather(spark, data_dir, job):
+    fixes = records_of(job(spark, data_dir))
+    assert len({(fix["track_id"], fix["observed_at"]) for fix in fixes}) == len(fixes)
+    moving = [fix for fix in fixes if fix["speed_kmh"] is not None]
+    assert 20 <= statistics.median(fix["speed_kmh"] for fix in moving) <= 70
+    assert statistics.mean(0 < fix["heading_deg"] < 180 for fix in moving) > 0.7
 
 
 def test_a_sensor_change_is_removed_and_shared_weather_is_not(spark):
