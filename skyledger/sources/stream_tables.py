@@ -84,6 +84,13 @@ class StreamTable:
             earlier = {day: parts for day, parts in manifests.latest().items() if date.fromisoformat(day) < first}
             manifests.add(earlier | {day: [(folder, 0)] for day, folder in self._write(rows).items()})
 
+    def obsolete_folders(self, spark: SparkSession) -> list[str]:
+        """The date folders that are no longer read. They can be removed while the stream is stopped."""
+        root = Folder(spark, self.path)
+        current = {folder for parts in Manifests(root).latest().values() for folder, _ in parts}
+        written = (_date_folders(root, f"write-{name}").values() for name in root.names_after("write-"))
+        return sorted(f"{self.path}/{folder}" for folders in written for folder in folders if folder not in current)
+
     def _manifests(self, spark: SparkSession) -> Manifests:
         root = Folder(spark, self.path)
         # A query with a new checkpoint counts its batches from 0 again, and they would all pass for replays.
@@ -97,9 +104,12 @@ class StreamTable:
         day = F.coalesce(utc_date(F.expr(self.dated_by)), F.lit(UNDATED)) if self.dated_by else F.lit(UNDATED)
         filed = self.combine(rows).select(*self.schema.names, day.alias(PARTITION))
         filed.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(f"{self.path}/{name}")
-        days = Folder(rows.sparkSession, f"{self.path}/{name}").names_after(f"{PARTITION}=")
-        return {day: f"{name}/{PARTITION}={day}" for day in days}
+        return _date_folders(Folder(rows.sparkSession, self.path), name)
 
     def _load(self, spark: SparkSession, dates: Iterable[list]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for parts in dates for folder, _ in parts]
         return spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(spark, self.schema)
+
+
+def _date_folders(root: Folder, write: str) -> dict[str, str]:
+    return {day: f"{write}/{PARTITION}={day}" for day in (root / write).names_after(f"{PARTITION}=")}

@@ -2,7 +2,9 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -48,28 +50,40 @@ def lose_last_commit(run):
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
-    ("spec", "source", "order", "make_table", "start"),
-    [
-        ("stream_hourly_summary", RAW_MESSAGES, "broker_time", windows.hourly_table, windows.start_hourly_summary),
-        ("stream_sliding_wind", HISTORY, "ingestion_time", windows.wind_table, windows.start_sliding_wind),
-        ("stream_ingest_metrics", RAW_MESSAGES, "message_id", current.metrics_table, current.start_ingest_metrics),
-        ("stream_latest_upsert", RAW_MESSAGES, "value", current.conditions_table, current.start_tracking_conditions),
-        ("stream_rain_sessions", HISTORY, "ingestion_time", rain.sessions_table, rain.start_rain_sessions),
-        ("stream_frost_alerts", HISTORY, "ingestion_time", alerts.frost_table, alerts.start_frost_alerts),
-        ("stream_silence_alerts", HISTORY, "ingestion_time", alerts.silence_table, alerts.start_silence_alerts),
-    ],
-)
-@pytest.mark.parametrize(("parts", "lagging"), [(4, False), (2, True)])
-def test_restarts_replays_and_lagging_partitions_change_nothing(
-    spark, awkward_dir, tmp_path, spec, source, order, make_table, start, parts, lagging
-):
-    table, run = make_table(f"{tmp_path}/table"), drain_in(tmp_path)
-    for part in instalments(source, awkward_dir, order, tmp_path, parts, lagging):
-        start(source.stream(spark, tmp_path), table, run).awaitTermination()
-        if part == 1:
-            lose_last_commit(run)
-    assert_matches_sql(table.read(spark).drop("broker_time"), sql_spec(spec), awkward_dir)
+STREAMS = {
+    "stream_frost_alerts": (HISTORY, "ingestion_time", alerts.frost_table, alerts.start_frost_alerts),
+    "stream_silence_alerts": (HISTORY, "ingestion_time", alerts.silence_table, alerts.start_silence_alerts),
+    "stream_rain_sessions": (HISTORY, "ingestion_time", rain.sessions_table, rain.start_rain_sessions),
+    "stream_hourly_summary": (RAW_MESSAGES, "broker_time", windows.hourly_table, windows.start_hourly_summary),
+    "stream_sliding_wind": (HISTORY, "ingestion_time", windows.wind_table, windows.start_sliding_wind),
+    "stream_ingest_metrics": (RAW_MESSAGES, "message_id", current.metrics_table, current.start_ingest_metrics),
+    "stream_latest_upsert": (RAW_MESSAGES, "value", current.conditions_table, current.start_tracking_conditions),
+}
+
+
+@pytest.fixture(scope="module")
+def interrupted(spark, awkward_dir, tmp_path_factory):
+    """Each stream's coming table after instalments and a crash. They mostly wait, so several run at a time."""
+    root = tmp_path_factory.mktemp("interrupted")
+
+    def run_in_instalments(spec, lagging):
+        source, order, make_table, start = STREAMS[spec]
+        session, folder = spark.newSession(), root / f"{spec}-{lagging}"
+        table, run = make_table(f"{folder}/table"), drain_in(folder)
+        for part in instalments(source, awkward_dir, order, folder, lagging=lagging):
+            start(source.stream(session, folder), table, run).awaitTermination()
+            if part == 1:
+                lose_last_commit(run)
+        return table.read(session).drop("broker_time")
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run_in_instalments, *case) for case in product(STREAMS, (False, True))}
+
+
+@pytest.mark.parametrize("lagging", [False, True])
+@pytest.mark.parametrize("spec", STREAMS)
+def test_restarts_replays_and_lagging_partitions_change_nothing(interrupted, awkward_dir, spec, lagging):
+    assert_matches_sql(interrupted[spec, lagging].result(), sql_spec(spec), awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -284,6 +298,7 @@ def test_a_table_reads_the_same_from_ever_fewer_folders_per_batch(spark, tmp_pat
         table.append(frame(spark, schema, [{"key": "a", "time": when, "n": 1} for when in (at(0), None)]), batches - 1)
         assert_rows(table.read(spark), [("a", at(0), batches), ("a", None, batches)])
         assert len(table.read(spark).inputFiles()) == 2 * batches.bit_count()
+    assert len(table.obsolete_folders(spark)) == 2 * (8 + 4 + 2)
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 3, 4, 7, 10_000])
