@@ -54,7 +54,7 @@ def with_sum_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     ``order`` tells all rows of a group apart, and its first column is spread over the range of a long, as a hash is.
     """
-    weighted = rows.withColumns({name: weight, "sort_key": F.array(*order)})
+    weighted = rows.withColumns({name: weight, "sort_key": F.struct(*order)})
     summed = with_running_sums(weighted, keys, "sort_key", F.shiftright(order[0], 64 - _ORDERED_PART_BITS), [name])
     return summed.select(*rows.columns, (F.col(f"{name}_so_far") - F.col(name)).alias(name))
 

@@ -35,7 +35,7 @@ def shard_documents(docs: DataFrame, shards: int, max_passes: int = 12) -> DataF
         F.unhex(F.md5(text)).alias("digest"),
     )
     copies = _numbered_copies(digests.count())
-    node = "xxhash64(doc_id, isnull(doc_id), digest, copy) AS node"
+    node = "unhex(md5(concat_ws(':', doc_id, hex(digest), copy))) AS node"
     nodes = materialize(copies.selectExpr("* EXCEPT (copy)", node), "text-digests")
 
     # Fewer groups than there are shards can exceed one, so their list is small enough to broadcast.
@@ -43,14 +43,15 @@ def shard_documents(docs: DataFrame, shards: int, max_passes: int = 12) -> DataF
     parts = F.ceil(F.col("count") / (capacity * _LARGEST_PART_OF_A_SHARD)).alias("parts")
     oversized = nodes.groupBy("digest").count().where(F.col("count") > capacity).select("digest", parts)
     sized = nodes.join(F.broadcast(oversized), "digest", "left")
-    members = sized.selectExpr("node", "concat(digest, binary(string(pmod(node, coalesce(parts, 1))))) AS group")
+    part = "binary(string(pmod(xxhash64(node), coalesce(parts, 1))))"
+    members = sized.selectExpr("node", f"concat(digest, {part}) AS group")
     grouped = with_group_minimum(members, "group", "node", "first_node", spread_by="node")
     placed = assign_shards(nodes, grouped.selectExpr("first_node AS a", "node AS b"), shards, max_passes)
     return placed.drop("digest", "node")
 
 
 def assign_shards(nodes: DataFrame, links: DataFrame, shards: int, max_passes: int = 12) -> DataFrame:
-    """Add a ``shard`` and a gapless ``slot`` to rows with a distinct hash ``node``, cutting few of the ``links``.
+    """Add a ``shard`` and a gapless ``slot`` to rows with a distinct id ``node``, cutting few of the ``links``.
 
     Links are pairs ``a, b`` of those nodes. One that is given twice weighs double, and loops and nulls are ignored.
     The shards' row counts differ by at most one. Linked nodes are dealt out evenly, and then in each pass every node
@@ -65,15 +66,15 @@ def assign_shards(nodes: DataFrame, links: DataFrame, shards: int, max_passes: i
 
     both_ways = links.where("a != b").selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
     edges = materialize(both_ways, "links")
-    ranked = _ranked(edges.groupBy("node").agg(F.count("*").alias("degree")), [], "node")
+    ranked = _ranked(edges.groupBy("node").agg(F.count("*").alias("degree")), [])
     placement = materialize(ranked.selectExpr("node", "degree", f"int(rank % {shards}) AS shard"), "first-placement")
     n_linked = placement.count()
     room = capacity - (n_linked // shards + (np.arange(shards) < n_linked % shards))
 
     unlinked = nodes.select("node").join(placement.hint("merge"), "node", "anti")
     placement, room = _propagate(_salted(edges, placement), placement, room, max_passes)
-    filling = _ranked(unlinked, [], "node").select("node", _interval_of(F.col("rank"), room).alias("shard"))
-    slots = _ranked(placement.select("node", "shard").union(filling), ["shard"], "node")
+    filling = _ranked(unlinked, []).select("node", _interval_of(F.col("rank"), room).alias("shard"))
+    slots = _ranked(placement.select("node", "shard").union(filling), ["shard"])
     return nodes.join(slots.selectExpr("node", "shard", "rank AS slot").hint("merge"), "node")
 
 
@@ -136,7 +137,7 @@ def _salted(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     """Spread the edges of a hub over one salt for each ``LINKS_PER_SALT`` of them."""
     hubs = degrees.selectExpr("node", f"degree div {LINKS_PER_SALT} + 1 AS salts").where("salts > 1")
     counted = join_lookup(edges, hubs, ["node"], "left")
-    return counted.selectExpr("node", "other", "pmod(other, coalesce(salts, 1)) AS salt")
+    return counted.selectExpr("node", "other", "pmod(hash(other), coalesce(salts, 1)) AS salt")
 
 
 def _wishes(edges: DataFrame, placement: DataFrame, seed: int) -> DataFrame:
@@ -176,9 +177,9 @@ def _moved(wishes: DataFrame, demand: np.ndarray, quotas: np.ndarray) -> DataFra
         return wishes.select("node", "degree", F.when(asks, F.col("target")).otherwise(F.col("shard")).alias("shard"))
     sources, targets = np.nonzero(demand)
     table = pa.table({"shard": sources, "target": targets, "quota": quotas[sources, targets]})
-    # The leading bits put higher powers of two first, and the rest tell the nodes apart.
-    turn = F.expr("shiftleft(bigint(32 - length(bin(gain))), 58) | shiftrightunsigned(node, 6)")
-    queue = _ranked(wishes.where(asks).withColumn("turn", turn), ["shard", "target"], "turn")
+    # The leading bits put higher powers of two first, and the rest are drawn by lot.
+    turn = F.expr("shiftleft(bigint(32 - length(bin(gain))), 58) | shiftrightunsigned(xxhash64(node), 6)")
+    queue = _ranked(wishes.where(asks), ["shard", "target"], turn)
     served = queue.join(F.broadcast(wishes.sparkSession.createDataFrame(table)), ["shard", "target"])
     movers = served.selectExpr("node", "degree", "if(rank < quota, target, shard) AS shard")
     return wishes.where(~asks).select("node", "degree", "shard").union(movers)
@@ -192,8 +193,10 @@ def _numbered_copies(counted: DataFrame) -> DataFrame:
     return rows.selectExpr("* EXCEPT (count, first)", copies)
 
 
-def _ranked(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
-    return with_sum_before(rows, keys, [order, "node"], F.lit(1), "rank")
+def _ranked(rows: DataFrame, keys: list[str], turn: Column | None = None) -> DataFrame:
+    """Add each node's ``rank`` in its group, from 0, by ``turn`` or else by lot."""
+    queued = rows.withColumn("turn", F.xxhash64("node") if turn is None else turn)
+    return with_sum_before(queued, keys, ["turn", "node"], F.lit(1), "rank")
 
 
 def _interval_of(number: Column, widths: np.ndarray) -> Column:

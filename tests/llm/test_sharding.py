@@ -46,7 +46,7 @@ def test_full_shards_trade_in_a_circle():
 def test_communities_gather_although_no_shard_has_room(spark, monkeypatch):
     monkeypatch.setattr(sharding, "LINKS_PER_SALT", 4)
     chance = random.Random(1)
-    nodes = [chance.getrandbits(64) - 2**63 for _ in range(400)]
+    nodes = range(400)
     links = [(node, nodes[at // 10 * 10 + chance.randrange(10)]) for at, node in enumerate(nodes) for _ in range(4)]
     rows = records_of(
         assign_shards(
