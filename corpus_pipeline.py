@@ -20,23 +20,26 @@ from skyledger.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones finds toxic."""
+    """Drop the documents that a model of the labelled ones finds toxic.
+
+    A null or empty text is toxic only if three in ten of all are. Without any toxic example, all documents stay.
+    """
     model = toxicity_model_for(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score(F.col("text")) < TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates. Texts without words form one group."""
     return _without(docs, group_near_duplicates(docs).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more comes from the benchmark."""
+    """Drop the documents of which a twentieth or more comes from the benchmark. Texts without words stay."""
     return _without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret. If there is a column ``n_chars``, it follows the texts that change."""
+    """Mask every secret and drop no row. If there is a column ``n_chars``, it follows the texts that change."""
     text = F.col("text")
     both = docs.select(F.struct("*").alias("row"), redact(text, calibrate_scanner(docs).spans(text)).alias("redacted"))
     row = F.col("row").withField("text", F.col("redacted"))

@@ -1,4 +1,8 @@
 """Preparing a text corpus for training language models: scoring, filtering, deduplicating, sharding and packing.
 
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Nothing else in the library depends on this package.
+
+All operators agree on the odd cases. A text is processed whole however long it is, by one task, whose memory grows
+with it. No row is dropped for a null or for being repeated. An empty corpus gives an empty result with the usual
+columns. Other columns, whatever their names, neither disturb an operator nor appear in its result.
 """

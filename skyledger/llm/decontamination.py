@@ -76,7 +76,9 @@ def find_contamination(
     Each document row gives one of ``doc_id``, ``n_words``, ``n_hit`` (the words found), ``spans`` (their runs as
     ``start, end`` in words, from 0, end exclusive), ``item_ids`` (distinct, as sorted strings) and ``contaminated``
     (some words were found, and at least ``contaminated_percent`` of all). A null text has no words, on either side.
-    Document ids may be null or repeated. An item with a null id is searched for but not listed.
+    Document ids may be null or repeated. An item with a null id is searched for but not listed, and a repeated
+    one counts once. Texts of any length are searched whole. An empty benchmark hits nothing, no documents give no
+    rows, and other columns are ignored.
     """
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
     winnower = _Winnower(_shortest_passages(items, window, k), window)

@@ -67,7 +67,8 @@ def score_by_deleted_interpolation(
     Each row gives one of ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability under add-one unigrams) and ``score`` (under the mixture).
     A null text is empty, so it has one token. Ids are only carried along, so they may be null or repeated, and a
-    repeated row counts again. A null ``held_out`` is false. Without any training text both scores are 0.
+    repeated row counts again. A null ``held_out`` is false. Without any training text both scores are 0, and
+    without any rows there is no result. A very long text stays whole, in a larger block. Other columns are ignored.
     """
     deleted = F.xxhash64("text") % deleted_one_in == 0
     role = F.when(held_out, _Role.HELD_OUT.value).when(deleted, _Role.DELETED.value).otherwise(_Role.KEPT.value)

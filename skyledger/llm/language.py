@@ -43,6 +43,7 @@ class LanguageIdentifier:
         name. Its confidence, from 0 to 1, compares it with the other languages. The text is rejected if even that
         language fits it unusually badly, as with junk or an unknown language. A text that is null or has no letter
         is ``und``, rejected, with confidence 0 and no cross-entropy. So is every text if nothing was learned.
+        No other column is read, so repeated rows get the same verdict.
         """
         undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None), F.lit(True)).cast(_VERDICT)
         if not self.languages:

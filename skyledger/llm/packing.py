@@ -26,7 +26,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
 
     All pieces but a document's first are full. Each is a row of ``doc_id``, ``piece`` (from 0), ``start`` in its
     document, ``length`` and ``ids`` (little-endian unsigned 32-bit integers). A null text is empty, so it is just
-    the end id. Document ids are only carried along, so they may be null or repeated.
+    the end id. Document ids are only carried along, so they may be null or repeated. Other columns are ignored.
     """
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +59,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_size: int = 50_000,
 
     Every row, repeated or not, gains ``sequence_id`` and its gapless ``offset`` there, and as a certificate its
     ``partition`` with that partition's number of ``sequences`` and their ``lower_bound``. Columns of those names are
-    replaced. A length that is null or not from 1 to ``capacity`` is an error.
+    replaced. Pieces of equal length go in the order in which they came, and no pieces give no rows. A length that is
+    null or not from 1 to ``capacity`` is an error, and ``cut_into_pieces`` gives none.
     """
     fits = F.col("length").between(1, capacity)
     length = F.when(fits, F.col("length").cast("long")).otherwise(F.raise_error(f"A length must be 1 to {capacity}."))

@@ -67,7 +67,8 @@ def assess_quality(text: Column, rules: Sequence[Rule] = RULES, stop_words: Coll
     - ``n_repeat_words``, the words within any run of eight that occurs more than once, judged by a 64-bit hash.
 
     Every text is judged whole and by itself, in n log n time, so this needs no shuffle and works on streams too.
-    A null text is empty: all its counts are 0.
+    Repeated rows get the same verdict, and no other column is read. A null text is empty: all its counts are 0. A
+    value that ties with a threshold passes.
     """
 
     def verdict(counts: Column) -> Column:

@@ -42,7 +42,8 @@ class SecretScanner:
         """An array of ``kind, start, end`` for the secrets in a whole text. It is empty for a null or empty text.
 
         Positions count code points from 0, and the end is exclusive. Spans are ordered by start, and then as in
-        ``KNOWN_PATTERNS``, with ``random`` last. Those of different kinds may overlap.
+        ``KNOWN_PATTERNS``, with ``random`` last. Those of different kinds may overlap. There is no limit on their
+        number or length. No other column is read, so repeated rows get the same spans.
         """
         whole = F.coalesce(text.cast("string"), F.lit(""))
         patterns = (*KNOWN_PATTERNS, CANDIDATES)

@@ -63,7 +63,8 @@ def group_near_duplicates(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. The component is the least id
     that links lead to. Texts without words share the fingerprint 0 and are linked like any others. Ids may repeat or
-    be null. A null id names no component, so a component of nothing else has a null id too.
+    be null. A null id names no component, so a component of nothing else has a null id too. Texts of any length count
+    whole, a bit that ties is 0, no documents give no rows, and other columns are ignored.
     """
     row_salt = salt_of(F.monotonically_increasing_id()).alias("salt")
     hashed = id_and_text(docs).select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint"), row_salt)

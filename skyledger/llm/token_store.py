@@ -39,8 +39,9 @@ class TokenStore:
     def write(self, docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = ENCODED_BYTES_AT_ONCE) -> None:
         """Encode every text whole, append the end id, and store them all. The store must not exist yet.
 
-        A shard holds up to about ``shard_bytes`` of text. A null text is empty, so it is just the end id. Null ids
-        come first. Rows that share an id are all stored, in the order of their texts' hashes.
+        A shard holds up to about ``shard_bytes`` of text, or more if one text is longer. A null text is empty, so it
+        is just the end id. Null ids come first. Rows that share an id are all stored, in the order of their texts'
+        hashes. No documents make an empty store, and other columns are ignored.
         """
 
         def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
