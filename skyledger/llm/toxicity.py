@@ -20,6 +20,7 @@ from skyledger.llm.kneser_ney import KneserNey, continuation_counts, count_ngram
 from skyledger.llm.ngrams import BARE_WORDS, END, ENDING_BITS, RARE, SortedHashes, hash_rows
 from skyledger.llm.training import TrainingSample, text_key, training_sample
 from skyledger.operators.joins import join_lookup
+from skyledger.workspace import materialize
 
 TOXIC_FROM = 0.3
 
@@ -102,7 +103,8 @@ def train_toxicity_model(
     """
     flags = labels.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS label"))
     sample = training_sample(docs, join_lookup(docs.select("doc_id", *text_key()), flags, ["doc_id"]), max_sample_bytes)
-    levels = [continuation_counts(count_ngrams(sample.fitting, BARE_WORDS.stemmed, order + 1))]
+    longer = count_ngrams(sample.fitting, BARE_WORDS.stemmed, order + 1)
+    levels = [materialize(continuation_counts(longer), "word-ngrams")]
     while len(levels) < order:
         levels.insert(0, continuation_counts(levels[0]))
     levels.insert(0, levels[0].withColumn("gram", F.array(F.shiftrightunsigned(F.col("gram")[0], ENDING_BITS))))
