@@ -11,7 +11,6 @@ from skyledger.workspace import work_folder
 
 SALTS = 256
 
-_ORDERED_PART_BITS = 12
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Parquet checks its buffers only every hundred rows unless told otherwise, and readers load whole row groups.
 _LARGE_ROW_OPTIONS = {
@@ -53,9 +52,11 @@ def with_sum_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Add the ``weight`` of all earlier rows of the group, without sorting any group in one task.
 
     ``order`` tells all rows of a group apart, and its first column is spread over the range of a long, as a hash is.
+    That range is cut into about as many parts as the session has shuffle partitions.
     """
+    part_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     weighted = rows.withColumns({name: weight, "sort_key": F.struct(*order)})
-    summed = with_running_sums(weighted, keys, "sort_key", F.shiftright(order[0], 64 - _ORDERED_PART_BITS), [name])
+    summed = with_running_sums(weighted, keys, "sort_key", F.shiftright(order[0], 64 - part_bits), [name])
     return summed.select(*rows.columns, (F.col(f"{name}_so_far") - F.col(name)).alias(name))
 
 
