@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.utc import utc_date
+from skyledger.functions.utc import from_unix_seconds, utc_date
 from skyledger.sources.dated_table import PARTITION
 from skyledger.sources.folders import Folder, no_rows
 from skyledger.sources.manifests import Manifests
@@ -46,7 +46,7 @@ class StreamTable:
 
     path: str
     schema: StructType
-    dated_by: str | None = None
+    dated_by: str = "timestamp(NULL)"
     combine: Step = _unchanged
     present: Step = _unchanged
 
@@ -101,7 +101,8 @@ class StreamTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet, and tell each date's folder."""
         name = f"write-{uuid.uuid4().hex[:16]}"
-        day = F.coalesce(utc_date(F.expr(self.dated_by)), F.lit(UNDATED)) if self.dated_by else F.lit(UNDATED)
+        seconds = F.unix_seconds(F.expr(self.dated_by))
+        day = F.coalesce(utc_date(from_unix_seconds(seconds)), F.lit(UNDATED))
         filed = self.combine(rows).select(*self.schema.names, day.alias(PARTITION))
         filed.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(f"{self.path}/{name}")
         return _date_folders(Folder(rows.sparkSession, self.path), name)

@@ -301,6 +301,12 @@ def test_a_table_reads_the_same_from_ever_fewer_folders_per_batch(spark, tmp_pat
     assert len(table.obsolete_folders(spark)) == 2 * (8 + 4 + 2)
 
 
+def test_a_time_beyond_the_calendar_is_filed_as_undated(spark, tmp_path):
+    table = StreamTable(str(tmp_path), record(time=TIMESTAMP), "time")
+    table.append(spark.sql("SELECT timestamp_seconds(1e12) AS time"), 0)
+    assert table.stored(spark, lambda day: day == stream_tables.UNDATED).count() == 1
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 3, 4, 7, 10_000])
 def test_the_last_manifest_is_found_in_a_few_looks(spark, tmp_path, monkeypatch, count):
     looks = []
