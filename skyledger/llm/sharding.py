@@ -13,8 +13,9 @@ from skyledger.operators.joins import join_lookup
 from skyledger.workspace import materialize
 
 MAX_SHARDS = 1024
-LINKS_PER_SALT = 1_000_000
+LINKS_PER_SALT = 64
 
+_MAX_SALTS = 4096
 _LARGEST_PART_OF_A_SHARD = 0.9
 _FRUITLESS_PASSES = 2
 _COPIES_PER_LOT = 1_000_000
@@ -133,9 +134,13 @@ def _propagate(
     return best
 
 
+def _last_salt() -> str:
+    """The edges of a hub are spread over one salt for each ``LINKS_PER_SALT`` of them, up to some thousands."""
+    return f"least(degree div {LINKS_PER_SALT}, {_MAX_SALTS - 1})"
+
+
 def _salted(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Spread the edges of a hub over one salt for each ``LINKS_PER_SALT`` of them."""
-    hubs = degrees.selectExpr("node", f"degree div {LINKS_PER_SALT} + 1 AS salts").where("salts > 1")
+    hubs = degrees.selectExpr("node", f"{_last_salt()} + 1 AS salts").where("salts > 1")
     counted = join_lookup(edges, hubs, ["node"], "left")
     return counted.selectExpr("node", "other", "pmod(hash(other), coalesce(salts, 1)) AS salt")
 
@@ -147,7 +152,7 @@ def _wishes(edges: DataFrame, placement: DataFrame, seed: int) -> DataFrame:
     degree, and a node ``may_move`` only if a neighbour in its target drew a higher one.
     """
     drawn = placement.selectExpr("*", f"degree * pow(2, xxhash64(node, {seed}) / pow(2, 63) * {seed + 0.1}) AS lot")
-    copies = drawn.selectExpr("node", "shard", "lot", f"explode(sequence(0, degree div {LINKS_PER_SALT})) AS salt")
+    copies = drawn.selectExpr("node", "shard", "lot", f"explode(sequence(0, {_last_salt()})) AS salt")
     votes = edges.join(copies.hint("merge"), ["node", "salt"]).selectExpr("other AS node", "shard", "lot")
     tallies = (
         votes.unionByName(drawn.selectExpr("node", "shard", "lot AS own_lot"), allowMissingColumns=True)
