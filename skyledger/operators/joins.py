@@ -46,6 +46,8 @@ def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         F.expr(f"count_if(NOT is_left) div {ROWS_PER_BLOCK} + 1 AS right_blocks"),
     )
     crowded = cut_lineage(blocks.where("left_blocks * right_blocks > 1"))
+    if crowded.isEmpty():
+        return left.join(right, key)
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         counted = join_lookup(rows, crowded, [key], "left").fillna(1, ["left_blocks", "right_blocks"])
