@@ -41,8 +41,9 @@ def parse_object(text: str, schema: StructType) -> Column:
     as text, and is null for an array or object. The last repeated key wins.
     """
     # A text leaf that was an array or object comes back as its JSON, and only tags can tell that from a string.
-    doubtful = " OR ".join(["false", *(f"left({leaf}, 1) IN ('[', '{{')" for leaf in _text_leaves("sound", schema))])
-    sound = _let("sound", _framed(text, schema, is_first_reading=True), f"if({doubtful}, NULL, sound)")
+    doubts = ["sound IS NULL", *(f"left({leaf}, 1) IN ('[', '{{')" for leaf in _text_leaves("sound", schema))]
+    trusted = _record_unless(" OR ".join(doubts), {name: f"sound.`{name}`" for name in schema.names})
+    sound = _let("sound", _framed(text, schema, is_first_reading=True), trusted)
     return F.expr(f"coalesce({sound}, {_typed(_tagged(text), schema)})")
 
 
@@ -78,7 +79,8 @@ def evaluated_once(value: Column) -> Column:
 def _framed(text: str, dtype: DataType, is_first_reading: bool = False) -> str:
     """The value if the text is exactly one JSON value that fits ``dtype``, else null.
 
-    A first reading also accepts mistyped members, as nulls, but no number that is not finite.
+    A first reading also accepts mistyped members, as nulls, but no number that is not finite. A record comes back
+    with one more field, which is null.
     """
     # The parser stops at the first closing bracket that balances. Framing the text makes it read on to an end
     # marker, which is the array's second item only if the text was one value and closed nothing else.
@@ -88,12 +90,9 @@ def _framed(text: str, dtype: DataType, is_first_reading: bool = False) -> str:
                       'columnNameOfCorruptRecord', 'fault')"""
     frame = f"from_json({framed}, '{_FRAME_KEY} array<{_ddl(item)}>, fault string', {options})"
     items = f"frame.{_FRAME_KEY}"
-    is_harmless = f"frame.fault IS NULL OR {is_first_reading} AND try_parse_json(frame.fault) IS NOT NULL"
+    is_harmless = "frame.fault IS NULL" + " OR try_parse_json(frame.fault) IS NOT NULL" * is_first_reading
     is_sound = f"size({items}) = 2 AND get({items}, 1)['{_FRAME_KEY}'] = 'end' AND ({is_harmless})"
-    value = f"{items}[0]"
-    if isinstance(dtype, StructType):
-        value = _record_unless_null(value, {name: f"{value}.`{name}`" for name in dtype.names})
-    return _let("frame", frame, f"if({is_sound}, {value}, NULL)")
+    return _let("frame", frame, f"if({is_sound}, {items}[0], NULL)")
 
 
 def _typed(value: str, dtype: DataType) -> str:
@@ -105,7 +104,7 @@ def _typed(value: str, dtype: DataType) -> str:
         return f"if(left({value}, 1) IN ('[', '{{'), NULL, coalesce({_untagged(value)}, {value}))"
     texts = _framed(value, record(**dict.fromkeys(dtype.names, STRING)))
     fields = {field.name: _typed(f"texts.`{field.name}`", field.dataType) for field in dtype}
-    return _let("texts", texts, _record_unless_null("texts", fields))
+    return _let("texts", texts, _record_unless("texts IS NULL", fields))
 
 
 def _text_leaves(value: str, dtype: DataType) -> list[str]:
@@ -122,9 +121,9 @@ def _untagged(value: str) -> str:
     return f"if(startswith({value}, '{_TAG}'), substr({value}, 2), NULL)"
 
 
-def _record_unless_null(source: str, fields: dict[str, str]) -> str:
+def _record_unless(condition: str, fields: dict[str, str]) -> str:
     members = ", ".join(f"'{name}', {value}" for name, value in fields.items())
-    return f"if({source} IS NULL, NULL, named_struct({members}))"
+    return f"if({condition}, NULL, named_struct({members}))"
 
 
 def _ddl(dtype: DataType) -> str:
