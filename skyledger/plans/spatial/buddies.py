@@ -18,7 +18,7 @@ from skyledger.operators.readings import plausible_temperatures
 from skyledger.sources.tables import HISTORY
 from skyledger.workspace import cut_lineage
 
-CITIES_PER_TASK = 4096
+CITIES_PER_TASK = 32_768
 
 _CHECKED = "city string, event_time timestamp, temperature_c double, buddies long, buddy_median_c double"
 _DISTANCES_AT_ONCE = 1 << 21
