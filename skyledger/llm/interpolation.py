@@ -1,15 +1,13 @@
 """Scoring texts with an n-gram model of the corpus itself, smoothed by deleted interpolation.
 
 The model has about as many n-grams as the corpus has words, so it is never in one place. Documents are gathered into
-blocks. Each block sends its distinct n-grams, with their counts, to the owners of their hashes. The owners add up and
-reply with the totals, in the order asked, so a reply needs no keys. A frequent n-gram costs one entry per block.
+blocks, and each block is told the corpus-wide counts of just the n-grams that it holds.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from enum import IntEnum
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -21,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import deflate, from_lists, inflate, offsets_of, sums, text_slices, to_lists
+from skyledger.llm.counting import Level, Role, corpus_counts, levels_for
 from skyledger.llm.frames import id_and_text, materialize_large_rows, releasing_shuffles
 from skyledger.llm.mixture import EVENT_SCHEMA, Estimates, count_events, learn_weights
 from skyledger.llm.ngrams import SPACED_WORDS, Sequences, hash_rows
@@ -29,21 +28,11 @@ _BLOCK = (
     "block long, role int, n_docs long, n_tokens long,"
     " doc_ids array<long>, lengths array<long>, vocabulary binary, words binary"
 )
-_REQUEST = "owner long, block long, role int, hashes array<long>, counts array<int>"
-_REPLY = "block long, owner long, counts array<long>, kept_counts array<long>, n_types long, n_kept_types long"
 _SCORE = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
 
 
-class _Role(IntEnum):
-    """Training documents are kept, or deleted while the weights are learned. Held-out ones are only scored."""
-
-    KEPT = 0
-    DELETED = 1
-    HELD_OUT = 2
-
-
 @dataclass(frozen=True)
 class _Totals:
     """The documents, tokens and distinct tokens behind one column of counts in the replies."""
@@ -55,14 +44,20 @@ class _Totals:
 
 
 def score_by_deleted_interpolation(
-    docs: DataFrame, held_out: Column, order: int = 3, deleted_one_in: int = 10, block_tokens: int = 1_000_000
+    docs: DataFrame,
+    held_out: Column,
+    order: int = 3,
+    deleted_one_in: int = 10,
+    block_tokens: int = 1_000_000,
+    team_size: int = 4096,
 ) -> DataFrame:
     """Score every text with a model of all texts but those for which ``held_out`` is true.
 
     Tokens are words between white space, with A to Z in lower case, and one end. A token's probability mixes an even
     choice and the maximum-likelihood estimates of each order up to ``order``, with weights that depend on how often
     its context was seen. To learn them, one in ``deleted_one_in`` training texts, with its copies, is deleted from the
-    counts and predicted from the rest. Scores then use all training counts. Tasks hold about ``block_tokens`` each.
+    counts and predicted from the rest. Scores then use all training counts. A task holds about ``block_tokens``, and
+    more than ``team_size`` blocks pool their counts in teams of that size first. Neither changes the result.
 
     Each row gives one of ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability under add-one unigrams) and ``score`` (under the mixture).
@@ -71,25 +66,27 @@ def score_by_deleted_interpolation(
     without any rows there is no result. A very long text stays whole, in a larger block. Other columns are ignored.
     """
     deleted = F.xxhash64("text") % deleted_one_in == 0
-    role = F.when(held_out, _Role.HELD_OUT.value).when(deleted, _Role.DELETED.value).otherwise(_Role.KEPT.value)
+    role = F.when(held_out, Role.HELD_OUT.value).when(deleted, Role.DELETED.value).otherwise(Role.KEPT.value)
     texts = id_and_text(docs, role.alias("role"))
     blocks = materialize_large_rows(texts.mapInArrow(lambda rows: _blocks(rows, block_tokens), _BLOCK), "word-blocks")
-    sizes = blocks.groupBy("role").agg(F.sum("n_docs").alias("docs"), F.sum("n_tokens").alias("tokens")).collect()
+    measures = map(F.expr, ("count(*) AS blocks", "sum(n_docs) AS docs", "sum(n_tokens) AS tokens"))
+    sizes = blocks.groupBy("role").agg(*measures).collect()
     owners = max(1, math.ceil(sum(size.tokens for size in sizes) / block_tokens))
+    levels = levels_for(sum(size.blocks for size in sizes), owners, team_size)
 
     with releasing_shuffles(docs.sparkSession):
-        by_length = [_corpus_counts(blocks, length, owners) for length in range(order, 0, -1)]
+        by_length = [_ngram_counts(blocks, length, levels) for length in range(order, 0, -1)]
         replies = reduce(DataFrame.union, by_length)
         types, kept_types = by_length[-1].agg(F.sum("n_types"), F.sum("n_kept_types")).first()
 
-        def totals(column: str, n_types: int | None, *roles: _Role) -> _Totals:
+        def totals(column: str, n_types: int | None, *roles: Role) -> _Totals:
             chosen = [size for size in sizes if size.role in roles]
             return _Totals(column, sum(size.docs for size in chosen), sum(size.tokens for size in chosen), n_types or 0)
 
-        kept = totals("kept_counts", kept_types, _Role.KEPT)
-        training = totals("counts", types, _Role.KEPT, _Role.DELETED)
+        kept = totals("kept_counts", kept_types, Role.KEPT)
+        training = totals("counts", types, Role.KEPT, Role.DELETED)
         events = _with_replies(
-            blocks.where(F.col("role") == _Role.DELETED.value),
+            blocks.where(F.col("role") == Role.DELETED.value),
             replies.where("size(kept_counts) > 0").drop("counts"),
             lambda block, answers: count_events(_estimates(block, answers, order, kept)),
             EVENT_SCHEMA,
@@ -139,44 +136,9 @@ def _ngram_hashes(block: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
     return hash_rows(sliding_window_view(stream, length))[places - (length - 1)]
 
 
-def _corpus_counts(blocks: DataFrame, length: int, owners: int) -> DataFrame:
-    """The replies for n-grams of one length. Sorted by owner, a block's replies follow its sorted hashes."""
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            hashes, counts = np.unique(_ngram_hashes(block, length), return_counts=True)
-            asked, sizes = np.unique((hashes >> 32) * owners >> 32, return_counts=True)
-            request = {
-                "owner": asked.view(np.int64),
-                "block": pa.repeat(block["block"][0], len(asked)),
-                "role": pa.repeat(block["role"][0], len(asked)),
-                "hashes": to_lists(hashes, sizes),
-                "counts": to_lists(counts.astype(np.int32), sizes),
-            }
-            yield pa.record_batch(request)
-
-    replies = blocks.drop("doc_ids").mapInArrow(ask, _REQUEST).groupBy("owner").applyInArrow(_answer, _REPLY)
-    return materialize_large_rows(replies, "ngram-counts").withColumn("length", F.lit(length))
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """Reply with the training counts, and to deleted blocks also with the counts of the kept ones alone."""
-    hashes, sizes = from_lists(requests["hashes"])
-    counts = from_lists(requests["counts"])[0]
-    asker = requests["role"].to_numpy()
-    roles, which = np.repeat(asker, sizes), pd.factorize(hashes)[0]
-    trained = np.bincount(which, counts * (roles != _Role.HELD_OUT)).astype(np.int64)
-    kept = np.bincount(which, counts * (roles == _Role.KEPT)).astype(np.int64)
-    first_reply = np.arange(len(requests)) == 0
-    replies = {
-        "block": requests["block"],
-        "owner": requests["owner"],
-        "counts": to_lists(trained[which], sizes),
-        "kept_counts": to_lists(kept[which[roles == _Role.DELETED]], sizes * (asker == _Role.DELETED)),
-        "n_types": first_reply * np.count_nonzero(trained),
-        "n_kept_types": first_reply * np.count_nonzero(kept),
-    }
-    return pa.table(replies)
+def _ngram_counts(blocks: DataFrame, length: int, levels: list[Level]) -> DataFrame:
+    replies = corpus_counts(blocks.drop("doc_ids"), partial(_ngram_hashes, length=length), levels)
+    return replies.withColumn("length", F.lit(length))
 
 
 def _with_replies(
@@ -208,7 +170,7 @@ def _scores(block: pa.Table, estimates: Estimates, weights: np.ndarray, training
     word_counts = estimates.counts[0]
     scores = {
         "doc_id": pc.list_flatten(block["doc_ids"]),
-        "held_out": np.full(len(n_tokens), block["role"][0].as_py() == _Role.HELD_OUT),
+        "held_out": np.full(len(n_tokens), block["role"][0].as_py() == Role.HELD_OUT),
         "n_tokens": n_tokens,
         "n_known": sums(np.sign(word_counts), n_tokens),
         "train_tokens": np.full(len(n_tokens), training.tokens),

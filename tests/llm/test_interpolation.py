@@ -47,10 +47,12 @@ def mixture_scores(texts, training, weights, order):
     return [sum(math.log10(probability(gram)) for gram in ngrams(text)) for text in texts]
 
 
-@pytest.mark.parametrize(("order", "block_tokens"), [(3, 400), (2, 1_000_000)])
-def test_scores_are_those_of_the_mixture_however_the_corpus_is_cut(spark, learned, order, block_tokens):
+@pytest.mark.parametrize(
+    ("order", "cut"), [(3, {"block_tokens": 400}), (3, {"block_tokens": 200, "team_size": 8}), (2, {})]
+)
+def test_scores_are_those_of_the_mixture_however_the_corpus_is_cut(spark, learned, order, cut):
     rows = [(i, prose(i % 90, i % 40) + " the end of it") for i in range(150)]
-    scores = score_by_deleted_interpolation(docs_of(spark, rows), F.col("doc_id") < 20, order, 4, block_tokens)
+    scores = score_by_deleted_interpolation(docs_of(spark, rows), F.col("doc_id") < 20, order, 4, **cut)
     texts = [text for _, text in rows]
     assert_rows(scores.select("doc_id", "score"), enumerate(mixture_scores(texts, texts[20:], learned[0], order)))
     assert np.allclose(learned[0].sum(axis=1), 1)
