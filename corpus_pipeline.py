@@ -2,20 +2,20 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder with the ``labels`` and
 ``benchmark`` tables. All but the last return the columns that they were given, whatever their names. A null text
-counts as empty, and no documents in gives no rows out. Stages that drop documents by id treat all rows with one id
-alike, and keep rows without an id.
+counts as empty, and no documents in gives no rows out. Every row is judged by its own text, even if its id is null or
+shared with other rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import find_contamination
+from skyledger.llm.frames import one_row_each, without_rows
 from skyledger.llm.packing import cut_into_pieces, pack_pieces
 from skyledger.llm.queries import PACKED_END_ID, SEQUENCE_TOKENS, production_vocabulary, read_table, toxicity_model_for
 from skyledger.llm.secret_scan import calibrate_scanner, redact
 from skyledger.llm.simhash import group_near_duplicates
 from skyledger.llm.toxicity import TOXIC_FROM
-from skyledger.operators.joins import join_lookup
 from skyledger.workspace import materialize
 
 
@@ -29,13 +29,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates. Texts without words form one group."""
-    return _without(docs, group_near_duplicates(docs).where("doc_id != component_id"))
+    """Keep exactly one row of each group of near duplicates: that with the least id, null coming last.
+
+    Repeated rows are duplicates like any others, and texts without words form one group.
+    """
+    copies = group_near_duplicates(docs).groupBy("doc_id", "text_hash", "is_first").count()
+    surplus = materialize(copies.where("NOT is_first OR count > 1"), "surplus-rows")
+    single, repeated = without_rows(docs, surplus), surplus.where("is_first")
+    return single if repeated.isEmpty() else single.union(one_row_each(docs, repeated))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more comes from the benchmark. Texts without words stay."""
-    return _without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    return without_rows(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +76,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
-
-
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return join_lookup(rows, dropped.select("doc_id").distinct(), ["doc_id"], "anti").select("row.*")

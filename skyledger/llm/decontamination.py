@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import offsets_of, ranges, rows_to_lists, text_slices
-from skyledger.llm.frames import id_and_text
+from skyledger.llm.frames import id_and_text, text_hash
 from skyledger.llm.ngrams import BARE_WORDS, END, START, Sequences, hash_rows
 from skyledger.operators.joins import join_lookup
 from skyledger.workspace import materialize
@@ -73,12 +73,13 @@ def find_contamination(
     to Z in lower case. ``benchmark`` has ``item_id`` and ``text``. ``k`` trades fingerprints against false hits and
     does not change the result.
 
-    Each document row gives one of ``doc_id``, ``n_words``, ``n_hit`` (the words found), ``spans`` (their runs as
-    ``start, end`` in words, from 0, end exclusive), ``item_ids`` (distinct, as sorted strings) and ``contaminated``
-    (some words were found, and at least ``contaminated_percent`` of all). A null text has no words, on either side.
-    Document ids may be null or repeated. An item with a null id is searched for but not listed, and a repeated
-    one counts once. Texts of any length are searched whole. An empty benchmark hits nothing, no documents give no
-    rows, and other columns are ignored.
+    Each document row gives one of ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (the words found), ``spans`` (their
+    runs as ``start, end`` in words, from 0, end exclusive), ``item_ids`` (distinct, as sorted strings) and
+    ``contaminated`` (some words were found, and at least ``contaminated_percent`` of all).
+
+    A null text has no words, on either side. Document ids may be null or repeated. An item with a null id is searched
+    for but not listed, and a repeated one counts once. Texts of any length are searched whole. An empty benchmark hits
+    nothing, no documents give no rows, and other columns are ignored.
     """
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
     winnower = _Winnower(_shortest_passages(items, window, k), window)
@@ -107,10 +108,8 @@ def find_contamination(
     )
     n_hit = F.size("words").cast("long")
     contaminated = (n_hit > 0) & (n_hit * 100 >= F.col("n_words") * contaminated_percent)
-    spans = _runs_of(F.col("words"))
-    return found.select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), spans.alias("spans"), "item_ids", contaminated.alias("contaminated")
-    )
+    judged = found.withColumns({"n_hit": n_hit, "spans": _runs_of(F.col("words")), "contaminated": contaminated})
+    return judged.select("doc_id", "text_hash", "n_words", "n_hit", "spans", "item_ids", "contaminated")
 
 
 def _shortest_passages(items: DataFrame, window: int, k: int) -> dict[int, int]:
@@ -160,7 +159,7 @@ def _scan_documents(docs: DataFrame, winnower: _Winnower, item_prints: DataFrame
                 kept = pa.record_batch(columns).to_struct_array()
                 yield from keys.take(doc_of).append_column("kept", kept).to_batches()
 
-    texts = id_and_text(docs, F.xxhash64("text").alias("text_hash"))
+    texts = id_and_text(docs, text_hash())
     scanned = texts.mapInArrow(scan, f"doc_id long, text_hash long, n_words long, kept struct<{_FINGERPRINT}>")
     return scanned.select("doc_id", "text_hash", "n_words", "kept.*")
 

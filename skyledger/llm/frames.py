@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.ranks import with_running_sums
 from skyledger.workspace import work_folder
 
@@ -26,6 +27,22 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
 
 
+def text_hash() -> Column:
+    """The ``text_hash`` that tells apart rows whose ``doc_id`` is the same or null. It is never null itself."""
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
+def without_rows(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """The whole rows of ``docs`` other than those ``named`` by ``doc_id`` and ``text_hash``. Null ids match too."""
+    return _join_named(docs, named, "anti").select("row.*")
+
+
+def one_row_each(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """One whole row for each ``doc_id`` and ``text_hash`` that is ``named``: of several, that with the least hash."""
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    return _join_named(docs, named, "semi").groupBy("name").agg(chosen).select("row.*")
+
+
 def save_large_rows(rows: DataFrame, path: str) -> DataFrame:
     """Write rows of up to some megabytes each as a new Parquet table, and return that table."""
     rows.write.options(**_LARGE_ROW_OPTIONS).parquet(path)
@@ -76,3 +93,10 @@ def join_by_salt(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Join rows with a ``salt`` to their group, which lists the ``salts`` of its rows and is copied once for each."""
     copies = groups.withColumn("salt", F.explode("salts")).drop("salts")
     return rows.join(copies.hint("merge"), [key, "salt"]).drop("salt")
+
+
+def _join_named(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    # Records are equal even if a field is null in both.
+    rows = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash()), F.struct("*"))
+    names = named.select("doc_id", "text_hash").distinct().select(F.struct("*").alias("name"))
+    return join_lookup(rows.toDF("name", "row"), names, ["name"], how)

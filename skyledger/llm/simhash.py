@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import from_lists, offsets_of, ranges, spans
-from skyledger.llm.frames import id_and_text, join_by_salt, salt_of, with_group_minimum
+from skyledger.llm.frames import id_and_text, join_by_salt, salt_of, text_hash, with_group_minimum
 from skyledger.llm.ngrams import SPACED_WORDS
 from skyledger.operators.components import lowest_connected, with_component
 from skyledger.operators.joins import join_lookup
@@ -59,24 +59,29 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE, block_size: int = 1024
 ) -> DataFrame:
-    """Give each row its ``doc_id``, ``fingerprint`` and ``component_id``.
+    """Give each row its ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id`` and ``is_first``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. The component is the least id
     that links lead to. Texts without words share the fingerprint 0 and are linked like any others. Ids may repeat or
     be null. A null id names no component, so a component of nothing else has a null id too. Texts of any length count
     whole, a bit that ties is 0, no documents give no rows, and other columns are ignored.
+
+    ``is_first`` marks the row that stands for its component, and any that repeat both its id and its text. It has the
+    least id, null coming last, and on a tie the least hash.
     """
     row_salt = salt_of(F.monotonically_increasing_id()).alias("salt")
-    hashed = id_and_text(docs).select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint"), row_salt)
-    prints = materialize(hashed, "fingerprints")
-    summary = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.collect_set("salt").alias("salts"))
+    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
+    prints = materialize(id_and_text(docs).select("doc_id", text_hash(), fingerprint, row_salt), "fingerprints")
+    rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
+    summary = prints.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.collect_set("salt").alias("salts"))
     distinct = materialize(summary, "distinct-fingerprints")
 
     links = spanning_links(distinct.select("fingerprint"), max_distance, block_size)
     connected = materialize(with_component(distinct.withColumn("node", F.col("fingerprint")), links), "components")
-    named = with_group_minimum(connected, "component", "first_id", "component_id", spread_by="fingerprint")
-    labelled = join_by_salt(prints, named.select("fingerprint", "salts", "component_id"), "fingerprint")
-    return labelled.select("doc_id", "fingerprint", "component_id")
+    named = with_group_minimum(connected, "component", "rank", "first", spread_by="fingerprint")
+    labelled = join_by_salt(prints, named.select("fingerprint", "salts", "first"), "fingerprint")
+    component_id, is_first = F.col("first.doc_id").alias("component_id"), (rank == F.col("first")).alias("is_first")
+    return labelled.select("doc_id", "text_hash", "fingerprint", component_id, is_first)
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = 1024) -> DataFrame:

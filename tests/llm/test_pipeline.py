@@ -2,13 +2,15 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from skyledger.llm.queries import read_table
+from skyledger.operators import joins
 from skyledger.workspace import save
 from tests.llm.brute_force import packed
 from tests.llm.corpora import insulting, odd_rows, prose
-from tests.support.compare import records_of
+from tests.support.compare import assert_rows, records_of
 
 QUESTION = prose(-1, 30, "bb")
 CLEAN = {1_000 + i: prose(1_000 + i, 40 + i) for i in range(150)}
@@ -52,5 +54,26 @@ def test_every_stage_acts_on_its_case_and_on_nothing_else(spark, tmp_path, encod
     assert {row["doc_id"]: row["ids"] for row in pieces if row["doc_id"] in kept} == expected
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, tmp_path, either_join):
+    a, b, c, d, e = (prose(seed, 40) for seed in range(5))
+    rows = [(1, a), (1, a), (2, a), (None, a), (2, b), (None, c), (None, c), (None, d), (3, e), (3, e.upper())]
+    folder = write_tables(tmp_path, rows)
+    kept = corpus_pipeline.drop_near_duplicates(spark, read_table(spark, folder, "documents"), folder)
+    assert_rows(kept.selectExpr("doc_id", "lower(text)"), [(1, a), (2, b), (None, c), (None, d), (3, e)])
+
+
+def test_contamination_is_judged_row_by_row_whatever_the_ids(spark, tmp_path, either_join):
+    clean = [(1, prose(1, 40)), (1, prose(1, 40)), (None, prose(2, 40)), (None, None)]
+    folder = write_tables(tmp_path, [*clean, (1, QUESTION), (None, QUESTION), (None, QUESTION)])
+    kept = corpus_pipeline.drop_contaminated(spark, read_table(spark, folder, "documents"), folder)
+    assert_rows(kept.select("doc_id", "text"), clean)
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).count() == 0
