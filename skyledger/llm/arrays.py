@@ -31,6 +31,14 @@ def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, offsets_of(lengths)[:-1])
 
 
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """Each value's place among the sorted distinct ones. It sorts ``values`` in place, to spare a copy."""
+    order, ranks = np.argsort(values), np.zeros(len(values), np.int32)
+    values.sort()
+    ranks[order[1:]] = np.cumsum(values[1:] != values[:-1], dtype=np.int32)
+    return ranks
+
+
 def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a list into runs ``first, stop`` whose sizes exceed ``limit`` by no more than their last item."""
     firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))

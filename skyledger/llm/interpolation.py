@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import deflate, from_lists, inflate, offsets_of, sums, text_slices, to_lists
+from skyledger.llm.arrays import deflate, dense_ranks, from_lists, inflate, offsets_of, sums, text_slices, to_lists
 from skyledger.llm.counting import Level, Role, corpus_counts, levels_for
 from skyledger.llm.frames import id_and_text, materialize_large_rows, releasing_shuffles
 from skyledger.llm.mixture import EVENT_SCHEMA, Estimates, count_events, learn_weights
@@ -85,10 +85,14 @@ def score_by_deleted_interpolation(
 
         kept = totals("kept_counts", kept_types, Role.KEPT)
         training = totals("counts", types, Role.KEPT, Role.DELETED)
+
+        def events_of(block: pa.Table, answers: pa.Table) -> pa.Table:
+            return pa.concat_tables(map(count_events, _estimates(block, answers, order, kept).parts()))
+
         events = _with_replies(
             blocks.where(F.col("role") == Role.DELETED.value),
             replies.where("size(kept_counts) > 0").drop("counts"),
-            lambda block, answers: count_events(_estimates(block, answers, order, kept)),
+            events_of,
             EVENT_SCHEMA,
         )
         weights = learn_weights(events, order)
@@ -133,7 +137,8 @@ def _ngram_hashes(block: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
     """For each token of one block, the hash of the n-gram that it finishes."""
     symbols = np.frombuffer(block["vocabulary"][0].as_buffer(), np.uint64)[inflate(block["words"][0].as_buffer())]
     stream, places = Sequences(symbols, from_lists(block["lengths"])[0]).padded(length)
-    return hash_rows(sliding_window_view(stream, length))[places - (length - 1)]
+    places -= length - 1
+    return hash_rows(sliding_window_view(stream, length))[places]
 
 
 def _ngram_counts(blocks: DataFrame, length: int, levels: list[Level]) -> DataFrame:
@@ -155,9 +160,10 @@ def _estimates(block: pa.Table, replies: pa.Table, order: int, totals: _Totals)
     text_starts = offsets_of(from_lists(block["lengths"])[0] + 1)[:-1]
     counts = []
     for length in range(1, order + 1):
-        answers = replies.filter(pc.equal(replies["length"], length)).sort_by("owner")
-        which = np.unique(_ngram_hashes(block, length), return_inverse=True)[1]
-        counts.append(from_lists(answers[totals.column])[0][which])
+        # Arrow keeps what it frees, and NumPy cannot reuse that.
+        pa.default_memory_pool().release_unused()
+        which = dense_ranks(_ngram_hashes(block, length))
+        counts.append(_told_counts(replies, length, totals.column)[which])
     contexts = [np.broadcast_to(totals.tokens, counts[0].shape)]
     for shorter in counts[:-1]:
         contexts.append(np.roll(shorter, 1))
@@ -165,6 +171,13 @@ def _estimates(block: pa.Table, replies: pa.Table, order: int, totals: _Totals)
     return Estimates(counts, contexts, even_chance=1 / (totals.types + 1))
 
 
+def _told_counts(replies: pa.Table, length: int, column: str) -> np.ndarray:
+    """The counts of a block's distinct n-grams of one length, in the order of their hashes."""
+    rows = np.flatnonzero(replies["length"].to_numpy() == length)
+    by_owner, lists = rows[np.argsort(replies["owner"].to_numpy()[rows])], replies[column]
+    return np.concatenate([lists[row].values.to_numpy() for row in by_owner.tolist()])
+
+
 def _scores(block: pa.Table, estimates: Estimates, weights: np.ndarray, training: _Totals) -> pa.Table:
     n_tokens = from_lists(block["lengths"])[0] + 1
     word_counts = estimates.counts[0]
@@ -175,6 +188,6 @@ def _scores(block: pa.Table, estimates: Estimates, weights: np.ndarray, training
         "n_known": sums(np.sign(word_counts), n_tokens),
         "train_tokens": np.full(len(n_tokens), training.tokens),
         "base_score": sums(np.log10((word_counts + 1) / (training.tokens + training.types + 1)), n_tokens),
-        "score": sums(np.log10(estimates.mixed(weights)), n_tokens),
+        "score": sums(np.concatenate([np.log10(part.mixed(weights)) for part in estimates.parts()]), n_tokens),
     }
     return pa.table(scores)

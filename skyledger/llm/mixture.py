@@ -19,6 +19,7 @@ _GRADES_PER_HALVING = 4
 _GRADE_OF_ZERO = 64 * _GRADES_PER_HALVING
 _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-6
+_TOKENS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,13 @@ class Estimates:
     contexts: list[np.ndarray]
     even_chance: float
 
+    def parts(self) -> Iterator["Estimates"]:
+        """The same tokens in short runs, since working on them takes many times the memory of their counts."""
+        for first in range(0, len(self.counts[0]), _TOKENS_AT_ONCE):
+            run = slice(first, first + _TOKENS_AT_ONCE)
+            counts, contexts = ([column[run] for column in columns] for columns in (self.counts, self.contexts))
+            yield Estimates(counts, contexts, self.even_chance)
+
     def components(self) -> Iterator[np.ndarray]:
         """Each token's probability under an even choice, and then under each order's maximum-likelihood estimate."""
         yield np.full(len(self.counts[0]), self.even_chance)

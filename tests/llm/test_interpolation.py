@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import interpolation
+from skyledger.llm import interpolation, mixture
 from skyledger.llm.interpolation import score_by_deleted_interpolation
 from skyledger.llm.mixture import learn_weights, maximise_likelihood
 from skyledger.llm.queries import language_model_scores
@@ -50,7 +50,8 @@ def mixture_scores(texts, training, weights, order):
 @pytest.mark.parametrize(
     ("order", "cut"), [(3, {"block_tokens": 400}), (3, {"block_tokens": 200, "team_size": 8}), (2, {})]
 )
-def test_scores_are_those_of_the_mixture_however_the_corpus_is_cut(spark, learned, order, cut):
+def test_scores_are_those_of_the_mixture_however_the_corpus_is_cut(spark, learned, monkeypatch, order, cut):
+    monkeypatch.setattr(mixture, "_TOKENS_AT_ONCE", 150)
     rows = [(i, prose(i % 90, i % 40) + " the end of it") for i in range(150)]
     scores = score_by_deleted_interpolation(docs_of(spark, rows), F.col("doc_id") < 20, order, 4, **cut)
     texts = [text for _, text in rows]
