@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from skyledger.workspace import cut_lineage
 
@@ -91,7 +91,7 @@ def _with_salt_counts(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> li
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of scalars, records and arrays of numbers is within the limit, by a count of its bytes."""
+    """Whether a table is within the limit, by a count of its bytes at every level of nesting."""
     sizes = [str(_ROW_OVERHEAD_BYTES), *(_bytes_of(field.name, field.dataType) for field in table.schema)]
     return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
 
@@ -101,7 +101,11 @@ def _bytes_of(value: str, dtype: DataType) -> str:
     if isinstance(dtype, StringType | BinaryType):
         sizes.append(f"coalesce(octet_length({value}), 0)")
     elif isinstance(dtype, ArrayType):
-        sizes.append(f"coalesce(array_size({value}), 0) * {_FIELD_BYTES}")
+        added = f"(total, item) -> total + {_bytes_of('item', dtype.elementType)}"
+        sizes.append(f"coalesce(aggregate({value}, 0L, {added}), 0)")
+    elif isinstance(dtype, MapType):
+        entry = StructType().add("key", dtype.keyType).add("value", dtype.valueType)
+        sizes.append(_bytes_of(f"map_entries({value})", ArrayType(entry)))
     elif isinstance(dtype, StructType):
         sizes += [_bytes_of(f"{value}.{field.name}", field.dataType) for field in dtype]
     return " + ".join(sizes)

@@ -117,6 +117,14 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, monkeypatch, how):
         assert ("SortMergeJoin" in final_plan(joined)) == needs_shuffle
 
 
+@pytest.mark.parametrize("nested", ["array(text)", "array(array(text), NULL)", "map(1, text)", "array((1, text))"])
+def test_a_lookup_is_measured_with_what_its_lists_hold(spark, monkeypatch, nested):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 5_000)
+    for length, needs_shuffle in ((10, False), (1_000, True)):
+        lookup = spark.range(10).withColumn("text", F.lit("x" * length)).selectExpr("id", f"{nested} AS nested")
+        assert ("SortMergeJoin" in final_plan(joins.join_lookup(spark.range(20), lookup, ["id"]))) == needs_shuffle
+
+
 def test_identical_rows_of_a_frequent_key_are_joined_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1_000)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1_000)
