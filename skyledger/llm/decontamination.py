@@ -2,7 +2,10 @@
 
 Of every ``w`` consecutive k-grams of words, only the one with the least hash is kept. Two texts that share
 ``w + k - 1`` words share such a run and so keep the same k-gram. Joining on these fingerprints therefore misses no
-passage of that length, and comparing the words to either side of each hit finds its exact extent.
+passage of that length. Each hit is then extended by the words to either side, and holds if an item extends alike.
+
+Items often share a prompt, and documents a phrase. So a hit is never paired with items: they are reduced to their
+distinct fingerprints and passages, and their ids are put together once for all documents that quote the same ones.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -17,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import offsets_of, ranges, rows_to_lists, text_slices
+from skyledger.llm.expressions import let, running, total
 from skyledger.llm.frames import id_and_text, text_hash
 from skyledger.llm.ngrams import BARE_WORDS, END, START, Sequences, hash_rows
 from skyledger.operators.joins import join_lookup
@@ -83,33 +87,29 @@ def find_contamination(
     """
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
     winnower = _Winnower(_shortest_passages(items, window, k), window)
-    item_prints = materialize(_item_fingerprints(items, winnower), "benchmark-fingerprints")
-    scanned = materialize(_scan_documents(docs, winnower, item_prints), "document-fingerprints")
-
-    joined = join_lookup(scanned.where("fingerprint IS NOT NULL"), item_prints, ["fingerprint", "k"])
-    start = F.col("position") - _common_prefix("before", "item_before")
-    end = F.col("position") + F.col("k") + _common_prefix("after", "item_after")
-    extended = joined.select("doc_id", "text_hash", "item_id", "needed", start.alias("start"), end.alias("end"))
-    hits = extended.where("end - start >= needed").selectExpr("* EXCEPT (needed, start, end)", "(start, end) AS span")
+    passages = materialize(_item_passages(items, winnower), "benchmark-passages")
+    scanned = materialize(_scan_documents(docs, winnower, passages), "document-fingerprints")
 
-    found = (
+    by_document = (
         scanned.where("fingerprint IS NULL")
         .select("doc_id", "text_hash", "n_words")
-        .unionByName(hits, allowMissingColumns=True)
+        .unionByName(_shared_passages(scanned.where("fingerprint IS NOT NULL"), passages), allowMissingColumns=True)
         .groupBy("doc_id", "text_hash")
         .agg(
-            F.expr("max(n_words) AS n_words"),
-            F.expr("count(n_words) AS n_rows"),
-            F.expr("array_sort(collect_set(item_id)) AS item_ids"),
-            F.expr("flatten(transform(collect_set(span), hit -> sequence(hit.start, hit.end - 1))) AS words"),
+            F.max("n_words").alias("n_words"),
+            F.count("n_words").alias("n_rows"),
+            F.sort_array(F.collect_set("item_set")).alias("item_sets"),
+            let(F.sort_array(F.collect_set("span")), _merged).alias("spans"),
         )
-        .withColumn("words", F.sort_array(F.array_distinct("words")))
+    )
+    found = _with_item_ids(materialize(by_document, "contaminated-spans"), passages)
+    n_hit = F.col("n_hit")
+    return (
+        found.withColumn("n_hit", total(F.transform("spans", lambda span: span["end"] - span["start"]), "long"))
+        .withColumn("contaminated", (n_hit > 0) & (n_hit * 100 >= F.col("n_words") * contaminated_percent))
         .withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+        .select("doc_id", "text_hash", "n_words", "n_hit", "spans", "item_ids", "contaminated")
     )
-    n_hit = F.size("words").cast("long")
-    contaminated = (n_hit > 0) & (n_hit * 100 >= F.col("n_words") * contaminated_percent)
-    judged = found.withColumns({"n_hit": n_hit, "spans": _runs_of(F.col("words")), "contaminated": contaminated})
-    return judged.select("doc_id", "text_hash", "n_words", "n_hit", "spans", "item_ids", "contaminated")
 
 
 def _shortest_passages(items: DataFrame, window: int, k: int) -> dict[int, int]:
@@ -123,7 +123,8 @@ def _shortest_passages(items: DataFrame, window: int, k: int) -> dict[int, int]:
     return {min(passage, k): passage for passage in passages if passage}
 
 
-def _item_fingerprints(items: DataFrame, winnower: _Winnower) -> DataFrame:
+def _item_passages(items: DataFrame, winnower: _Winnower) -> DataFrame:
+    """Each distinct extension of a fingerprint, with the ``item_ids`` that have it and their hash, ``item_set``."""
     longest_k = max(winnower.passage_by_k, default=0)
 
     def fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,16 +135,21 @@ def _item_fingerprints(items: DataFrame, winnower: _Winnower) -> DataFrame:
                 rows = pa.record_batch({"item_id": batch["item_id"].take(item_of), "needed": needed, **columns})
                 yield rows.filter(columns["k"] == np.minimum(needed, longest_k))
 
-    found = items.mapInArrow(fingerprints, f"item_id string, needed long, {_FINGERPRINT}")
-    return found.drop("position").withColumnsRenamed({"before": "item_before", "after": "item_after"}).distinct()
+    return (
+        _extended(items.mapInArrow(fingerprints, f"item_id string, needed long, {_FINGERPRINT}"))
+        .where(~F.array_contains("added", int(END)))
+        .groupBy("fingerprint", "k", "needed", "extension")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("item_set", F.xxhash64("item_ids"))
+    )
 
 
-def _scan_documents(docs: DataFrame, winnower: _Winnower, item_prints: DataFrame) -> DataFrame:
+def _scan_documents(docs: DataFrame, winnower: _Winnower, passages: DataFrame) -> DataFrame:
     """A row with ``n_words`` for each document, and one for each of its fingerprints that the benchmark may have.
 
     A bitmap of the benchmark's fingerprints, 16 MB whatever their number, keeps nearly all others out of the join.
     """
-    slots = item_prints.selectExpr(f"int(pmod(fingerprint, {1 << _SIEVE_BITS})) AS slot")
+    slots = passages.selectExpr(f"int(pmod(fingerprint, {1 << _SIEVE_BITS})) AS slot")
     marked = slots.groupBy(F.expr("slot div 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, slot % 64)) AS bits"))
     cells, bits = (column.to_numpy() for column in marked.toArrow())
     kept_type = to_arrow_type(StructType.fromDDL(_FINGERPRINT))
@@ -164,13 +170,46 @@ def _scan_documents(docs: DataFrame, winnower: _Winnower, item_prints: DataFrame
     return scanned.select("doc_id", "text_hash", "n_words", "kept.*")
 
 
-def _common_prefix(ours: str, theirs: str) -> Column:
-    agreements = F.zip_with(ours, theirs, lambda one, other: one == other)
-    return F.array_position(F.array_append(agreements, False), False) - 1
+def _extended(prints: DataFrame) -> DataFrame:
+    """Each k-gram grown to ``needed`` words in every way: the ``added`` words, of which ``lead`` lie before it."""
+    return (
+        prints.selectExpr("*", "explode(sequence(0, int(needed - k))) AS lead")
+        .selectExpr("*", "concat(slice(before, 1, lead), slice(after, 1, int(needed - k) - lead)) AS added")
+        .selectExpr("*", "xxhash64(lead, added) AS extension")
+    )
+
+
+def _shared_passages(prints: DataFrame, passages: DataFrame) -> DataFrame:
+    """Join the documents' fingerprints to the benchmark's, extend the hits, and keep each ``span`` that holds."""
+    known = passages.groupBy("fingerprint", "k").agg(F.collect_set("needed").alias("needed"))
+    hits = join_lookup(prints, known, ["fingerprint", "k"]).withColumn("needed", F.explode("needed"))
+    key = ["fingerprint", "extension"]
+    held = join_lookup(_extended(hits), passages.select(*key, "item_set"), key)
+    span = "(position - lead AS start, position - lead + needed AS end) AS span"
+    return held.selectExpr("doc_id", "text_hash", "item_set", span)
+
+
+def _with_item_ids(found: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add the ``item_ids`` of all of a row's ``item_sets``. Rows without any are not joined."""
+    keyed, is_clean = found.withColumn("combination", F.xxhash64("item_sets")), F.size("item_sets") == 0
+    quoting = keyed.where(~is_clean)
+    members = quoting.select("combination", F.explode("item_sets").alias("item_set")).distinct()
+    combinations = (
+        join_lookup(members, passages.select("item_set", "item_ids").distinct(), ["item_set"])
+        .select("combination", F.explode_outer("item_ids").alias("item_id"))
+        .groupBy("combination")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    clean = keyed.where(is_clean).withColumn("item_ids", F.array().cast("array<string>"))
+    return clean.unionByName(join_lookup(quoting, combinations, ["combination"]))
+
+
+def _merged(spans: Column) -> Column:
+    """Sorted spans ``start, end``, with those that overlap or touch made one."""
 
+    def runs(reach: Column) -> Column:
+        starts = F.filter(spans["start"], lambda start, at: F.coalesce(start > F.get(reach, at - 1), F.lit(True)))
+        ends = F.filter(reach, lambda end, at: F.coalesce(F.get(spans, at + 1)["start"] > end, F.lit(True)))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-def _runs_of(numbers: Column) -> Column:
-    """``start, end`` of the unbroken runs in a sorted array of distinct numbers."""
-    firsts = F.filter(numbers, lambda number, at: ~F.get(numbers, at - 1).eqNullSafe(number - 1))
-    lasts = F.filter(numbers, lambda number, at: ~F.get(numbers, at + 1).eqNullSafe(number + 1))
-    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
+    return let(running(spans["end"], F.greatest), runs)

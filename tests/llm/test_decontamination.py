@@ -53,6 +53,29 @@ def test_twelve_words_are_no_hit_and_a_twentieth_contaminates(spark):
     assert_rows(found.select("doc_id", "n_hit", "contaminated"), [(1, 0, False), (260, 13, True), (261, 13, False)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_LIMIT_BYTES, 0])
+def test_items_that_share_a_prompt_are_told_apart_by_what_follows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    prompts = prose(1, 12, "bb"), prose(2, 15, "bb")
+    items = [(i, f"{prompts[i % 2]} topic{i % 20} {prose(i, 10)}") for i in range(60)]
+    rows = [(i, f"{prose(-i, 5, 'cc')} {prompts[i % 2]} topic{i % 50}") for i in range(100)]
+    assert_finds_all(spark, [*rows, (100, f"{items[0][1]} {items[1][1]}")], items)
+
+
+def test_spans_that_overlap_touch_or_nest_are_one(spark):
+    items = [(1, "a b c d"), (2, "b"), (3, "d e"), (4, "f"), (5, "h")]
+    found = find_contamination(docs_of(spark, [(1, "a b c d e f g h")]), benchmark_of(spark, items))
+    assert [tuple(span) for span in found.first()["spans"]] == [(0, 6), (7, 8)]
+
+
+def test_a_prompt_in_all_items_and_all_documents_does_not_pair_them(spark):
+    def prompted(size, key, ending):
+        return spark.range(size).selectExpr(f"id AS {key}", f"concat('{prose(1, 12)} ', {ending}) AS text")
+
+    found = find_contamination(prompted(100_000, "doc_id", "'x', id"), prompted(20_000, "item_id", "id"), k=4)
+    assert_rows(found.groupBy("n_words", "n_hit").count(), [(13, 0, 100_000)])
+
+
 def test_empty_tables(spark):
     assert_finds_all(spark, [], [(1, "an item")])
     assert_finds_all(spark, [(1, "a text")], [])
