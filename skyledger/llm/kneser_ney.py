@@ -20,9 +20,10 @@ def count_ngrams(labelled: DataFrame, symbols_of: Callable[[pa.Array], Sequences
     def count_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             for label in pc.unique(batch["label"]):
-                grams, which = symbols_of(batch["text"].filter(pc.equal(batch["label"], label))).distinct_ngrams(order)
-                columns = [pa.repeat(label, len(grams)), rows_to_lists(grams), np.bincount(which)]
-                yield pa.record_batch(columns, names=["label", "gram", "count"])
+                for stretch in symbols_of(batch["text"].filter(pc.equal(batch["label"], label))).stretches(order):
+                    counts = np.bincount(stretch.which, minlength=len(stretch.grams))
+                    columns = [pa.repeat(label, len(counts)), rows_to_lists(stretch.grams), counts]
+                    yield pa.record_batch(columns, names=["label", "gram", "count"]).filter(counts > 0)
 
     schema = f"label {labelled.schema['label'].dataType.simpleString()}, gram array<long>, count long"
     return labelled.mapInArrow(count_slices, schema).groupBy("label", "gram").agg(F.sum("count").alias("count"))

@@ -43,7 +43,8 @@ class LanguageIdentifier:
         name. Its confidence, from 0 to 1, compares it with the other languages. The text is rejected if even that
         language fits it unusually badly, as with junk or an unknown language. A text that is null or has no letter
         is ``und``, rejected, with confidence 0 and no cross-entropy. So is every text if nothing was learned.
-        No other column is read, so repeated rows get the same verdict.
+        A very long text is scored a stretch at a time, with the same result. No other column is read, so repeated
+        rows get the same verdict.
         """
         undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None), F.lit(True)).cast(_VERDICT)
         if not self.languages:
@@ -65,14 +66,13 @@ class LanguageIdentifier:
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A matrix of texts by languages, and each text's number of characters, counting its end as one."""
-        entropies, lengths = np.empty((len(texts), len(self.models))), np.empty(len(texts), np.int64)
+        entropies, lengths = np.zeros((len(texts), len(self.models))), np.zeros(len(texts), np.int64)
         for first, stop in text_spans(texts):
-            sequences = characters(texts[first:stop])
-            grams, which = sequences.distinct_ngrams(self.order)
-            keys = lookup_keys(grams)
-            lengths[first:stop] = sequences.lengths + 1
-            for column, model in enumerate(self.models):
-                entropies[first:stop, column] = -sums(np.log(model.probabilities(keys))[which], lengths[first:stop])
+            for stretch in characters(texts[first:stop]).stretches(self.order):
+                rows, keys = first + stretch.texts, lookup_keys(stretch.grams)
+                lengths[rows] += stretch.lengths
+                for column, model in enumerate(self.models):
+                    entropies[rows, column] -= sums(np.log(model.probabilities(keys))[stretch.which], stretch.lengths)
         return entropies / lengths[:, None], lengths
 
 

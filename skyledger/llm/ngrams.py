@@ -18,11 +18,22 @@ from skyledger.llm.arrays import offsets_of, ranges, utf8
 # Symbols that lie just beyond Unicode, so that no character is one of them.
 START, END, RARE = (np.uint64(code) for code in (0x110000, 0x110001, 0x110002))
 ENDING_BITS = 32
+STRETCH_SYMBOLS = 1 << 19
 
 _STEM_BYTES = 5
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class Stretch:
+    """A part of each of some ``texts``: their ``lengths`` there, the distinct ``grams``, and ``which`` comes where."""
+
+    texts: np.ndarray
+    lengths: np.ndarray
+    grams: np.ndarray
+    which: np.ndarray
+
+
 @dataclass(frozen=True)
 class Sequences:
     """The ``symbols`` of several texts, one text after another, and each text's number of them."""
@@ -53,6 +64,17 @@ class Sequences:
         examples[which] = places
         return windows[examples], which
 
+    def stretches(self, order: int) -> Iterator[Stretch]:
+        """All n-grams, at most ``STRETCH_SYMBOLS`` of a text at a time, since they take many times its memory."""
+        firsts = offsets_of(self.lengths)[:-1]
+        for start in range(0, self.lengths.max() + 1, STRETCH_SYMBOLS):
+            context, texts = min(start, order - 1), np.flatnonzero(self.lengths >= start)
+            remaining = self.lengths[texts] - start
+            taken, lengths = context + remaining.clip(max=STRETCH_SYMBOLS), (remaining + 1).clip(max=STRETCH_SYMBOLS)
+            parts = Sequences(self.symbols[ranges(firsts[texts] + start - context, taken)], taken)
+            grams, which = parts.distinct_ngrams(order)
+            yield Stretch(texts, lengths, grams, which[ranges(offsets_of(taken + 1)[:-1] + context, lengths)])
+
 
 class WordSplitter:
     """Lower-cases A to Z and splits at the ASCII characters that ``separators`` matches, white space among them."""

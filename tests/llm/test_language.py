@@ -1,6 +1,7 @@
 """Kneser-Ney models against the textbook recursion, and language identification on held-out texts."""
 
 import statistics
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.llm.kneser_ney import count_ngrams
 from skyledger.llm.language import train_language_identifier
-from skyledger.llm.ngrams import SortedHashes
+from skyledger.llm.ngrams import END, START, STRETCH_SYMBOLS, SortedHashes, characters
 from skyledger.llm.queries import document_languages
 from skyledger.llm.training import text_key, training_sample
 from tests.llm import brute_force
@@ -51,7 +53,9 @@ def textbook_cross_entropy(text, training, order):
     return -statistics.mean(np.log([probability(gram) for gram in ngrams(text)]))
 
 
-def test_the_model_is_interpolated_kneser_ney_and_ties_go_to_the_first_name(spark):
+@pytest.mark.parametrize("stretch", [1, 2, 7, STRETCH_SYMBOLS])
+def test_the_model_is_interpolated_kneser_ney_and_ties_go_to_the_first_name(spark, monkeypatch, stretch):
+    monkeypatch.setattr("skyledger.llm.ngrams.STRETCH_SYMBOLS", stretch)
     training, texts = prose(1, 100), [prose(2, 20), prose(3, 5, "cc"), "k", ""]
     twins = train_language_identifier(labelled(spark, [(name, training) for name in ("two", "one", "one")]), order=3)
     expected = [textbook_cross_entropy(text, training, 3) for text in texts]
@@ -75,6 +79,23 @@ def test_the_whole_text_decides(spark, identifier):
     assert verdict["language"] == "bb"
 
 
+def test_ngrams_are_counted_once_across_the_borders_of_stretches(spark):
+    texts = [(prose(1, 1_000) * 400)[:size] for size in (5, STRETCH_SYMBOLS, 2 * STRETCH_SYMBOLS + 1)]
+    padded = ([int(START)] * 2 + [*map(ord, text), int(END)] for text in texts)
+    expected = Counter(gram for symbols in padded for gram in brute_force.windows(symbols, 3))
+    counted = count_ngrams(labelled(spark, [("aa", text) for text in texts]).coalesce(1), characters, 3)
+    assert {tuple(row["gram"]): row["count"] for row in records_of(counted)} == expected
+
+
+def test_a_very_long_text_takes_little_more_memory_than_its_symbols(identifier):
+    texts = pa.array([prose(1, 1_000) * 2_000])
+    tracemalloc.start()
+    [length] = identifier.cross_entropies(texts)[1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert length > 10_000_000 and peak < 16 * length
+
+
 def test_odd_rows(spark, identifier):
     found = verdicts(spark, identifier, odd_rows())
     assert len(found) == len(odd_rows())
