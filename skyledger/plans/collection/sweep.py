@@ -1,7 +1,7 @@
 """The live collector: call the provider for every catalog entry, check the replies, publish the envelopes."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from enum import StrEnum
 
@@ -67,14 +67,7 @@ def publish_sweep(staged: DataFrame, sink: Topic, mode: PublishMode = PublishMod
 
     A message cannot be taken back, so failing midway through the write would not do for a strict sweep.
     """
-    failed_calls = classify_replies(staged, BODY_OUTLINE).where("failure IS NOT NULL").drop("reply")
-    failed_count = failed_calls.count()
-    publishing = PublishMode(mode) is PublishMode.LENIENT or failed_count == 0
-    if failed_count:
-        _log.warning("%d calls failed; publishing %s.", failed_count, "the others" if publishing else "nothing")
-    if publishing:
-        sink.publish(to_raw_messages(classify_replies(staged).where("failure IS NULL")))
-    return SweepReport(publishing, failed_count, failed_calls)
+    return _publish_checked(staged, _check_sweep(staged), sink, mode)
 
 
 def run_collector(
@@ -106,10 +99,25 @@ def sweep_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def sweep_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a sweep, publish it under both modes, and show what each of them put on its topic."""
     staged = sweep_catalog(spark, data_dir)
+    checked = _check_sweep(staged)
 
     def published_under(mode: PublishMode) -> DataFrame:
         topic = FolderTopic(work_folder(spark, f"{mode}-topic"))
-        publish_sweep(staged, topic, mode)
+        _publish_checked(staged, checked, topic, mode)
         return decode_envelopes(topic.read(spark)).select(F.lit(mode.value).alias("mode"), "*")
 
     return published_under(PublishMode.STRICT).union(published_under(PublishMode.LENIENT))
+
+
+def _check_sweep(staged: DataFrame) -> SweepReport:
+    failed_calls = classify_replies(staged, BODY_OUTLINE).where("failure IS NOT NULL").drop("reply")
+    return SweepReport(False, failed_calls.count(), failed_calls)
+
+
+def _publish_checked(staged: DataFrame, checked: SweepReport, sink: Topic, mode: PublishMode) -> SweepReport:
+    publishing = PublishMode(mode) is PublishMode.LENIENT or checked.failed_count == 0
+    if checked.failed_count:
+        _log.warning("%d calls failed; publishing %s.", checked.failed_count, "the others" if publishing else "nothing")
+    if publishing:
+        sink.publish(to_raw_messages(classify_replies(staged).where("failure IS NULL")))
+    return replace(checked, published=publishing)
