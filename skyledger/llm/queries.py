@@ -96,14 +96,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets in every document, and count and digest those that match a known pattern."""
+    """List the secrets in every document, and count and digest those that match a known pattern.
+
+    A span is a whole match, so that of an assignment starts at its name.
+    """
 
     def listed(spans: Column) -> Column:
         written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(written, ",")
 
     docs = read_table(spark, data_dir, "documents")
-    found = docs.select("doc_id", calibrate_scanner(docs).spans(F.col("text")).alias("spans"))
+    found = docs.select("doc_id", calibrate_scanner(docs).spans(F.col("text"), whole_matches=True).alias("spans"))
     kinds = [pattern.kind for pattern in KNOWN_PATTERNS]
     return found.select(
         "doc_id",

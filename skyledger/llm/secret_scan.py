@@ -38,17 +38,20 @@ class SecretScanner:
 
     dismissed_from: Mapping[int, int]
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, whole_matches: bool = False) -> Column:
         """An array of ``kind, start, end`` for the secrets in a whole text. It is empty for a null or empty text.
 
         Positions count code points from 0, and the end is exclusive. Spans are ordered by start, and then as in
         ``KNOWN_PATTERNS``, with ``random`` last. Those of different kinds may overlap. There is no limit on their
         number or length. No other column is read, so repeated rows get the same spans.
+
+        The span of an assignment is its value, which is all that needs masking. With ``whole_matches`` it is all that
+        the pattern matched, from the name on.
         """
         whole = F.coalesce(text.cast("string"), F.lit(""))
         patterns = (*KNOWN_PATTERNS, CANDIDATES)
-        found = [_matches(whole, pattern, rank) for rank, pattern in enumerate(patterns)]
-        found[-1] = F.filter(found[-1], lambda match: ~self._dismisses(match["secret"]))
+        found = [_matches(whole, pattern, rank, whole_matches) for rank, pattern in enumerate(patterns)]
+        found[-1] = F.filter(found[-1], lambda match: ~self._dismisses(match["covered"]))
         kinds = F.lit([pattern.kind for pattern in patterns])
         return F.transform(
             F.sort_array(F.concat(*found)),
@@ -99,19 +102,19 @@ def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     return let(spans, rewritten)
 
 
-def _matches(text: Column, pattern: Pattern, rank: int) -> Column:
-    """``start, rank, end, secret`` of each match. Its end is the length of all matches and gaps up to there."""
+def _matches(text: Column, pattern: Pattern, rank: int, whole_matches: bool) -> Column:
+    """``start, rank, end`` and ``covered`` text of each match. Its end is the length of all matches and gaps so far."""
 
     def placed(secrets: Column) -> Column:
         wholes = F.regexp_extract_all(text, F.lit(pattern.regex), 0) if pattern.group else secrets
         strides = F.zip_with(F.split(text, pattern.regex), wholes, lambda gap, whole: F.length(gap) + F.length(whole))
         ends = F.when(F.size(secrets) > 0, running(strides, lambda a, b: a + b)).otherwise(F.array())
         matches = F.zip_with(
-            secrets,
+            wholes if whole_matches else secrets,
             ends,
-            lambda secret, end: _named(start=end - F.length(secret), rank=F.lit(rank), end=end, secret=secret),
+            lambda covered, end: _named(start=end - F.length(covered), rank=F.lit(rank), end=end, covered=covered),
         )
-        return F.filter(matches, lambda match: F.length(match["secret"]) >= pattern.min_length)
+        return F.filter(matches, lambda _, at: F.length(F.get(secrets, at)) >= pattern.min_length)
 
     return let(F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group), placed)
 

@@ -79,12 +79,12 @@ def contamination(texts, items, window=13):
         yield len(own), sorted(places), sorted(item_ids)
 
 
-def known_secrets(text):
+def known_secrets(text, whole_matches=False):
     """``kind, start, end`` of the matches of the known patterns, in order."""
     assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, regex, group, least in patterns
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least

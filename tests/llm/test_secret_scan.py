@@ -58,6 +58,22 @@ def test_known_patterns_match_python(spark):
     assert {span[0] for each in found for span in each} == {"assign", "access", "hex"}
 
 
+def test_findings_span_whole_matches_but_only_the_value_counts_for_length(spark, tmp_path):
+    cases = {
+        None: [],
+        "password = abcde": [],
+        "😀 PassWord: 'hunter22'": ["assign:2:21"],
+        "token=abc token=abcdef": ["assign:10:22"],
+        f"api_key=AKIA{'Z' * 16} secret={'f' * 24}": ["assign:0:28", "access:8:28", "assign:29:60", "hex:36:60"],
+    }
+    docs_of(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    findings = records_of(secret_findings(spark, str(tmp_path)).toArrow().sort_by("doc_id"))
+    for row, known in zip(findings, cases.values(), strict=True):
+        assert [span for span in row["spans"].split(",") if span and not span.startswith("random")] == known
+        assert row["base_sha256"] == brute_force.sha256(known)
+        assert row["n_assign"] == sum(span.startswith("assign") for span in known)
+
+
 def test_encodings_are_inferred(spark):
     alphabets = [*SINGLE_CASE_ALPHABETS, BASE64_ALPHABET[:62], BASE64_ALPHABET]
     assert evaluated(spark, [random_token(1, 300, alphabet) for alphabet in alphabets], inferred_alphabet) == alphabets
@@ -125,7 +141,7 @@ def test_the_sample_corpus_is_scanned_without_python_or_a_shuffle_of_texts(spark
     findings = secret_findings(spark, data_dir)
     assert not any(step in final_plan(findings) for step in ("Exchange", "Python"))
     for doc, row in zip(sample_docs, records_of(findings.toArrow().sort_by("doc_id")), strict=True):
-        known = [":".join(map(str, span)) for span in brute_force.known_secrets(doc["text"])]
+        known = [":".join(map(str, span)) for span in brute_force.known_secrets(doc["text"], whole_matches=True)]
         assert row["base_sha256"] == brute_force.sha256(known)
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(known)
         assert [span for span in row["spans"].split(",") if span and not span.startswith("random")] == known
