@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.utc import DAY_S, HOUR_S, period_number
+from skyledger.sources.folders import stored_bytes
 
 BLOCK_S = 7 * DAY_S
+# Some 170,000 rows of a stored history.
+STORED_BYTES_PER_PARTITION = 4 * 1024 * 1024
 
 
 def in_overlapping_blocks(rows: DataFrame, look_back_s: int, look_ahead_s: int = 0) -> DataFrame:
@@ -23,12 +26,10 @@ def in_overlapping_blocks(rows: DataFrame, look_back_s: int, look_ahead_s: int =
     The copies are the rows where ``own`` is false. ``second`` is the event time as a number.
     """
     first, last = f"floor((second - {look_ahead_s}) / {BLOCK_S})", f"floor((second + {look_back_s}) / {BLOCK_S})"
-    return (
-        rows.selectExpr("* EXCEPT (event_time)", "unix_seconds(event_time) AS second")
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS block")
-        .repartition("city", "block")
-        .selectExpr("*", "timestamp_seconds(second) AS event_time", f"block = floor(second / {BLOCK_S}) AS own")
-    )
+    timed = rows.selectExpr("* EXCEPT (event_time)", "unix_seconds(event_time) AS second")
+    blocks = _partitioned_by_size(timed.selectExpr("*", f"explode(sequence({first}, {last})) AS block"), ["city"])
+    own = f"block = floor(second / {BLOCK_S}) AS own"
+    return blocks.selectExpr("*", "timestamp_seconds(second) AS event_time", own)
 
 
 def with_neighbours(readings: DataFrame, column: str, reach_s: int) -> DataFrame:
@@ -77,7 +78,7 @@ def steps_between(times: DataFrame) -> DataFrame:
         "city", F.unix_seconds("event_time").alias("end_s"), period_number("event_time", BLOCK_S).alias("block")
     )
     in_block = Window.partitionBy("city", "block").orderBy("end_s")
-    steps = placed.withColumns(
+    steps = _partitioned_by_size(placed, ["city"]).withColumns(
         {"start_s": F.lag("end_s").over(in_block), "closes_block": F.isnull(F.lead("end_s").over(in_block))}
     )
     across_borders = (
@@ -107,7 +108,7 @@ def find_runs(
 
     in_block = Window.partitionBy(*keys, "block").orderBy(time)
     pieces = (
-        rows.withColumn("block", period_number(time, BLOCK_S))
+        _partitioned_by_size(rows.withColumn("block", period_number(time, BLOCK_S)), keys)
         .withColumns({"continues": _as_before(values, in_block), "followed_at": F.lead(time).over(in_block)})
         .withColumn("piece", _count_starts().over(in_block))
         .groupBy(*keys, "block", "piece", *values)
@@ -146,6 +147,18 @@ def find_runs(
     )
 
 
+def _partitioned_by_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` and ``block``, into more partitions the larger the stored input is.
+
+    Spark would merge partitions by their compressed size, but readings take tens of times as much memory while windows
+    sort them. Input that is small, or does not come from files, is left to Spark.
+    """
+    needed = stored_bytes(rows) // STORED_BYTES_PER_PARTITION
+    if needed < 2:
+        return rows.repartition(*keys, "block")
+    return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *keys, "block")
+
+
 def _as_before(values: Sequence[str], order: WindowSpec) -> Column:
     return reduce(and_, [F.col(value) == F.lag(value).over(order) for value in values])
 

@@ -1,10 +1,13 @@
 """Properties of the plans that decide whether they scale."""
 
+import os
 import re
 
 import pytest
 
 from skyledger.jobs import all_jobs
+from skyledger.operators import series
+from tests.support.compare import assert_rows, rows_of
 from tests.support.plans import final_plan
 
 JOBS = all_jobs()
@@ -45,6 +48,17 @@ def test_jobs_scan_once_and_shuffle_no_more_than_they_must(spark, small_data_dir
     assert 1 <= shuffles(plan) <= most
 
 
+@pytest.mark.parametrize("name", ["rolling_day_stats", "pressure_tendency", "hourly_resample", "stuck_sensors"])
+def test_series_are_sorted_in_as_many_partitions_as_their_size_needs(spark, small_data_dir, monkeypatch, name):
+    expected = rows_of(JOBS[name](spark, small_data_dir))
+    size = os.path.getsize(f"{small_data_dir}/observation_history.parquet")
+    for partitions in (7, 21):
+        monkeypatch.setattr(series, "STORED_BYTES_PER_PARTITION", size // partitions)
+        result = JOBS[name](spark, small_data_dir)
+        assert re.search(rf"\(city#\d+, block#\d+L, {partitions}\), REPARTITION_BY_NUM", final_plan(result))
+        assert_rows(result, expected)
+
+
 @pytest.mark.parametrize("name", ["temperature_anomalies", "location_versions"])
 def test_branches_share_one_scan_of_the_history(spark, data_dir, name):
     assert final_plan(JOBS[name](spark, data_dir)).count("FileScan") == 1
