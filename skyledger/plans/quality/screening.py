@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.utc import period_number
-from skyledger.operators.readings import compact
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.readings import compact, distinct_readings
 from skyledger.operators.series import BLOCK_S
 from skyledger.plans.quality.sensors import find_spikes, find_stuck_periods
 from skyledger.plans.quality.values import value_rules
@@ -23,11 +24,15 @@ def screen(history: DataFrame) -> DataFrame:
 
     A reading is held against the rules for its values, against its own series (``spike``, ``stuck``) and against
     nearby cities (``buddy``). Every check sees the values as they were before any was withheld.
+
+    Whole rows are shuffled only once, to drop their copies, and the flags join them where they then lie. The checks
+    that compare readings share one table of just places, times and temperatures.
     """
-    readings = materialize(compact(history).drop("copies"), "readings")
+    readings = compact(history).drop("copies")
+    temperatures = materialize(distinct_readings(history, "latitude", "longitude", "temperature_c"), "temperatures")
     rules = value_rules()
     own_flags = F.array_compact(F.array(*[F.when(rule.is_broken, rule.name) for rule in rules]))
-    flagged = readings.join(_temperature_flags(readings), list(READING_KEY), "left").withColumn(
+    flagged = readings.join(_temperature_flags(temperatures), list(READING_KEY), "left").withColumn(
         "flags", F.sort_array(F.concat(own_flags, F.coalesce("flags", F.array())))
     )
 
@@ -45,7 +50,11 @@ def screen_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _temperature_flags(readings: DataFrame) -> DataFrame:
-    found = check_against_buddies(readings).where("suspect"), find_spikes(readings), _during_stuck_periods(readings)
+    found = (
+        check_against_buddies(readings, compacted=True).where("suspect"),
+        find_spikes(readings, compacted=True),
+        _during_stuck_periods(readings),
+    )
     named = (rows.select(*READING_KEY, F.lit(flag).alias("flag")) for flag, rows in zip(_TEMPERATURE_FLAGS, found))
     return reduce(DataFrame.union, named).groupBy(*READING_KEY).agg(F.collect_list("flag").alias("flags"))
 
@@ -53,6 +62,7 @@ def _temperature_flags(readings: DataFrame) -> DataFrame:
 def _during_stuck_periods(readings: DataFrame) -> DataFrame:
     """Periods and readings meet week by week, so that no city's series is joined in one piece."""
     weeks = F.sequence(period_number("started_at", BLOCK_S), period_number("ended_at", BLOCK_S))
-    periods = find_stuck_periods(readings).select("city", "started_at", "ended_at", F.explode(weeks).alias("week"))
+    stuck = find_stuck_periods(readings, compacted=True)
+    periods = stuck.select("city", "started_at", "ended_at", F.explode(weeks).alias("week"))
     times = readings.select(*READING_KEY, period_number("event_time", BLOCK_S).alias("week"))
-    return times.join(periods, ["city", "week"]).where("event_time BETWEEN started_at AND ended_at")
+    return join_lookup(times, periods, ["city", "week"]).where("event_time BETWEEN started_at AND ended_at")

@@ -10,16 +10,18 @@ from skyledger.operators.series import find_runs, with_neighbours
 from skyledger.sources.tables import HISTORY
 
 
-def find_spikes(history: DataFrame, jump_c: float = 10.0, reach_s: int = 3 * HOUR_S) -> DataFrame:
+def find_spikes(
+    history: DataFrame, jump_c: float = 10.0, reach_s: int = 3 * HOUR_S, compacted: bool = False
+) -> DataFrame:
     """Readings more than ``jump_c`` above both their neighbours in time, or as far below both.
 
     Both neighbours must lie within ``reach_s``. The jump is taken to 6 decimals, so that floating-point noise
-    does not decide a jump of exactly ``jump_c``.
+    does not decide a jump of exactly ``jump_c``. A ``compacted`` history has one row per reading already.
     """
     above, below = "temperature_c - greatest(previous_c, next_c)", "least(previous_c, next_c) - temperature_c"
     jump = F.expr(f"greatest({above}, {below})")
     return (
-        with_neighbours(_finite_temperatures(history), "temperature_c", reach_s)
+        with_neighbours(_finite_temperatures(history, compacted), "temperature_c", reach_s)
         .where("previous IS NOT NULL AND next IS NOT NULL")
         .selectExpr("*", "previous.temperature_c AS previous_c", "next.temperature_c AS next_c")
         .where((jump > jump_c - 1) & (F.round(jump, 6) > jump_c))
@@ -27,10 +29,15 @@ def find_spikes(history: DataFrame, jump_c: float = 10.0, reach_s: int = 3 * HOU
     )
 
 
-def find_stuck_periods(history: DataFrame, min_readings: int = 4, min_span_s: int = 6 * HOUR_S) -> DataFrame:
-    """Runs of exactly equal temperatures that are too many and too long for chance. Gaps do not end a run."""
+def find_stuck_periods(
+    history: DataFrame, min_readings: int = 4, min_span_s: int = 6 * HOUR_S, compacted: bool = False
+) -> DataFrame:
+    """Runs of exactly equal temperatures that are too many and too long for chance. Gaps do not end a run.
+
+    A ``compacted`` history has one row per reading already.
+    """
     return (
-        find_runs(_finite_temperatures(history), ["city"], ["temperature_c"], min_length=min_readings)
+        find_runs(_finite_temperatures(history, compacted), ["city"], ["temperature_c"], min_length=min_readings)
         .where(seconds_between("started_at", "ended_at") >= min_span_s)
         .selectExpr("city", "started_at", "ended_at", "length AS readings", "temperature_c")
     )
@@ -46,5 +53,5 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stuck_periods(HISTORY.read(spark, data_dir))
 
 
-def _finite_temperatures(history: DataFrame) -> DataFrame:
-    return distinct_readings(history, "temperature_c").where(is_finite("temperature_c"))
+def _finite_temperatures(history: DataFrame, compacted: bool) -> DataFrame:
+    return distinct_readings(history, "temperature_c", compacted=compacted).where(is_finite("temperature_c"))

@@ -30,21 +30,23 @@ def check_against_buddies(
     min_buddies: int = 3,
     tolerance_c: float = 5.0,
     cities_per_task: int = CITIES_PER_TASK,
+    compacted: bool = False,
 ) -> DataFrame:
     """Each city's last reading of each hour beside the exact median of the other cities' within the radius.
 
     It is ``suspect`` if the two differ by more than ``tolerance_c``. No pair of cities becomes a row. A reading goes
     once to each map tile within its reach, where distances and medians are worked out on arrays. The cities of a
     crowded tile are checked ``cities_per_task`` at a time, each lot against all of that hour's readings around it.
+    A ``compacted`` history has one row per reading already.
     """
-    copies = in_nearby_tiles(cut_lineage(_last_of_each_hour(history)), radius_km)
+    copies = in_nearby_tiles(cut_lineage(_last_of_each_hour(history, compacted)), radius_km)
     lots = copies.where("at_home").groupBy("hour", "tile").agg(F.ceil(F.count("*") / cities_per_task).alias("lots"))
     is_checked = "at_home AND pmod(xxhash64(city), lots) = lot"
     dealt = (
         join_lookup(copies, lots.where("lots > 1"), ["hour", "tile"], "left")
         .fillna(1, ["lots"])
         .selectExpr("*", "explode(sequence(0, lots - 1)) AS lot")
-        .withColumn("city", F.expr(f"if({is_checked}, city, NULL)"))
+        .withColumns({column: F.expr(f"if({is_checked}, {column}, NULL)") for column in ("city", "event_time")})
     )
     tiles = (
         spread(dealt, "hour", "tile", "lot")
@@ -66,10 +68,10 @@ def buddy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_against_buddies(HISTORY.read(spark, data_dir)).drop("event_time")
 
 
-def _last_of_each_hour(history: DataFrame) -> DataFrame:
+def _last_of_each_hour(history: DataFrame, compacted: bool) -> DataFrame:
     last = F.expr("max(struct(event_time, temperature_c, latitude AS lat, longitude AS lon)) AS last")
     return (
-        plausible_temperatures(history, "latitude", "longitude")
+        plausible_temperatures(history, "latitude", "longitude", compacted=compacted)
         .where(is_on_earth("latitude", "longitude"))
         .groupBy(period_number("event_time", HOUR_S).alias("hour"), "city")
         .agg(last)

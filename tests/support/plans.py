@@ -1,6 +1,9 @@
 """Looking at how Spark ran a query."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def final_plan(result: DataFrame) -> str:
@@ -21,3 +24,14 @@ def shuffled_rows(result: DataFrame) -> int:
 
     result.toArrow()
     return written(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the shared session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
