@@ -5,11 +5,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import id_and_text, with_group_minimum, with_sum_before
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import fits_broadcast, join_lookup
 from skyledger.workspace import materialize
 
 MAX_SHARDS = 1024
@@ -19,6 +19,7 @@ _MAX_SALTS = 4096
 _LARGEST_PART_OF_A_SHARD = 0.9
 _FRUITLESS_PASSES = 2
 _COPIES_PER_LOT = 1_000_000
+_PARTITIONS_PER_TASK = 32
 
 
 def shard_documents(docs: DataFrame, shards: int, max_passes: int = 12) -> DataFrame:
@@ -37,7 +38,7 @@ def shard_documents(docs: DataFrame, shards: int, max_passes: int = 12) -> DataF
     )
     copies = _numbered_copies(digests.count())
     node = "unhex(md5(concat_ws(':', doc_id, hex(digest), copy))) AS node"
-    nodes = materialize(copies.selectExpr("* EXCEPT (copy)", node), "text-digests")
+    nodes = _stored(copies.selectExpr("* EXCEPT (copy)", node), "text-digests")
 
     # Fewer groups than there are shards can exceed one, so their list is small enough to broadcast.
     capacity = max(1, math.ceil(nodes.count() / shards))
@@ -66,16 +67,18 @@ def assign_shards(nodes: DataFrame, links: DataFrame, shards: int, max_passes: i
     capacity = size // shards + (np.arange(shards) < size % shards)
 
     both_ways = links.where("a != b").selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
-    edges = materialize(both_ways, "links")
-    ranked = _ranked(edges.groupBy("node").agg(F.count("*").alias("degree")), [])
-    placement = materialize(ranked.selectExpr("node", "degree", f"int(rank % {shards}) AS shard"), "first-placement")
+    edges = _stored(both_ways, "links")
+    ranked = _ranked_overall(_stored(edges.groupBy("node").agg(F.count("*").alias("degree")), "degrees"))
+    placement = _stored(ranked.selectExpr("node", "degree", f"int(rank % {shards}) AS shard"), "first-placement")
     n_linked = placement.count()
     room = capacity - (n_linked // shards + (np.arange(shards) < n_linked % shards))
 
-    unlinked = nodes.select("node").join(placement.hint("merge"), "node", "anti")
-    placement, room = _propagate(_salted(edges, placement), placement, room, max_passes)
-    filling = _ranked(unlinked, []).select("node", _interval_of(F.col("rank"), room).alias("shard"))
-    slots = _ranked(placement.select("node", "shard").union(filling), ["shard"])
+    # Every pass places the same nodes, so one measurement decides how all placements are joined.
+    join_hint = "broadcast" if fits_broadcast(placement) else "merge"
+    unlinked = nodes.select("node").join(placement.hint(join_hint), "node", "anti")
+    placement, room = _propagate(_salted(edges, placement), placement, room, max_passes, join_hint)
+    filling = _ranked_overall(unlinked).select("node", _interval_of(F.col("rank"), room).alias("shard"))
+    slots = _ranked(_stored(placement.select("node", "shard").union(filling), "placement"), ["shard"])
     return nodes.join(slots.selectExpr("node", "shard", "rank AS slot").hint("merge"), "node")
 
 
@@ -113,15 +116,15 @@ def _shortest_path(open_steps: np.ndarray, start: int, goal: int) -> list[int]:
 
 
 def _propagate(
-    edges: DataFrame, placement: DataFrame, room: np.ndarray, max_passes: int
+    edges: DataFrame, placement: DataFrame, room: np.ndarray, max_passes: int, join_hint: str
 ) -> tuple[DataFrame, np.ndarray]:
     """The placement with the most uncut links among all passes, and the room that it leaves in each shard."""
     best, most_uncut, best_pass = (placement, room), -1, 0
     for number in range(max_passes + 1):
-        wishes = materialize(_wishes(edges, placement, number), "shard-wishes")
+        wishes = _stored(_wishes(edges, placement, number, join_hint), "shard-wishes")
         tally = wishes.groupBy(F.expr("gain > 0"), "may_move", "shard", "target").agg(F.count("*"), F.sum("uncut"))
         demand, uncut = np.zeros((2, len(room), len(room)), np.int64), 0
-        for gains, may_move, shard, target, n_nodes, n_uncut in tally.collect():
+        for gains, may_move, shard, target, n_nodes, n_uncut in _in_few_tasks(tally).collect():
             demand[int(may_move), shard, target] += gains * n_nodes
             uncut += n_uncut
         if uncut > most_uncut:
@@ -145,7 +148,7 @@ def _salted(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     return counted.selectExpr("node", "other", "pmod(hash(other), coalesce(salts, 1)) AS salt")
 
 
-def _wishes(edges: DataFrame, placement: DataFrame, seed: int) -> DataFrame:
+def _wishes(edges: DataFrame, placement: DataFrame, seed: int, join_hint: str) -> DataFrame:
     """Each node's ``shard``, the ``target`` with most of its neighbours, and the ``gain`` in uncut links there.
 
     Neighbours that move at the same time could swap places for ever. So all nodes draw lots, weighted by their
@@ -153,7 +156,7 @@ def _wishes(edges: DataFrame, placement: DataFrame, seed: int) -> DataFrame:
     """
     drawn = placement.selectExpr("*", f"degree * pow(2, xxhash64(node, {seed}) / pow(2, 63) * {seed + 0.1}) AS lot")
     copies = drawn.selectExpr("node", "shard", "lot", f"explode(sequence(0, {_last_salt()})) AS salt")
-    votes = edges.join(copies.hint("merge"), ["node", "salt"]).selectExpr("other AS node", "shard", "lot")
+    votes = edges.join(copies.hint(join_hint), ["node", "salt"]).selectExpr("other AS node", "shard", "lot")
     tallies = (
         votes.unionByName(drawn.selectExpr("node", "shard", "lot AS own_lot"), allowMissingColumns=True)
         .groupBy("node", "shard")
@@ -204,6 +207,38 @@ def _ranked(rows: DataFrame, keys: list[str], turn: Column | None = None) -> Dat
     return with_sum_before(queued, keys, ["turn", "node"], F.lit(1), "rank")
 
 
+def _ranked_overall(rows: DataFrame) -> DataFrame:
+    """Add each node's ``rank`` among all, from 0, by lot. ``rows`` is read twice and shuffled once.
+
+    The lots are cut into ranges, at most two for each shuffle partition. The driver adds up how many nodes they
+    hold, and each is then sorted by itself.
+    """
+    lot = F.xxhash64("node")
+    drawn = rows.withColumn("part", F.shiftright(lot, 64 - _shuffle_partitions(rows).bit_length()))
+    parts = _in_few_tasks(drawn.groupBy("part").count()).toArrow().sort_by("part")
+    sizes = parts["count"].to_numpy()
+    offsets = rows.sparkSession.createDataFrame(pa.table({"part": parts["part"], "before": sizes.cumsum() - sizes}))
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(lot, "node")) - 1
+    return drawn.join(F.broadcast(offsets), "part").select(*rows.columns, rank.alias("rank"))
+
+
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    return materialize(_in_few_tasks(rows), purpose)
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Give each task several partitions to work through in turn, as long as that leaves a task for every core.
+
+    A session's partitions are sized for texts. Holding only ids, each is too small for a task and a file of its own.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, _shuffle_partitions(rows) // _PARTITIONS_PER_TASK))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _interval_of(number: Column, widths: np.ndarray) -> Column:
     """Which of the intervals that follow one another from 0, with these widths, holds the number."""
     return F.size(F.filter(F.lit(np.cumsum(widths).tolist()), lambda end: end <= number))

@@ -10,8 +10,10 @@ import pytest
 from skyledger.llm import sharding
 from skyledger.llm.queries import document_shards
 from skyledger.llm.sharding import assign_shards, move_quotas, shard_documents
+from skyledger.operators import joins
 from tests.llm.corpora import docs_of, odd_rows
 from tests.support.compare import assert_rows, records_of, rows_of
+from tests.support.plans import session_setting, tasks_run
 
 
 def assert_even_and_gapless(rows, shards):
@@ -84,6 +86,25 @@ def test_the_result_does_not_depend_on_how_rows_are_stored(spark):
     assert_rows(shard_documents(docs.repartition(3), shards=3), rows_of(shard_documents(docs, shards=3)))
 
 
+def test_many_shuffle_partitions_cost_few_tasks_and_change_nothing(spark):
+    docs = docs_of(spark, [(i, f"text {i % 1_500}") for i in range(2_000)])
+    placed = []
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", "64"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        tasks = tasks_run(spark, lambda: placed.extend(rows_of(shard_documents(docs, shards=3))))
+    assert tasks < 14 * 64
+    assert_rows(shard_documents(docs, shards=3), placed)
+
+
+def test_a_placement_too_large_to_broadcast_gives_the_same_shards(spark, monkeypatch):
+    docs = docs_of(spark, [(i, f"text {i % 90}") for i in range(100)])
+    expected = rows_of(shard_documents(docs, shards=3))
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    assert_rows(shard_documents(docs, shards=3), expected)
+
+
 def test_the_sample_corpus_keeps_all_copies_together(spark, data_dir, sample_docs):
     placed = document_shards(spark, data_dir).toArrow()
     texts = [(doc["doc_id"], doc["text"].encode()) for doc in sample_docs]

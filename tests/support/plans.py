@@ -1,6 +1,7 @@
 """Looking at how Spark ran a query."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,20 @@ def shuffled_rows(result: DataFrame) -> int:
     return written(result._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def tasks_run(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many tasks all the jobs of ``work`` ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one setting of the shared session for a while."""
