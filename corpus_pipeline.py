@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import find_contamination
-from skyledger.llm.frames import one_row_each, without_rows
+from skyledger.llm.frames import id_and_text, one_row_each, small_batches, text_hash, without_rows
 from skyledger.llm.packing import cut_into_pieces, pack_pieces
 from skyledger.llm.queries import PACKED_END_ID, SEQUENCE_TOKENS, production_vocabulary, read_table, toxicity_model_for
 from skyledger.llm.secret_scan import calibrate_scanner, redact
@@ -25,7 +25,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is toxic only if three in ten of all are. Without any toxic example, all documents stay.
     """
     model = toxicity_model_for(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(model.score(F.col("text")) < TOXIC_FROM)
+    toxic = id_and_text(docs).where(model.score(F.col("text")) >= TOXIC_FROM)
+    with small_batches(spark):
+        named = materialize(toxic.select("doc_id", text_hash()), "toxic-rows")
+    return without_rows(docs, named)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

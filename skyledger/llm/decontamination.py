@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import offsets_of, ranges, rows_to_lists, text_slices
 from skyledger.llm.expressions import let, running, total
-from skyledger.llm.frames import id_and_text, text_hash
+from skyledger.llm.frames import id_and_text, small_batches, text_hash
 from skyledger.llm.ngrams import BARE_WORDS, END, START, Sequences, hash_rows
 from skyledger.operators.joins import join_lookup
 from skyledger.workspace import materialize
@@ -86,9 +86,10 @@ def find_contamination(
     nothing, no documents give no rows, and other columns are ignored.
     """
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
-    winnower = _Winnower(_shortest_passages(items, window, k), window)
-    passages = materialize(_item_passages(items, winnower), "benchmark-passages")
-    scanned = materialize(_scan_documents(docs, winnower, passages), "document-fingerprints")
+    with small_batches(docs.sparkSession):
+        winnower = _Winnower(_shortest_passages(items, window, k), window)
+        passages = materialize(_item_passages(items, winnower), "benchmark-passages")
+        scanned = materialize(_scan_documents(docs, winnower, passages), "document-fingerprints")
 
     by_document = (
         scanned.where("fingerprint IS NULL")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of, ranges, text_slices, to_binaries
 from skyledger.llm.bin_packing import best_fit_decreasing, lower_bound, repack
-from skyledger.llm.frames import materialize_large_rows
+from skyledger.llm.frames import materialize_large_rows, small_batches
 from skyledger.llm.tokenizing import ENCODED_BYTES_AT_ONCE, Encoder, Vocabulary, encodable_texts
 from skyledger.workspace import materialize
 
@@ -65,7 +65,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_size: int = 50_000,
     fits = F.col("length").between(1, capacity)
     length = F.when(fits, F.col("length").cast("long")).otherwise(F.raise_error(f"A length must be 1 to {capacity}."))
     keyed = F.monotonically_increasing_id().alias("key"), length.alias("length"), F.struct("*").alias("piece")
-    stored = materialize_large_rows(pieces.drop(*_PLACE_COLUMNS).select(*keyed), "pieces")
+    with small_batches(pieces.sparkSession):
+        stored = materialize_large_rows(pieces.drop(*_PLACE_COLUMNS).select(*keyed), "pieces")
     partitions = max(1, math.ceil(stored.count() / partition_size))
 
     def pack(rows: pa.Table) -> pa.Table:

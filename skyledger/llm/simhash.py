@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import from_lists, offsets_of, ranges, spans
-from skyledger.llm.frames import id_and_text, join_by_salt, salt_of, text_hash, with_group_minimum
+from skyledger.llm.frames import id_and_text, join_by_salt, salt_of, small_batches, text_hash, with_group_minimum
 from skyledger.llm.ngrams import SPACED_WORDS
 from skyledger.operators.components import lowest_connected, with_component
 from skyledger.operators.joins import join_lookup
@@ -71,7 +71,8 @@ def group_near_duplicates(
     """
     row_salt = salt_of(F.monotonically_increasing_id()).alias("salt")
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    prints = materialize(id_and_text(docs).select("doc_id", text_hash(), fingerprint, row_salt), "fingerprints")
+    with small_batches(docs.sparkSession):
+        prints = materialize(id_and_text(docs).select("doc_id", text_hash(), fingerprint, row_salt), "fingerprints")
     rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
     summary = prints.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.collect_set("salt").alias("salts"))
     distinct = materialize(summary, "distinct-fingerprints")

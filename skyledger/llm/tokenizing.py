@@ -14,12 +14,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from skyledger.llm.arrays import offsets_of, ranges, to_binaries, utf8
+from skyledger.llm.arrays import from_lists, offsets_of, to_binaries, to_lists, utf8
 from skyledger.llm.frames import id_and_text
 
 ID_TYPE = np.dtype("<u4")
@@ -28,6 +29,7 @@ ENCODED_BYTES_AT_ONCE = 2 << 20
 _MAX_REMEMBERED_PARTS = 600_000
 _PARTS_PER_CALL = 200
 _PART_OPENERS = " \n,."
+_ENCODED_PART = pa.schema({"part": pa.binary(), "ids": pa.list_(pa.uint32())})
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,10 @@ def encodable_texts(docs: DataFrame) -> DataFrame:
 
 
 class Encoder:
-    """One task's tokenizer, with a bounded memory of the parts that it has encoded."""
+    """One task's tokenizer, with a bounded memory of the parts that it has encoded.
+
+    They are kept in an Arrow table, since as Python objects they would take several times the space.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -62,7 +67,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = _ENCODED_PART.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and every text's number of them. Null is empty."""
@@ -82,26 +87,26 @@ class Encoder:
         edges = np.flatnonzero(is_edge)
         parts = to_binaries(data, np.diff(edges)).dictionary_encode()
 
-        encoded = self._recall(utf8(parts.dictionary))
-        offsets, which = _offsets(encoded) // ID_TYPE.itemsize, parts.indices.to_numpy().astype(np.int64)
-        lengths = np.diff(offsets)[which]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(offsets[which], lengths)]
+        ids, lengths = from_lists(self._recall(parts.dictionary).take(parts.indices))
         return ids, offsets_of(lengths)[np.searchsorted(edges, text_edges[1:])]
 
-    def _recall(self, parts: list[bytes]) -> list[bytes]:
+    def _recall(self, parts: pa.BinaryArray) -> pa.ChunkedArray:
+        """The ids of each of these distinct parts. They are the side that is hashed, not the many known ones."""
         if len(self._known) > _MAX_REMEMBERED_PARTS:
-            self._known.clear()
-        self._learn([part for part in parts if part not in self._known])
-        return list(map(self._known.__getitem__, parts))
+            self._known = _ENCODED_PART.empty_table()
+        met = self._known.filter(pc.is_in(self._known["part"], parts))
+        new = self._learn(utf8(parts.filter(pc.invert(pc.is_in(parts, met["part"])))))
+        self._known, wanted = pa.concat_tables([self._known, new]), pa.concat_tables([met, new])
+        return wanted["ids"].take(pc.index_in(parts, wanted["part"]))
 
-    def _learn(self, parts: list[bytes]) -> None:
+    def _learn(self, parts: list[bytes]) -> pa.Table:
         """Encode many parts per call, strung together wherever the tokenizer is sure to cut them apart again."""
         data, edges = b"".join(parts), _offsets(parts)
         ends_call = ~_is_word_boundary(np.frombuffer(data, np.uint8))[edges]
         ends_call[::_PARTS_PER_CALL] = True
         ids = self._encode_whole([data[first:stop] for first, stop in pairwise(edges[ends_call].tolist())])[0]
         lengths = np.diff(np.searchsorted(offsets_of(self._vocabulary.token_bytes[ids]), edges))
-        self._known.update(zip(parts, utf8(to_binaries(ids, lengths))))
+        return pa.table([parts, to_lists(ids, lengths)], schema=_ENCODED_PART)
 
 
 def _offsets(items: list) -> np.ndarray:

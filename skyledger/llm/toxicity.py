@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import text_spans
+from skyledger.llm.frames import small_batches
 from skyledger.llm.kneser_ney import KneserNey, continuation_counts, count_ngrams, lookup_keys, of_order
 from skyledger.llm.ngrams import BARE_WORDS, END, ENDING_BITS, RARE, SortedHashes, hash_rows
 from skyledger.llm.training import TrainingSample, text_key, training_sample
@@ -104,7 +105,8 @@ def train_toxicity_model(
     flags = labels.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS label"))
     sample = training_sample(docs, join_lookup(docs.select("doc_id", *text_key()), flags, ["doc_id"]), max_sample_bytes)
     longer = count_ngrams(sample.fitting, BARE_WORDS.stemmed, order + 1)
-    levels = [materialize(continuation_counts(longer), "word-ngrams")]
+    with small_batches(docs.sparkSession):
+        levels = [materialize(continuation_counts(longer), "word-ngrams")]
     while len(levels) < order:
         levels.insert(0, continuation_counts(levels[0]))
     levels.insert(0, levels[0].withColumn("gram", F.array(F.shiftrightunsigned(F.col("gram")[0], ENDING_BITS))))
@@ -163,7 +165,8 @@ def _calibrated(model: ToxicityModel, sample: TrainingSample) -> ToxicityModel:
     n_toxic, n_ordinary = (sample.texts_by_label.get(label, 0) for label in (True, False))
     if not (n_toxic and n_ordinary):
         return replace(model, intercept=np.inf if n_toxic else -np.inf)
-    scored = sample.calibration.select("label", model.log_ratio(F.col("text")).alias("ratio")).toArrow()
+    with small_batches(sample.calibration.sparkSession):
+        scored = sample.calibration.select("label", model.log_ratio(F.col("text")).alias("ratio")).toArrow()
     scored = scored.sort_by([("ratio", "ascending"), ("label", "ascending")])
     labels = scored["label"].to_numpy().astype(np.int64)
     class_shares = np.array([n_ordinary, n_toxic]) / (n_ordinary + n_toxic)

@@ -5,6 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from skyledger.llm import arrays, ngrams, toxicity
+from skyledger.llm.frames import small_batches
 from skyledger.llm.queries import read_table
 from skyledger.operators import joins
 from skyledger.workspace import save
@@ -19,6 +21,7 @@ COPIES = {3_000: CLEAN[1_000], 3_001: CLEAN[1_001].upper().replace(" ", "\n")}
 CONTAMINATED = {4_000: f"{prose(4_000, 50)} {QUESTION}"}
 LEAKY = {5_000: f"{prose(5_000, 50)} password=hunter22"}
 PLANTED = CLEAN | TOXIC | COPIES | CONTAMINATED | LEAKY
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def write_tables(folder, rows):
@@ -75,5 +78,34 @@ def test_contamination_is_judged_row_by_row_whatever_the_ids(spark, tmp_path, ei
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+@pytest.mark.parametrize("name", ["toxicity", "simhash_near_dedup", "benchmark_decontamination", "best_fit_packing"])
+def test_texts_reach_python_a_slice_at_a_time(spark, tmp_path, monkeypatch, name):
+    limit = 2 * arrays.SLICE_BYTES
+
+    def guarded(function):
+        def call(texts, *more):
+            if texts.nbytes > limit:
+                raise MemoryError(f"A task was sent {texts.nbytes} bytes of text at once.")
+            return function(texts, *more)
+
+        return call
+
+    for module, function in [(arrays, "text_spans"), (toxicity, "text_spans"), (ngrams, "utf8")]:
+        monkeypatch.setattr(module, function, guarded(getattr(module, function)))
+    long = {6_000 + i: f"{prose(6_000 + i, 100)} " * 50 for i in range(120)}
+    folder = write_tables(tmp_path, [*PLANTED.items(), *long.items()])
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, folder, "documents"), folder)
+    assert {row["doc_id"] for row in records_of(result.select("doc_id"))} >= long.keys()
+    assert spark.conf.get(BATCH_BYTES, None) is None
+
+
+def test_a_batch_size_that_the_session_sets_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES, "4096")
+    with small_batches(session):
+        assert session.conf.get(BATCH_BYTES) == "4096"
+    assert session.conf.get(BATCH_BYTES) == "4096"
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).count() == 0

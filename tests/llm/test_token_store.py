@@ -1,5 +1,6 @@
 """Encoding against the tokenizers library, and exact round trips through grammars and the store."""
 
+import tracemalloc
 import zlib
 from itertools import accumulate
 
@@ -48,6 +49,19 @@ def test_an_encoder_that_forgets_gives_the_same_ids(vocabulary, encode, monkeypa
         assert encoded(forgetful, [text]) == [[*encode(text), 7]]
 
 
+def test_an_encoder_remembers_a_word_in_a_few_dozen_bytes(vocabulary):
+    fresh, n_words = Encoder(vocabulary), 20_000
+    texts = pa.array([f" w{number}" for number in range(n_words)])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        fresh.encode(texts)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert len(fresh._known) == n_words and held < 50 * n_words
+
+
 def test_other_kinds_of_tokenizer_encode_whole_texts(vocabulary, tmp_path):
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     tokenizer.normalizer = normalizers.Replace("a b", "joined")
