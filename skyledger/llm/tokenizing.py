@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from skyledger.llm.arrays import from_lists, offsets_of, to_binaries, to_lists, utf8
+from skyledger.llm.arrays import from_lists, offsets_of, release_memory, to_binaries, to_lists, utf8
 from skyledger.llm.frames import id_and_text
 
 ID_TYPE = np.dtype("<u4")
@@ -63,6 +63,8 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # Otherwise the tokenizer comes on top of what earlier tasks left in this worker.
+        release_memory()
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()

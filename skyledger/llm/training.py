@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import with_sum_before
+from skyledger.llm.frames import small_batches, with_sum_before
 from skyledger.operators.joins import join_lookup
 from skyledger.workspace import materialize
 
@@ -38,7 +38,8 @@ def training_sample(docs: DataFrame, labelled: DataFrame, max_bytes: int) -> Tra
     first text. Null labels and null or empty texts are left out.
     """
     usable = labelled.where("label IS NOT NULL AND size > 0").select("label", "hash", "size")
-    sizes = materialize(usable.distinct(), "text-sizes")
+    with small_batches(docs.sparkSession):
+        sizes = materialize(usable.distinct(), "text-sizes")
     texts_by_label = dict(sizes.groupBy("label").count().orderBy("label").take(MAX_LABELS + 1))
     if len(texts_by_label) > MAX_LABELS:
         raise ValueError(f"A classifier can learn at most {MAX_LABELS} labels.")
@@ -48,7 +49,8 @@ def training_sample(docs: DataFrame, labelled: DataFrame, max_bytes: int) -> Tra
         .where(F.col("bytes_before") < max_bytes / max(1, len(texts_by_label)))
         .selectExpr("label", "hash", f"bytes_before > 0 AND hash % {_CALIBRATION_ONE_IN} = 0 AS calibrates")
     )
-    found = join_lookup(docs.select(F.col("text").cast("string"), *text_key()), drawn, ["hash"])
-    sample = materialize(found.select("label", "text", "calibrates").distinct(), "training-sample")
+    with small_batches(docs.sparkSession):
+        found = join_lookup(docs.select(F.col("text").cast("string"), *text_key()), drawn, ["hash"])
+        sample = materialize(found.select("label", "text", "calibrates").distinct(), "training-sample")
     fitting, calibration = (sample.where(part).drop("calibrates") for part in ("NOT calibrates", "calibrates"))
     return TrainingSample(fitting, calibration, texts_by_label)
