@@ -1,5 +1,7 @@
 """One reading per city and observation time, out of a history that repeats and revises them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,26 +10,31 @@ from skyledger.functions.utc import utc_date
 from skyledger.schemas import OBSERVATION_COLUMNS, READING_KEY, READING_VALUES
 
 
-def distinct_readings(history: DataFrame, *columns: str, compacted: bool = False) -> DataFrame:
+def distinct_readings(
+    history: DataFrame, *columns: str, compacted: bool = False, within: Sequence[str] = ()
+) -> DataFrame:
     """``city``, ``event_time`` and the given columns of the row that wins among each reading's copies.
 
     The latest ingested copy wins, then the greatest by its columns in order. Columns after the last one asked
     for only break ties between rows that agree on all the ones asked for, so they are not even read. Copies
     are reduced before the shuffle, however many there are. A ``compacted`` history is known to have none, and so
-    needs no shuffle.
+    needs no shuffle. Nor does one that is partitioned by columns named in ``within``, which must be the same for
+    all copies of a reading, and are kept.
 
     Event times are whole seconds, so the result holds at most 86,400 rows for a city and day. Jobs rely on
     this bound when they put a city's day or week into one task.
     """
+    kept = (*READING_KEY, *columns, *within)
     if compacted:
-        return history.select(*READING_KEY, *columns)
+        return history.select(*kept)
     deciding = READING_VALUES[: 1 + max(map(READING_VALUES.index, columns))]
-    return _greatest_of_each_reading(history, "ingestion_time", *deciding).select(*READING_KEY, *columns)
+    return _greatest_of_each_reading(history, "ingestion_time", *deciding, within=within).select(*kept)
 
 
-def compact(history: DataFrame) -> DataFrame:
+def compact(history: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The whole winning row of each reading, as in ``distinct_readings``, and how many ``copies`` it had."""
-    return _greatest_of_each_reading(history, "ingestion_time", *READING_VALUES).select(*OBSERVATION_COLUMNS, "copies")
+    winners = _greatest_of_each_reading(history, "ingestion_time", *READING_VALUES, within=within)
+    return winners.select(*OBSERVATION_COLUMNS, "copies", *within)
 
 
 def newest_changes(cleaned: DataFrame) -> DataFrame:
@@ -38,9 +45,11 @@ def newest_changes(cleaned: DataFrame) -> DataFrame:
     return _greatest_of_each_reading(cleaned, *sent, *values).select(*columns)
 
 
-def plausible_temperatures(history: DataFrame, *columns: str, compacted: bool = False) -> DataFrame:
+def plausible_temperatures(
+    history: DataFrame, *columns: str, compacted: bool = False, within: Sequence[str] = ()
+) -> DataFrame:
     """The distinct readings whose temperature is physically possible."""
-    readings = distinct_readings(history, "temperature_c", *columns, compacted=compacted)
+    readings = distinct_readings(history, "temperature_c", *columns, compacted=compacted, within=within)
     return readings.where(is_plausible("temperature_c"))
 
 
@@ -64,8 +73,8 @@ def low_high_mean(temperature: Column | str) -> list[Column]:
     return [F.min(temperature).alias("min_c"), F.max(temperature).alias("max_c"), F.avg(temperature).alias("mean_c")]
 
 
-def _greatest_of_each_reading(rows: DataFrame, *columns: str) -> DataFrame:
+def _greatest_of_each_reading(rows: DataFrame, *columns: str, within: Sequence[str] = ()) -> DataFrame:
     # Picking a whole row sorts by the grouping key, and times compare faster than names.
-    readings = rows.groupBy("event_time", "city")
+    readings = rows.groupBy(*within, "event_time", "city")
     winners = readings.agg(F.max(F.struct(*columns)).alias("winner"), F.count("*").alias("copies"))
-    return winners.select(*READING_KEY, "winner.*", "copies")
+    return winners.select(*READING_KEY, "winner.*", "copies", *within)

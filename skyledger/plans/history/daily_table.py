@@ -22,10 +22,13 @@ DAILY_TEMPERATURES = record(
 _CITY_DAY = ["city", "event_date"]
 
 
-def start_daily_table(history: DataFrame, path: str) -> DatedTable:
-    """Write each city's daily count of readings, and the low, high and mean of their finite temperatures."""
+def start_daily_table(history: DataFrame, path: str, compacted: bool = False) -> DatedTable:
+    """Write each city's daily count of readings, and the low, high and mean of their finite temperatures.
+
+    A ``compacted`` history has one row per reading already.
+    """
     table = DatedTable(path, DAILY_TEMPERATURES)
-    table.replace_all(_summarize(distinct_readings(history, "temperature_c"), refreshed=False))
+    table.replace_all(_summarize(distinct_readings(history, "temperature_c", compacted=compacted), refreshed=False))
     return table
 
 
@@ -49,7 +52,7 @@ def refresh_daily_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily temperatures from the history, then bring them up to date with the new messages."""
     folder = work_folder(spark, "daily")
     history = write_compacted(HISTORY.read(spark, data_dir), f"{folder}/history")
-    table = start_daily_table(history.read(spark), f"{folder}/temperatures")
+    table = start_daily_table(history.read(spark), f"{folder}/temperatures", compacted=True)
     refresh_daily_table(table, history, RAW_MESSAGES.read(spark, data_dir), REPLAY_CLOCK)
     return table.read(spark)
 

@@ -28,6 +28,8 @@ class DatedTable:
     Overwriting a partition in place is not atomic, and an interruption could lose a date that nothing else can
     restore. So a write adds a version with just the dates that it replaces, which counts once a manifest
     lists it. Nothing is ever deleted here. One job writes at a time.
+
+    A write shuffles its rows by date, unless they are ``arranged``: already in the tasks that are to write them.
     """
 
     path: str
@@ -42,9 +44,9 @@ class DatedTable:
         wanted = current.keys() if dates is None else current.keys() & dates
         return Folder(spark, self.path).read_partitions([current[day] for day in sorted(wanted)], self.schema)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, arranged: bool = False) -> None:
         """Make ``rows`` the whole table."""
-        self._add_version(rows, clears=(date.min, date.max))
+        self._add_version(rows, clears=(date.min, date.max), arranged=arranged)
 
     def replace_range(self, rows: DataFrame, first: date, last: date) -> None:
         """Make ``rows`` the content of the dates from ``first`` to ``last``. Rows of other dates are ignored.
@@ -53,9 +55,9 @@ class DatedTable:
         """
         self._add_version(rows.where(F.col(PARTITION).between(first, last)), clears=(first, last))
 
-    def replace_dates(self, rows: DataFrame) -> None:
+    def replace_dates(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the dates that occur in ``rows``, which may themselves be computed from this table."""
-        self._add_version(rows, clears=None)
+        self._add_version(rows, clears=None, arranged=arranged)
 
     def obsolete_folders(self, spark: SparkSession) -> list[str]:
         """The date folders that are no longer read. They can be removed whenever no job is using the table."""
@@ -64,14 +66,17 @@ class DatedTable:
         stored = {f"{version.path}/{PARTITION}={day}" for version in versions for day in _dates_of(version)}
         return sorted(stored.difference(self._current_folders(spark).values()))
 
-    def _add_version(self, rows: DataFrame, clears: tuple[date, date] | None) -> None:
+    def _add_version(self, rows: DataFrame, clears: tuple[date, date] | None, arranged: bool = False) -> None:
         root = Folder(rows.sparkSession, self.path)
         if not root.claim(_IS_DATED):
             raise ValueError(f"{self.path} holds something other than a dated table.")
         manifests, number = Manifests(root), root.first_missing("version={}", start=1)
         version = root / f"version={number}"
-        # Rebalancing gives a small date a single file and spreads a large one over tasks of a set size.
-        rows.select(*self.schema.names).hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(version.path)
+        filed = rows.select(*self.schema.names)
+        if not arranged:
+            # Rebalancing gives a small date a single file and spreads a large one over tasks of a set size.
+            filed = filed.hint("rebalance", PARTITION)
+        filed.write.partitionBy(PARTITION).parquet(version.path)
         kept = manifests.latest()
         if clears:
             kept = {day: held for day, held in kept.items() if not clears[0] <= date.fromisoformat(day) <= clears[1]}

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it stands once the query has run and adaptive execution is done with it."""

@@ -7,10 +7,11 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger.operators.messages import decode_observations
 from skyledger.operators.readings import compact, distinct_readings
-from skyledger.plans.history.daily_table import refresh_daily_table, start_daily_table
+from skyledger.plans.history.daily_table import refresh_daily_table, refresh_daily_temperatures, start_daily_table
 from skyledger.plans.history.export import export_documents, republish_cleaned
 from skyledger.plans.history.maintenance import (
     as_inserted,
@@ -21,9 +22,22 @@ from skyledger.plans.history.maintenance import (
 )
 from skyledger.schemas import OBSERVATION_COLUMNS
 from skyledger.sources.folders import Folder
-from skyledger.sources.tables import HISTORY
+from skyledger.sources.tables import HISTORY, RAW_MESSAGES
 from tests.support.compare import assert_rows, records_of, rows_of
-from tests.support.rows import CLOCK, INF, NAN, START_S, at, envelope, history_of, messages_of, observation
+from tests.support.plans import ADVISORY_SIZE, session_setting, shuffled_rows
+from tests.support.rows import (
+    CLOCK,
+    INF,
+    NAN,
+    START_S,
+    add_file,
+    at,
+    envelope,
+    history_of,
+    message,
+    messages_of,
+    observation,
+)
 
 DAY_S = 86_400
 
@@ -157,6 +171,44 @@ def test_refreshes_add_up_and_open_no_file_of_another_date(spark, three_days, tm
     assert_rows(refreshed, [("A", 3, 3.5, 30.5, 16.0, True), ("B", 1, 3.5, 3.5, 3.5, False)])
 
 
+def test_a_refresh_shuffles_a_reading_only_once_each_time_it_is_stored(spark, tmp_path, monkeypatch):
+    two_days = [observation(city, at(seconds=120 * step)) for city in "AB" for step in range(1_440)]
+    add_file(HISTORY.path(tmp_path), HISTORY.schema, two_days)
+    add_file(RAW_MESSAGES.path(tmp_path), RAW_MESSAGES.schema, [message(envelope("A", temperature=7.0))])
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, path):
+        shuffled.append(shuffled_rows(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    daily = refresh_daily_temperatures(spark, str(tmp_path))
+    assert_rows(daily.where("refreshed").select("city", "readings", "max_c"), [("A", 720, 7.0)])
+    stored = len(two_days) + len(two_days) // 2
+    assert stored <= sum(shuffled) < 1.1 * stored
+
+
+@pytest.mark.parametrize("task_size", ["1k", "64m"])
+def test_nulls_and_repeats_are_refreshed_alike_in_tasks_of_any_size(spark, tmp_path, task_size):
+    appended = [observation(None), observation("Busy"), observation("Busy", at(1), temperature_c=None)] * 9
+    appended += [observation("A", temperature_c=None), observation("", temperature_c=INF)] * 2
+    news = messages_of(spark, None, *[envelope("Busy", temperature=8.0), envelope("New")] * 2)
+    with session_setting(spark, ADVISORY_SIZE, task_size):
+        history = write_compacted(history_of(spark, appended), f"{tmp_path}/history")
+        table = start_daily_table(history.read(spark), f"{tmp_path}/daily", compacted=True)
+        refresh_daily_table(table, history, news)
+    assert_rows(
+        history.read(spark).select("city", "copies", "action"),
+        [(None, 9, "kept"), ("Busy", 9, "updated"), ("Busy", 9, "kept")]
+        + [("A", 2, "kept"), ("", 2, "kept"), ("New", 1, "inserted")],
+    )
+    assert_rows(
+        table.read(spark).select("city", "readings", "mean_c", "refreshed"),
+        [(None, 1, 3.5, False), ("Busy", 2, 8.0, True)]
+        + [("A", 1, None, False), ("", 1, None, False), ("New", 1, 3.5, True)],
+    )
+
+
 def test_a_merge_after_a_backfill_leaves_one_row_per_reading_and_counts_its_copies(spark, three_days, tmp_path):
     table, day = write_compacted(three_days, str(tmp_path)), date(2024, 1, 1)
     backfill_dates(table, messages_of(spark, *[envelope("A")] * 2, *[envelope("B")] * 3), day, day, CLOCK)
