archive_cleaned_stream: write each micro-batch in one pass

Symptom: Every micro-batch was cached whole, then scanned and shuffled once for refused messages and once for observations, even when nothing was refused.
Evidence: Archiving 2.46 million messages ran 15 stages with 4 cache scans (514 MB) and 5 exchanges; an executor peaked at 1,674 MB and 7,633,949 rows were read.
Fix: One write files observations by date and sets refused messages aside, and only that side folder is read again to fill the refused table; the cache is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 983 -> 718 s, shuffle 2.03 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 8.63 -> 3.49 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 201 -> 235 MB; at 6 GB of input CPU 3842 -> 3383 s, shuffle 12.27 -> 12.34 GB, spill 0.00 -> 0.00 GB, read 51.86 -> 20.97 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 785 -> 693 s, shuffle 2.01 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 3.46 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 201 -> 235 MB.

@@ -20,8 +20,10 @@ from skyledger.sources.manifests import Manifests
 
 UNDATED = date.max
 FOLDERS_PER_MERGE = 8
+REJECTED = "rejected"
 
 _QUERY_ID = "sql.streaming.queryId"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -60,13 +62,20 @@ class StreamTable:
         rows = self._load(spark, wanted)
         return self.combine(rows).select(*self.schema.names) if any(len(parts) > 1 for parts in wanted) else rows
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch. Eight folders of one date and generation merge into one of the next, so few remain."""
+    def append(self, rows: DataFrame, batch_id: int, rejects: "StreamTable | None" = None) -> None:
+        """Add a micro-batch. Eight folders of one date and generation merge into one of the next, so few remain.
+
+        With ``rejects``, a row that has a record in its column ``REJECTED`` goes to that table instead, as that record.
+        One write parts the two kinds, so ``rows`` are computed once and need no cache.
+        """
         manifests = self._manifests(rows.sparkSession)
         if batch_id < manifests.count:
             return
         contents = manifests.latest()
-        written, generation = self._write(rows), 0
+        written, generation = self._write(rows, sets_aside=rejects is not None), 0
+        if rejects is not None:
+            # They are stored first, because a replay stops above once this table has the batch.
+            self._hand_over(rows.sparkSession, written.pop(_NULL_PARTITION, None), rejects, batch_id)
         while written:
             full = []
             for day, folder in written.items():
@@ -98,15 +107,26 @@ class StreamTable:
             raise ValueError(f"{self.path} was not written from this checkpoint. Give the stream a new table.")
         return Manifests(root)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows where no reader looks yet, and tell each date's folder."""
+    def _write(self, rows: DataFrame, sets_aside: bool = False) -> dict[str, str]:
+        """Write rows where no reader looks yet, and tell each date's folder. Those set aside get a null date."""
         name = f"write-{uuid.uuid4().hex[:16]}"
         seconds = F.unix_seconds(F.expr(self.dated_by))
         day = F.coalesce(utc_date(from_unix_seconds(seconds)), F.lit(UNDATED))
-        filed = self.combine(rows).select(*self.schema.names, day.alias(PARTITION))
+        columns = self.schema.names
+        if sets_aside:
+            columns, day = [*columns, REJECTED], F.when(F.isnull(REJECTED), day)
+        filed = self.combine(rows).select(*columns, day.alias(PARTITION))
         filed.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(f"{self.path}/{name}")
         return _date_folders(Folder(rows.sparkSession, self.path), name)
 
+    def _hand_over(self, spark: SparkSession, folder: str | None, rejects: "StreamTable", batch_id: int) -> None:
+        """Append what was set aside in ``folder`` to ``rejects``. If nothing was, only count the batch there."""
+        if folder:
+            aside = spark.read.schema(StructType().add(REJECTED, rejects.schema)).parquet(f"{self.path}/{folder}")
+            rejects.append(aside.select(f"{REJECTED}.*"), batch_id)
+        elif batch_id >= (manifests := rejects._manifests(spark)).count:
+            manifests.add(manifests.latest())
+
     def _load(self, spark: SparkSession, dates: Iterable[list]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for parts in dates for folder, _ in parts]
         return spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(spark, self.schema)

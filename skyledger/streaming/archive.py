@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.messages import decode_observations
 from skyledger.schemas import MESSAGE, OBSERVATION
-from skyledger.sources.stream_tables import StreamTable
+from skyledger.sources.stream_tables import REJECTED, StreamTable
 from skyledger.sources.topics import Topic
 from skyledger.streaming.run import StreamRun
-from skyledger.workspace import cached
 
 
 def archive_table(path: str) -> StreamTable:
@@ -32,8 +31,7 @@ def start_archiving(spark: SparkSession, cleaned: Topic, path: str, run: StreamR
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_observations(batch, F.struct(*MESSAGE.names).alias("message"))
-        with cached(decoded.withColumn("message", F.when(~is_observation, F.col("message")))) as rows:
-            refused_table(path).append(rows.where(~is_observation).select("message.*"), batch_id)
-            archive_table(path).append(rows.where(is_observation), batch_id)
+        rows = decoded.withColumn(REJECTED, F.when(~is_observation, F.col("message")))
+        archive_table(path).append(rows, batch_id, rejects=refused_table(path))
 
     return run.start(cleaned.stream(spark, "earliest").writeStream.foreachBatch(write))

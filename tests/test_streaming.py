@@ -11,6 +11,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from skyledger.operators.messages import decode_envelopes, decode_observations
 from skyledger.plans.history.export import republish
@@ -290,6 +291,53 @@ def test_the_archive_holds_every_message_once_under_its_date(spark, awkward_dir,
     assert_rows(refused_table(f"{tmp_path}/archive").read(spark).select("value"), zip(refused))
 
 
+# Made up for the tests: a cleaned message, and messages that name no city or no time.
+CLEANED = b'{"city": "A", "event_time": "2024-01-01T00:00:00.000Z"}'
+UNFIT = [None, b"", b"no JSON", b'{"city": "Timeless"}', b'{"event_time": "2024-01-01T00:00:00.000Z"}']
+
+
+@pytest.mark.parametrize(("values", "writes"), [([CLEANED], 1), ([CLEANED, *UNFIT], 2), (UNFIT, 2)])
+def test_the_archive_goes_through_a_batch_once_without_a_cache(spark, tmp_path, monkeypatch, values, writes):
+    topic, archive = FolderTopic(f"{tmp_path}/cleaned"), f"{tmp_path}/archive"
+    sent = [message(value, broker_time) for value in values for broker_time in (at(1), None)] * 2
+    add_file(topic.path, MESSAGE, sent)
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    start_archiving(spark, topic, archive, drain_in(tmp_path)).awaitTermination()
+    assert len(plans) == writes and sum("from_json" in plan for plan in plans) == 1
+    assert not any("InMemoryRelation" in plan for plan in plans)
+    assert_rows(archive_table(archive).read(spark).select("city"), [("A",)] * 4 * values.count(CLEANED))
+    assert_rows(refused_table(archive).read(spark), [tuple(row.values()) for row in sent if row["value"] != CLEANED])
+    assert len(archive_table(archive).obsolete_folders(spark)) == writes - 1
+
+
+@pytest.mark.parametrize("failing", ["refused", "observations"])
+def test_a_crash_at_either_table_of_the_archive_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, failing):
+    topic, archive, write_text = FolderTopic(f"{tmp_path}/cleaned"), f"{tmp_path}/archive", Folder.write_text
+
+    def archive_after(*values):
+        add_file(topic.path, MESSAGE, map(message, values))
+        start_archiving(spark, topic, archive, drain_in(tmp_path)).awaitTermination()
+
+    def fail_or_write(folder, name, text):
+        if folder.path.startswith(f"{archive}/{failing}"):
+            raise InterruptedError
+        write_text(folder, name, text)
+
+    archive_after(CLEANED)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "write_text", fail_or_write)
+        archive_after(CLEANED, *UNFIT)
+    archive_after()
+    assert archive_table(archive).read(spark).count() == 2
+    assert_rows(refused_table(archive).read(spark).select("value"), zip(UNFIT))
+
+
 def test_a_table_reads_the_same_from_ever_fewer_folders_per_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stream_tables, "FOLDERS_PER_MERGE", 2)
     schema = record(key=STRING, time=TIMESTAMP, n=LONG)
