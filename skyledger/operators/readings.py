refresh_daily_temperatures: shuffle new messages once in a merge

Symptom: Merging messages into the stored history shuffled every whole message twice, first to pick the newest per reading and then to meet the stored rows.
Evidence: On 0.10 GB of input the refresh wrote and read 364 MB of shuffle (3.59 x input), 54 MB of it only to pick the newest message.
Fix: The newest message is now picked inside the merge's own shuffle, with stored rows ranked behind any message; floods of one message are still reduced before it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 857 -> 856 s, shuffle 7.93 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.87 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 436 -> 170 MB; at 6 GB of input CPU 3690 -> 3695 s, shuffle 46.99 -> 20.02 GB, spill 0.00 -> 0.00 GB, read 13.64 -> 16.84 GB, longest task 27 -> 37 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 931 -> 714 s, shuffle 7.41 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.85 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 170 MB.

@@ -9,6 +9,8 @@ from skyledger.functions.measures import is_plausible
 from skyledger.functions.utc import utc_date
 from skyledger.schemas import OBSERVATION_COLUMNS, READING_KEY, READING_VALUES
 
+SENDING_ORDER = ("broker_time", "message_id")
+
 
 def distinct_readings(
     history: DataFrame, *columns: str, compacted: bool = False, within: Sequence[str] = ()
@@ -37,12 +39,17 @@ def compact(history: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return winners.select(*OBSERVATION_COLUMNS, "copies", *within)
 
 
-def newest_changes(cleaned: DataFrame) -> DataFrame:
-    """For each reading, the observation of the last message sent, going by ``broker_time`` and ``message_id``."""
-    sent = ("broker_time", "message_id")
-    columns = [column for column in cleaned.columns if column not in sent]
-    values = [column for column in columns if column not in READING_KEY]
-    return _greatest_of_each_reading(cleaned, *sent, *values).select(*columns)
+def newest_changes(cleaned: DataFrame, within: Sequence[str] = (), **totals: Column) -> DataFrame:
+    """For each reading, the observation of the last message sent, going by ``broker_time`` and ``message_id``.
+
+    A tie goes to the greatest row by its other columns in order. ``totals`` are aggregates over all the rows of a
+    reading, and ``within`` is as for ``distinct_readings``.
+    """
+    keys = [*within, "event_time", "city"]
+    columns = [column for column in cleaned.columns if column not in SENDING_ORDER]
+    newest = F.max(F.struct(*SENDING_ORDER, *[column for column in columns if column not in keys])).alias("newest")
+    readings = cleaned.groupBy(*keys).agg(newest, *[total.alias(name) for name, total in totals.items()])
+    return readings.select("*", "newest.*").select(*columns, *totals)
 
 
 def plausible_temperatures(

@@ -19,6 +19,8 @@ def shuffled_rows(result: DataFrame) -> int:
     """How many rows all the shuffles of the final plan wrote."""
 
     def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return written(node.plan())
         own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
@@ -26,7 +28,7 @@ def shuffled_rows(result: DataFrame) -> int:
         return below + (own.get().value() if own.isDefined() else 0)
 
     result.toArrow()
-    return written(result._jdf.queryExecution().executedPlan().executedPlan())
+    return written(result._jdf.queryExecution().executedPlan())
 
 
 def tasks_run(spark: SparkSession, work: Callable[[], object]) -> int:

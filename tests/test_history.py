@@ -20,11 +20,11 @@ from skyledger.plans.history.maintenance import (
     merge_messages,
     write_compacted,
 )
-from skyledger.schemas import OBSERVATION_COLUMNS
+from skyledger.schemas import MESSAGE, OBSERVATION_COLUMNS
 from skyledger.sources.folders import Folder
 from skyledger.sources.tables import HISTORY, RAW_MESSAGES
 from tests.support.compare import assert_rows, records_of, rows_of
-from tests.support.plans import ADVISORY_SIZE, session_setting, shuffled_rows
+from tests.support.plans import ADVISORY_SIZE, final_plan, session_setting, shuffled_rows
 from tests.support.rows import (
     CLOCK,
     INF,
@@ -33,6 +33,7 @@ from tests.support.rows import (
     add_file,
     at,
     envelope,
+    frame,
     history_of,
     message,
     messages_of,
@@ -188,6 +189,49 @@ def test_a_refresh_shuffles_a_reading_only_once_each_time_it_is_stored(spark, tm
     assert stored <= sum(shuffled) < 1.1 * stored
 
 
+@pytest.mark.parametrize(("cities", "repeats"), [(500, 1), (1, 3_000)])
+def test_a_merge_shuffles_a_message_once_and_a_flood_hardly_at_all(spark, tmp_path, monkeypatch, cities, repeats):
+    news = messages_of(spark, *[envelope(f"C{i}") for i in range(cities)] * repeats)
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, path):
+        shuffled.append(shuffled_rows(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    with session_setting(spark, ADVISORY_SIZE, "19k"):
+        changes = merge_messages(history_table(str(tmp_path)), news, CLOCK)
+    assert cities <= sum(shuffled) < cities + 10
+    assert "temperature_c" not in final_plan(changes.select("city", "event_date").distinct())
+
+
+@pytest.mark.parametrize("task_size", ["1k", "64m"])
+def test_the_last_message_wins_also_with_null_or_repeated_positions(spark, tmp_path, task_size):
+    sent = {
+        "Later": [(at(2), 1, 1.0), (at(1), 2, 9.0), (None, 3, 9.0)],
+        "Higher": [(at(1), 2, 1.0), (at(1), 1, 9.0), (at(1), None, 9.0)],
+        "Tied": [(at(1), 1, 1.0), (at(1), 1, -9.0)],
+        "Unplaced": [(None, None, 1.0)],
+    }
+    news = [
+        message(envelope(city, temperature=temperature), broker_time, message_id=number)
+        for city, messages in sent.items()
+        for broker_time, number, temperature in messages * 2
+    ]
+    # Ingested after the merge's clock, which must not let them win.
+    stored = [observation(city, ingestion_time=datetime(2025, 1, 1)) for city in ("Later", "Unplaced", None)] * 2
+    with session_setting(spark, ADVISORY_SIZE, task_size):
+        table = write_compacted(history_of(spark, stored), str(tmp_path))
+        changes = merge_messages(table, frame(spark, MESSAGE, news), CLOCK)
+    assert changes.columns == [*OBSERVATION_COLUMNS, "event_date"]
+    assert_rows(changes.select("city", "temperature_c"), [(city, 1.0) for city in sent])
+    assert_rows(
+        table.read(spark).select("city", "temperature_c", "copies", "action"),
+        [("Later", 1.0, 2, "updated"), ("Unplaced", 1.0, 2, "updated"), (None, 3.5, 2, "kept")]
+        + [("Higher", 1.0, 1, "inserted"), ("Tied", 1.0, 1, "inserted")],
+    )
+
+
 @pytest.mark.parametrize("task_size", ["1k", "64m"])
 def test_nulls_and_repeats_are_refreshed_alike_in_tasks_of_any_size(spark, tmp_path, task_size):
     appended = [observation(None), observation("Busy"), observation("Busy", at(1), temperature_c=None)] * 9
