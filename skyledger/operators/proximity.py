buddy_check: shuffle each reading about twice instead of five times

Symptom: A reading was shuffled to drop its copies, again to pick the hour's last, and once more for each of about 3.3 map tiles within its reach.
Evidence: On 0.06 GB of history the check wrote and read 443 MB of shuffle, 240 MB of it tile copies; disk use was 0.53 GB and a task peaked at 67 MB.
Fix: Rows are shuffled by coarser keys, city-day and then region, and the finer groups are formed inside the task; busy city-days and crowded regions are still split as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 596 -> 513 s, shuffle 4.72 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 2240 -> 1964 s, shuffle 28.55 -> 11.01 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 4.43 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 498 -> 467 s, shuffle 4.06 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.44 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -19,6 +19,10 @@ from skyledger.workspace import cut_lineage
 
 POINTS_PER_CELL = 128
 
+_TILE_RADII = 4
+# A power of two, so that rounding cannot put a point into a tile but outside that tile's region.
+_REGION_TILES = 8
+
 
 def catalog_sites(catalog: DataFrame) -> DataFrame:
     """One ``name, lat, lon`` per name with possible coordinates. A repeated name takes its smallest."""
@@ -127,18 +131,33 @@ def join_nearby(left: DataFrame, right: DataFrame, radius_km: float, keys: Seque
     return pairs.where(F.col("distance_km") <= radius_km)
 
 
-def in_nearby_tiles(rows: DataFrame, radius_km: float, min_width_km: float = 0.0) -> DataFrame:
-    """Repeat each row for every cubic ``tile`` within the radius of its ``lat, lon``. In one it is ``at_home``."""
-    reach, width = radius_km + MARGIN_KM, max(4 * radius_km, min_width_km)
+def in_nearby_tiles(rows: DataFrame, radius_km: float, min_width_km: float = 0.0, regional: bool = False) -> DataFrame:
+    """Repeat each row for every cubic ``tile`` within the radius of its ``lat, lon``. In one it is ``at_home``.
+
+    ``regional`` rows come from ``in_nearby_regions`` and keep to the tiles, of the usual width, in their ``region``.
+    """
+    reach, width = radius_km + MARGIN_KM, max(_TILE_RADII * radius_km, min_width_km)
     placed = rows.withColumns(cartesian_km("lat", "lon"))
     for axis in AXES:
         indexes = f"sequence(floor(({axis} - {reach}D) / {width}D), floor(({axis} + {reach}D) / {width}D))"
         placed = placed.selectExpr("*", f"explode({indexes}) AS tile_{axis}")
+    if regional:
+        placed = placed.where("region = " + _cube_id(*[f"floor(tile_{axis} / {_REGION_TILES})" for axis in AXES]))
     at_home = " AND ".join(f"tile_{axis} = floor({axis} / {width}D)" for axis in AXES)
-    tile = f"(tile_x * {2**21} + tile_y) * {2**21} + tile_z"
+    tile = _cube_id("tile_x", "tile_y", "tile_z")
     return placed.selectExpr(*rows.columns, f"{tile} AS tile", f"{at_home} AS at_home")
 
 
+def in_nearby_regions(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Repeat each row for every ``region``, a cube of whole tiles, within the radius. Most rows reach only one."""
+    regions = in_nearby_tiles(rows, radius_km, _REGION_TILES * _TILE_RADII * radius_km)
+    return regions.withColumnRenamed("tile", "region").drop("at_home")
+
+
+def _cube_id(x: str, y: str, z: str) -> str:
+    return f"({x} * {2**21} + {y}) * {2**21} + {z}"
+
+
 def _uncrowded_level(points: DataFrame, grid: _Grid, points_per_cell: int) -> int:
     cells = points.select(F.posexplode(F.array(*map(grid.cell, grid.levels))).alias("level", "cell"))
     crowded = cells.groupBy("level", "cell").count().where(f"count > {points_per_cell}")

@@ -1,7 +1,7 @@
 """Checking each city against the cities around it."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, is_on_earth, unit_vectors
 from skyledger.functions.utc import HOUR_S, period_number, period_start
+from skyledger.operators.city_days import reduce_city_days
 from skyledger.operators.joins import join_lookup, spread
-from skyledger.operators.proximity import in_nearby_tiles
+from skyledger.operators.proximity import in_nearby_regions, in_nearby_tiles
 from skyledger.operators.readings import plausible_temperatures
 from skyledger.sources.tables import HISTORY
 from skyledger.workspace import cut_lineage
@@ -35,26 +36,20 @@ def check_against_buddies(
     """Each city's last reading of each hour beside the exact median of the other cities' within the radius.
 
     It is ``suspect`` if the two differ by more than ``tolerance_c``. No pair of cities becomes a row. A reading goes
-    once to each map tile within its reach, where distances and medians are worked out on arrays. The cities of a
-    crowded tile are checked ``cities_per_task`` at a time, each lot against all of that hour's readings around it.
-    A ``compacted`` history has one row per reading already.
+    once to each map tile within its reach, where distances and medians are worked out on arrays. It is shuffled to
+    its region first and copied to the tiles there, unless the region has over ``cities_per_task`` readings in that
+    hour. Then the tiles are shuffled apart, and the cities of a crowded one are checked that many at a time, each lot
+    against all of that hour's readings around it. A ``compacted`` history has one row per reading already.
     """
-    copies = in_nearby_tiles(cut_lineage(_last_of_each_hour(history, compacted)), radius_km)
-    lots = copies.where("at_home").groupBy("hour", "tile").agg(F.ceil(F.count("*") / cities_per_task).alias("lots"))
-    is_checked = "at_home AND pmod(xxhash64(city), lots) = lot"
-    dealt = (
-        join_lookup(copies, lots.where("lots > 1"), ["hour", "tile"], "left")
-        .fillna(1, ["lots"])
-        .selectExpr("*", "explode(sequence(0, lots - 1)) AS lot")
-        .withColumns({column: F.expr(f"if({is_checked}, {column}, NULL)") for column in ("city", "event_time")})
-    )
+    readings = in_nearby_regions(cut_lineage(_last_of_each_hour(history, compacted)), radius_km)
+    sizes = readings.groupBy("hour", "region").agg(F.count("*").alias("crowd"))
+    readings = join_lookup(readings, sizes.where(F.col("crowd") > cities_per_task), ["hour", "region"], "left")
     tiles = (
-        spread(dealt, "hour", "tile", "lot")
-        .groupBy("hour", "tile", "lot")
-        .agg(F.expr("sort_array(collect_list(struct(temperature_c, lat, lon, city, event_time))) AS readings"))
+        _tiles_by_region(readings.where("crowd IS NULL"), radius_km)
+        .union(_tiles_in_lots(readings.where("crowd IS NOT NULL"), radius_km, cities_per_task))
         .where(f"size(readings) > {min_buddies} AND exists(readings, reading -> reading.city IS NOT NULL)")
     )
-    medians = tiles.select("readings").mapInArrow(partial(_check_tiles, radius_km=radius_km), _CHECKED)
+    medians = tiles.mapInArrow(partial(_check_tiles, radius_km=radius_km), _CHECKED)
     return medians.where(F.col("buddies") >= min_buddies).select(
         "city",
         period_start("event_time", HOUR_S).alias("hour_start"),
@@ -70,13 +65,43 @@ def buddy_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _last_of_each_hour(history: DataFrame, compacted: bool) -> DataFrame:
     last = F.expr("max(struct(event_time, temperature_c, latitude AS lat, longitude AS lon)) AS last")
-    return (
-        plausible_temperatures(history, "latitude", "longitude", compacted=compacted)
-        .where(is_on_earth("latitude", "longitude"))
-        .groupBy(period_number("event_time", HOUR_S).alias("hour"), "city")
-        .agg(last)
-        .select("city", "hour", "last.*")
+
+    def reduce(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+        # Both groupings begin with these keys, so they share one sort.
+        keys = ["city", *within, "hour"]
+        timed = rows.withColumn("hour", period_number("event_time", HOUR_S))
+        readings = plausible_temperatures(timed, "latitude", "longitude", compacted=compacted, within=keys)
+        return readings.where(is_on_earth("latitude", "longitude")).groupBy(*keys).agg(last)
+
+    hours = reduce(history, []) if compacted else reduce_city_days(history, reduce, arranged=False)
+    return hours.select("city", "hour", "last.*")
+
+
+def _tiles_by_region(readings: DataFrame, radius_km: float) -> DataFrame:
+    copies = in_nearby_tiles(spread(readings, "hour", "region"), radius_km, regional=True)
+    return _listed_by(_named_if(copies, "at_home"), "hour", "tile", "region")
+
+
+def _tiles_in_lots(readings: DataFrame, radius_km: float, cities_per_task: int) -> DataFrame:
+    copies = in_nearby_tiles(readings, radius_km, regional=True)
+    lots = copies.where("at_home").groupBy("hour", "tile").agg(F.ceil(F.count("*") / cities_per_task).alias("lots"))
+    dealt = (
+        join_lookup(copies, lots.where("lots > 1"), ["hour", "tile"], "left")
+        .fillna(1, ["lots"])
+        .selectExpr("*", "explode(sequence(0, lots - 1)) AS lot")
     )
+    named = _named_if(dealt, "at_home AND pmod(xxhash64(city), lots) = lot")
+    return _listed_by(spread(named, "hour", "tile", "lot"), "hour", "tile", "lot")
+
+
+def _named_if(copies: DataFrame, is_checked: str) -> DataFrame:
+    """A copy that only serves as a buddy loses its city and time."""
+    return copies.withColumns({name: F.expr(f"if({is_checked}, {name}, NULL)") for name in ("city", "event_time")})
+
+
+def _listed_by(copies: DataFrame, *keys: str) -> DataFrame:
+    readings = F.expr("sort_array(collect_list(struct(temperature_c, lat, lon, city, event_time))) AS readings")
+    return copies.groupBy(*keys).agg(readings).select("readings")
 
 
 def _check_tiles(batches: Iterable[pa.RecordBatch], radius_km: float) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import cartesian_km
 from skyledger.operators.nearest import SITES_PER_REGION, Regions
 from skyledger.operators.proximity import catalog_sites, site_pairs, surroundings
-from skyledger.plans.spatial.buddies import check_against_buddies
+from skyledger.plans.spatial.buddies import _last_of_each_hour, check_against_buddies
 from skyledger.plans.spatial.homogenize import ShiftRules, find_breaks, homogenize, homogenize_series
 from skyledger.plans.spatial.network import cluster_sites, nearest_locations
 from skyledger.plans.spatial.rain import find_rain_systems
@@ -21,8 +21,8 @@ from skyledger.plans.spatial.thinning import thin_sites
 from skyledger.sources.tables import HISTORY, LOCATIONS
 from skyledger.sql_specs import sql_spec
 from tests.support.compare import assert_matches_sql, assert_rows, records_of, rows_of, run_sql
-from tests.support.plans import shuffled_rows
-from tests.support.rows import add_file, at, catalog_of, history_of, observation, place
+from tests.support.plans import ADVISORY_SIZE, session_setting, shuffled_rows
+from tests.support.rows import NAN, add_file, at, catalog_of, history_of, observation, place
 
 KM_PER_DEGREE = 111.195
 
@@ -82,6 +82,57 @@ def test_twice_the_cities_in_a_square_shuffle_only_twice_the_rows(spark):
     assert 2_000 < fewer and more < 2.2 * fewer
 
 
+@pytest.mark.parametrize("crowd", [0, 300])
+def test_a_reading_is_shuffled_about_once_however_many_tiles_it_reaches(spark, crowd):
+    chance = random.Random(7)
+    points = [(chance.uniform(-60, 60), chance.uniform(-180, 180)) for _ in range(3_000)] + [(1.0, 1.0)] * crowd
+    cities = [observation(f"C{i}", latitude=lat, longitude=lon) for i, (lat, lon) in enumerate(points)]
+    checked = check_against_buddies(history_of(spark, cities), cities_per_task=200)
+    assert len(cities) <= shuffled_rows(checked) < 1.6 * len(cities)
+
+
+@pytest.mark.parametrize("repeats", [0, 3_000])
+def test_copies_and_earlier_readings_of_an_hour_go_in_one_shuffle_and_a_flood_before_it(spark, repeats):
+    flood = [observation("Flooding", ingestion_time=at(seconds=second)) for second in range(repeats)]
+    history = history_of(spark, flood + [observation(f"C{i}") for i in range(500)])
+    with session_setting(spark, ADVISORY_SIZE, "19k"):
+        assert 500 <= shuffled_rows(_last_of_each_hour(history, compacted=False)) < 520
+
+
+@pytest.mark.parametrize("cities_per_task", [100, 10_000])
+def test_buddies_are_found_across_the_borders_of_quiet_and_crowded_regions(spark, tmp_path, cities_per_task):
+    chance = random.Random(8)
+    # Four regions meet at 0, 0. Further north-east lies a crowd that only one of them holds.
+    points = [(chance.uniform(-0.8, 0.8), chance.uniform(-0.8, 0.8)) for _ in range(80)]
+    points += [(chance.uniform(0.6, 1), chance.uniform(0.6, 1)) for _ in range(150)]
+    readings = [
+        observation(f"C{i}", latitude=lat, longitude=lon, temperature_c=chance.randrange(30) / 2)
+        for i, (lat, lon) in enumerate(points)
+    ]
+    add_file(HISTORY.path(tmp_path), HISTORY.schema, readings)
+    checked = check_against_buddies(HISTORY.read(spark, tmp_path), cities_per_task=cities_per_task)
+    assert_matches_sql(checked.drop("event_time"), sql_spec("buddy_check"), str(tmp_path))
+
+
+@pytest.mark.parametrize(("repeats", "cities_per_task"), [(0, 100), (2, 100), (2, 2)])
+def test_nameless_readings_are_buddies_but_withdrawn_and_repeated_ones_are_not(spark, repeats, cities_per_task):
+    usual = [observation(city, temperature_c=float(i)) for i, city in enumerate((None, "", "A", "B"))]
+    odd = [
+        observation("A", at(0.5), temperature_c=20.0),
+        observation("A", at(0.5), temperature_c=NAN, ingestion_time=at(2)),
+        observation("B", at(0.5), latitude=None),
+        observation("C", temperature_c=None),
+    ]
+    timeless = [row | {"event_time": None} for row in usual]
+    history = history_of(spark, (usual + odd + timeless) * repeats)
+    medians = {"": 2.0, "A": 1.0, "B": 1.0} if repeats else {}
+    checked = check_against_buddies(history, cities_per_task=cities_per_task)
+    assert_rows(
+        checked.select("city", "hour_start", "buddies", "buddy_median_c"),
+        [(city, hour, 3, median) for city, median in medians.items() for hour in (at(0), None)],
+    )
+
+
 def test_the_pairs_of_a_crowd_come_from_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
