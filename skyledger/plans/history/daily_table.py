refresh_daily_temperatures: work out the touched city-days once

Symptom: The upsert rebuilt the list of touched city-days inside its join tasks, beside two sorts, and Spark packs the now smaller shuffle into fewer of those tasks.
Evidence: In a local run's event log, with a fifth of the rows on one key, those tasks peaked at 70 MB (51 MB before messages were shuffled once) and 16.10 million rows were read.
Fix: The list is checkpointed once and serves the dates and both joins.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 857 -> 856 s, shuffle 7.93 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.87 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 436 -> 170 MB; at 6 GB of input CPU 3690 -> 3695 s, shuffle 46.99 -> 20.02 GB, spill 0.00 -> 0.00 GB, read 13.64 -> 16.84 GB, longest task 27 -> 37 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 931 -> 714 s, shuffle 7.41 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.85 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 170 MB.

@@ -13,7 +13,7 @@ from skyledger.plans.history.maintenance import merge_messages, write_compacted
 from skyledger.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, record
 from skyledger.sources.dated_table import DatedTable, dates_in
 from skyledger.sources.tables import HISTORY, RAW_MESSAGES
-from skyledger.workspace import work_folder
+from skyledger.workspace import cut_lineage, work_folder
 
 DAILY_TEMPERATURES = record(
     city=STRING, event_date=DATE, readings=LONG, min_c=DOUBLE, max_c=DOUBLE, mean_c=DOUBLE, refreshed=BOOLEAN
@@ -41,7 +41,7 @@ def refresh_daily_table(
     adjusted. Only the touched dates of either table are read. After an interruption, run it again.
     """
     spark = messages.sparkSession
-    touched = merge_messages(history, messages, clock).select(*_CITY_DAY).distinct()
+    touched = cut_lineage(merge_messages(history, messages, clock).select(*_CITY_DAY).distinct())
     dates = dates_in(touched)
     readings = join_lookup(history.read(spark, dates), touched, _CITY_DAY, "semi")
     unchanged = table.read(spark, dates).join(touched, _CITY_DAY, "anti")
